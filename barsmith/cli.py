@@ -1,0 +1,154 @@
+"""The command line: live jobs, batch jobs and the ready-made queries."""
+
+import argparse
+import logging
+import os
+import signal
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import timedelta
+
+from pyspark.sql import SparkSession
+
+from barsmith.environment import Environment
+from barsmith.jobs import backfill, files, maintenance
+from barsmith.operators.exports import parse_lines, time_check
+from barsmith.plans.catalog import all_queries
+from barsmith.session import session_builder
+from barsmith.sinks.tables import AppendTable, PeriodTable, SnapshotTable, store
+from barsmith.sources.feeds import FolderFeed
+from barsmith.sources.line_files import read_lines
+from barsmith.streaming import bar_jobs, record_jobs, table_jobs
+from barsmith.streaming.job import JobSettings, StreamJob
+from barsmith.streaming.monitor import JobMonitor
+
+JobBuilder = Callable[[SparkSession, Environment], StreamJob]
+
+
+def _routing(job: Callable[..., StreamJob]) -> JobBuilder:
+    return lambda spark, env: job(spark, env.feed(), env.output(), env.dead_letters(), env.settings(), env.windowing())
+
+
+def _publishing(job: Callable[..., StreamJob]) -> JobBuilder:
+    return lambda spark, env: job(spark, env.feed(), env.output(), env.settings(), env.windowing())
+
+
+def _keeping(job: Callable[..., StreamJob], table: type, **options: str) -> JobBuilder:
+    return lambda spark, env: job(spark, env.feed(), table(spark, env.output_folder(), **options), env.settings())
+
+
+LIVE_JOBS: Mapping[str, JobBuilder] = {
+    "final-bars": _routing(bar_jobs.final_bars_job),
+    "symbol-bars": _routing(bar_jobs.symbol_bars_job),
+    "live-bars": _publishing(bar_jobs.updating_bars_job),
+    "relaxed-bars": _publishing(bar_jobs.relaxed_bars_job),
+    "dead-letters": lambda spark, env: bar_jobs.dead_letter_job(spark, env.feed(), env.dead_letters(), env.settings()),
+    "bar-table": _keeping(table_jobs.bar_upsert_job, PeriodTable),
+    "sliding-bars": _keeping(table_jobs.sliding_bars_job, PeriodTable),
+    "session-bars": _keeping(table_jobs.session_bars_job, PeriodTable, time="session_end"),
+    "routing-counts": _keeping(table_jobs.routing_counts_job, PeriodTable, time="hour_start"),
+    "ticker-board": _keeping(table_jobs.ticker_board_job, SnapshotTable),
+    "resend-filter": _keeping(record_jobs.resend_filter_job, AppendTable),
+    "silence-alerts": _keeping(record_jobs.silence_alerts_job, AppendTable),
+    "price-jumps": _keeping(record_jobs.price_jump_job, AppendTable),
+}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("barsmith").setLevel(logging.INFO)
+    args.run(SparkSession.getActiveSession() or session_builder(f"barsmith {args.command}").getOrCreate(), args)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a live job, set up by environment variables, until SIGTERM or SIGINT."""
+    env = Environment(args.job, os.environ)
+    job = LIVE_JOBS[args.job](spark, env)
+    with _on_stop_signal(job.request_stop), JobMonitor(spark, job.settings.job_id, env.monitor_folder()):
+        job.run()
+
+
+def _open_bars(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the unpublished bars in a job's saved state."""
+    bar_jobs.open_bars(spark, JobSettings(args.job_id, args.state_dir)).show(args.rows, truncate=False)
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the live job's bars from a captured topic."""
+    job = backfill.backfill_symbol_bars if args.by_symbol else backfill.backfill_bars
+    job(FolderFeed(args.input, file_format=args.format).read(spark), args.output, args.window, args.grace)
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the days of a captured topic that are not loaded yet into a table of event-time bars."""
+    maintenance.load_new_days(FolderFeed(args.input).read(spark), PeriodTable(spark, args.table))
+
+
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove the bars that have passed their retention from a table, and list the folders it no longer uses."""
+    table = PeriodTable(spark, args.table)
+    maintenance.expire_bars(table, timedelta(hours=args.hours))
+    print(*table.unused_folders(), sep="\n")
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a folder of JSON-lines exports into a tick table."""
+    files.ingest_files(spark, args.input, args.output)
+
+
+def _check_times(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Look for invalid event times in a folder of JSON-lines exports."""
+    time_check(parse_lines(read_lines(spark, args.input)), args.fail).orderBy("partition_id").show(args.rows)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query over a data folder, and store or show its result."""
+    result = all_queries()[args.name](spark, args.data_dir)
+    if args.output:
+        store(result, args.output)
+    else:
+        result.show(args.rows, truncate=False)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="barsmith", description="Open/high/low/close bars on Spark.")
+    parser.add_argument("--rows", type=int, default=20, help="rows to print where a result is shown")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, run: Callable, *arguments: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        for argument in arguments:
+            added.add_argument(argument)
+        return added
+
+    def seconds(text: str) -> timedelta:
+        return timedelta(seconds=float(text))
+
+    command("stream", _stream).add_argument("job", choices=LIVE_JOBS)
+    command("open-bars", _open_bars, "job_id").add_argument("--state-dir")
+    rebuild = command("backfill", _backfill, "input", "output")
+    rebuild.add_argument("--window", type=seconds, default="60", help="in seconds (default: 60)")
+    rebuild.add_argument("--grace", type=seconds, default="0", help="in seconds (default: 0)")
+    rebuild.add_argument("--by-symbol", action="store_true")
+    rebuild.add_argument("--format", default="parquet", help="of the input (default: parquet)")
+    command("load", _load, "input", "table")
+    command("expire", _expire, "table").add_argument("--hours", type=float, default=24)
+    command("ingest", _ingest, "input", "output")
+    command("check-times", _check_times, "input").add_argument("--fail", action="store_true", help="fail on any")
+    query = command("query", _query)
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
+    query.add_argument("data_dir")
+    query.add_argument("--output", help="a table to store the result in")
+    return parser
+
+
+@contextmanager
+def _on_stop_signal(action: Callable[[], None]) -> Iterator[None]:
+    previous = {number: signal.signal(number, lambda *_: action()) for number in (signal.SIGTERM, signal.SIGINT)}
+    try:
+        yield
+    finally:
+        for number, handler in previous.items():
+            signal.signal(number, handler)

@@ -1,0 +1,79 @@
+"""A live job's source, outputs and settings, read from environment variables."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import timedelta
+
+from barsmith.sinks.streams import FolderSink, Sink, TopicSink
+from barsmith.sources.feeds import Feed, FolderFeed, TopicFeed
+from barsmith.streaming.exact_bars import Windowing
+from barsmith.streaming.job import JobSettings
+
+
+@dataclass(frozen=True)
+class Environment:
+    """The ``variables`` as the job called ``job`` sees them.
+
+    A default applies only to a variable that is unset, not to an empty one. Where a ``*_DIR`` variable names a
+    folder, the folder takes the place of the topic.
+    """
+
+    job: str
+    variables: Mapping[str, str]
+
+    def settings(self) -> JobSettings:
+        tasks = self.variables.get("PARALLELISM")
+        return JobSettings(
+            job_id=self.variables.get("APPLICATION_ID", self.job),
+            state_dir=self.variables.get("STATE_DIR"),
+            commit_interval=self._seconds("COMMIT_SECONDS", 10) or None,
+            stop_timeout=self._seconds("STOP_SECONDS", 30),
+            parallelism=None if tasks is None else int(tasks),
+        )
+
+    def windowing(self) -> Windowing:
+        longer = self.variables.get("LONGER_WINDOW_SECONDS", "").replace(",", " ").split()
+        return Windowing(
+            size=self._seconds("WINDOW_SECONDS", 60),
+            grace=self._seconds("GRACE_SECONDS", 0),
+            longer=tuple(timedelta(seconds=float(seconds)) for seconds in longer),
+        )
+
+    def feed(self) -> Feed:
+        if folder := self.variables.get("INPUT_DIR"):
+            return FolderFeed(
+                folder,
+                files_per_batch=int(self.variables.get("BATCH_LIMIT", FolderFeed.files_per_batch)),
+                file_format=self.variables.get("INPUT_FORMAT", "parquet"),
+            )
+        return TopicFeed(
+            self._servers(),
+            self.variables.get("INPUT_TOPIC", "price-ticks"),
+            records_per_batch=int(self.variables.get("BATCH_LIMIT", TopicFeed.records_per_batch)),
+            arrival=self.variables.get("ARRIVAL_ORDER", "timestamp"),
+        )
+
+    def output(self) -> Sink:
+        return self._sink("OUTPUT", default_topic=self.job)
+
+    def dead_letters(self) -> Sink:
+        return self._sink("DLQ", default_topic="price-dead-letters")
+
+    def output_folder(self) -> str:
+        if folder := self.variables.get("OUTPUT_DIR"):
+            return folder
+        raise ValueError(f"the job {self.job} keeps a table: set OUTPUT_DIR")
+
+    def monitor_folder(self) -> str | None:
+        return self.variables.get("MONITOR_DIR") or None
+
+    def _sink(self, prefix: str, default_topic: str) -> Sink:
+        if folder := self.variables.get(f"{prefix}_DIR"):
+            return FolderSink(folder, self.variables.get("OUTPUT_FORMAT", "parquet"))
+        return TopicSink(self._servers(), self.variables.get(f"{prefix}_TOPIC", default_topic))
+
+    def _servers(self) -> str:
+        return self.variables.get("BOOTSTRAP_SERVERS", "localhost:9092")
+
+    def _seconds(self, name: str, default: float) -> timedelta:
+        return timedelta(seconds=float(self.variables.get(name, default)))

@@ -24,15 +24,15 @@ _DRAIN_SECONDS = 30
 
 
 class JobMonitor(StreamingQueryListener):
-    """Writes each start, batch, stop and failure of one job's queries to ``folder`` as it happens.
+    """Logs each start, batch, stop and failure of one job's queries, and writes it to ``folder`` if there is one.
 
-    Run the job inside ``with JobMonitor(...)``. The log can be read while the job runs.
+    Run the job inside ``with JobMonitor(...)``. The folder can be read while the job runs.
     """
 
-    def __init__(self, spark: SparkSession, job_id: str, folder: str):
+    def __init__(self, spark: SparkSession, job_id: str, folder: str | None = None):
         self._session = spark
         self._job_id = job_id
-        self._folder = Folder(spark, folder)
+        self._folder = Folder(spark, folder) if folder else None
         self._numbers = itertools.count(1)
         self._running: dict[str, str] = {}
         self._change = threading.Condition()
@@ -88,7 +88,8 @@ class JobMonitor(StreamingQueryListener):
             "event_time": datetime.now(UTC).isoformat(),
         }
         log.info("job %s, query %s: %s %s", self._job_id, query_name, event, details or "")
-        self._folder.write_text(f"{run_id}-{number:010d}.json", json.dumps(entry | details))
+        if self._folder:
+            self._folder.write_text(f"{run_id}-{number:010d}.json", json.dumps(entry | details))
 
 
 def read_job_log(spark: SparkSession, folder: str, slow: timedelta = timedelta(seconds=10)) -> DataFrame:
