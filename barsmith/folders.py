@@ -6,6 +6,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsmith.session import PARQUET_SETTINGS, session_settings
+
 
 class Folder:
     """Small operations on one folder through Hadoop's file system API. Names are relative to the folder."""
@@ -99,8 +101,13 @@ def scratch(spark: SparkSession, purpose: str) -> OwnFolder:
     return OwnFolder(spark, f"{shared_root(spark)}/barsmith", purpose)
 
 
+def write_parquet(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    """Write ``rows`` to a folder that does not exist yet, and return them as stored."""
+    with session_settings(rows.sparkSession, PARQUET_SETTINGS):
+        rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into shared storage: the result has no lineage, a known size and outlives any executor."""
-    path = scratch(rows.sparkSession, purpose).path()
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_parquet(rows, scratch(rows.sparkSession, purpose).path())

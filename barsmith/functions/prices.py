@@ -14,18 +14,20 @@ _PADDING = r"[\x00-\x20]*+"
 _DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _HEXADECIMAL = r"0[xX](?:[0-9a-fA-F]++\.?+[0-9a-fA-F]*+|\.[0-9a-fA-F]++)[pP][+-]?+[0-9]++"
 _NUMBER = rf"\A{_PADDING}[+-]?+(?:(?:{_DECIMAL}|{_HEXADECIMAL})[dDfF]?+|NaN|Infinity){_PADDING}\z"
+# Nearly all prices look like this, which is much quicker to recognise.
+_PLAIN_DECIMAL = r"\A[0-9]+\.[0-9]+\z"
 
 
 def is_blank(text: ColumnOrName) -> Column:
     """True for null, empty text and text of only spaces and control characters. Never null itself."""
     text = as_column(text)
-    return text.isNull() | text.rlike(rf"\A{_PADDING}\z")
+    return text.isNull() | ((text < "!") & text.rlike(rf"\A{_PADDING}\z"))
 
 
 def to_number(text: ColumnOrName) -> Column:
     """The double nearest to ``text``, or null if it is not a number."""
     text = as_column(text)
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(text.rlike(_PLAIN_DECIMAL) | text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def is_finite(number: ColumnOrName) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.columns import BAR_KEY, EVENT_ORDER
 from barsmith.functions.times import DAY, micros, window_index
 from barsmith.operators.changelog import RETENTION, latest_entries, retained_bars, unreadable
-from barsmith.operators.history import rollup, sound_bars
+from barsmith.operators.history import rollup
 from barsmith.operators.partial_bars import merge_partials, partial_bars, stacked
 from barsmith.operators.ticks import symbol_ticks
 from barsmith.session import cached
@@ -57,7 +57,7 @@ def restore_state(changelog: DataFrame, output: str, retention: timedelta = RETE
 
 def store_rollup(history: DataFrame, output: str) -> DataFrame:
     """Store the chart timeframes of the sound one-minute bars as ``bars``."""
-    return store(rollup(sound_bars(history)), f"{output}/bars")
+    return store(rollup(history), f"{output}/bars")
 
 
 def expire_bars(table: PeriodTable, retention: timedelta = RETENTION) -> int:

@@ -1,6 +1,7 @@
 """Spotting wrong prices that pass validation: a logistic regression on how a tick differs from its neighbours."""
 
 import logging
+from operator import neg
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 
 from barsmith.folders import materialize
 from barsmith.functions.columns import RECORD_ID
+from barsmith.functions.neighbours import lower_median, neighbours
+from barsmith.functions.ohlc import unless_nan
 from barsmith.models.saving import current_model, save_model
-from barsmith.operators.tick_series import lower_median, tick_series
+from barsmith.operators.tick_series import tick_series
 from barsmith.session import cached
 from barsmith.sinks.tables import store
 
@@ -31,27 +34,28 @@ def tick_features(records: DataFrame) -> DataFrame:
     A wrong price is far from both sides; after a real move it is close to one, and the sides differ from each other.
     """
 
-    def neighbours(window: WindowSpec) -> dict[str, Column]:
-        return {
-            "before": F.collect_list("price").over(window.rowsBetween(-_REACH, -1)),
-            "after": F.collect_list("price").over(window.rowsBetween(1, _REACH)),
-        }
+    def sides(window: WindowSpec) -> dict[str, Column]:
+        steps = range(1, _REACH + 1)
+        return {"before": neighbours("price", window, map(neg, steps)), "after": neighbours("price", window, steps)}
 
     def apart(one: Column, other: Column) -> Column:
-        return F.abs(one - other) / F.greatest(one, other)
+        """From 0 to 1, or null if either price is absent."""
+        return unless_nan(F.abs(one - other) / F.greatest(one, other))
 
-    price, earlier, later = F.col("price"), F.col("earlier"), F.col("later")
+    medians = {"earlier": F.col("before"), "later": F.col("after"), "around": F.concat("before", "after")}
+    price, earlier, later, around = map(F.col, ("price", *medians))
     distances = (
-        apart(price, lower_median(F.concat("before", "after"))),
+        apart(price, around),
         F.least(apart(price, earlier), apart(price, later)),
-        F.least(apart(price, F.try_element_at("before", F.lit(-1))), apart(price, F.get("after", 0))),
+        F.least(apart(price, F.get("before", 0)), apart(price, F.get("after", 0))),
         apart(earlier, later),
     )
-    scaled = (F.log(F.coalesce(distance, F.lit(0.0)) + _NOISE_FLOOR).cast("float") for distance in distances)
+    scaled = (F.log(F.zeroifnull(distance) + _NOISE_FLOOR).cast("float") for distance in distances)
     return (
         tick_series(records)
-        .sliding(neighbours, before=_REACH, after=_REACH)
-        .rows.withColumns({"earlier": lower_median("before"), "later": lower_median("after")})
+        .sliding(sides, before=_REACH, after=_REACH)
+        .rows.withColumns({name: F.sort_array(prices) for name, prices in medians.items()})
+        .withColumns({name: lower_median(name) for name in medians})
         .select(*RECORD_ID, *(value.alias(name) for value, name in zip(scaled, FEATURES, strict=True)))
     )
 

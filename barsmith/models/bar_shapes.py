@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from barsmith.folders import materialize
 from barsmith.functions.columns import BAR_KEY
+from barsmith.operators.history import sound_bars
 from barsmith.sinks.tables import store
 
 LEVELS = ("open_level", "close_level")
@@ -17,19 +18,19 @@ _WARM_UP_STEPS = 100
 _SMALLEST_GAIN = 0.002
 
 
-def bar_shapes(bars: DataFrame) -> DataFrame:
-    """Open and close of each bar that is not flat, on a scale from its low (0) to its high (1)."""
+def bar_shapes(history: DataFrame) -> DataFrame:
+    """Open and close of each sound bar that is not flat, on a scale from its low (0) to its high (1)."""
     low, height = F.col("low_price"), F.col("high_price") - F.col("low_price")
     levels = (((F.col(name.replace("level", "price")) - low) / height).alias(name) for name in LEVELS)
-    return bars.where(height > 0).select(*BAR_KEY, *levels)
+    return sound_bars(history).where(height > 0).select(*BAR_KEY, *levels)
 
 
-def cluster_shapes(bars: DataFrame, output: str) -> DataFrame:
+def cluster_shapes(history: DataFrame, output: str) -> DataFrame:
     """Learn and save eight ``centres``, or one per distinct shape if there are fewer, and assign every bar."""
-    shapes = materialize(bar_shapes(bars), "bar-shapes")
+    shapes = materialize(bar_shapes(history), "bar-shapes")
     centres = _refine(shapes, _warm_start(shapes))
     table = F.array(*(_centre(number, centre) for number, centre in enumerate(centres)))
-    store(bars.sparkSession.range(1, numPartitions=1).select(F.inline(table)), f"{output}/centres")
+    store(history.sparkSession.range(1, numPartitions=1).select(F.inline(table)), f"{output}/centres")
     return shapes.withColumn("centre", table[_nearest(centres)["cluster_id"]]).select(*shapes.columns, "centre.*")
 
 

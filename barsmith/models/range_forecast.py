@@ -23,13 +23,14 @@ LOOKBACKS = {"previous_range": 1, "last_3": 3, "last_8": 8, "last_30": 30}
 _REWEIGHTINGS = 3
 
 
-def range_features(bars: DataFrame) -> DataFrame:
+def range_features(history: DataFrame) -> DataFrame:
     """Each bar's ``actual_range`` and the mean ranges of the bars before it, null for a symbol's first bar."""
 
     def averages(window: WindowSpec) -> dict[str, Column]:
         return {name: F.avg("actual_range").over(window.rowsBetween(-back, -1)) for name, back in LOOKBACKS.items()}
 
-    return bar_series(bars, log_range().alias("actual_range")).sliding(averages, before=max(LOOKBACKS.values())).rows
+    ranges = bar_series(history, log_range().alias("actual_range"))
+    return ranges.sliding(averages, before=max(LOOKBACKS.values())).rows
 
 
 def forecast(model: LinearRegressionModel) -> Column:
@@ -37,14 +38,14 @@ def forecast(model: LinearRegressionModel) -> Column:
     return F.greatest(sum(terms), F.lit(0.0))
 
 
-def train_and_forecast(bars: DataFrame, output: str, test_period: timedelta = timedelta(hours=48)) -> DataFrame:
+def train_and_forecast(history: DataFrame, output: str, test_period: timedelta = timedelta(hours=48)) -> DataFrame:
     """Save a ``model`` of the bars before the last ``test_period``, forecast that period, and save the ``errors``."""
-    features = materialize(range_features(bars), "range-features")
+    features = materialize(range_features(history), "range-features")
     newest = features.agg(F.unix_micros(F.max("window_start"))).first()[0] or 0
     is_training = F.col("window_start") <= F.timestamp_micros(F.lit(newest - micros(test_period)))
     features = features.where(F.col("previous_range").isNotNull())
     model = _fit_median(features.where(is_training))
-    save_model(bars.sparkSession, model, f"{output}/model")
+    save_model(history.sparkSession, model, f"{output}/model")
 
     forecasts = features.where(~is_training).select(
         *BAR_KEY, "actual_range", "previous_range", forecast(model).alias("forecast_range")

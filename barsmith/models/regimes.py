@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from barsmith.folders import materialize
 from barsmith.functions.times import DAY, window_index
+from barsmith.operators.history import sound_bars
 from barsmith.operators.performance import log_range
 from barsmith.sinks.tables import store
 
@@ -27,11 +28,12 @@ _MIN_VARIANCE = 1e-4
 _DAYS_PER_MATRIX = 1_000
 
 
-def label_regimes(bars: DataFrame, output: str, max_steps: int = 20, tolerance: float = 0.02) -> DataFrame:
+def label_regimes(history: DataFrame, output: str, max_steps: int = 20, tolerance: float = 0.02) -> DataFrame:
     """Save each symbol's ``model`` and label its bars in hindsight, with the model's switching odds per bar."""
     level = F.when(log_range().between(1e-300, 1e300), F.log(log_range())).alias("level")
     days = materialize(
-        bars.groupBy("symbol", window_index("window_start", DAY))
+        sound_bars(history)
+        .groupBy("symbol", window_index("window_start", DAY))
         .agg(F.sort_array(F.collect_list(F.struct(F.unix_micros("window_start").alias("start"), level))).alias("bars"))
         .select("symbol", "bars.start", "bars.level"),
         "bar-days",

@@ -6,14 +6,15 @@ from the batch before; ``is_new`` is 1 on the batch's rows and 0 on remembered o
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.columns import ARRIVAL_ORDER, RECORD_ID
 from barsmith.functions.times import shifted, window_index
 from barsmith.operators.series import Series, running_max
 
-COPY_KEY = ("symbol", "price_text", "event_time")
+# The time comes first because it tells most records apart, which makes sorting by this key cheap.
+COPY_KEY = ("event_time", "symbol", "price_text")
 
 _ORDER = ("is_new", *ARRIVAL_ORDER)
 _SPANS_PER_BLOCK = 2_000
@@ -27,21 +28,10 @@ def with_memory(batch: DataFrame, remembered: DataFrame | None) -> DataFrame:
 
 
 def without_resends(records: DataFrame, horizon: timedelta) -> DataFrame:
-    """The new records that no copy, kept or not, preceded by at most ``horizon``.
-
-    Of the copies received in one window of that length only the first can stay, so they are aggregated before they
-    are compared, and a flood of copies shrinks to one row per window on the map side.
-    """
-    windows = records.groupBy(*COPY_KEY, window_index("received_at", horizon).alias("window")).agg(
-        F.min(F.struct(*_ORDER)).alias("first"), F.max("received_at").alias("last_received")
-    )
-    previous = F.lag("last_received").over(Window.partitionBy(*COPY_KEY).orderBy("window"))
-    return (
-        windows.select(*COPY_KEY, "first.*", previous.alias("previous"))
-        .where(F.col("is_new") == 1)
-        .where(F.col("previous").isNull() | (F.col("received_at") > shifted("previous", horizon)))
-        .select(*RECORD_ID, *COPY_KEY, "received_at")
-    )
+    """The new records that no copy, kept or not, preceded by at most ``horizon``."""
+    copies = Series.balanced(records, COPY_KEY, _ORDER).running(previous=running_max("received_at"), inclusive=False)
+    is_resend = F.coalesce(F.col("received_at") <= shifted("previous", horizon), F.lit(False))
+    return copies.rows.where((F.col("is_new") == 1) & ~is_resend).drop("is_new", "previous")
 
 
 def recent_copies(records: DataFrame, horizon: timedelta) -> DataFrame:
@@ -82,29 +72,37 @@ def current_silences(alert_log: DataFrame) -> DataFrame:
     return alert_log.groupBy("symbol", "last_seen_at").agg(F.max("resumed_at").alias("resumed_at"))
 
 
-def with_previous_close(ticks: DataFrame) -> DataFrame:
-    """The ticks that are not late for their symbol, each with the ``closer``: the last tick of the bar before."""
-    tick = F.struct("window_start", *_ORDER, "price")
-    open_window = F.col("latest.window_start")
-    return (
-        Series.balanced(ticks, ["symbol"], _ORDER)
-        .running(latest=running_max(tick), inclusive=False)
+def notable_ticks(ticks: DataFrame, up: float, down: float, like: DataFrame | None = None) -> DataFrame:
+    """The few on-time ticks that ``price_jumps`` and ``closing_ticks`` need, found in one pass.
+
+    Each has its ``closer``, the last tick of the bar before, and a ``direction`` if its price is above ``up`` or
+    below ``down`` times the closer's.
+    """
+    open_window, price, close = F.col("latest.window_start"), F.col("price"), F.col("closer.price")
+    series = (
+        Series.balanced(ticks, ["symbol"], _ORDER, like)
+        .running(latest=running_max(_place_in_bars()), inclusive=False)
         .where(open_window.isNull() | (F.col("window_start") >= open_window))
         .running(closer=running_max(F.when(F.col("window_start") > open_window, F.col("latest"))))
-        .rows.drop("latest")
     )
+    return series.with_columns(
+        direction=F.when(price > close * up, "up").when(price < close * down, "down"),
+        ends_block=F.lead(price).over(series.within_block()).isNull(),
+    ).rows.where(F.col("direction").isNotNull() | F.col("ends_block"))
 
 
-def price_jumps(ticks: DataFrame, up: float, down: float) -> DataFrame:
-    """The new ticks priced above ``up`` or below ``down`` times their closer."""
-    price, close = F.col("price"), F.col("closer.price")
-    direction = F.when(price > close * up, "up").when(price < close * down, "down")
-    return ticks.where((F.col("is_new") == 1) & direction.isNotNull()).select(
-        *RECORD_ID, "symbol", "event_time", "price", close.alias("previous_close"), direction.alias("direction")
+def price_jumps(notable: DataFrame) -> DataFrame:
+    """The alerts for the new ticks."""
+    return notable.where((F.col("is_new") == 1) & F.col("direction").isNotNull()).select(
+        *RECORD_ID, "symbol", "event_time", "price", F.col("closer.price").alias("previous_close"), "direction"
     )
 
 
-def closing_ticks(ticks: DataFrame) -> DataFrame:
+def closing_ticks(notable: DataFrame) -> DataFrame:
     """The last tick of each symbol's open bar and of the bar before it."""
-    both = F.array(F.max("closer"), F.max(F.struct("window_start", *_ORDER, "price")))
-    return ticks.groupBy("symbol").agg(F.array_compact(both).alias("both")).select("symbol", F.inline("both"))
+    both = F.array(F.max("closer"), F.max(_place_in_bars()))
+    return notable.groupBy("symbol").agg(F.array_compact(both).alias("both")).select("symbol", F.inline("both"))
+
+
+def _place_in_bars() -> Column:
+    return F.struct("window_start", *_ORDER, "price")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.times import DAY, MINUTE, window_index
 from barsmith.operators.components import component_roots
-from barsmith.operators.history import sound_bars
+from barsmith.operators.history import sound_rows
 from barsmith.operators.performance import with_returns
 from barsmith.session import shuffle_width
 
@@ -41,7 +41,7 @@ def correlated_pairs(
     tiles = max(math.ceil(symbols / symbols_per_tile), math.isqrt(2 * spark.sparkContext.defaultParallelism))
     minute = F.pmod(window_index("window_start", MINUTE), F.lit(_MINUTES_PER_DAY)).cast("short").alias("minute")
     days = (
-        with_returns(sound_bars(history))
+        with_returns(history)
         .where(F.abs("log_return") < math.inf)
         .groupBy("symbol", window_index("window_start", DAY).alias("day"))
         .agg(F.collect_list(F.struct(minute, "log_return")).alias("returns"))
@@ -64,7 +64,7 @@ def comoving_groups(history: DataFrame, min_correlation: float = 0.6, min_shared
     roots = component_roots(correlated_pairs(history, min_correlation, min_shared).select("symbol_a", "symbol_b"))
     sizes = roots.groupBy(F.col("root").alias("group_symbol")).agg((F.count("*") + 1).alias("group_size"))
     return (
-        sound_bars(history)
+        sound_rows(history)
         .select("symbol")
         .distinct()
         .join(roots.withColumnRenamed("node", "symbol"), "symbol", "left")

@@ -6,7 +6,7 @@ from functools import reduce
 from math import gcd
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from barsmith.functions.columns import BAR_KEY, PRICES, names_that_hold
@@ -17,27 +17,37 @@ from barsmith.operators.series import Series
 
 CHART_FRAMES = (5, 15, 60, 240, 1440)
 
+_MINUTES_PER_HOUR = 60
+
 
 def distinct_bars(history: DataFrame) -> DataFrame:
     """Each bar once. Comparing keys rather than whole rows keeps the sign of a zero price."""
     return history.dropDuplicates(list(BAR_KEY))
 
 
-def sound_bars(history: DataFrame) -> DataFrame:
-    """Each bar once that covers one whole minute and has finite, positive prices within its low and high."""
+def sound_rows(history: DataFrame) -> DataFrame:
+    """The rows, copies included, that cover one whole minute and have finite, positive prices within low and high."""
     priced = reduce(and_, (PriceRule.FINITE.accepts(name) for name in PRICES))
-    return distinct_bars(history.where(_is_one_minute() & priced & _is_in_order()).select(*BAR_KEY, *PRICES))
+    return history.where(_is_one_minute() & priced & _is_in_order()).select(*BAR_KEY, *PRICES)
+
+
+def sound_bars(history: DataFrame) -> DataFrame:
+    return distinct_bars(sound_rows(history))
+
 
+def bar_series(history: DataFrame, *columns: str | Column) -> Series:
+    """The given columns of the sound bars, as one series per symbol."""
+    return Series.balanced(sound_bars(history).select(*BAR_KEY, *columns), ["symbol"], ["window_start"], like=history)
 
-def bar_series(bars: DataFrame, *columns: str | Column) -> Series:
-    """The given columns of sound bars as one series per symbol, in blocks of a day."""
-    return Series.by_calendar(bars.select(*BAR_KEY, *columns), ["symbol"], "window_start")
 
+def with_minute_before(history: DataFrame, *columns: str) -> DataFrame:
+    """The sound bars with ``before``: the given columns of the symbol's bar exactly one minute earlier, or null."""
 
-def with_minute_before(bars: DataFrame, *columns: str) -> DataFrame:
-    """Add ``before``: the given columns of the symbol's bar exactly one minute earlier, or null."""
-    next_minute = shifted("window_start", MINUTE).alias("window_start")
-    return bars.join(bars.select("symbol", next_minute, F.struct(*columns).alias("before")), list(BAR_KEY), "left")
+    def previous(window: WindowSpec) -> dict[str, Column]:
+        is_adjacent = F.lag("window_start").over(window) == shifted("window_start", -MINUTE)
+        return {"before": F.when(is_adjacent, F.struct(*(F.lag(name).over(window).alias(name) for name in columns)))}
+
+    return bar_series(history, *PRICES).sliding(previous, before=1).rows
 
 
 def violations(history: DataFrame) -> DataFrame:
@@ -60,10 +70,9 @@ def violations(history: DataFrame) -> DataFrame:
     return bars.select(*BAR_KEY, names_that_hold(broken).alias("violation"), "copies")
 
 
-def rollup(bars: DataFrame, frame_minutes: Sequence[int] = CHART_FRAMES) -> DataFrame:
+def rollup(history: DataFrame, frame_minutes: Sequence[int] = CHART_FRAMES) -> DataFrame:
     """Epoch-aligned bars of each length. Only the bars of the frames' common step are copied once per frame."""
-    step = window_index("window_start", gcd(*frame_minutes) * MINUTE).alias("step")
-    steps = _combined(bars.withColumn("bar_count", F.lit(1)), step)
+    steps = _step_bars(history, gcd(_MINUTES_PER_HOUR, *frame_minutes))
     frames = (
         F.struct(F.lit(minutes).alias("frame_minutes"), window_start("window_start", minutes * MINUTE).alias("period"))
         for minutes in frame_minutes
@@ -72,19 +81,21 @@ def rollup(bars: DataFrame, frame_minutes: Sequence[int] = CHART_FRAMES) -> Data
     return framed.select("symbol", "frame_minutes", F.col("period").alias("window_start"), *PRICES, "bar_count")
 
 
-def calendar_bars(bars: DataFrame, zone: str) -> DataFrame:
+def calendar_bars(history: DataFrame, zone: str) -> DataFrame:
     """Bars for each day, week (from Monday) and month of the local calendar in ``zone``."""
-    days = _combined(bars.withColumn("bar_count", F.lit(1)), local_date("window_start", zone).alias("day"))
+    hours = _step_bars(history, _MINUTES_PER_HOUR, local_date("window_start", zone).alias("day"))
     starts = {"day": F.col("day"), "week": F.trunc("day", "week"), "month": F.trunc("day", "month")}
     frames = (F.struct(F.lit(name).alias("frame"), start.alias("period_start")) for name, start in starts.items())
-    framed = _combined(days.select("*", F.inline(F.array(*frames))), "frame", "period_start")
+    framed = _combined(hours.select("*", F.inline(F.array(*frames))), "frame", "period_start")
     return framed.select("symbol", "frame", "period_start", *PRICES, "bar_count")
 
 
-def fill_gaps(bars: DataFrame, longest: timedelta = 60 * MINUTE) -> DataFrame:
+def fill_gaps(history: DataFrame, longest: timedelta = 60 * MINUTE) -> DataFrame:
     """Add a flat bar at the last close for every minute of a gap; gaps over ``longest`` are closures and stay."""
     minute = window_index("window_start", MINUTE)
-    rows = bar_series(bars, *PRICES).sliding(lambda window: {"gap": F.lead(minute).over(window) - minute - 1}, after=1)
+    rows = bar_series(history, *PRICES).sliding(
+        lambda window: {"gap": F.lead(minute).over(window) - minute - 1}, after=1
+    )
     to_fill = F.when(F.col("gap") <= longest // MINUTE, F.col("gap")).otherwise(0)
     is_filled = F.col("ahead") > 0
     return rows.rows.withColumn("ahead", F.explode(F.sequence(F.lit(0), to_fill))).select(
@@ -95,13 +106,24 @@ def fill_gaps(bars: DataFrame, longest: timedelta = 60 * MINUTE) -> DataFrame:
     )
 
 
-def _combined(bars: DataFrame, *period: str | Column) -> DataFrame:
-    """One bar per symbol and period. It keeps the start of its first bar, by which it can be combined further."""
-    return bars.groupBy("symbol", *period).agg(
-        F.min("window_start").alias("window_start"), *ohlc_of_bars(), F.sum("bar_count").alias("bar_count")
+def _step_bars(history: DataFrame, minutes: int, *apart: Column) -> DataFrame:
+    """The sound bars combined over steps of at most an hour, each keeping the start of its first bar.
+
+    Copies change no price, and a bit per minute counts them once, so they need no shuffle of their own.
+    """
+    minute_in_step = F.pmod(window_index("window_start", MINUTE), F.lit(minutes)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), minute_in_step)
+    return (
+        sound_rows(history)
+        .groupBy("symbol", window_index("window_start", minutes * MINUTE).alias("step"), *apart)
+        .agg(F.min("window_start").alias("window_start"), *ohlc_of_bars(), F.bit_count(F.bit_or(bit)).alias("bars"))
     )
 
 
+def _combined(steps: DataFrame, *period: str) -> DataFrame:
+    return steps.groupBy("symbol", *period).agg(*ohlc_of_bars(), F.sum("bars").alias("bar_count"))
+
+
 def _is_one_minute() -> Column:
     on_the_minute = F.col("window_start") == window_start("window_start")
     return on_the_minute & (F.col("window_end") == shifted("window_start", MINUTE))

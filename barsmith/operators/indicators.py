@@ -1,41 +1,45 @@
 """Chart indicators over each symbol's sound bars, running on across gaps and days."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from barsmith.functions.columns import BAR_KEY, PRICES, names_that_hold
-from barsmith.functions.times import DAY, MINUTE
+from barsmith.functions.neighbours import neighbours
+from barsmith.functions.prices import is_finite
 from barsmith.operators.history import bar_series, with_minute_before
 from barsmith.operators.smoothing import Smoothing, exponential_average, smooth
 
-_BARS_PER_DAY = DAY // MINUTE
-
 
-def moving_bands(bars: DataFrame, length: int = 20, deviations: float = 2.0) -> DataFrame:
+def moving_bands(history: DataFrame, length: int = 20, deviations: float = 2.0) -> DataFrame:
     """The mean of the last ``length`` closes and a band of population standard deviations on either side."""
+    close, mean, width = F.col("close_price"), F.col("mean_close"), F.col("width")
 
-    def statistics(window: WindowSpec) -> dict[str, Column]:
-        recent = window.rowsBetween(1 - length, 0)
-        is_full = F.count("*").over(recent) == length
-        return {
-            "mean_close": F.when(is_full, F.avg("close_price").over(recent)),
-            "width": F.stddev_pop("close_price").over(recent) * deviations,
-        }
+    def average(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate("closes", F.lit(0.0), lambda total, price: total + term(price)) / length
 
-    mean, width = F.col("mean_close"), F.col("width")
-    rows = bar_series(bars, "close_price").sliding(statistics, before=length - 1).rows
-    return rows.select(*BAR_KEY, mean, (mean + width).alias("upper_band"), (mean - width).alias("lower_band"))
+    recent = bar_series(history, close).sliding(
+        lambda window: {"closes": neighbours(close, window, range(1 - length, 1))}, before=length - 1
+    )
+    # Measured from the latest close, equal closes give exactly that close and a width of zero.
+    is_full, offset = is_finite(F.get("closes", 0)), average(lambda price: price - close)
+    return (
+        recent.rows.withColumn("mean_close", F.when(is_full, close + offset))
+        .withColumn("width", F.sqrt(average(lambda price: (price - mean) * (price - mean))) * deviations)
+        .select(*BAR_KEY, mean, (mean + width).alias("upper_band"), (mean - width).alias("lower_band"))
+    )
 
 
-def macd_lines(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
+def macd_lines(history: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """A fast and a slow exponential average of the closes, their difference, and its own average."""
     close, is_first = F.col("close_price"), F.col("is_first")
-    series = bar_series(bars, close).sliding(lambda window: {"is_first": F.row_number().over(window) == 1}, before=1)
+    series = bar_series(history, close).sliding(lambda window: {"is_first": F.row_number().over(window) == 1}, before=1)
     lengths = {"ema_fast": fast, "ema_slow": slow, "ema_signal": signal}
     averages = {name: exponential_average(close, length, is_first) for name, length in lengths.items()}
-    series = smooth(series, _BARS_PER_DAY, **averages).with_columns(macd=F.col("ema_fast") - F.col("ema_slow"))
+    series = smooth(series, **averages).with_columns(macd=F.col("ema_fast") - F.col("ema_slow"))
     if signal in (fast, slow):
-        series = smooth(series, _BARS_PER_DAY, macd_signal=exponential_average(F.col("macd"), signal, is_first))
+        series = smooth(series, macd_signal=exponential_average(F.col("macd"), signal, is_first))
     else:
         # Averaging with length s an average of length n gives E(s) + (E(n) - E(s)) (n - 1) / (n - s): no second pass.
         fast_part, slow_part = (
@@ -46,10 +50,10 @@ def macd_lines(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9)
     return series.rows.select(*BAR_KEY, "ema_fast", "ema_slow", "macd", "macd_signal")
 
 
-def rsi_atr(bars: DataFrame, length: int = 14) -> DataFrame:
+def rsi_atr(history: DataFrame, length: int = 14) -> DataFrame:
     """Wilder's relative strength index and average true range; null until ``length`` changes have been seen."""
 
-    def history(window: WindowSpec) -> dict[str, Column]:
+    def look_back(window: WindowSpec) -> dict[str, Column]:
         # The count is exact up to length and never below it afterwards, which is all that is asked of it.
         return {"previous": F.lag("close_price").over(window), "changes": F.row_number().over(window) - 1}
 
@@ -62,20 +66,21 @@ def rsi_atr(bars: DataFrame, length: int = 14) -> DataFrame:
         "loss": F.greatest(previous - close, F.lit(0.0)),
         "atr": F.greatest("high_price", previous) - F.least("low_price", previous),
     }
-    series = bar_series(bars, *PRICES[1:]).sliding(history, before=length)
-    series = smooth(series, _BARS_PER_DAY, **{name: Smoothing(value * weight, decay) for name, value in values.items()})
+    series = bar_series(history, *PRICES[1:]).sliding(look_back, before=length)
+    series = smooth(series, **{name: Smoothing(value * weight, decay) for name, value in values.items()})
     rsi = F.coalesce(F.try_divide("gain", F.col("gain") + F.col("loss")) * 100, F.lit(50.0))
     is_ready = changes >= length
     return series.rows.select(*BAR_KEY, F.when(is_ready, rsi).alias("rsi"), F.when(is_ready, F.col("atr")).alias("atr"))
 
 
-def heikin_ashi(bars: DataFrame) -> DataFrame:
+def heikin_ashi(history: DataFrame) -> DataFrame:
     """Bars that close at the mean of their four prices and open in the middle of the previous smoothed body."""
     open_price, high, low, close = map(F.col, PRICES)
-    series = bar_series(bars, *PRICES, ((open_price + high + low + close) / 4).alias("smooth_close")).sliding(
+    mean = open_price / 4 + high / 4 + low / 4 + close / 4
+    series = bar_series(history, *PRICES, mean.alias("smooth_close")).sliding(
         lambda window: {"previous": F.lag("smooth_close").over(window)}, before=1
     )
-    series = smooth(series, _BARS_PER_DAY, smooth_open=Smoothing(F.coalesce("previous", open_price + close) / 2, 0.5))
+    series = smooth(series, smooth_open=Smoothing(F.coalesce(F.col("previous") / 2, open_price / 2 + close / 2), 0.5))
     return series.rows.select(
         *BAR_KEY,
         "smooth_open",
@@ -85,7 +90,7 @@ def heikin_ashi(bars: DataFrame) -> DataFrame:
     )
 
 
-def chart_patterns(bars: DataFrame) -> DataFrame:
+def chart_patterns(history: DataFrame) -> DataFrame:
     """One row for each classic one- or two-bar pattern that a bar shows."""
     open_price, high, low, close = map(F.col, PRICES)
     top, bottom = F.greatest(open_price, close), F.least(open_price, close)
@@ -98,5 +103,5 @@ def chart_patterns(bars: DataFrame) -> DataFrame:
         "bullish_engulfing": (open_price < closed) & (closed < opened) & (opened < close),
         "bearish_engulfing": (open_price > closed) & (closed > opened) & (opened > close),
     }
-    pairs = with_minute_before(bars, "open_price", "close_price")
+    pairs = with_minute_before(history, "open_price", "close_price")
     return pairs.select(*BAR_KEY, names_that_hold(patterns).alias("pattern_name"))

@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from barsmith.folders import materialize
+from barsmith.folders import scratch, write_parquet
 
 BROADCAST_LIMIT = "spark.barsmith.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# Generous for a number, a string's header, or a small struct of numbers.
-_BYTES_PER_COLUMN = 32
+# Stored like this, rows take as many bytes as their values do.
+_UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 
 def broadcast_if_small(rows: DataFrame, purpose: str) -> DataFrame:
@@ -19,9 +18,7 @@ def broadcast_if_small(rows: DataFrame, purpose: str) -> DataFrame:
     Adaptive execution would find a small side too, but only after it has shuffled the large one. A side over the
     limit is joined by shuffling, where adaptive execution splits the partitions of hot keys.
     """
-    stored = materialize(rows, purpose)
-    texts = [field.name for field in stored.schema if isinstance(field.dataType, StringType)]
-    width = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_COLUMN * len(stored.columns)
-    size = stored.agg(F.sum(width)).first()[0] or 0
+    folder = scratch(rows.sparkSession, purpose)
+    stored = write_parquet(rows, folder.path(), **_UNCOMPRESSED)
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(stored) if size <= limit else stored.hint("merge")
+    return F.broadcast(stored) if folder.size() <= limit else stored.hint("merge")

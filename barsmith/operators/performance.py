@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.times import HOUR, utc_date, window_start
-from barsmith.operators.history import bar_series, with_minute_before
+from barsmith.operators.history import bar_series, sound_rows, with_minute_before
 from barsmith.operators.series import running_max
 
 
@@ -14,16 +14,16 @@ def log_range() -> Column:
     return F.log(F.col("high_price") / F.col("low_price"))
 
 
-def with_returns(bars: DataFrame) -> DataFrame:
-    """Add ``log_return``, against the close exactly one minute earlier; null if there is none."""
+def with_returns(history: DataFrame) -> DataFrame:
+    """The sound bars with their ``log_return`` against the close exactly one minute earlier; null if there is none."""
     change = F.log(F.col("close_price") / F.col("before.close_price"))
-    return with_minute_before(bars, "close_price").withColumn("log_return", change).drop("before")
+    return with_minute_before(history, "close_price").withColumn("log_return", change).drop("before")
 
 
-def daily_volatility(bars: DataFrame) -> DataFrame:
+def daily_volatility(history: DataFrame) -> DataFrame:
     """Per symbol and UTC day, the realized volatility and Parkinson's high-low estimate. Neither is annualised."""
     return (
-        with_returns(bars)
+        with_returns(history)
         .groupBy("symbol", utc_date("window_start").alias("bar_date"))
         .agg(
             F.count("*").alias("bar_count"),
@@ -34,12 +34,13 @@ def daily_volatility(bars: DataFrame) -> DataFrame:
     )
 
 
-def top_movers(bars: DataFrame, places: int = 10) -> DataFrame:
+def top_movers(history: DataFrame, places: int = 10) -> DataFrame:
     """Each hour's biggest gainers and losers. Spark applies the rank limit on the map side as well."""
     ratio = F.col("price_ratio")
     ranking = Window.partitionBy("hour_start", "side").orderBy(F.when(ratio > 1, -ratio).otherwise(ratio), "symbol")
     return (
-        bars.groupBy("symbol", window_start("window_start", HOUR).alias("hour_start"))
+        sound_rows(history)
+        .groupBy("symbol", window_start("window_start", HOUR).alias("hour_start"))
         .agg((F.max_by("close_price", "window_start") / F.min_by("open_price", "window_start")).alias("price_ratio"))
         .where(ratio != 1)
         .withColumn("side", F.when(ratio > 1, "gainer").otherwise("loser"))
@@ -49,14 +50,14 @@ def top_movers(bars: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def max_drawdown(bars: DataFrame) -> DataFrame:
+def max_drawdown(history: DataFrame) -> DataFrame:
     """Each symbol's deepest fall of the close from an earlier peak, and the first bar to regain that peak.
 
     Bars are grouped into episodes by the last bar before them that stood at the peak. An episode is the bars below
     the peak and the one that ends them, so its trough and its recovery come out of the same aggregation.
     """
     close, time = F.col("close_price"), F.col("window_start")
-    rows = bar_series(bars, close).running(
+    rows = bar_series(history, close).running(
         first_peak=running_max(F.struct(close, (-F.unix_micros(time)).alias("reversed_time"))),
         last_peak=running_max(F.struct(close, time)),
         inclusive=False,

@@ -1,9 +1,12 @@
 """Plausible price limits per symbol and window, by removing outliers from the log prices until none is left."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +16,12 @@ from barsmith.functions.times import HOUR, window_start
 from barsmith.operators.joins import broadcast_if_small
 from barsmith.operators.ticks import symbol_ticks
 
-TICKS_PER_TASK = 100_000
+TICKS_PER_ROW = 100_000
+
+_BAND_SCHEMA = (
+    "symbol string, window_start timestamp, tick_count bigint, kept_count bigint, "
+    "low_price double, high_price double, mean double"
+)
 
 
 @dataclass(frozen=True)
@@ -23,6 +31,10 @@ class Tolerance:
     deviations: float = 3.0
     slack: float = 1e-6
 
+    def __post_init__(self) -> None:
+        if self.deviations < 1 or self.slack <= 0:
+            raise ValueError("with less than one deviation, or without slack, a group could lose all its prices")
+
     def admits(self, price: Column, mean: Column, variance: Column) -> Column:
         return F.abs(F.log(price) - mean) <= F.sqrt(variance) * self.deviations + self.slack
 
@@ -31,17 +43,17 @@ def price_bands(
     records: DataFrame,
     size: timedelta = HOUR,
     tolerance: Tolerance = Tolerance(),
-    ticks_per_task: int = TICKS_PER_TASK,
+    ticks_per_row: int = TICKS_PER_ROW,
 ) -> DataFrame:
     """The range and geometric mean of the prices that remain in each group.
 
-    A group of at most ``ticks_per_task`` records is finished within one row. Larger groups are never gathered:
+    A group of at most ``ticks_per_row`` records is finished within one row. Larger groups are never gathered:
     each pass over them is a distributed aggregation.
     """
     keys = list(BAR_KEY)
     ticks = symbol_ticks(records, size=size).select(*keys, "price")
     sizes = records.groupBy("symbol", window_start("event_time", size).alias("window_start")).count()
-    large = broadcast_if_small(sizes.where(F.col("count") > ticks_per_task).select(*keys), "large-groups")
+    large = broadcast_if_small(sizes.where(F.col("count") > ticks_per_row).select(*keys), "large-groups")
     bands = [_clip_in_rows(ticks.join(large, keys, "left_anti"), tolerance)]
     if not large.isEmpty():
         bands += _clip_in_passes(materialize(ticks.join(large, keys, "left_semi"), "large-group-ticks"), tolerance)
@@ -56,37 +68,30 @@ def price_bands(
 
 
 def _clip_in_rows(ticks: DataFrame, tolerance: Tolerance) -> DataFrame:
-    def mean_of(prices: Column, term, then=lambda mean: mean) -> Column:
-        return F.aggregate(
-            prices, F.lit(0.0), lambda total, price: total + term(price), lambda total: then(total / F.size(prices))
-        )
-
-    def without_outliers(prices: Column) -> Column:
-        def around(mean: Column) -> Column:
-            return mean_of(
-                prices,
-                lambda price: (F.log(price) - mean) ** 2,
-                lambda variance: F.filter(prices, lambda price: tolerance.admits(price, mean, variance)),
-            )
-
-        return mean_of(prices, F.log, around)
-
-    def next_pass(state: Column, _: Column) -> Column:
-        count = F.size(state["prices"])
-        clipped = F.struct(without_outliers(state["prices"]).alias("prices"), count.alias("before"))
-        return F.when(count == state["before"], state).otherwise(clipped)
-
-    # Every pass but the last removes a price, so a fold over the prices has enough steps.
-    kept = F.aggregate("prices", F.struct("prices", F.lit(0).alias("before")), next_pass)["prices"]
     groups = ticks.groupBy(*BAR_KEY).agg(F.sort_array(F.collect_list("price")).alias("prices"))
-    return groups.withColumn("kept", kept).select(
-        *BAR_KEY,
-        F.size("prices").cast("long").alias("tick_count"),
-        F.size("kept").cast("long").alias("kept_count"),
-        F.array_min("kept").alias("low_price"),
-        F.array_max("kept").alias("high_price"),
-        mean_of(F.col("kept"), F.log).alias("mean"),
-    )
+    return groups.mapInArrow(partial(_clip_batches, tolerance), _BAND_SCHEMA)
+
+
+def _clip_batches(tolerance: Tolerance, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Clip all groups of a batch side by side. A group drops out of the loop once a pass removes nothing from it."""
+    for groups in batches:
+        prices, sizes = groups["prices"].flatten().to_numpy(), groups["prices"].value_lengths().to_numpy()
+        tick_count, kept_count = sizes.astype(np.int64), sizes.astype(np.int64)
+        low, high, mean = np.empty((3, len(groups)))
+        active = np.arange(len(groups))
+        while len(active):
+            logs, sizes = np.log(prices), kept_count[active]
+            firsts = np.cumsum(sizes) - sizes
+            low[active], high[active] = prices[firsts], prices[firsts + sizes - 1]
+            mean[active] = np.add.reduceat(logs, firsts) / sizes
+            distances = np.abs(logs - np.repeat(mean[active], sizes))
+            deviation = np.sqrt(np.add.reduceat(distances**2, firsts) / sizes)
+            stays = distances <= np.repeat(deviation * tolerance.deviations + tolerance.slack, sizes)
+            kept_count[active] = np.add.reduceat(stays, firsts, dtype=np.int64)
+            shrank = kept_count[active] < sizes
+            prices, active = prices[stays & np.repeat(shrank, sizes)], active[shrank]
+        bands = {"tick_count": tick_count, "kept_count": kept_count, "low_price": low, "high_price": high, "mean": mean}
+        yield pa.record_batch({name: groups[name] for name in BAR_KEY} | bands)
 
 
 def _clip_in_passes(ticks: DataFrame, tolerance: Tolerance) -> list[DataFrame]:

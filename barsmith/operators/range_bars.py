@@ -1,72 +1,75 @@
 """Range bars: a bar ends with the tick that stretches it to a given ratio of high to low.
 
-Where a bar ends depends on where the one before ended, all the way back. To spread a symbol over many tasks anyway,
-its ticks are cut into pieces and handled in three steps:
+Where a bar ends depends on where the one before ended, all the way back. To spread a busy symbol over many tasks
+anyway, its blocks are handled in three steps, of which other symbols need only the last:
 
-1. Each piece works out what it would do with *any* bar left open before it. That bar can only end at a tick that
-   sets a new high or low for the piece, and most of these cases soon fall into step, so few outcomes remain.
-2. The outcomes are chained, which gives the bar that really is open at the start of each piece.
-3. Each piece cuts its bars from there, and bars that span pieces are put together.
+1. Each piece of a block works out what it would do with *any* bar left open before it. That bar can only end at a
+   tick that sets a new high or low for the piece, and most of these cases soon fall into step, so few outcomes remain.
+2. The outcomes are chained, which gives the bar that really is open at the start of each block.
+3. Each block cuts its bars from there, and the fragments of bars that span blocks are put together.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.columns import PRICES
+from barsmith.functions.columns import PRICES, floor_div
 from barsmith.functions.ohlc import ohlc_of_bars
-from barsmith.operators.joins import broadcast_if_small
-from barsmith.operators.series import BLOCK, PIECE
+from barsmith.operators.series import BLOCK, Series
 from barsmith.operators.tick_series import tick_series
 
 TICKS_PER_PIECE = 2_000_000
 
-_PIECE_KEY = ["symbol", BLOCK, PIECE]
-_PIECE_FIELDS = f"symbol string, {BLOCK} int, {PIECE} bigint"
+# What precedes a tick: the extremes of the open bar, and the number of bars that have ended.
+_NO_BAR = {"open_high": -math.inf, "open_low": math.inf, "ended": 0}
 _OPEN_BAR_FIELDS = "open_high double, open_low double, ended bigint"
-_OUTCOME_SCHEMA = f"{_PIECE_FIELDS}, place bigint, high double, low double, {_OPEN_BAR_FIELDS}"
+_BLOCK_FIELDS = f"symbol string, {BLOCK} int"
+_OUTCOME_SCHEMA = f"{_BLOCK_FIELDS}, piece bigint, place bigint, high double, low double, {_OPEN_BAR_FIELDS}"
 _FRAGMENT_SCHEMA = (
-    f"{_PIECE_FIELDS}, bar_no bigint, first_time bigint, last_time bigint, "
-    f"{', '.join(f'{name} double' for name in PRICES)}, tick_count bigint, is_closed boolean"
+    f"{_BLOCK_FIELDS}, position int, bar_no bigint, first_time bigint, last_time bigint, "
+    f"{', '.join(f'{name} double' for name in PRICES)}, tick_count bigint"
 )
-_NO_BAR = {"open_high": -math.inf, "open_low": math.inf, "ended": 0}
 
 
 def range_bars(records: DataFrame, ratio: float = 1.01, ticks_per_piece: int = TICKS_PER_PIECE) -> DataFrame:
     """Each symbol's ticks in event-time order, cut into bars whose high is at least ``ratio`` times their low."""
     series = tick_series(records)
-    outcomes = (
-        series.cut_only()
-        .pieces(ticks_per_piece)
-        .select(*_PIECE_KEY, "position", "price")
-        .groupBy(*_PIECE_KEY)
-        .applyInPandas(lambda key, ticks: _outcomes(ratio, key, ticks), _OUTCOME_SCHEMA)
-    )
-    open_at_start = (
-        outcomes.repartition("symbol")
-        .sortWithinPartitions(*_PIECE_KEY, "place")
-        .mapInPandas(partial(_chain, ratio), f"{_PIECE_FIELDS}, {_OPEN_BAR_FIELDS}")
-    )
-    fragments = (
-        series.pieces(ticks_per_piece)
-        .select(*_PIECE_KEY, "position", "price", F.unix_micros("event_time").alias("time"))
-        .join(broadcast_if_small(open_at_start, "open-range-bars"), _PIECE_KEY, "left")
-        .fillna(_NO_BAR)
-        .groupBy(*_PIECE_KEY)
-        .applyInPandas(lambda key, ticks: _fragments(ratio, key, ticks), _FRAGMENT_SCHEMA)
+    series = series.with_columns(position=F.row_number().over(series.within_block()) - 1)
+    columns = ["symbol", BLOCK, "position", F.unix_micros("event_time").alias("time"), "price"]
+    if series.has_cuts:
+        series = series.with_block_values(_open_at_block_starts(series, ratio, ticks_per_piece))
+        columns += _NO_BAR
+    return (
+        series.blocked.repartition(*series.keys)
+        .sortWithinPartitions(*series.keys, *series.order)
+        .select(*columns)
+        .mapInPandas(partial(_fragments, ratio), _FRAGMENT_SCHEMA)
+        .groupBy("symbol", "bar_no")
+        .agg(
+            F.timestamp_micros(F.min("first_time")).alias("first_time"),
+            F.timestamp_micros(F.max("last_time")).alias("last_time"),
+            *ohlc_of_bars(F.struct(BLOCK, "position")),
+            F.sum("tick_count").alias("tick_count"),
+        )
+        .withColumn("is_closed", F.col("high_price") >= F.col("low_price") * ratio)
     )
-    return fragments.groupBy("symbol", "bar_no").agg(
-        F.timestamp_micros(F.min("first_time")).alias("first_time"),
-        F.timestamp_micros(F.max("last_time")).alias("last_time"),
-        *ohlc_of_bars(F.struct(BLOCK, PIECE)),
-        F.sum("tick_count").alias("tick_count"),
-        F.bool_or("is_closed").alias("is_closed"),
+
+
+def _open_at_block_starts(series: Series, ratio: float, ticks_per_piece: int) -> DataFrame:
+    return (
+        series.cut_rows()
+        .select(*series.keys, floor_div("position", ticks_per_piece).alias("piece"), "position", "price")
+        .groupBy(*series.keys, "piece")
+        .applyInPandas(lambda key, ticks: _outcomes(ratio, key, ticks), _OUTCOME_SCHEMA)
+        .repartition("symbol")
+        .sortWithinPartitions(*series.keys, "piece", "place")
+        .mapInPandas(partial(_chain, ratio), f"{_BLOCK_FIELDS}, {_OPEN_BAR_FIELDS}")
     )
 
 
@@ -110,13 +113,14 @@ def _outcomes(ratio: float, key: tuple, ticks: pd.DataFrame) -> pd.DataFrame:
 
 
 def _chain(ratio: float, frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Stream through sorted outcomes, noting the open bar and the bars ended before each piece."""
+    """Stream through sorted outcomes, noting the open bar and the bars ended before each block."""
     outcomes = (row for frame in frames for row in frame.itertuples(index=False, name=None))
-    for _, of_symbol in groupby(outcomes, key=lambda row: row[0]):
+    for symbol, of_symbol in groupby(outcomes, key=lambda row: row[0]):
         high, low, ended = _NO_BAR.values()
         starts = []
-        for piece, of_piece in groupby(of_symbol, key=lambda row: row[:3]):
-            starts.append((*piece, high, low, ended))
+        for (block, piece), of_piece in groupby(of_symbol, key=lambda row: row[1:3]):
+            if piece == 0:
+                starts.append((symbol, block, high, low, ended))
             for *_, high_so_far, low_so_far, open_high, open_low, ended_here in of_piece:
                 high, low = max(high, high_so_far), min(low, low_so_far)
                 if high >= ratio * low:
@@ -125,27 +129,37 @@ def _chain(ratio: float, frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFram
         yield pd.DataFrame(starts)
 
 
-def _fragments(ratio: float, key: tuple, ticks: pd.DataFrame) -> pd.DataFrame:
-    """This piece's share of each bar."""
-    order = ticks["position"].to_numpy().argsort(kind="stable")
-    prices, times = ticks["price"].to_numpy()[order], ticks["time"].to_numpy()[order]
-    high, low, ended = (ticks[name].iat[0] for name in _NO_BAR)
-    cuts, following = [0], _next_start(prices, ratio, 0, high, low)
-    while following:
-        cuts.append(following)
-        following = _next_start(prices, ratio, following)
-    starts = np.array([cut for cut in cuts if cut < len(prices)])
-    lasts = np.append(starts[1:], len(prices)) - 1
-    numbers = np.arange(1, len(starts) + 1)
-    bars = {
-        "bar_no": ended + numbers,
-        "first_time": times[starts],
-        "last_time": times[lasts],
-        "open_price": prices[starts],
-        "high_price": np.maximum.reduceat(prices, starts),
-        "low_price": np.minimum.reduceat(prices, starts),
-        "close_price": prices[lasts],
-        "tick_count": lasts - starts + 1,
-        "is_closed": numbers < len(cuts),
-    }
-    return pd.DataFrame(dict(zip(_PIECE_KEY, key, strict=True)) | bars)
+def _fragments(ratio: float, frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Stream through sorted blocks, giving each frame's share of each bar."""
+    high, low, ended = _NO_BAR.values()
+    for ticks in frames:
+        prices, positions = ticks["price"].to_numpy(), ticks["position"].to_numpy()
+        block_starts = np.union1d(0, np.flatnonzero(positions == 0)).tolist()
+        inherited = ticks.iloc[block_starts].reindex(columns=[*_NO_BAR]).fillna(_NO_BAR).itertuples(index=False)
+        bar_from = {}
+        for (start, end), before_block in zip(pairwise([*block_starts, len(ticks)]), inherited, strict=True):
+            if positions[start] == 0:
+                high, low, ended = before_block
+            while start < end:
+                bar_from[start] = int(ended) + 1
+                if following := _next_start(prices[:end], ratio, start, high, low):
+                    start, high, low, ended = following, -math.inf, math.inf, ended + 1
+                else:
+                    start, high, low = end, prices[start:end].max(initial=high), prices[start:end].min(initial=low)
+        yield _summaries(ticks, bar_from)
+
+
+def _summaries(ticks: pd.DataFrame, bar_from: dict[int, int]) -> pd.DataFrame:
+    """One row for each run of ticks; ``bar_from`` has the first place of every run and the number of its bar."""
+    prices, times, starts = ticks["price"].to_numpy(), ticks["time"].to_numpy(), np.array([*bar_from])
+    lasts = np.append(starts[1:], len(ticks)) - 1
+    return ticks.iloc[starts][["symbol", BLOCK, "position"]].assign(
+        bar_no=[*bar_from.values()],
+        first_time=times[starts],
+        last_time=times[lasts],
+        open_price=prices[starts],
+        high_price=np.maximum.reduceat(prices, starts),
+        low_price=np.minimum.reduceat(prices, starts),
+        close_price=prices[lasts],
+        tick_count=lasts - starts + 1,
+    )

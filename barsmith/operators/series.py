@@ -1,32 +1,25 @@
-"""Window functions over series that are too long for one task.
+"""Window functions over series of which some may be too long for one task.
 
-``Window.partitionBy("symbol")`` sends every row of a symbol to one task. ``Series`` cuts each series into blocks of
+``Window.partitionBy("symbol")`` sends every row of a symbol to one task. ``Series`` cuts long series into blocks of
 consecutive rows, runs the window per block, and passes between blocks only what the next one needs: one total for a
-running aggregate, a few rows for a sliding one. Results are those of the plain window wherever the cuts fall.
+running aggregate, a few rows for a sliding one. Results are those of the plain window wherever the cuts fall, and
+where no series needs cutting, so is the plan.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
-from barsmith.functions.columns import ColumnOrName, floor_div
-from barsmith.functions.times import DAY, window_index
-from barsmith.session import shuffle_width
+from barsmith.functions.columns import ColumnOrName
+from barsmith.functions.times import window_index
+from barsmith.operators.cuts import find_cuts
 
 BLOCK = "_block"
-PIECE = "_piece"
-
-MAX_BLOCKS = 65_536
-_BLOCKS_PER_TASK = 4
-_ROWS_PER_BLOCK = 4_000_000
-_SAMPLES_PER_BLOCK = 20
 
 
 @dataclass(frozen=True)
@@ -46,57 +39,56 @@ def running_min(value: ColumnOrName) -> Running:
     return Running(value, F.min, F.least)
 
 
-def running_sum(value: ColumnOrName) -> Running:
-    return Running(value, F.sum, lambda one, other: F.coalesce(one, F.lit(0)) + F.coalesce(other, F.lit(0)))
-
-
 def running_count() -> Running:
-    return running_sum(F.lit(1))
+    return Running(F.lit(1), F.sum, lambda one, other: F.zeroifnull(one) + F.zeroifnull(other))
 
 
 @dataclass(frozen=True)
 class Series:
     """Rows that form one series per value of ``by``, sorted by ``order``, which must not tie within a series.
 
-    ``is_cut`` picks the series that span several blocks, where the number of cuts is known to be bounded.
+    ``is_cut`` picks the series that may span several blocks, and is None if none does. With ``few_cuts`` their blocks
+    are bounded in number, whatever the size of the data.
     """
 
     blocked: DataFrame
-    by: tuple[str, ...]
-    order: tuple[str, ...]
+    by: Sequence[str]
+    order: Sequence[str]
     is_cut: Column | None = None
-
-    @classmethod
-    def by_calendar(
-        cls, rows: DataFrame, by: Sequence[str], time: str, span: timedelta = DAY, ties: Sequence[str] = ()
-    ) -> Series:
-        """Blocks of fixed duration, for series of bounded density: a day holds at most 1,440 one-minute bars."""
-        return cls(rows.withColumn(BLOCK, window_index(time, span)), tuple(by), (time, *ties))
+    few_cuts: bool = True
 
     @classmethod
     def balanced(
         cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], like: DataFrame | None = None
     ) -> Series:
-        """Blocks of about equal size, however the rows crowd in one series or at one instant.
+        """Long series in blocks of about equal size, however their rows crowd at one instant.
 
-        The cuts are quantiles of a sample, which is taken at once; they decide only how work is spread. ``order``
-        must be timestamps and integers. ``like`` is a table with similar keys that is cheaper to sample.
+        This samples the rows at once. ``like`` is a table with similar keys that is cheaper to sample.
         """
-        by, order = tuple(by), tuple(order)
-        sampled = rows if like is None else like
-        cuts = _quantile_cuts(sampled.select(_sort_key(sampled, by, order)))
-        cut_series = ", ".join(str(series) for series in sorted({cut[0] for cut in cuts})) or "NULL"
-        is_cut = F.expr(f"{_series_hash(by)} IN ({cut_series})")
-        return cls(_with_block(rows, _sort_key(rows, by, order), cuts), by, order, is_cut)
+        cuts = find_cuts(rows if like is None else like, by, order)
+        if cuts is None:
+            return cls(rows.withColumn(BLOCK, F.lit(0)), by, order)
+        return cls(cuts.numbered(rows, BLOCK), by, order, cuts.is_cut())
+
+    @classmethod
+    def by_calendar(
+        cls, rows: DataFrame, by: Sequence[str], time: str, span: timedelta, ties: Sequence[str] = ()
+    ) -> Series:
+        """Blocks of fixed duration, without a sample, for series of bounded density such as one row per minute."""
+        return cls(rows.withColumn(BLOCK, window_index(time, span)), by, (time, *ties), F.lit(True), few_cuts=False)
 
     @property
     def rows(self) -> DataFrame:
         return self.blocked.drop(BLOCK)
 
+    @property
+    def has_cuts(self) -> bool:
+        return self.is_cut is not None
+
     @property
     def keys(self) -> list[str]:
         """The columns that identify a block."""
-        return [*self.by, BLOCK]
+        return [*self.by, BLOCK] if self.has_cuts else [*self.by]
 
     def with_columns(self, **columns: Column) -> Series:
         return replace(self, blocked=self.blocked.withColumns(columns))
@@ -104,9 +96,18 @@ class Series:
     def where(self, condition: Column) -> Series:
         return replace(self, blocked=self.blocked.where(condition))
 
-    def cut_only(self) -> Series:
-        """Without the series that are known to lie in a single block."""
-        return self if self.is_cut is None else self.where(self.is_cut)
+    def drop(self, *names: str) -> Series:
+        return replace(self, blocked=self.blocked.drop(*names))
+
+    def cut_rows(self) -> DataFrame:
+        """The rows of the series that may span several blocks."""
+        return self.blocked.where(self.is_cut)
+
+    def with_block_values(self, per_block: DataFrame) -> Series:
+        """Add the columns of a table that has at most one row for each block of the cut series."""
+        # There are at most cuts.MAX_BLOCKS cuts, and each makes at most two blocks.
+        per_block = F.broadcast(per_block) if self.few_cuts else per_block
+        return replace(self, blocked=self.blocked.join(per_block, self.keys, "left"))
 
     def within_block(self, backwards: bool = False) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*_directed(self.order, backwards))
@@ -115,47 +116,43 @@ class Series:
         """The window for a table with one row per block."""
         return Window.partitionBy(*self.by).orderBy(*_directed([BLOCK], backwards))
 
-    def pieces(self, size: int) -> DataFrame:
-        """The rows with their ``position`` in their block, and blocks split into pieces of at most ``size`` rows."""
-        position = F.row_number().over(self.within_block()) - 1
-        return self.blocked.withColumn("position", position).withColumn(PIECE, floor_div("position", size))
-
     def running(self, *, inclusive: bool = True, backwards: bool = False, **totals: Running) -> Series:
         """Add aggregates over all earlier rows of the series, or all later ones if ``backwards``."""
-        earlier_blocks = self.across_blocks(backwards).rowsBetween(Window.unboundedPreceding, -1)
         earlier_rows = self.within_block(backwards).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-        carried = {name: f"_carried_{name}" for name in totals}
-        per_block = self.cut_only().blocked.groupBy(*self.keys).agg(
-            *(total.aggregate(total.value).alias(carried[name]) for name, total in totals.items())
-        )
-        carry = per_block.withColumns(
-            {carried[name]: total.aggregate(carried[name]).over(earlier_blocks) for name, total in totals.items()}
+        local = self.with_columns(**{name: run.aggregate(run.value).over(earlier_rows) for name, run in totals.items()})
+        if not self.has_cuts:
+            return local
+
+        carried = {f"_carried_{name}": run for name, run in totals.items()}
+        earlier_blocks = self.across_blocks(backwards).rowsBetween(Window.unboundedPreceding, -1)
+        carry = (
+            self.cut_rows()
+            .groupBy(*self.keys)
+            .agg(*(run.aggregate(run.value).alias(name) for name, run in carried.items()))
+            .withColumns({name: run.aggregate(name).over(earlier_blocks) for name, run in carried.items()})
         )
-        if self.is_cut is not None:
-            # Each of fewer than MAX_BLOCKS cuts adds at most two rows.
-            carry = F.broadcast(carry)
-        local = {name: total.aggregate(total.value).over(earlier_rows) for name, total in totals.items()}
-        combined = {name: total.combine(carried[name], name) for name, total in totals.items()}
-        rows = self.blocked.withColumns(local).join(carry, self.keys, "left").withColumns(combined)
-        return replace(self, blocked=rows.drop(*carried.values()))
+        combined = {name: run.combine(f"_carried_{name}", name) for name, run in totals.items()}
+        return local.with_block_values(carry).with_columns(**combined).drop(*carried)
 
     def sliding(
         self, columns: Callable[[WindowSpec], Mapping[str, Column]], *, before: int = 0, after: int = 0
     ) -> Series:
         """Add window expressions that look at most ``before`` rows back and ``after`` rows ahead."""
+        if not self.has_cuts:
+            return self.with_columns(**columns(self.within_block()))
         padded = self.blocked.withColumn("_borrowed", F.lit(False))
         for reach, backwards in ((before, False), (after, True)):
             if reach:
                 padded = padded.unionByName(self._margin(reach, backwards).withColumn("_borrowed", F.lit(True)))
-        rows = padded.withColumns(dict(columns(self.within_block())))
-        return replace(self, blocked=rows.where(~F.col("_borrowed")).drop("_borrowed"))
+        computed = replace(self, blocked=padded).with_columns(**columns(self.within_block()))
+        return computed.where(~F.col("_borrowed")).drop("_borrowed")
 
     def _margin(self, reach: int, backwards: bool) -> DataFrame:
         """For every block, copies of the ``reach`` rows that precede it, however many blocks they lie in."""
         others = [name for name in self.blocked.columns if name not in (*self.keys, *self.order)]
         edges = (
-            self.cut_only()
-            .blocked.withColumn("_from_edge", F.row_number().over(self.within_block(not backwards)))
+            self.cut_rows()
+            .withColumn("_from_edge", F.row_number().over(self.within_block(not backwards)))
             .where(F.col("_from_edge") <= reach)
             .groupBy(*self.keys)
             .agg(F.collect_list(F.struct(*self.order, *others)).alias("_edge"))
@@ -167,36 +164,3 @@ class Series:
 
 def _directed(columns: Sequence[str], backwards: bool) -> list[Column]:
     return [F.desc(name) if backwards else F.asc(name) for name in columns]
-
-
-def _series_hash(by: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(f'`{name}`' for name in by)})" if by else "0L"
-
-
-def _sort_key(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Column:
-    """An array of integers that keeps each series together and in order."""
-    times = {field.name for field in rows.schema if isinstance(field.dataType, TimestampType)}
-    parts = (F.unix_micros(name) if name in times else F.col(name).cast("long") for name in order)
-    return F.array(F.expr(_series_hash(by)), *(F.coalesce(part, F.lit(-(2**63))) for part in parts))
-
-
-def _quantile_cuts(keys: DataFrame) -> list[list[int]]:
-    """Sorted keys that split the rows into a power of two of equal blocks. The sample's size is bounded."""
-    count = keys.count()
-    wanted = max(_BLOCKS_PER_TASK * shuffle_width(keys.sparkSession), count // _ROWS_PER_BLOCK)
-    blocks = min(1 << (wanted - 1).bit_length(), MAX_BLOCKS)
-    fraction = min(1.0, blocks * _SAMPLES_PER_BLOCK / max(count, 1))
-    sample = sorted(key for (key,) in keys.sample(fraction, seed=0).collect())
-    return [sample[cut * len(sample) // blocks] for cut in range(1, blocks)] if sample else []
-
-
-def _with_block(rows: DataFrame, key: Column, cuts: list[list[int]]) -> DataFrame:
-    """Number each row by the cuts below its key: a binary search with one projection per step."""
-    rows = rows.withColumns({"_sort_key": key, BLOCK: F.lit(0)})
-    stride = len(cuts) + 1
-    while stride > 1:
-        pivots = F.from_json(F.lit(json.dumps(cuts[stride // 2 - 1 :: stride])), "array<array<bigint>>")
-        is_above = F.when(F.col("_sort_key") > pivots[F.col(BLOCK)], 1).otherwise(0)
-        rows = rows.withColumn(BLOCK, F.col(BLOCK) * 2 + is_above)
-        stride //= 2
-    return rows.drop("_sort_key")

@@ -1,28 +1,29 @@
-"""Exponential smoothing over whole series, ``y = decay * previous y + term``, with window functions only."""
+"""Exponential smoothing over whole series: ``y = decay * previous y + term``.
 
-import math
+No window function expresses a recurrence, so sorted rows stream through a few lines of numpy. The recurrence is
+linear, which lets the blocks of a long series run side by side: each needs only the result that precedes it, and
+these results follow the same recurrence with one row per block.
+"""
+
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import Column, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.operators.series import Series
-
-# A weight below 2 to this power is exactly 0 as a double.
-_UNDERFLOW_EXPONENT = -1075
+from barsmith.operators.series import BLOCK, Series
 
 
 @dataclass(frozen=True)
 class Smoothing:
-    """What each row adds, and the share of the previous result, from 0 up to but not 1, that it keeps."""
+    """The finite amount that each row adds, and the share of the previous result that it keeps."""
 
     term: Column
     decay: float
 
-    def reach(self) -> int:
-        """After this many rows nothing at all is left of a term."""
-        return math.ceil(_UNDERFLOW_EXPONENT / math.log2(self.decay)) if self.decay else 1
-
 
 def exponential_average(value: Column, length: int, is_first: Column) -> Smoothing:
     """The average that starts at the first value and then moves 2 / (length + 1) of the way to each new one."""
@@ -30,44 +31,62 @@ def exponential_average(value: Column, length: int, is_first: Column) -> Smoothi
     return Smoothing(F.when(is_first, value).otherwise(value * weight), 1 - weight)
 
 
-def smooth(series: Series, block_rows: int, **smoothings: Smoothing) -> Series:
-    """Add a smoothed column for each name to a series whose blocks have at most ``block_rows`` rows.
-
-    The recurrence is linear, so a row's result is that of its block alone plus the decayed result of the row before
-    the block. Within a block, every step doubles the number of rows that each result covers.
-    """
-    in_block = series.within_block()
-    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    terms = series.blocked.withColumns({name: smoothing.term for name, smoothing in smoothings.items()})
-    terms = terms.withColumn("_row_no", F.row_number().over(in_block))
+def smooth(series: Series, **smoothings: Smoothing) -> Series:
+    """Add a smoothed column for each name."""
     decays = {name: smoothing.decay for name, smoothing in smoothings.items()}
-
-    block_ends = (
-        terms.withColumn("_rows_after", F.count("*").over(whole_block) - F.col("_row_no"))
-        .groupBy(*series.keys)
-        .agg(
-            F.count("*").alias("_rows"),
-            *(F.sum(F.col(name) * F.pow(decay, "_rows_after")).alias(name) for name, decay in decays.items()),
-        )
-        .withColumn("_through", F.sum("_rows").over(series.across_blocks()))
+    terms = series.with_columns(
+        **{name: smoothing.term for name, smoothing in smoothings.items()},
+        _row_no=F.row_number().over(series.within_block()),
+        _steps=F.lit(1),
     )
-    reach = max(smoothing.reach() for smoothing in smoothings.values()) + block_rows
-    in_reach = Window.partitionBy(*series.by).orderBy("_through").rangeBetween(-reach, -1)
-
-    def result_before_block(name: str) -> Column:
-        def add(total: Column, earlier: Column) -> Column:
-            return total + earlier[name] * F.pow(decays[name], F.col("_through") - F.col("_rows") - earlier["_through"])
-
-        return F.aggregate("_earlier", F.lit(0.0), add).alias(name)
-
-    starts = block_ends.withColumn("_earlier", F.collect_list(F.struct("_through", *decays)).over(in_reach)).select(
-        *series.keys, F.struct(*map(result_before_block, decays)).alias("_start")
+    if series.has_cuts:
+        is_first = F.col("_row_no") == 1
+        inherited = {
+            name: F.col(name) + F.zeroifnull(F.when(is_first, F.col("_before")[name] * decay))
+            for name, decay in decays.items()
+        }
+        terms = terms.with_block_values(_results_before_blocks(terms, decays)).with_columns(**inherited).drop("_before")
+    results = _accumulate(terms.blocked, series.keys, series.order, decays)
+    return replace(series, blocked=results.drop("_row_no", "_steps"))
+
+
+def _results_before_blocks(terms: Series, decays: Mapping[str, float]) -> DataFrame:
+    whole_block = terms.within_block().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    left_at_end = (F.sum(F.col(name) * F.pow(decay, "_rows_after")).alias(name) for name, decay in decays.items())
+    blocks = (
+        terms.cut_rows()
+        .withColumn("_rows_after", F.count("*").over(whole_block) - F.col("_row_no"))
+        .groupBy(*terms.keys)
+        .agg(F.count("*").alias("_steps"), *left_at_end)
+        .withColumn("_row_no", F.row_number().over(terms.across_blocks()))
     )
-
-    rows, covered = terms, 1
-    while covered < block_rows:
-        earlier = {name: F.lag(name, covered, 0.0).over(in_block) * decay**covered for name, decay in decays.items()}
-        rows, covered = rows.withColumns({name: F.col(name) + earlier[name] for name in decays}), covered * 2
-    results = {name: F.col(name) + F.col("_start")[name] * F.pow(decay, "_row_no") for name, decay in decays.items()}
-    rows = rows.join(starts, series.keys, "left").withColumns(results)
-    return replace(series, blocked=rows.drop("_row_no", "_start"))
+    ends = _accumulate(blocks, terms.by, [BLOCK], decays)
+    return ends.select(*terms.keys, F.lag(F.struct(*decays)).over(terms.across_blocks()).alias("_before"))
+
+
+def _accumulate(rows: DataFrame, by: Sequence[str], order: Sequence[str], decays: Mapping[str, float]) -> DataFrame:
+    """Turn terms into results. A row stands for ``_steps`` steps of decay, and ``_row_no`` 1 starts afresh."""
+    in_order = rows.repartition(*by).sortWithinPartitions(*by, *order)
+    return in_order.mapInArrow(partial(_accumulate_batches, decays), rows.schema)
+
+
+def _accumulate_batches(decays: Mapping[str, float], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    previous = dict.fromkeys(decays, 0.0)
+    for batch in batches:
+        continues, steps = batch["_row_no"].to_numpy() > 1, batch["_steps"].to_numpy()
+        for name, decay in decays.items():
+            results = _recurrence(previous[name], continues * decay**steps, batch[name].to_numpy().copy())
+            batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(results))
+            previous[name] = results[-1]
+        yield batch
+
+
+def _recurrence(start: float, kept: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """``y[i] = kept[i] * y[i - 1] + terms[i]``, in place. Every pass doubles the rows that a result covers."""
+    terms[0] += kept[0] * start
+    covered = 1
+    while covered < len(terms):
+        terms[covered:] += kept[covered:] * terms[:-covered]
+        kept[covered:] = kept[covered:] * kept[:-covered]
+        covered *= 2
+    return terms

@@ -1,9 +1,10 @@
 """Bars that depend on each tick's place among its symbol's ticks in event-time order."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.columns import BAR_KEY, EVENT_ORDER, RECORD_ID, ColumnOrName, floor_div
+from barsmith.functions.columns import BAR_KEY, EVENT_ORDER, RECORD_ID, floor_div
+from barsmith.functions.neighbours import lower_median, neighbours
 from barsmith.functions.ohlc import ohlc
 from barsmith.functions.prices import PriceRule
 from barsmith.functions.times import MINUTE, micros, shifted, window_start
@@ -17,11 +18,6 @@ def tick_series(records: DataFrame) -> Series:
     return Series.balanced(ticks, ["symbol"], EVENT_ORDER, like=records)
 
 
-def lower_median(values: ColumnOrName) -> Column:
-    """The middle of an array, the lower one of two; null if it is empty."""
-    return F.get(F.sort_array(values), F.shiftright(F.size(values) - 1, 1))
-
-
 def tick_count_bars(records: DataFrame, ticks_per_bar: int = 100) -> DataFrame:
     """One bar for every ``ticks_per_bar`` consecutive ticks of a symbol."""
     numbered = tick_series(records).running(tick_no=running_count()).rows
@@ -36,7 +32,7 @@ def tick_count_bars(records: DataFrame, ticks_per_bar: int = 100) -> DataFrame:
 def with_spikes(records: DataFrame, reach: int = 5, up: float = 1.02, down: float = 0.98) -> DataFrame:
     """Each tick with the ``median`` of its price and ``reach`` on either side, and whether it strays from it."""
     around = tick_series(records).sliding(
-        lambda window: {"prices": F.collect_list("price").over(window.rowsBetween(-reach, reach))},
+        lambda window: {"prices": F.sort_array(neighbours("price", window, range(-reach, reach + 1)))},
         before=reach,
         after=reach,
     )

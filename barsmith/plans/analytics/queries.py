@@ -5,52 +5,51 @@ from pyspark.sql import DataFrame, SparkSession
 from barsmith.folders import scratch
 from barsmith.models import bad_ticks, bar_shapes, range_forecast, regimes
 from barsmith.operators import correlation, feed_stats, indicators, performance, price_bands
-from barsmith.operators.history import sound_bars
 from barsmith.sources.datasets import read_table
 
 
-def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sound_bars(read_table(spark, data_dir, "bar_history"))
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "bar_history")
 
 
 def moving_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20-bar average close with bands of two standard deviations."""
-    return indicators.moving_bands(_bars(spark, data_dir))
+    return indicators.moving_bands(_history(spark, data_dir))
 
 
 def macd_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving average convergence-divergence with lengths 12, 26 and 9."""
-    return indicators.macd_lines(_bars(spark, data_dir))
+    return indicators.macd_lines(_history(spark, data_dir))
 
 
 def rsi_atr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14-bar relative strength index and average true range."""
-    return indicators.rsi_atr(_bars(spark, data_dir))
+    return indicators.rsi_atr(_history(spark, data_dir))
 
 
 def heikin_ashi_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed bars for trend charts."""
-    return indicators.heikin_ashi(_bars(spark, data_dir))
+    return indicators.heikin_ashi(_history(spark, data_dir))
 
 
 def bar_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Doji, hammer, shooting star and engulfing bars."""
-    return indicators.chart_patterns(_bars(spark, data_dir))
+    return indicators.chart_patterns(_history(spark, data_dir))
 
 
 def daily_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's daily volatility, from returns and from ranges."""
-    return performance.daily_volatility(_bars(spark, data_dir))
+    return performance.daily_volatility(_history(spark, data_dir))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten biggest gainers and losers of each hour."""
-    return performance.top_movers(_bars(spark, data_dir))
+    return performance.top_movers(_history(spark, data_dir))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's deepest fall from a peak, and its recovery."""
-    return performance.max_drawdown(_bars(spark, data_dir))
+    return performance.max_drawdown(_history(spark, data_dir))
 
 
 def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,14 +80,14 @@ def bad_tick_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_range_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of each bar's range in the last 48 hours, from a model of the time before."""
-    return range_forecast.train_and_forecast(_bars(spark, data_dir), scratch(spark, "range-forecast").path())
+    return range_forecast.train_and_forecast(_history(spark, data_dir), scratch(spark, "range-forecast").path())
 
 
 def bar_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar that is not flat, assigned to one of eight learned shapes."""
-    return bar_shapes.cluster_shapes(_bars(spark, data_dir), scratch(spark, "shape-clusters").path())
+    return bar_shapes.cluster_shapes(_history(spark, data_dir), scratch(spark, "shape-clusters").path())
 
 
 def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar labelled calm or turbulent, with its symbol's odds of switching."""
-    return regimes.label_regimes(_bars(spark, data_dir), scratch(spark, "regimes").path())
+    return regimes.label_regimes(_history(spark, data_dir), scratch(spark, "regimes").path())

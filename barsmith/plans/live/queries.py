@@ -1,4 +1,7 @@
-"""Each query replays a table in arrival order through a live job and returns what the job wrote."""
+"""Each query runs a live job over a stored table and returns what the job wrote.
+
+Where the order of batches matters, the table is replayed in arrival order. Other jobs stream its files in place.
+"""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,7 +18,7 @@ from barsmith.operators.alerts import current_silences
 from barsmith.sinks.streams import FolderSink
 from barsmith.sinks.tables import AppendTable, PeriodTable, SnapshotTable
 from barsmith.sources.datasets import read_table
-from barsmith.sources.feeds import Feed
+from barsmith.sources.feeds import Feed, table_feed
 from barsmith.sources.replay import Replay
 from barsmith.streaming import bar_jobs, record_jobs, table_jobs
 from barsmith.streaming.exact_bars import Windowing
@@ -23,16 +26,26 @@ from barsmith.streaming.job import JobSettings
 from barsmith.streaming.monitor import JobMonitor, read_job_log
 from barsmith.streaming.recovery import recovery_drill
 
+_FILES_PER_CORE = 4
+
+
+def _fresh_run(spark: SparkSession, name: str) -> tuple[JobSettings, Folder]:
+    """Settings that end a job with its input, and a new folder for its state and outputs."""
+    out, cores = scratch(spark, name), spark.sparkContext.defaultParallelism
+    return JobSettings(out.name, out.path("state"), commit_interval=None, parallelism=cores), out
+
+
+def _in_place(spark: SparkSession, data_dir: str, name: str) -> tuple[Feed, JobSettings, Folder]:
+    settings, out = _fresh_run(spark, name)
+    return table_feed(data_dir, "ticks", _FILES_PER_CORE * settings.tasks(spark)), settings, out
+
 
 @contextmanager
 def _replayed(
     spark: SparkSession, data_dir: str, name: str, table: str = "ticks"
 ) -> Iterator[tuple[Feed, JobSettings, Folder]]:
-    """The table as a feed, settings that end a job with its input, and a fresh folder for the outputs."""
-    out = scratch(spark, name)
-    cores = spark.sparkContext.defaultParallelism
     with Replay(read_table(spark, data_dir, table)) as replay:
-        yield replay.release(), JobSettings(out.name, out.path("state"), commit_interval=None, parallelism=cores), out
+        yield replay.release(), *_fresh_run(spark, name)
 
 
 def final_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,10 +100,10 @@ def relaxed_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records without a value, as the dead-letter output holds them."""
-    with _replayed(spark, data_dir, "dead-letters") as (feed, settings, out):
-        dead = FolderSink(out.path("dead-letters"))
-        with JobMonitor(spark, settings.job_id, out.path("log")):
-            bar_jobs.dead_letter_job(spark, feed, dead, settings).run()
+    feed, settings, out = _in_place(spark, data_dir, "dead-letters")
+    dead = FolderSink(out.path("dead-letters"))
+    with JobMonitor(spark, settings.job_id, out.path("log")):
+        bar_jobs.dead_letter_job(spark, feed, dead, settings).run()
     return dead.read(spark)
 
 
@@ -125,18 +138,18 @@ def resume_from_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_from_offsets_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the reader group ``final-bars`` had not read when it stopped."""
-    with _replayed(spark, data_dir, "resumed-reader") as (feed, settings, out):
-        records, positions = AppendTable(spark, out.path("records")), SnapshotTable(spark, out.path("positions"))
-        commits = read_table(spark, data_dir, "offset_commits")
-        record_jobs.resume_reader_job(commits, "final-bars", feed, records, positions, settings).run()
+    feed, settings, out = _in_place(spark, data_dir, "resumed-reader")
+    records, positions = AppendTable(spark, out.path("records")), SnapshotTable(spark, out.path("positions"))
+    commits = read_table(spark, data_dir, "offset_commits")
+    record_jobs.resume_reader_job(commits, "final-bars", feed, records, positions, settings).run()
     return records.read()
 
 
 def bar_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A per-symbol bar table that every batch updates, however late its ticks are."""
-    with _replayed(spark, data_dir, "bar-upsert") as (feed, settings, out):
-        bars = PeriodTable(spark, out.path("bars"))
-        table_jobs.bar_upsert_job(spark, feed, bars, settings).run()
+    feed, settings, out = _in_place(spark, data_dir, "bar-upsert")
+    bars = PeriodTable(spark, out.path("bars"))
+    table_jobs.bar_upsert_job(spark, feed, bars, settings).run()
     return bars.read().select(*BAR_KEY, *PRICES, "tick_count")
 
 
@@ -150,33 +163,33 @@ def bar_topic_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute bars per symbol, one starting every minute."""
-    with _replayed(spark, data_dir, "sliding-bars") as (feed, settings, out):
-        bars = PeriodTable(spark, out.path("bars"))
-        table_jobs.sliding_bars_job(spark, feed, bars, settings).run()
+    feed, settings, out = _in_place(spark, data_dir, "sliding-bars")
+    bars = PeriodTable(spark, out.path("bars"))
+    table_jobs.sliding_bars_job(spark, feed, bars, settings).run()
     return bars.read().select(*BAR_KEY, "window_end", *PRICES, "tick_count")
 
 
 def session_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bar for each burst of a symbol's ticks; more than five quiet minutes end a burst."""
-    with _replayed(spark, data_dir, "session-bars") as (feed, settings, out):
-        sessions = PeriodTable(spark, out.path("sessions"), "session_end")
-        table_jobs.session_bars_job(spark, feed, sessions, settings).run()
+    feed, settings, out = _in_place(spark, data_dir, "session-bars")
+    sessions = PeriodTable(spark, out.path("sessions"), "session_end")
+    table_jobs.session_bars_job(spark, feed, sessions, settings).run()
     return sessions.read().select("symbol", "session_start", "session_end", *PRICES, "tick_count")
 
 
 def ticker_board_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's last price, and its open, high and low over its latest 24 hours."""
-    with _replayed(spark, data_dir, "ticker-board") as (feed, settings, out):
-        board = SnapshotTable(spark, out.path("board"))
-        table_jobs.ticker_board_job(spark, feed, board, settings).run()
+    feed, settings, out = _in_place(spark, data_dir, "ticker-board")
+    board = SnapshotTable(spark, out.path("board"))
+    table_jobs.ticker_board_job(spark, feed, board, settings).run()
     return board.read()
 
 
 def routing_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead, unparseable, non-positive and valid records per partition and hour."""
-    with _replayed(spark, data_dir, "routing-counts") as (feed, settings, out):
-        counts = PeriodTable(spark, out.path("counts"), "hour_start")
-        table_jobs.routing_counts_job(spark, feed, counts, settings).run()
+    feed, settings, out = _in_place(spark, data_dir, "routing-counts")
+    counts = PeriodTable(spark, out.path("counts"), "hour_start")
+    table_jobs.routing_counts_job(spark, feed, counts, settings).run()
     return counts.read()
 
 

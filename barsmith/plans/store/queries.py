@@ -65,12 +65,12 @@ def timeframe_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_day_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and monthly bars by the calendar of New York."""
-    return history.calendar_bars(history.sound_bars(read_table(spark, data_dir, "bar_history")), MARKET_ZONE)
+    return history.calendar_bars(read_table(spark, data_dir, "bar_history"), MARKET_ZONE)
 
 
 def gap_filled_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute series with the last close carried through gaps of up to an hour."""
-    return history.fill_gaps(history.sound_bars(read_table(spark, data_dir, "bar_history")))
+    return history.fill_gaps(read_table(spark, data_dir, "bar_history"))
 
 
 def range_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

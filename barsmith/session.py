@@ -5,17 +5,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark's default for Parquet timestamps is a legacy type that takes twice as long to write and has no statistics.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
-def session_builder(app_name: str) -> SparkSession.Builder:
-    """A builder that leaves master, memory and shuffle sizing to ``spark-submit``.
 
-    No result depends on these settings. Microsecond timestamps, unlike Spark's default, carry Parquet statistics,
-    so time filters skip row groups of the tables that the jobs write.
-    """
+def session_builder(app_name: str) -> SparkSession.Builder:
+    """A builder that leaves master, memory and shuffle sizing to ``spark-submit``. No result depends on it."""
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        # Noting the Python line of every column expression costs more than building it, in each batch of a stream.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from barsmith.folders import Folder, OwnFolder
 from barsmith.functions.times import DAY, micros, window_index
-from barsmith.session import cached
+from barsmith.session import PARQUET_SETTINGS, cached, session_settings
 
 _MARKER = "_version.json"
 _PERIOD = "period"
@@ -112,7 +112,8 @@ class _Table:
     def _write(self, rows: DataFrame, *partition_by: str) -> OwnFolder:
         head = self._head()
         folder = OwnFolder(self.spark, self.path, f"v{head.number + 1 if head else 1:010d}")
-        rows.write.format(self.file_format).options(**self.options).partitionBy(*partition_by).save(folder.path())
+        with session_settings(rows.sparkSession, PARQUET_SETTINGS):
+            rows.write.format(self.file_format).options(**self.options).partitionBy(*partition_by).save(folder.path())
         return folder
 
     def _publish(self, folder: OwnFolder, schema: StructType, folders: dict[str, str], batch: Batch | None) -> None:

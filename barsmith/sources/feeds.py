@@ -6,7 +6,7 @@ from typing import Literal, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.sources.datasets import TICK_SCHEMA
+from barsmith.sources.datasets import SCHEMAS, TICK_SCHEMA, table_path
 
 
 class Feed(Protocol):
@@ -34,6 +34,13 @@ class FolderFeed:
         return spark.read.format(self.file_format).schema(self.schema).load(self.path)
 
 
+def table_feed(data_dir: str, name: str, files_per_batch: int) -> FolderFeed:
+    """The files of a stored table as a feed, in place, for jobs to which the order of batches does not matter."""
+    # A stream takes no single file, but it takes a pattern that matches one.
+    folder, _, entry = table_path(data_dir, name).rpartition("/")
+    return FolderFeed(f"{folder}/{{{entry}}}", SCHEMAS[name], files_per_batch)
+
+
 @dataclass(frozen=True)
 class TopicFeed:
     """A Kafka topic with the symbol as key and the price text as value. Needs Spark's Kafka connector.

@@ -5,7 +5,7 @@ import time
 
 from pyspark.sql import DataFrame
 
-from barsmith.folders import scratch
+from barsmith.folders import scratch, write_parquet
 from barsmith.functions.columns import ARRIVAL_ORDER
 from barsmith.sources.feeds import FolderFeed
 
@@ -26,7 +26,7 @@ class Replay:
         self.batches = max(min_batches, math.ceil(records.count() / (cores * ROWS_PER_FILE)))
         self._folder = scratch(spark, "replay")
         self._folder.create("feed")
-        records.repartitionByRange(self.batches * cores, *ARRIVAL_ORDER).write.parquet(self._folder.path("held"))
+        write_parquet(records.repartitionByRange(self.batches * cores, *ARRIVAL_ORDER), self._folder.path("held"))
         self._held = sorted(self._folder.names("held"), key=_part_number)
         self._clock = int(time.time()) - len(self._held)
         files_per_batch = max(1, math.ceil(len(self._held) / self.batches))

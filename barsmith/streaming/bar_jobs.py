@@ -36,7 +36,7 @@ def final_bars_job(
     records = require_valid_times(feed.stream(spark))
     bars = _all_symbol_bars(priced_ticks(records), windowing, settings, emit_updates=False)
     writers = {BARS: output.writer(encode(bars), "minute_key", "bar_text"), DEAD_LETTERS: _dead_writer(records, dead)}
-    return StreamJob(spark, settings, writers)
+    return StreamJob(spark, settings, writers, state_stores=1)
 
 
 def updating_bars_job(
@@ -48,7 +48,8 @@ def updating_bars_job(
     """
     ticks = priced_ticks(require_valid_times(feed.stream(spark)), PriceRule.ANY)
     bars = _all_symbol_bars(ticks, windowing, settings, emit_updates=True)
-    return StreamJob(spark, settings, {BARS: output.writer(encode(bars, "tick_count"), "minute_key", "bar_text")})
+    writers = {BARS: output.writer(encode(bars, "tick_count"), "minute_key", "bar_text")}
+    return StreamJob(spark, settings, writers, state_stores=1)
 
 
 def symbol_bars_job(

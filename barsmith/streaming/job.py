@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barsmith.folders import shared_root
-from barsmith.session import session_settings
+from barsmith.session import PARQUET_SETTINGS, session_settings
 from barsmith.sinks.tables import Batch
 
 log = logging.getLogger(__name__)
@@ -48,13 +48,23 @@ class JobSettings:
 
 
 class StreamJob:
-    """Named streaming queries under one supervisor."""
+    """Named streaming queries under one supervisor.
 
-    def __init__(self, spark: SparkSession, settings: JobSettings, writers: Mapping[str, DataStreamWriter]):
+    ``state_stores`` is for jobs with too few keys to fill a store for each task.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        settings: JobSettings,
+        writers: Mapping[str, DataStreamWriter],
+        state_stores: int | None = None,
+    ):
         self.spark = spark
         self.settings = settings
         self.state = "CREATED"
         self._writers = writers
+        self._shuffle_partitions = state_stores or settings.tasks(spark)
         self._queries: list[StreamingQuery] = []
         self._stop_requested = threading.Event()
 
@@ -83,9 +93,9 @@ class StreamJob:
         if interval is not None:
             trigger = {"processingTime": f"{_millis(interval)} milliseconds"}
         overrides = {key: value for key, value in _STATE_STORE_DEFAULTS.items() if not self.spark.conf.get(key, None)}
-        overrides["spark.sql.shuffle.partitions"] = str(self.settings.tasks(self.spark))
+        overrides["spark.sql.shuffle.partitions"] = str(self._shuffle_partitions)
         # A query copies the session's settings when it starts.
-        with session_settings(self.spark, overrides):
+        with session_settings(self.spark, PARQUET_SETTINGS | overrides):
             for name, writer in self._writers.items():
                 writer = writer.queryName(f"{self.settings.job_id}.{name}").trigger(**trigger)
                 self._queries.append(writer.start(checkpointLocation=self.settings.state_path(self.spark, name)))

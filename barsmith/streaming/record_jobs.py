@@ -28,9 +28,9 @@ def resend_filter_job(
     memory = SnapshotTable(spark, settings.state_path(spark, "recent-records"))
 
     def apply(records: DataFrame, batch: Batch) -> None:
-        with cached(alerts.with_memory(records, memory.read_if_exists())) as known:
-            output.append(alerts.without_resends(known, horizon), batch)
-            memory.replace(alerts.recent_copies(known, horizon), batch)
+        known = alerts.with_memory(records, memory.read_if_exists())
+        output.append(alerts.without_resends(known, horizon), batch)
+        memory.replace(alerts.recent_copies(known, horizon), batch)
 
     return per_batch_job(feed.stream(spark), settings, "resends", apply)
 
@@ -56,15 +56,13 @@ def price_jump_job(
     """Report, in their own batch, ticks above ``up`` or below ``down`` times the close of the symbol's last bar."""
     memory = SnapshotTable(spark, settings.state_path(spark, "closing-ticks"))
 
-    def apply(ticks: DataFrame, batch: Batch) -> None:
-        with (
-            cached(alerts.with_memory(ticks, memory.read_if_exists())) as known,
-            cached(alerts.with_previous_close(known)) as compared,
-        ):
-            output.append(alerts.price_jumps(compared, up, down), batch)
-            memory.replace(alerts.closing_ticks(compared), batch)
-
-    return per_batch_job(symbol_ticks(feed.stream(spark)), settings, "jumps", apply)
+    def apply(records: DataFrame, batch: Batch) -> None:
+        known = alerts.with_memory(symbol_ticks(records), memory.read_if_exists())
+        with cached(alerts.notable_ticks(known, up, down, like=alerts.with_memory(records, None))) as notable:
+            output.append(alerts.price_jumps(notable), batch)
+            memory.replace(alerts.closing_ticks(notable), batch)
+
+    return per_batch_job(feed.stream(spark), settings, "jumps", apply)
 
 
 def resume_reader_job(

@@ -26,6 +26,7 @@ ODD_PRICES = [
     *("NaN", "-NaN", " NaN", "Infinity", "+Infinity", "2e410"),
     *("100.", ".5", "1.005E2", "0x1.9p6", "0X1.8P+6f", "101d", "99.5F", "+100", "\t100.25\n", "0.0000005", "0.1234565"),
 ]
+ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1e-9, 5e-7, 1e9]
 ODD_BARS = [
     *(None, None, "", ",,,", "1,2,3", "1,2,3,4,5", "1,2,3,x", "1,2,3,4, ", ",1,2,3", "1,5,2,5,0,5,2,0", "1,2,3,4,,x"),
     *("1,2,3,4,,", " 1 , 2,\t3,4\n", "NaN,105,95,100", "100,NaN,95,100", "100,105,NaN,100", "-0,0,-1,Infinity"),
@@ -157,7 +158,7 @@ def _bars(rng: random.Random) -> list[tuple]:
             high, low = max(opened, close) + rng.choice([0, 0.1, 0.5]), min(opened, close) - rng.choice([0, 0.1, 0.5])
             row = [symbol, start, start + MINUTE, opened, high, low, close]
             if rng.random() < 0.04:
-                row[rng.randrange(3, 7)] = rng.choice([None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1e-9, 5e-7, 1e9])
+                row[rng.randrange(3, 7)] = rng.choice(ODD_NUMBERS)
             elif rng.random() < 0.02:
                 row[rng.randrange(1, 3)] += rng.choice([TINY, 30 * SECOND])
             if rng.random() < (0.03 if symbol == "null" else 0.9):
@@ -200,7 +201,8 @@ def _lookups(rng: random.Random, bars: list[tuple]) -> list[tuple]:
     def moment() -> datetime | None:
         if rng.random() < 0.1:
             return rng.choice([None, datetime(1, 1, 2, tzinfo=UTC), datetime(9999, 1, 1, tzinfo=UTC)])
-        return rng.choice(bars)[1] + rng.choice([timedelta(0), TINY, -TINY, MINUTE, 1441 * MINUTE, 1441 * MINUTE + TINY])
+        start = rng.choice(bars)[1]
+        return start + rng.choice([timedelta(0), TINY, -TINY, MINUTE, 1441 * MINUTE, 1441 * MINUTE + TINY])
 
     rows = [(number, rng.choice([*SYMBOLS, None, "unknown"]), moment(), moment()) for number in range(-5, 400)]
     short = enumerate(rng.choices(bars, k=200), start=400)
