@@ -34,5 +34,5 @@ def floor_div(number: ColumnOrName, divisor: Column | int) -> Column:
 
 
 def names_that_hold(conditions: dict[str, Column]) -> Column:
-    """A generator of one row for each condition that is true."""
-    return F.explode(F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items()))))
+    """A generator of one row per condition: its name if it is true, else null."""
+    return F.explode(F.array(*(F.when(holds, name) for name, holds in conditions.items())))

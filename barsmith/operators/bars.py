@@ -14,7 +14,7 @@ from barsmith.functions.prices import PriceRule
 from barsmith.functions.times import MINUTE, NO_GRACE, shifted, utc_as_zoneless, window_start, zoneless_as_utc
 from barsmith.operators.lateness import on_time
 from barsmith.operators.series import Series, running_count, running_max, running_min
-from barsmith.operators.ticks import priced_ticks
+from barsmith.operators.ticks import priced_ticks, windowed
 
 
 def live_bars(
@@ -44,8 +44,7 @@ def live_bars(
 def bar_after_each_tick(records: DataFrame, size: timedelta = MINUTE) -> DataFrame:
     """Every version of the all-symbol bars: one row per accepted tick. Any number is a price."""
     ticks = on_time(priced_ticks(records, PriceRule.ANY, size), (), size=size)
-    like = records.withColumn("window_start", window_start("event_time", size))
-    so_far = Series.balanced(ticks, ["window_start"], ARRIVAL_ORDER, like).running(
+    so_far = Series.balanced(ticks, ["window_start"], ARRIVAL_ORDER, like=windowed(records, size)).running(
         opener=running_min(F.struct(*ARRIVAL_ORDER, "price")),
         highest=running_max(unless_nan("price")),
         lowest=running_min(unless_nan("price")),

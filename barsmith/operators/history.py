@@ -67,26 +67,47 @@ def violations(history: DataFrame) -> DataFrame:
     bars = history.groupBy(*BAR_KEY).agg(
         F.count("*").alias("copies"), *(F.first(name).alias(name) for name in ("window_end", *PRICES))
     )
-    return bars.select(*BAR_KEY, names_that_hold(broken).alias("violation"), "copies")
+    return bars.select(*BAR_KEY, names_that_hold(broken).alias("violation"), "copies").dropna(subset="violation")
+
+
+def step_bars(history: DataFrame, minutes: int, *apart: Column) -> DataFrame:
+    """The sound bars combined per symbol, epoch-aligned step of at most an hour, and values of ``apart``.
+
+    Copies change no price, and a bit per minute counts them once, so they need no shuffle of their own.
+    """
+    minute_in_step = F.pmod(window_index("window_start", MINUTE), F.lit(minutes)).cast("int")
+    minutes_seen = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), minute_in_step))
+    return (
+        sound_rows(history)
+        .groupBy("symbol", window_index("window_start", minutes * MINUTE).alias("step"), *apart)
+        .agg(F.min("window_start").alias("window_start"), *ohlc_of_bars(), F.bit_count(minutes_seen).alias("bar_count"))
+    )
+
+
+def combined_bars(bars: DataFrame, *keys: str) -> DataFrame:
+    """One bar per value of ``keys``. It keeps the start of its first bar, by which it can be combined further."""
+    return bars.groupBy(*keys).agg(
+        F.min("window_start").alias("window_start"), *ohlc_of_bars(), F.sum("bar_count").alias("bar_count")
+    )
 
 
 def rollup(history: DataFrame, frame_minutes: Sequence[int] = CHART_FRAMES) -> DataFrame:
     """Epoch-aligned bars of each length. Only the bars of the frames' common step are copied once per frame."""
-    steps = _step_bars(history, gcd(_MINUTES_PER_HOUR, *frame_minutes))
+    steps = step_bars(history, gcd(_MINUTES_PER_HOUR, *frame_minutes))
     frames = (
         F.struct(F.lit(minutes).alias("frame_minutes"), window_start("window_start", minutes * MINUTE).alias("period"))
         for minutes in frame_minutes
     )
-    framed = _combined(steps.select("*", F.inline(F.array(*frames))), "frame_minutes", "period")
+    framed = combined_bars(steps.select("*", F.inline(F.array(*frames))), "symbol", "frame_minutes", "period")
     return framed.select("symbol", "frame_minutes", F.col("period").alias("window_start"), *PRICES, "bar_count")
 
 
 def calendar_bars(history: DataFrame, zone: str) -> DataFrame:
     """Bars for each day, week (from Monday) and month of the local calendar in ``zone``."""
-    hours = _step_bars(history, _MINUTES_PER_HOUR, local_date("window_start", zone).alias("day"))
+    hours = step_bars(history, _MINUTES_PER_HOUR, local_date("window_start", zone).alias("day"))
     starts = {"day": F.col("day"), "week": F.trunc("day", "week"), "month": F.trunc("day", "month")}
     frames = (F.struct(F.lit(name).alias("frame"), start.alias("period_start")) for name, start in starts.items())
-    framed = _combined(hours.select("*", F.inline(F.array(*frames))), "frame", "period_start")
+    framed = combined_bars(hours.select("*", F.inline(F.array(*frames))), "symbol", "frame", "period_start")
     return framed.select("symbol", "frame", "period_start", *PRICES, "bar_count")
 
 
@@ -106,24 +127,6 @@ def fill_gaps(history: DataFrame, longest: timedelta = 60 * MINUTE) -> DataFrame
     )
 
 
-def _step_bars(history: DataFrame, minutes: int, *apart: Column) -> DataFrame:
-    """The sound bars combined over steps of at most an hour, each keeping the start of its first bar.
-
-    Copies change no price, and a bit per minute counts them once, so they need no shuffle of their own.
-    """
-    minute_in_step = F.pmod(window_index("window_start", MINUTE), F.lit(minutes)).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), minute_in_step)
-    return (
-        sound_rows(history)
-        .groupBy("symbol", window_index("window_start", minutes * MINUTE).alias("step"), *apart)
-        .agg(F.min("window_start").alias("window_start"), *ohlc_of_bars(), F.bit_count(F.bit_or(bit)).alias("bars"))
-    )
-
-
-def _combined(steps: DataFrame, *period: str) -> DataFrame:
-    return steps.groupBy("symbol", *period).agg(*ohlc_of_bars(), F.sum("bars").alias("bar_count"))
-
-
 def _is_one_minute() -> Column:
     on_the_minute = F.col("window_start") == window_start("window_start")
     return on_the_minute & (F.col("window_end") == shifted("window_start", MINUTE))

@@ -104,4 +104,4 @@ def chart_patterns(history: DataFrame) -> DataFrame:
         "bearish_engulfing": (open_price > closed) & (closed > opened) & (opened > close),
     }
     pairs = with_minute_before(history, "open_price", "close_price")
-    return pairs.select(*BAR_KEY, names_that_hold(patterns).alias("pattern_name"))
+    return pairs.select(*BAR_KEY, names_that_hold(patterns).alias("pattern_name")).dropna(subset="pattern_name")

@@ -100,26 +100,20 @@ def late_ticks(records: DataFrame, size: timedelta = MINUTE) -> DataFrame:
 
 def drop_causes(records: DataFrame) -> DataFrame:
     """The ticks that held the all-symbol stream time when others were dropped, and the damage each did."""
-    # Among equal event times the first to arrive leads, so arrival is ranked in reverse; ~x reverses without overflow.
-    rank = F.struct(
-        "event_time",
-        F.bitwise_not(F.unix_micros("received_at")).alias("received_at"),
-        *(F.bitwise_not(name).alias(name) for name in RECORD_ID),
-        "symbol",
-    )
-    leader = F.col("leader")
-    received_at = F.timestamp_micros(F.bitwise_not(leader["received_at"]))
-    return (
-        Series.balanced(priced_ticks(records), (), ARRIVAL_ORDER, like=records)
-        .running(leader=running_max(rank), inclusive=False)
-        .rows.withColumn("stream_time", leader["event_time"])
+    damage = (
+        with_stream_time(priced_ticks(records), (), like=records)
         .where(is_late())
-        .groupBy("leader")
+        .groupBy(F.col("stream_time").alias("event_time"))
         .agg(F.count("*").alias("dropped_count"), F.count_distinct("window_start").alias("damaged_minutes"))
+    )
+    # The tick that set a stream time is the first valid one to arrive with that event time.
+    return (
+        priced_ticks(records.join(broadcast_if_small(damage, "late-damage"), "event_time"))
+        .groupBy(*damage.columns)
+        .agg(F.min(F.struct(*ARRIVAL_ORDER, "symbol")).alias("leader"))
         .select(
-            *(F.bitwise_not(leader[name]).alias(name) for name in RECORD_ID),
-            leader["symbol"].alias("symbol"),
-            millis_between(received_at, leader["event_time"]).alias("ahead_ms"),
+            *(f"leader.{name}" for name in (*RECORD_ID, "symbol")),
+            millis_between("leader.received_at", "event_time").alias("ahead_ms"),
             "dropped_count",
             "damaged_minutes",
         )

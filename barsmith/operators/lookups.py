@@ -1,17 +1,19 @@
 """Batches of requests against the bar store. Neither kind is joined by inequality."""
 
 from datetime import timedelta
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.columns import PRICES, floor_div
-from barsmith.functions.ohlc import ohlc_of_bars
+from barsmith.functions.columns import floor_div
 from barsmith.functions.times import DAY, MINUTE, micros, millis_between, shifted, window_index
-from barsmith.operators.history import sound_bars
+from barsmith.operators.history import combined_bars, sound_bars, step_bars
 from barsmith.operators.series import Series, running_max
 
 _FAN_OUT = 16
+# A cell's id is its number times this, plus its level. Cells of the last level are longer than all of time.
+_MAX_LEVELS = 16
 
 
 def range_lookup(requests: DataFrame, history: DataFrame) -> DataFrame:
@@ -22,58 +24,46 @@ def range_lookup(requests: DataFrame, history: DataFrame) -> DataFrame:
     """
     minute = window_index("window_start", MINUTE)
     first, last = history.agg(F.min(minute), F.max(minute)).fillna(0).first()
-    widths = [1, _FAN_OUT]
-    while widths[-1] * _FAN_OUT <= last - first:
-        widths.append(widths[-1] * _FAN_OUT)
-
-    bars = sound_bars(history).select("symbol", _cell(1, minute).alias("cell"), *PRICES, F.lit(1).alias("bar_count"))
-    wider = F.explode(F.array(*(_cell(width, floor_div("minute", width)) for width in widths[1:])))
-    summaries = (
-        bars.withColumn("minute", F.col("cell.number"))
-        .withColumn("cell", wider)
-        .groupBy("symbol", "cell")
-        .agg(*ohlc_of_bars("minute"), F.count("*").alias("bar_count"))
-    )
+    levels = next(level for level in count(2) if _FAN_OUT**level > last - first)
+
+    def cell(level: int) -> Column:
+        return floor_div(minute, _FAN_OUT**level) * _MAX_LEVELS + level
+
+    minutes = sound_bars(history).withColumns({"cell": cell(0), "bar_count": F.lit(1)})
+    steps = step_bars(history, _FAN_OUT).withColumn("cell", F.explode(F.array(*map(cell, range(1, levels)))))
+    cells = minutes.unionByName(combined_bars(steps, "symbol", "cell"))
 
     start = F.greatest(-floor_div(-F.unix_micros("from_time"), micros(MINUTE)), F.lit(first))
     end = F.least(window_index("to_time", MINUTE), F.lit(last)) + 1
     has_times = F.col("from_time").isNotNull() & F.col("to_time").isNotNull()
-    cover = F.when(has_times, _cover(F.col("start"), F.col("end"), widths))
-    return (
+    cover = F.when(has_times, _cover(F.col("start"), F.col("end"), levels))
+    covered = (
         requests.withColumns({"start": start, "end": end})
         .select("lookup_id", "symbol", F.explode_outer(cover).alias("cell"))
-        .join(bars.unionByName(summaries), ["symbol", "cell"], "left")
-        .groupBy("lookup_id")
-        .agg(
-            *ohlc_of_bars(F.when(F.col("bar_count") > 0, F.col("cell.number") * F.col("cell.width"))),
-            F.coalesce(F.sum("bar_count"), F.lit(0)).alias("bar_count"),
-        )
+        .join(cells, ["symbol", "cell"], "left")
     )
+    return combined_bars(covered, "lookup_id").drop("window_start").fillna(0, "bar_count")
 
 
-def _cell(width: int, number: Column) -> Column:
-    return F.struct(F.lit(width).cast("long").alias("width"), number.alias("number"))
-
-
-def _cells(width: int, start: Column, end: Column) -> Column:
-    numbers = F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array())
-    return F.transform(numbers, lambda number: _cell(width, number))
-
-
-def _cover(start: Column, end: Column, widths: list[int]) -> Column:
+def _cover(start: Column, end: Column, levels: int) -> Column:
     """The cells that lie within the minutes ``[start, end)`` and within no wider cell that does."""
     parts = []
-    for width in widths:
-        low, high = -floor_div(-start, width), floor_div(end, width)
-        if width == widths[-1]:
-            parts.append(_cells(width, low, high))
+    for level in range(levels):
+        low, high = -floor_div(-start, _FAN_OUT**level), floor_div(end, _FAN_OUT**level)
+        if level == levels - 1:
+            parts.append(_cells(level, low, high))
         else:
             wider_from = F.least(low + F.pmod(-low, F.lit(_FAN_OUT)), high)
             wider_to = F.greatest(high - F.pmod(high, F.lit(_FAN_OUT)), wider_from)
-            parts += [_cells(width, low, wider_from), _cells(width, wider_to, high)]
+            parts += [_cells(level, low, wider_from), _cells(level, wider_to, high)]
     return F.concat(*parts)
 
 
+def _cells(level: int, start: Column, end: Column) -> Column:
+    ids = F.sequence(start * _MAX_LEVELS + level, end * _MAX_LEVELS - 1, F.lit(_MAX_LEVELS))
+    return F.when(start < end, ids).otherwise(F.array())
+
+
 def asof_prices(requests: DataFrame, history: DataFrame, max_age: timedelta = DAY) -> DataFrame:
     """For each request, the close of its symbol's last bar to end by ``to_time``, unless that is too old.
 

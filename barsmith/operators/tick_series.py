@@ -8,8 +8,8 @@ from barsmith.functions.neighbours import lower_median, neighbours
 from barsmith.functions.ohlc import ohlc
 from barsmith.functions.prices import PriceRule
 from barsmith.functions.times import MINUTE, micros, shifted, window_start
-from barsmith.operators.series import Series, running_count, running_min
-from barsmith.operators.ticks import symbol_ticks
+from barsmith.operators.series import Series, running_count
+from barsmith.operators.ticks import symbol_ticks, windowed
 
 
 def tick_series(records: DataFrame) -> Series:
@@ -55,13 +55,13 @@ def spike_free_bars(ticks: DataFrame) -> DataFrame:
 
 def time_weighted_prices(records: DataFrame) -> DataFrame:
     """Each minute's mean price, every price weighted by how long it stood before the next or the minute's end."""
-    ticks = tick_series(records).running(next_time=running_min("event_time"), inclusive=False, backwards=True).rows
+    minutes = Series.balanced(symbol_ticks(records), ["window_start", "symbol"], EVENT_ORDER, like=windowed(records))
     held_until = F.least("next_time", shifted("window_start", MINUTE))
     share = F.col("held") / micros(MINUTE)
     mean = F.sum(F.col("price") * share) / F.sum(share)
     return (
-        ticks.withColumn("window_start", window_start("event_time"))
-        .withColumn("held", F.unix_micros(held_until) - F.unix_micros("event_time"))
+        minutes.sliding(lambda window: {"next_time": F.lead("event_time").over(window)}, after=1)
+        .rows.withColumn("held", F.unix_micros(held_until) - F.unix_micros("event_time"))
         .groupBy(*BAR_KEY)
         .agg(
             # Floating-point error could otherwise put the mean of equal prices just beside them.

@@ -43,14 +43,14 @@ def rejects(records: DataFrame) -> DataFrame:
     )
 
 
+def windowed(records: DataFrame, size: timedelta = MINUTE) -> DataFrame:
+    """Add the ``window_start`` of each record's event time."""
+    return records.withColumn("window_start", window_start("event_time", size))
+
+
 def priced_ticks(records: DataFrame, rule: PriceRule = PriceRule.POSITIVE, size: timedelta = MINUTE) -> DataFrame:
     """The records whose text ``rule`` accepts, with ``price`` in place of the text and their ``window_start``."""
-    return (
-        _with_price(records)
-        .where(rule.accepts("price"))
-        .withColumn("window_start", window_start("event_time", size))
-        .drop("price_text")
-    )
+    return windowed(_with_price(records).where(rule.accepts("price")), size).drop("price_text")
 
 
 def symbol_ticks(records: DataFrame, rule: PriceRule = PriceRule.FINITE, size: timedelta = MINUTE) -> DataFrame:

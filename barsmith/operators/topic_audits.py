@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.bar_text import price_text
@@ -49,7 +49,7 @@ def reconcile(messages: DataFrame, history: DataFrame) -> DataFrame:
         distinct_bars(history).select(*BAR_KEY, F.struct(*PRICES).alias("table")), list(BAR_KEY), "full"
     )
     on_topic, in_table = F.col("topic").isNotNull(), F.col("table").isNotNull()
-    agree = reduce(and_, (price_text(f"topic.{name}").eqNullSafe(price_text(f"table.{name}")) for name in PRICES))
+    agree = reduce(and_, (_published_alike(F.col(f"topic.{name}"), F.col(f"table.{name}")) for name in PRICES))
     outcome = F.when(~in_table, "topic_only").when(~on_topic, "table_only").when(agree, "equal").otherwise("different")
     outcomes = ("equal", "different", "topic_only", "table_only")
     return (
@@ -57,3 +57,8 @@ def reconcile(messages: DataFrame, history: DataFrame) -> DataFrame:
         .groupBy("symbol", utc_date("window_start").alias("bar_date"))
         .agg(*(F.count_if(F.col("outcome") == name).alias(f"{name}_count") for name in outcomes))
     )
+
+
+def _published_alike(one: Column, other: Column) -> Column:
+    """Formatting is slow, and equal prices need none unless they are zeros, whose signs may differ."""
+    return ((one == other) & (one != 0)) | price_text(one).eqNullSafe(price_text(other))
