@@ -1,4 +1,4 @@
-from barsmith.cli import main
+from barsmith.cli.main import main
 
 if __name__ == "__main__":
     main()

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from barsmith.sinks.streams import FolderSink, Sink, TopicSink
+from barsmith.sources.datasets import SCHEMAS
 from barsmith.sources.feeds import Feed, FolderFeed, TopicFeed
 from barsmith.streaming.exact_bars import Windowing
 from barsmith.streaming.job import JobSettings
@@ -40,17 +41,21 @@ class Environment:
         )
 
     def feed(self) -> Feed:
-        if folder := self.variables.get("INPUT_DIR"):
-            return FolderFeed(
-                folder,
-                files_per_batch=int(self.variables.get("BATCH_LIMIT", FolderFeed.files_per_batch)),
-                file_format=self.variables.get("INPUT_FORMAT", "parquet"),
-            )
+        if self.variables.get("INPUT_DIR"):
+            return self.folder_feed("ticks")
         return TopicFeed(
             self._servers(),
             self.variables.get("INPUT_TOPIC", "price-ticks"),
             records_per_batch=int(self.variables.get("BATCH_LIMIT", TopicFeed.records_per_batch)),
-            arrival=self.variables.get("ARRIVAL_ORDER", "timestamp"),
+        )
+
+    def folder_feed(self, table: str) -> FolderFeed:
+        """The input folder, holding records with the columns of ``table``."""
+        return FolderFeed(
+            self.required("INPUT_DIR"),
+            SCHEMAS[table],
+            files_per_batch=int(self.variables.get("BATCH_LIMIT", FolderFeed.files_per_batch)),
+            file_format=self.variables.get("INPUT_FORMAT", "parquet"),
         )
 
     def output(self) -> Sink:
@@ -59,10 +64,10 @@ class Environment:
     def dead_letters(self) -> Sink:
         return self._sink("DLQ", default_topic="price-dead-letters")
 
-    def output_folder(self) -> str:
-        if folder := self.variables.get("OUTPUT_DIR"):
-            return folder
-        raise ValueError(f"the job {self.job} keeps a table: set OUTPUT_DIR")
+    def required(self, name: str) -> str:
+        if value := self.variables.get(name):
+            return value
+        raise ValueError(f"the job {self.job} needs the environment variable {name}")
 
     def monitor_folder(self) -> str | None:
         return self.variables.get("MONITOR_DIR") or None

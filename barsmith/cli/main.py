@@ -1,56 +1,45 @@
-"""The command line: live jobs, batch jobs and the ready-made queries."""
+"""The commands and their arguments."""
 
 import argparse
 import logging
 import os
 import signal
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.environment import Environment
+from barsmith.cli.environment import Environment
+from barsmith.cli.live_jobs import LIVE_JOBS
 from barsmith.jobs import backfill, files, maintenance
+from barsmith.models import bad_ticks, bar_shapes, range_forecast, regimes
 from barsmith.operators.exports import parse_lines, time_check
 from barsmith.plans.catalog import all_queries
 from barsmith.session import session_builder
-from barsmith.sinks.tables import AppendTable, PeriodTable, SnapshotTable, store
+from barsmith.sinks.tables import PeriodTable, store
+from barsmith.sources.datasets import read_like
 from barsmith.sources.feeds import FolderFeed
 from barsmith.sources.line_files import read_lines
-from barsmith.streaming import bar_jobs, record_jobs, table_jobs
-from barsmith.streaming.job import JobSettings, StreamJob
+from barsmith.streaming import bar_jobs
+from barsmith.streaming.job import JobSettings
 from barsmith.streaming.monitor import JobMonitor
 
-JobBuilder = Callable[[SparkSession, Environment], StreamJob]
-
-
-def _routing(job: Callable[..., StreamJob]) -> JobBuilder:
-    return lambda spark, env: job(spark, env.feed(), env.output(), env.dead_letters(), env.settings(), env.windowing())
-
-
-def _publishing(job: Callable[..., StreamJob]) -> JobBuilder:
-    return lambda spark, env: job(spark, env.feed(), env.output(), env.settings(), env.windowing())
-
-
-def _keeping(job: Callable[..., StreamJob], table: type, **options: str) -> JobBuilder:
-    return lambda spark, env: job(spark, env.feed(), table(spark, env.output_folder(), **options), env.settings())
-
-
-LIVE_JOBS: Mapping[str, JobBuilder] = {
-    "final-bars": _routing(bar_jobs.final_bars_job),
-    "symbol-bars": _routing(bar_jobs.symbol_bars_job),
-    "live-bars": _publishing(bar_jobs.updating_bars_job),
-    "relaxed-bars": _publishing(bar_jobs.relaxed_bars_job),
-    "dead-letters": lambda spark, env: bar_jobs.dead_letter_job(spark, env.feed(), env.dead_letters(), env.settings()),
-    "bar-table": _keeping(table_jobs.bar_upsert_job, PeriodTable),
-    "sliding-bars": _keeping(table_jobs.sliding_bars_job, PeriodTable),
-    "session-bars": _keeping(table_jobs.session_bars_job, PeriodTable, time="session_end"),
-    "routing-counts": _keeping(table_jobs.routing_counts_job, PeriodTable, time="hour_start"),
-    "ticker-board": _keeping(table_jobs.ticker_board_job, SnapshotTable),
-    "resend-filter": _keeping(record_jobs.resend_filter_job, AppendTable),
-    "silence-alerts": _keeping(record_jobs.silence_alerts_job, AppendTable),
-    "price-jumps": _keeping(record_jobs.price_jump_job, AppendTable),
+# Commands that take inputs and an output folder: the function, then what each input holds.
+_FOLDER_JOBS = {
+    "clean": (backfill.store_clean_ticks, "ticks"),
+    "rejects": (backfill.store_rejects, "ticks"),
+    "despike": (backfill.filter_spikes, "ticks"),
+    "export": (files.export_bars, "exports"),
+    "repair": (files.repair_bars, "exports", "ticks"),
+    "restore": (maintenance.restore_state, "state_changelog"),
+    "rollup": (maintenance.store_rollup, "bar_history"),
+}
+_TRAINING_JOBS = {
+    "train-bad-ticks": (bad_ticks.train_and_score, "ticks", "tick_labels"),
+    "train-ranges": (range_forecast.train_and_forecast, "bar_history"),
+    "train-shapes": (bar_shapes.cluster_shapes, "bar_history"),
+    "train-regimes": (regimes.label_regimes, "bar_history"),
 }
 
 
@@ -82,7 +71,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the days of a captured topic that are not loaded yet into a table of event-time bars."""
-    maintenance.load_new_days(FolderFeed(args.input).read(spark), PeriodTable(spark, args.table))
+    maintenance.load_new_days(read_like(spark, args.input, "ticks"), PeriodTable(spark, args.table))
 
 
 def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,6 +91,16 @@ def _check_times(spark: SparkSession, args: argparse.Namespace) -> None:
     time_check(parse_lines(read_lines(spark, args.input)), args.fail).orderBy("partition_id").show(args.rows)
 
 
+def _folder_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    paths = {kind: getattr(args, kind) for kind in args.inputs}
+    inputs = (read_lines(spark, at) if kind == "exports" else read_like(spark, at, kind) for kind, at in paths.items())
+    return args.job(*inputs, args.output)
+
+
+def _training_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    store(_folder_job(spark, args), f"{args.output}/result")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a data folder, and store or show its result."""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -116,9 +115,10 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--rows", type=int, default=20, help="rows to print where a result is shown")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable, *arguments: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
+    def command(name: str, run: Callable, *arguments: str, **defaults) -> argparse.ArgumentParser:
+        about = defaults.get("job", run).__doc__.replace("``", "'")
+        added = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        added.set_defaults(run=run, **defaults)
         for argument in arguments:
             added.add_argument(argument)
         return added
@@ -137,6 +137,9 @@ def _parser() -> argparse.ArgumentParser:
     command("expire", _expire, "table").add_argument("--hours", type=float, default=24)
     command("ingest", _ingest, "input", "output")
     command("check-times", _check_times, "input").add_argument("--fail", action="store_true", help="fail on any")
+    for run, jobs in ((_folder_job, _FOLDER_JOBS), (_training_job, _TRAINING_JOBS)):
+        for name, (job, *inputs) in jobs.items():
+            command(name, run, *inputs, "output", job=job, inputs=inputs)
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")

@@ -46,10 +46,10 @@ def store_rejects(records: DataFrame, output: str) -> DataFrame:
 
 
 def filter_spikes(records: DataFrame, output: str) -> DataFrame:
-    """Store the ``spikes`` with their medians, and return the bars without them."""
+    """Store the ``spikes`` with their medians, and the ``bars`` without them."""
     ticks = materialize(with_spikes(records), "screened-ticks")
     store(ticks.where("is_spike").drop("is_spike"), f"{output}/spikes")
-    return spike_free_bars(ticks)
+    return store(spike_free_bars(ticks), f"{output}/bars")
 
 
 def _check_and_route(records: DataFrame, output: str) -> None:

@@ -1,12 +1,13 @@
 """Spotting wrong prices that pass validation: a logistic regression on how a tick differs from its neighbours."""
 
 import logging
+import math
 from operator import neg
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from barsmith.folders import materialize
@@ -67,9 +68,9 @@ def verdicts(reviews: DataFrame) -> DataFrame:
 
 
 def score(features: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Add ``bad_score``, the model's probability that the price is wrong."""
-    scored = model.transform(_with_vector(features))
-    return scored.select(*features.columns, vector_to_array(F.col("probability"))[1].alias("bad_score"))
+    """Add ``bad_score``, the model's probability that the price is wrong. An expression needs no vector per row."""
+    terms = (F.col(name) * weight for name, weight in zip(FEATURES, model.coefficients.toArray().tolist(), strict=True))
+    return features.withColumn("bad_score", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
 
 
 def train_and_score(records: DataFrame, reviews: DataFrame, output: str) -> DataFrame:
@@ -80,9 +81,7 @@ def train_and_score(records: DataFrame, reviews: DataFrame, output: str) -> Data
     is_holdout = F.col("log_offset") % HOLDOUT_EVERY == 0
     features = materialize(tick_features(records), "tick-features").withColumn("is_holdout", is_holdout)
     with cached(features.join(verdicts(reviews), list(RECORD_ID))) as labelled:
-        training = labelled.where(~F.col("is_holdout"))
-        if training.isEmpty():
-            raise ValueError("no reviewed tick to learn from")
+        training = labelled.where(~F.col("is_holdout")).select(*FEATURES, "label").union(_anchors(records.sparkSession))
         learner = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4)
         save_model(records.sparkSession, learner.fit(_with_vector(training)), f"{output}/model")
         model = LogisticRegressionModel.load(current_model(records.sparkSession, f"{output}/model"))
@@ -90,6 +89,14 @@ def train_and_score(records: DataFrame, reviews: DataFrame, output: str) -> Data
     return score(features, model).select(*RECORD_ID, "is_holdout", "bad_score")
 
 
+def _anchors(spark: SparkSession) -> DataFrame:
+    """Two certain cases, which give a usable model even without reviews: equal to all neighbours, and far from all."""
+    is_bad = F.col("id") == 1
+    near, far = math.log(_NOISE_FLOOR), 0.0
+    values = {name: F.when(is_bad & F.lit(name != "between_sides"), far).otherwise(near) for name in FEATURES}
+    return spark.range(2, numPartitions=1).withColumns(values).select(*FEATURES, is_bad.cast("double").alias("label"))
+
+
 def _with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*FEATURES)))
 

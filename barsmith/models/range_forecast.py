@@ -3,15 +3,14 @@
 import logging
 from datetime import timedelta
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+import numpy as np
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from barsmith.folders import materialize
 from barsmith.functions.columns import BAR_KEY
+from barsmith.functions.prices import is_finite
 from barsmith.functions.times import micros
-from barsmith.models.saving import save_model
 from barsmith.operators.history import bar_series
 from barsmith.operators.performance import log_range
 from barsmith.sinks.tables import store
@@ -21,6 +20,10 @@ log = logging.getLogger(__name__)
 LOOKBACKS = {"previous_range": 1, "last_3": 3, "last_8": 8, "last_30": 30}
 
 _REWEIGHTINGS = 3
+# Errors below this share of the recent range count as this large, which keeps a row's weight in the fit bounded.
+_SMALLEST_ERROR = 0.05
+
+Weights = dict[str, float]
 
 
 def range_features(history: DataFrame) -> DataFrame:
@@ -33,9 +36,8 @@ def range_features(history: DataFrame) -> DataFrame:
     return ranges.sliding(averages, before=max(LOOKBACKS.values())).rows
 
 
-def forecast(model: LinearRegressionModel) -> Column:
-    terms = (F.col(name) * float(weight) for name, weight in zip(LOOKBACKS, model.coefficients.toArray(), strict=True))
-    return F.greatest(sum(terms), F.lit(0.0))
+def forecast(weights: Weights) -> Column:
+    return F.greatest(_weighted_sum(weights), F.lit(0.0))
 
 
 def train_and_forecast(history: DataFrame, output: str, test_period: timedelta = timedelta(hours=48)) -> DataFrame:
@@ -44,11 +46,12 @@ def train_and_forecast(history: DataFrame, output: str, test_period: timedelta =
     newest = features.agg(F.unix_micros(F.max("window_start"))).first()[0] or 0
     is_training = F.col("window_start") <= F.timestamp_micros(F.lit(newest - micros(test_period)))
     features = features.where(F.col("previous_range").isNotNull())
-    model = _fit_median(features.where(is_training))
-    save_model(history.sparkSession, model, f"{output}/model")
+    weights = _fit_median(features.where(is_training))
+    as_row = (F.lit(weight).alias(name) for name, weight in weights.items())
+    store(history.sparkSession.range(1, numPartitions=1).select(*as_row), f"{output}/model")
 
     forecasts = features.where(~is_training).select(
-        *BAR_KEY, "actual_range", "previous_range", forecast(model).alias("forecast_range")
+        *BAR_KEY, "actual_range", "previous_range", forecast(weights).alias("forecast_range")
     )
     errors = forecasts.agg(
         F.count("*").alias("bar_count"),
@@ -59,15 +62,23 @@ def train_and_forecast(history: DataFrame, output: str, test_period: timedelta =
     return forecasts
 
 
-def _fit_median(training: DataFrame) -> LinearRegressionModel:
-    """Minimise the absolute error by least squares, each time weighting rows by the inverse of their last error."""
-    typical = training.agg(F.avg("actual_range")).first()[0]
-    if typical is None:
-        raise ValueError("no bars before the test period to learn from")
-    rows = training.withColumn("features", array_to_vector(F.array(*LOOKBACKS)))
-    learner = LinearRegression(labelCol="actual_range", weightCol="weight", fitIntercept=False, solver="normal")
-    error = F.col("last_30")
+def _weighted_sum(weights: Weights) -> Column:
+    return sum(F.col(name) * weight for name, weight in weights.items())
+
+
+def _fit_median(training: DataFrame) -> Weights:
+    """Minimise the absolute error by least squares, each time weighting rows by the inverse of their last error.
+
+    A step is one aggregation that yields the normal equations. It corrects weights that start out equal, so they
+    stay equal as far as the bars say nothing about them.
+    """
+    usable = training.where((F.col("last_30") > 0) & is_finite(F.col("last_30") + F.col("actual_range")))
+    weights = dict.fromkeys(LOOKBACKS, 1 / len(LOOKBACKS))
     for _ in range(_REWEIGHTINGS):
-        model = learner.fit(rows.withColumn("weight", 1 / F.greatest(error, F.lit(typical / 20 or 1.0))))
-        error = F.abs(F.col("actual_range") - forecast(model))
-    return model
+        rows = usable.withColumn("error", F.col("actual_range") - _weighted_sum(weights))
+        rows = rows.withColumn("scale", F.greatest(F.abs("error"), F.col("last_30") * _SMALLEST_ERROR))
+        sums = rows.selectExpr(*(f"sum({a} * {b} / scale)" for a in LOOKBACKS for b in (*LOOKBACKS, "error"))).first()
+        equations = np.array([total or 0.0 for total in sums]).reshape(len(LOOKBACKS), -1)
+        correction = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-9)[0].tolist()
+        weights = {name: weights[name] + change for name, change in zip(LOOKBACKS, correction, strict=True)}
+    return weights

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from barsmith.functions.bar_text import bar_text
-from barsmith.functions.columns import ARRIVAL_ORDER, PRICES, RECORD_ID
+from barsmith.functions.columns import ARRIVAL_ORDER, BAR_KEY, PRICES, RECORD_ID
 from barsmith.functions.ohlc import extreme_after, ohlc, unless_nan
 from barsmith.functions.prices import PriceRule
 from barsmith.functions.times import MINUTE, NO_GRACE, shifted, utc_as_zoneless, window_start, zoneless_as_utc
 from barsmith.operators.lateness import on_time
 from barsmith.operators.series import Series, running_count, running_max, running_min
-from barsmith.operators.ticks import priced_ticks, windowed
+from barsmith.operators.ticks import priced_ticks, symbol_ticks, windowed
 
 
 def live_bars(
@@ -72,6 +72,26 @@ def job_differences(records: DataFrame) -> DataFrame:
     )
 
 
+def order_sensitive_bars(records: DataFrame) -> DataFrame:
+    """The per-symbol bars whose open or close depends on how a reader interleaves the topic's partitions.
+
+    A topic orders records only within a partition, so any partition's first tick can open the bar and any
+    partition's last tick can close it. Two correct runs may disagree on these bars, within the ranges given.
+    """
+    per_partition = symbol_ticks(records).groupBy(*BAR_KEY, "partition_id").agg(*ohlc(["log_offset"], PriceRule.FINITE))
+    return (
+        per_partition.groupBy(*BAR_KEY)
+        .agg(
+            F.count("*").alias("partition_count"),
+            F.min("open_price").alias("least_open"),
+            F.max("open_price").alias("greatest_open"),
+            F.min("close_price").alias("least_close"),
+            F.max("close_price").alias("greatest_close"),
+        )
+        .where((F.col("least_open") < F.col("greatest_open")) | (F.col("least_close") < F.col("greatest_close")))
+    )
+
+
 def measurement_bars(
     rows: DataFrame, *, series: str, sequence: str, time: str, value: str, size: timedelta
 ) -> DataFrame:

@@ -98,6 +98,24 @@ def late_ticks(records: DataFrame, size: timedelta = MINUTE) -> DataFrame:
     )
 
 
+def stream_time_history(records: DataFrame) -> DataFrame:
+    """The all-symbol stream time after each minute of receipt, and how far it was ahead of the reader's clock.
+
+    While it is a minute or more ahead, the job drops every tick whose producer has the right time.
+    """
+    minutes = (
+        priced_ticks(records)
+        .groupBy(window_start("received_at").alias("received_minute"))
+        .agg(F.count("*").alias("tick_count"), F.max("event_time").alias("newest"), F.max("received_at").alias("now"))
+    )
+    return (
+        Series.by_calendar(minutes, (), "received_minute", MINUTE * _WINDOWS_PER_BLOCK)
+        .running(stream_time=running_max("newest"))
+        .rows.withColumn("ahead_ms", millis_between("now", "stream_time"))
+        .select("received_minute", "tick_count", "stream_time", "ahead_ms")
+    )
+
+
 def drop_causes(records: DataFrame) -> DataFrame:
     """The ticks that held the all-symbol stream time when others were dropped, and the damage each did."""
     damage = (

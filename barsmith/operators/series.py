@@ -24,11 +24,11 @@ BLOCK = "_block"
 
 @dataclass(frozen=True)
 class Running:
-    """A running aggregate of ``value``, with the way to combine the results of two stretches."""
+    """A running aggregate of ``value``, with the way to combine the results of two stretches, null if empty."""
 
     value: ColumnOrName
     aggregate: Callable[[ColumnOrName], Column]
-    combine: Callable[[str, str], Column]
+    combine: Callable[[ColumnOrName, ColumnOrName], Column]
 
 
 def running_max(value: ColumnOrName) -> Running:
@@ -105,9 +105,13 @@ class Series:
 
     def with_block_values(self, per_block: DataFrame) -> Series:
         """Add the columns of a table that has at most one row for each block of the cut series."""
-        # There are at most cuts.MAX_BLOCKS cuts, and each makes at most two blocks.
-        per_block = F.broadcast(per_block) if self.few_cuts else per_block
-        return replace(self, blocked=self.blocked.join(per_block, self.keys, "left"))
+        twins = {key: f"_twin_{key}" for key in self.keys}
+        values = per_block.withColumnsRenamed(twins)
+        if self.few_cuts:
+            # There are at most cuts.MAX_BLOCKS cuts, and each makes at most two blocks.
+            values = F.broadcast(values)
+        same_block = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+        return replace(self, blocked=self.blocked.join(values, same_block, "left").drop(*twins.values()))
 
     def within_block(self, backwards: bool = False) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*_directed(self.order, backwards))
@@ -121,7 +125,7 @@ class Series:
         earlier_rows = self.within_block(backwards).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
         local = self.with_columns(**{name: run.aggregate(run.value).over(earlier_rows) for name, run in totals.items()})
         if not self.has_cuts:
-            return local
+            return local.with_columns(**{name: run.combine(F.lit(None), name) for name, run in totals.items()})
 
         carried = {f"_carried_{name}": run for name, run in totals.items()}
         earlier_blocks = self.across_blocks(backwards).rowsBetween(Window.unboundedPreceding, -1)

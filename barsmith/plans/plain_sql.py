@@ -35,7 +35,12 @@ def has_plain_sql(query: Callable) -> bool:
 
 def plain_sql(query: Callable) -> str:
     """One self-contained statement that returns what ``query`` does."""
-    body, subqueries = _expanded(_file_of(query)), []
+    return with_shared(_expanded(_file_of(query)))
+
+
+def with_shared(body: str) -> str:
+    """A statement preceded by the shared subqueries that it selects from."""
+    subqueries = []
     for name in reversed(_SUBQUERIES):
         if re.search(rf"\b(FROM|JOIN) {name}\b", "\n".join([body, *subqueries])):
             subqueries.insert(0, f"{name} AS MATERIALIZED (\n{_expanded(_SHARED / f'{name}.sql')})")

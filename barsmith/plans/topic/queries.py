@@ -6,7 +6,7 @@ from barsmith.folders import scratch
 from barsmith.functions.columns import BAR_KEY, PRICES
 from barsmith.functions.times import HOUR
 from barsmith.jobs import backfill, files, maintenance
-from barsmith.operators import bars, exports, feed_stats, lateness, offsets, tick_series
+from barsmith.operators import bars, exports, feed_stats, lateness, offsets, salvage, tick_series
 from barsmith.operators import range_bars as movement
 from barsmith.sinks.tables import PeriodTable
 from barsmith.sources.datasets import read_table
@@ -34,6 +34,11 @@ def rejected_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.store_rejects(read_table(spark, data_dir, "ticks"), scratch(spark, "rejects").path())
 
 
+def salvaged_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected records that hold a price after all, checked against the valid ticks of their minute."""
+    return salvage.salvaged_ticks(read_table(spark, data_dir, "ticks"))
+
+
 def running_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The simple job's all-symbol bar as it stands after each tick it accepts."""
     return bars.bar_after_each_tick(read_table(spark, data_dir, "ticks"))
@@ -44,6 +49,11 @@ def variant_bar_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.job_differences(read_table(spark, data_dir, "ticks"))
 
 
+def order_sensitive_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-symbol bars on whose open or close two readers of the same topic may disagree."""
+    return bars.order_sensitive_bars(read_table(spark, data_dir, "ticks"))
+
+
 def incremental_bar_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time bars built up by one load per day of receipt."""
     table = PeriodTable(spark, scratch(spark, "daily-load").path())
@@ -56,6 +66,11 @@ def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_ticks(read_table(spark, data_dir, "ticks"))
 
 
+def stream_time_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-symbol job's stream time against the reader's clock, minute by minute."""
+    return lateness.stream_time_history(read_table(spark, data_dir, "ticks"))
+
+
 def late_drop_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks whose event times made others late; a large ``ahead_ms`` points to a fast clock."""
     return lateness.drop_causes(read_table(spark, data_dir, "ticks"))

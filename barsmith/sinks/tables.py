@@ -9,6 +9,7 @@ them for whoever looks after the storage.
 """
 
 import json
+import re
 from collections import deque
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
@@ -23,6 +24,7 @@ from barsmith.functions.times import DAY, micros, window_index
 from barsmith.session import PARQUET_SETTINGS, cached, session_settings
 
 _MARKER = "_version.json"
+_VERSION_NAME = re.compile(r"v\d{10}-")
 _PERIOD = "period"
 
 # Superseded versions that stay readable for queries already under way.
@@ -73,7 +75,7 @@ class _Table:
     def unused_folders(self) -> list[str]:
         """Superseded versions and abandoned writes."""
         live = {folder.split("/")[0] for folder in self._live_folders()} | set(self._complete(limit=1))
-        return [self._root.path(name) for name in self._root.names() if name not in live]
+        return [self._root.path(name) for name in self._root.names() if _VERSION_NAME.match(name) and name not in live]
 
     def _live_folders(self) -> list[str]:
         return list(self._required_head().folders.values())

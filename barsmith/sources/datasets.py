@@ -34,4 +34,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_like(spark, table_path(data_dir, name), name)
+
+
+def read_like(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet data anywhere that has the columns of the table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

@@ -1,8 +1,11 @@
 """Feeds: sources that deliver records from the earliest one on, in batches of bounded size."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import Literal, Protocol
+from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,27 +48,22 @@ def table_feed(data_dir: str, name: str, files_per_batch: int) -> FolderFeed:
 class TopicFeed:
     """A Kafka topic with the symbol as key and the price text as value. Needs Spark's Kafka connector.
 
-    A topic does not say when a record was received, so ``arrival`` chooses the order within a batch. With
-    ``timestamp`` the partitions are interleaved by record time. With ``offset`` a batch counts as received at once
-    and records follow each other by partition and offset, which is the true order of a topic with one partition.
+    A topic does not say when a record was received, so ``received_at`` is the greatest record time that its partition
+    has reached within the batch. Arrival order then keeps each partition in offset order, and interleaves them as a
+    reader does that always takes the oldest of the records next in line.
     """
 
     servers: str
     topic: str
     records_per_batch: int = 1_000_000
-    arrival: Literal["timestamp", "offset"] = "timestamp"
     connector: str = "kafka"
 
-    def __post_init__(self) -> None:
-        if self.arrival not in ("timestamp", "offset"):
-            raise ValueError(f"arrival must be 'timestamp' or 'offset', not {self.arrival!r}")
-
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.format(self.connector).options(**self._options())
-        return self._as_ticks(reader.option("maxOffsetsPerTrigger", self.records_per_batch).load())
+        return _as_ticks(reader.option("maxOffsetsPerTrigger", self.records_per_batch).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._as_ticks(spark.read.format(self.connector).options(**self._options()).load())
+        return _as_ticks(spark.read.format(self.connector).options(**self._options()).load())
 
     def _options(self) -> dict[str, str]:
         return {
@@ -75,12 +73,25 @@ class TopicFeed:
             "startingOffsets": "earliest",
         }
 
-    def _as_ticks(self, records: DataFrame) -> DataFrame:
-        return records.select(
-            F.col("partition").cast("long").alias("partition_id"),
-            F.col("offset").alias("log_offset"),
-            F.col("key").cast("string").alias("symbol"),
-            F.col("value").cast("string").alias("price_text"),
-            F.col("timestamp").alias("event_time"),
-            (F.col("timestamp") if self.arrival == "timestamp" else F.current_timestamp()).alias("received_at"),
-        )
+
+def _as_ticks(records: DataFrame) -> DataFrame:
+    ticks = records.select(
+        F.col("partition").cast("long").alias("partition_id"),
+        F.col("offset").alias("log_offset"),
+        F.col("key").cast("string").alias("symbol"),
+        F.col("value").cast("string").alias("price_text"),
+        F.col("timestamp").alias("event_time"),
+    )
+    return ticks.mapInArrow(_with_receipt_times, TICK_SCHEMA)
+
+
+def _with_receipt_times(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streams have no window functions, but a task reads its partition in offset order, which is all this takes."""
+    reached = {}
+    for batch in batches:
+        partitions, times = batch["partition_id"].to_numpy(), batch["event_time"].to_numpy().copy()
+        for partition in np.unique(partitions):
+            rows = np.flatnonzero(partitions == partition)
+            times[rows] = np.maximum(np.maximum.accumulate(times[rows]), reached.get(partition, times[rows[0]]))
+            reached[partition] = times[rows[-1]]
+        yield batch.append_column("received_at", pa.array(times, batch["event_time"].type))

@@ -9,24 +9,26 @@ from barsmith.folders import scratch, write_parquet
 from barsmith.functions.columns import ARRIVAL_ORDER
 from barsmith.sources.feeds import FolderFeed
 
-ROWS_PER_FILE = 2_000_000
+MIN_FILE_ROWS = 40_000
+MAX_FILE_ROWS = 2_000_000
 
 
 class Replay:
     """A copy of ``records`` on shared storage, cut into files that follow each other in arrival order.
 
-    A batch has a file for each core of the cluster, and there are as many batches as keep files under
-    ``ROWS_PER_FILE``, but at least ``min_batches``. Files become visible in ``feed`` when they are released.
+    A batch has up to one file for each core of the cluster, and there are as many batches as keep files under
+    ``MAX_FILE_ROWS``, but at least ``min_batches``. Files become visible in ``feed`` when they are released.
     Leaving the ``with`` block removes the copy.
     """
 
     def __init__(self, records: DataFrame, min_batches: int = 3):
-        spark = records.sparkSession
+        spark, count = records.sparkSession, records.count()
         cores = spark.sparkContext.defaultParallelism
-        self.batches = max(min_batches, math.ceil(records.count() / (cores * ROWS_PER_FILE)))
+        self.batches = max(min_batches, math.ceil(count / (cores * MAX_FILE_ROWS)))
+        files = self.batches * min(cores, count // (self.batches * MIN_FILE_ROWS) + 1)
         self._folder = scratch(spark, "replay")
         self._folder.create("feed")
-        write_parquet(records.repartitionByRange(self.batches * cores, *ARRIVAL_ORDER), self._folder.path("held"))
+        write_parquet(records.repartitionByRange(files, *ARRIVAL_ORDER), self._folder.path("held"))
         self._held = sorted(self._folder.names("held"), key=_part_number)
         self._clock = int(time.time()) - len(self._held)
         files_per_batch = max(1, math.ceil(len(self._held) / self.batches))
