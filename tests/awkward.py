@@ -10,10 +10,7 @@ import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-
-from barsmith.sources.datasets import SCHEMAS
+from tests.rows import write_tables
 
 START = datetime(2025, 3, 8, 23, 40, tzinfo=UTC)
 SECOND, MINUTE, HOUR, TINY = timedelta(seconds=1), timedelta(minutes=1), timedelta(hours=1), timedelta(microseconds=1)
@@ -61,28 +58,6 @@ ODD_LINES = [
     '{"partition":8,"offset":2,"timestamp":9223372036854775807}',
 ]
 
-_ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "string": pa.string(),
-    "double": pa.float64(),
-    "boolean": pa.bool_(),
-    "timestamp": pa.timestamp("us", "UTC"),
-    "timestamp_ntz": pa.timestamp("us"),
-}
-
-
-def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
-    fields = [field.split() for field in SCHEMAS[name].split(", ")]
-    return pa.table(
-        {column: pa.array([row[at] for row in rows], _ARROW_TYPES[kind]) for at, (column, kind) in enumerate(fields)}
-    )
-
-
-def write_tables(folder: Path, **tables: list[tuple]) -> str:
-    for name, rows in tables.items():
-        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet", row_group_size=500)
-    return str(folder)
-
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     rng = random.Random(seed)

@@ -7,6 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from barsmith.plans.plain_sql import with_shared
 from barsmith.sources.datasets import SCHEMAS, table_path
 
 
@@ -21,14 +22,16 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def select(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a statement that may use the shared subqueries, in its order, with times as epoch microseconds."""
+    return _tuples(duck(data_dir).sql(with_shared(sql)).to_arrow_table())
+
+
 def as_rows(result: DataFrame | pa.Table | list) -> list[tuple]:
     """Sorted tuples, with every time as epoch microseconds."""
     if isinstance(result, DataFrame):
         result = result.toArrow()
-    if isinstance(result, pa.Table):
-        columns = (c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in result.columns)
-        result = zip(*(column.to_pylist() for column in columns), strict=True)
-    return sorted(map(tuple, result), key=_sort_key)
+    return sorted(_tuples(result) if isinstance(result, pa.Table) else map(tuple, result), key=_sort_key)
 
 
 def assert_same_rows(actual, expected, tolerance: float = 0.0) -> None:
@@ -37,16 +40,21 @@ def assert_same_rows(actual, expected, tolerance: float = 0.0) -> None:
     for got, wanted in zip(actual, expected, strict=False):
         same = got == wanted or all(_same(one, other, tolerance) for one, other in zip(got, wanted, strict=True))
         assert same, f"got {got}, expected {wanted} ({len(actual)} rows against {len(expected)})"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
 def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str, tolerance: float = 0.0) -> None:
     actual = result.toArrow() if isinstance(result, DataFrame) else result
     expected = duck(data_dir).sql(sql).to_arrow_table()
-    assert _column_types(actual) == _column_types(expected)
+    assert _column_types(actual) == _column_types(expected), f"got {actual.schema}, expected {expected.schema}"
     assert_same_rows(actual, expected, tolerance)
 
 
+def _tuples(table: pa.Table) -> list[tuple]:
+    columns = (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns)
+    return list(zip(*(column.to_pylist() for column in columns), strict=True))
+
+
 def _column_types(table: pa.Table) -> list[tuple]:
     def kind(arrow_type: pa.DataType) -> str:
         return "instant" if getattr(arrow_type, "tz", None) else str(arrow_type).removeprefix("large_")

@@ -4,19 +4,27 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from barsmith.session import session_builder, session_settings
+from barsmith.sources.datasets import SCHEMAS
 from barsmith.streaming.job import JobSettings
-
-pytest.register_assert_rewrite("tests.compare")
+from tests.awkward import write_awkward_tables
+from tests.limits import CRAMPED
+from tests.rows import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A session in a zone with a half-hour offset and daylight saving, where any reliance on the zone shows."""
+    """A session in a zone with a half-hour offset and a locale with decimal commas, where reliance on either shows."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.default.parallelism", "4")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "6g")
+        # The tests' queries are too short for the JVM's optimising compiler to pay off.
+        .config("spark.driver.defaultJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", "-Duser.language=de -Duser.country=DE")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -28,6 +36,17 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def cramped(spark) -> Iterator[SparkSession]:
+    with session_settings(spark, CRAMPED):
+        yield spark
+
+
+@pytest.fixture(params=["spark", "cramped"])
+def any_session(request) -> SparkSession:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
@@ -40,11 +59,20 @@ def medium_dir() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
-    from tests.awkward import write_awkward_tables
-
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})
+
+
+@pytest.fixture(params=[("spark", "medium_dir"), ("spark", "awkward_dir"), ("cramped", "awkward_dir")], ids="-".join)
+def setting(request) -> tuple[SparkSession, str]:
+    """A session and a data folder: typical data, odd data, and odd data on the paths of huge data."""
+    return tuple(map(request.getfixturevalue, request.param))
+
+
 @pytest.fixture
-def settings(tmp_path) -> JobSettings:
+def job_settings(tmp_path) -> JobSettings:
     return JobSettings("test-job", str(tmp_path / "state"), commit_interval=None, parallelism=3)

@@ -1,18 +1,49 @@
-"""Every query that plain SQL can state returns exactly what its SQL does."""
+"""Every query that plain SQL can state returns exactly what its SQL does, and no query trips over empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from barsmith.plans.catalog import all_queries
 from barsmith.plans.plain_sql import has_plain_sql, plain_sql
+from barsmith.session import session_settings
 from tests.compare import assert_matches_sql
+from tests.limits import CRAMPED
 
-QUERIES = {name: query for name, query in all_queries().items() if has_plain_sql(query)}
+QUERIES = all_queries()
+STATED = [name for name, query in QUERIES.items() if has_plain_sql(query)]
 # These add up floats, in an order that differs between engines.
 SUMMING = {"moving_bands", "daily_volatility", "correlated_pairs", "time_weighted_price"}
 
 
-@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, request, name, folder):
-    query, data_dir = QUERIES[name], request.getfixturevalue(folder)
-    assert_matches_sql(query(spark, data_dir), data_dir, plain_sql(query), 1e-11 if name in SUMMING else 0.0)
+@pytest.fixture(scope="module")
+def folders(medium_dir, awkward_dir, empty_dir) -> dict[str, str]:
+    return {"typical": medium_dir, "awkward": awkward_dir, "cramped": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The future result of each selected case. Several run at a time, because one alone leaves most cores idle."""
+
+    def run(name: str, case: str):
+        session = spark.newSession()
+        with session_settings(session, CRAMPED if case == "cramped" else {}):
+            return QUERIES[name](session, folders[case]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {(params["name"], params["case"]): pool.submit(run, **params) for params in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", ["typical", "awkward", "cramped", "empty"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(results, folders, name, case):
+    tolerance = 1e-11 if name in SUMMING else 0.0
+    assert_matches_sql(results[name, case].result(), folders[case], plain_sql(QUERIES[name]), tolerance)
+
+
+@pytest.mark.parametrize("case", ["empty"])
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*STATED, "job_progress_monitor"}))
+def test_query_without_sql_makes_nothing_of_nothing(results, name, case):
+    assert len(results[name, case].result()) == 0
