@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,3 +113,13 @@ def write_parquet(rows: DataFrame, path: str, **options: str) -> DataFrame:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into shared storage: the result has no lineage, a known size and outlives any executor."""
     return write_parquet(rows, scratch(rows.sparkSession, purpose).path())
+
+
+@contextmanager
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the stored rows are removed after the block."""
+    folder = scratch(rows.sparkSession, purpose)
+    try:
+        yield write_parquet(rows, folder.path())
+    finally:
+        folder.discard()

@@ -9,6 +9,9 @@ ColumnOrName = Column | str
 ARRIVAL_ORDER = ("received_at", "partition_id", "log_offset")
 EVENT_ORDER = ("event_time", "partition_id", "log_offset")
 
+# A feed may number stretches of consecutive records in this column, if no stretch is ever read by two tasks.
+STRETCH = "stretch"
+
 RECORD_ID = ("partition_id", "log_offset")
 BAR_KEY = ("symbol", "window_start")
 PRICES = ("open_price", "high_price", "low_price", "close_price")

@@ -10,7 +10,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.folders import materialize
@@ -22,6 +22,7 @@ from barsmith.sinks.tables import store
 PARAMETERS = ("calm_level", "turbulent_level", "variance", "enter_probability", "leave_probability")
 
 _SUMS = ("seen", "total", "squares", "turbulent", "turbulent_total", "steps", "from_turbulent", "enters", "leaves")
+_SUMS_SCHEMA = ", ".join(["symbol string", *(f"{name} double" for name in (*PARAMETERS[:2], *_SUMS))])
 # Before any data, a regime lasts 50 bars. The belief weighs as much as one switch, which steadies thin symbols.
 _PRIOR_BARS = 50.0
 _MIN_VARIANCE = 1e-4
@@ -64,9 +65,10 @@ def _fit(days: DataFrame, max_steps: int, tolerance: float) -> DataFrame:
         .groupBy("symbol")
         .agg(*(value.alias(name) for value, name in zip(guess, PARAMETERS, strict=True)))
     )
-    settled = []
+    settled, estimates = [], _estimates()
     for _ in range(max_steps):
-        improved = materialize(_improve(days, moving), "regime-step")
+        expected = days.drop("start").join(moving, "symbol").mapInPandas(_expected_sums, _SUMS_SCHEMA)
+        improved = materialize(expected.groupBy("symbol").agg(*estimates), "regime-step")
         settled.append(improved.where(F.col("moved") < tolerance))
         moving = improved.where(F.col("moved") >= tolerance)
         if moving.isEmpty():
@@ -74,10 +76,8 @@ def _fit(days: DataFrame, max_steps: int, tolerance: float) -> DataFrame:
     return reduce(DataFrame.unionByName, (part.select("symbol", *PARAMETERS) for part in (*settled, moving)))
 
 
-def _improve(days: DataFrame, model: DataFrame) -> DataFrame:
-    """One Baum-Welch step. Each level is drawn towards its last value as if by one bar, so none is ever undefined."""
-    schema = ", ".join(["symbol string", *(f"{name} double" for name in (*PARAMETERS[:2], *_SUMS))])
-    expected = days.drop("start").join(model, "symbol").mapInPandas(_expected_sums, schema)
+def _estimates() -> list[Column]:
+    """Parameters from the expected sums. A level is drawn towards its last value as if by one bar, to stay defined."""
     seen, total, squares, turbulent, turbulent_total, steps, from_turbulent, enters, leaves = map(F.sum, _SUMS)
     was_calm, was_turbulent = F.first("calm_level"), F.first("turbulent_level")
     calm_level = (total - turbulent_total + was_calm) / (seen - turbulent + 1)
@@ -94,10 +94,8 @@ def _improve(days: DataFrame, model: DataFrame) -> DataFrame:
         (enters + 1) / (steps - from_turbulent + _PRIOR_BARS),
         (leaves + 1) / (from_turbulent + _PRIOR_BARS),
     )
-    return expected.groupBy("symbol").agg(
-        *(value.alias(name) for value, name in zip(improved, PARAMETERS, strict=True)),
-        F.greatest(F.abs(calm_level - was_calm), F.abs(turbulent_level - was_turbulent)).alias("moved"),
-    )
+    moved = F.greatest(F.abs(calm_level - was_calm), F.abs(turbulent_level - was_turbulent))
+    return [value.alias(name) for value, name in zip((*improved, moved), (*PARAMETERS, "moved"), strict=True)]
 
 
 def _forward_backward(days: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

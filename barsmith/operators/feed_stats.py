@@ -68,5 +68,5 @@ def activity_counts(records: DataFrame) -> DataFrame:
 def hot_symbols(records: DataFrame, percent: int = 1) -> DataFrame:
     """The symbols that hold at least ``percent`` of the keyed records, with exact counts."""
     counts = records.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(F.count("*").alias("record_count"))
-    total = records.select(F.count("symbol")).scalar()
+    total = counts.select(F.sum("record_count")).scalar()
     return counts.withColumn("total_count", total).where(F.col("record_count") * 100 >= F.col("total_count") * percent)

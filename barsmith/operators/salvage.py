@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.columns import BAR_KEY, RECORD_ID
+from barsmith.functions.columns import BAR_KEY, RECORD_ID, evaluated_once
 from barsmith.functions.prices import PriceRule, to_number
 from barsmith.operators.ticks import windowed, with_route
 
@@ -24,7 +24,7 @@ def salvaged_ticks(records: DataFrame, up: float = 1.02, down: float = 0.98) ->
     minute = F.unix_micros("window_start")
     return (
         routed.where(F.col("route") == "unparseable")
-        .withColumns({"price": _undecorated(F.col("price_text")), "minute": minute})
+        .withColumns({"price": evaluated_once(_undecorated(F.col("price_text"))), "minute": minute})
         .where(is_valid)
         .join(ranges.select("symbol", minute.alias("minute"), "low", "high"), ["symbol", "minute"], "left")
         .withColumn("is_plausible", F.col("price").between(F.col("low") * down, F.col("high") * up))

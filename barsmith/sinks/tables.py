@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barsmith.folders import Folder, OwnFolder
+from barsmith.folders import Folder, OwnFolder, staged
 from barsmith.functions.times import DAY, micros, window_index
-from barsmith.session import PARQUET_SETTINGS, cached, session_settings
+from barsmith.session import PARQUET_SETTINGS, session_settings
 
 _MARKER = "_version.json"
 _VERSION_NAME = re.compile(r"v\d{10}-")
@@ -229,9 +229,9 @@ class PeriodTable(_Table):
         if not self.exists():
             self.rewrite((), combine(changes.limit(0), changes), batch)
             return
-        with cached(changes):
-            touched = {period for (period,) in changes.select(self._period()).distinct().collect()}
-            self.rewrite(touched, combine(self.read_periods(touched), changes), batch)
+        with staged(changes, "changes") as computed:
+            touched = {period for (period,) in computed.select(self._period()).distinct().collect()}
+            self.rewrite(touched, combine(self.read_periods(touched), computed), batch)
 
     def _period(self) -> Column:
         return window_index(self.time, self.span)

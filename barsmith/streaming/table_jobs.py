@@ -108,15 +108,14 @@ def topic_merge_job(
     """Apply a feed of bar updates to a table that starts as ``history``: text sets a bar, null withdraws it."""
     if not table.exists():
         table.replace(distinct_bars(history).select(*BAR_KEY, *PRICES, F.lit("history").alias("origin")))
-    messages = feed.stream(history.sparkSession)
 
     def overlay(stored: DataFrame, changes: DataFrame) -> DataFrame:
         published = changes.where(F.col("status") == "ok").select(*BAR_KEY, *PRICES, F.lit("topic").alias("origin"))
         return published.unionByName(stored.join(changes, list(BAR_KEY), "left_anti"))
 
-    def apply(decoded: DataFrame, batch: Batch) -> None:
-        with cached(decoded):
-            quarantine.append(decoded.where(F.col("reason").isNotNull()).select(*messages.columns, "reason"), batch)
-            table.merge(last_usable_messages(decoded), overlay, batch)
+    def apply(messages: DataFrame, batch: Batch) -> None:
+        decoded = decode_messages(messages)
+        quarantine.append(decoded.where(F.col("reason").isNotNull()).select(*messages.columns, "reason"), batch)
+        table.merge(last_usable_messages(decoded), overlay, batch)
 
-    return per_batch_job(decode_messages(messages), settings, "merge", apply)
+    return per_batch_job(feed.stream(history.sparkSession), settings, "merge", apply)
