@@ -9,8 +9,8 @@ ColumnOrName = Column | str
 ARRIVAL_ORDER = ("received_at", "partition_id", "log_offset")
 EVENT_ORDER = ("event_time", "partition_id", "log_offset")
 
-# A feed may number stretches of consecutive records in this column, if no stretch is ever read by two tasks.
-STRETCH = "stretch"
+# A feed whose files are sorted by arrival and follow each other in that order may number them in this column.
+FILE_NO = "file_no"
 
 RECORD_ID = ("partition_id", "log_offset")
 BAR_KEY = ("symbol", "window_start")

@@ -7,18 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.folders import scratch, write_parquet
-from barsmith.functions.columns import ARRIVAL_ORDER, STRETCH
+from barsmith.functions.columns import ARRIVAL_ORDER, FILE_NO
 from barsmith.sources.feeds import FolderFeed
 
 MIN_FILE_ROWS = 40_000
 MAX_FILE_ROWS = 2_000_000
 
-# A file of one row group is read by one task.
-_ONE_ROW_GROUP = {"parquet.block.size": str(2**62)}
-
 
 class Replay:
-    """A copy of ``records`` on shared storage, cut into stretches of arrival order with a file for each.
+    """A copy of ``records`` on shared storage, sorted by arrival and cut into numbered files.
 
     A batch has up to one file for each core of the cluster, and there are as many batches as keep files under
     ``MAX_FILE_ROWS``, but at least ``min_batches``. Files become visible in ``feed`` when they are released.
@@ -32,12 +29,12 @@ class Replay:
         files = self.batches * min(cores, count // (self.batches * MIN_FILE_ROWS) + 1)
         self._folder = scratch(spark, "replay")
         self._folder.create("feed")
-        stretches = records.repartitionByRange(files, *ARRIVAL_ORDER).withColumn(STRETCH, F.spark_partition_id())
-        write_parquet(stretches, self._folder.path("held"), **_ONE_ROW_GROUP)
+        in_order = records.repartitionByRange(files, *ARRIVAL_ORDER).sortWithinPartitions(*ARRIVAL_ORDER)
+        stored = write_parquet(in_order.withColumn(FILE_NO, F.spark_partition_id()), self._folder.path("held"))
         self._held = sorted(self._folder.names("held"), key=_part_number)
         self._clock = int(time.time()) - len(self._held)
         files_per_batch = max(1, math.ceil(len(self._held) / self.batches))
-        self.feed = FolderFeed(self._folder.path("feed"), stretches.schema.toDDL(), files_per_batch)
+        self.feed = FolderFeed(self._folder.path("feed"), stored.schema.toDDL(), files_per_batch)
 
     def release(self, batches: int | None = None) -> FolderFeed:
         """Let the next ``batches`` arrive, by default all that are left."""

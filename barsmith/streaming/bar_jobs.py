@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barsmith.functions.columns import ARRIVAL_ORDER, PRICES, STRETCH
+from barsmith.functions.columns import ARRIVAL_ORDER, FILE_NO, PRICES
 from barsmith.functions.ohlc import ohlc
 from barsmith.functions.prices import PriceRule
 from barsmith.functions.times import MINUTE
@@ -127,5 +127,5 @@ def _typed_writer(bars: DataFrame, output: Sink) -> DataStreamWriter:
 
 
 def _dead_writer(records: DataFrame, dead: Sink) -> DataStreamWriter:
-    counted = dead_letters(records).drop(STRETCH).observe("handled", F.count("*").alias("records"))
+    counted = dead_letters(records).drop(FILE_NO).observe("handled", F.count("*").alias("records"))
     return dead.writer(counted, "symbol", "price_text")

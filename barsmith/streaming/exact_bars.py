@@ -4,8 +4,8 @@ Watermarks move only between batches, and a stateful function per symbol would g
 the whole feed, in one task. So the work has two steps:
 
 1. A batch is range-partitioned by symbol and arrival, which gives every task consecutive *stretches* of about equal
-   size; a feed that comes in numbered stretches needs no shuffle. Each task drops the ticks that are late within
-   their stretch and reduces the others to one partial bar per window.
+   size. In a feed of sorted files, every split of a file is a stretch already and no tick is shuffled. Each task drops
+   the ticks that are late within their stretch and reduces the others to one partial bar per window.
 2. A stateful function per symbol takes the partial bars in order. The ticks of a partial bar are either all late
    against the earlier stretches or all on time, so it can treat each like a single tick.
 """
@@ -25,17 +25,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from barsmith.functions.columns import ARRIVAL_ORDER, PRICES, STRETCH
+from barsmith.functions.columns import ARRIVAL_ORDER, FILE_NO, PRICES
 from barsmith.functions.times import MINUTE, NO_GRACE, micros
 
 _PRICE_FIELDS = ", ".join(f"{name} double" for name in PRICES)
 _BAR_FIELDS = f"size bigint, start bigint, {_PRICE_FIELDS}, tick_count bigint"
-_TICK_COLUMNS = ("symbol", *ARRIVAL_ORDER, "time", "price")
-_PARTIAL_SCHEMA = f"symbol string, {STRETCH} int, start bigint, last_time bigint, {_PRICE_FIELDS}, tick_count bigint"
-_PARTIAL_COLUMNS = (STRETCH, "start", "last_time", *PRICES, "tick_count")
+_PARTIAL_SCHEMA = f"symbol string, stretch bigint, start bigint, last_time bigint, {_PRICE_FIELDS}, tick_count bigint"
+_PARTIAL_COLUMNS = ("stretch", "start", "last_time", *PRICES, "tick_count")
 _BAR_COLUMNS = pd.Index(["symbol", "size", "start", *PRICES, "tick_count"])
 _STATE_SCHEMA = f"stream_time bigint, open_bars array<struct<{_BAR_FIELDS}>>"
 
+_MAX_FILE_BYTES = 2**38
 _BEFORE_ANY_STRETCH = -1
 _BEFORE_ANY_TIME = -(2**63)
 
@@ -85,19 +85,15 @@ def exact_bars(
     ``tasks`` share the ticks of a batch and may differ between runs. ``restored`` is a stream of bars, delivered
     with the first batch, that are open before the first tick.
     """
-    rows = ticks.withColumn("time", F.unix_micros("event_time"))
-    if STRETCH not in rows.columns:
-        in_ranges = rows.select(*_TICK_COLUMNS).repartitionByRange(tasks, "symbol", *ARRIVAL_ORDER)
-        rows = in_ranges.withColumn(STRETCH, F.spark_partition_id())
     partials = (
-        rows.select(STRETCH, *_TICK_COLUMNS)
+        _in_stretches(ticks, tasks)
         .observe("handled", F.count("*").alias("records"))
         .mapInArrow(partial(_reduce_stretches, windowing), _PARTIAL_SCHEMA)
     )
     if restored is not None:
         start = F.unix_micros("window_start")
         as_partials = restored.withColumns(
-            {STRETCH: F.lit(_BEFORE_ANY_STRETCH), "start": start, "last_time": start, "tick_count": F.lit(0)}
+            {"stretch": F.lit(_BEFORE_ANY_STRETCH), "start": start, "last_time": start, "tick_count": F.lit(0)}
         )
         partials = partials.unionByName(as_partials.select(*partials.columns))
     bars = partials.groupBy("symbol").applyInPandasWithState(
@@ -128,18 +124,29 @@ def _typed_bar_columns() -> list[Column]:
     ]
 
 
+def _in_stretches(ticks: DataFrame, tasks: int) -> DataFrame:
+    """Ticks with a ``stretch`` that grows with arrival, and with their arrival unless they are sorted by it."""
+    columns = ("symbol", F.unix_micros("event_time").alias("time"), "price")
+    if FILE_NO in ticks.columns:
+        split = F.col(FILE_NO).cast("long") * _MAX_FILE_BYTES + F.input_file_block_start()
+        return ticks.select(*columns, split.alias("stretch"))
+    in_ranges = ticks.select(*columns, *ARRIVAL_ORDER).repartitionByRange(tasks, "symbol", *ARRIVAL_ORDER)
+    return in_ranges.withColumn("stretch", F.spark_partition_id().cast("long"))
+
+
 def _reduce_stretches(windowing: Windowing, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = (batch.filter(pc.equal(batch[STRETCH], one)) for batch in batches for one in batch[STRETCH].unique())
-    for stretch, of_stretch in groupby(pieces, key=lambda piece: piece[STRETCH][0]):
+    pieces = (batch.filter(pc.equal(batch["stretch"], one)) for batch in batches for one in batch["stretch"].unique())
+    for stretch, of_stretch in groupby(pieces, key=lambda piece: piece["stretch"][0]):
         yield _partial_bars(windowing, stretch, pa.Table.from_batches(of_stretch))
 
 
 def _partial_bars(windowing: Windowing, stretch: pa.Scalar, table: pa.Table) -> pa.RecordBatch:
     size, grace = micros(windowing.size), micros(windowing.grace)
     symbols = table["symbol"].dictionary_encode().combine_chunks()
-    table = table.drop_columns(["symbol", STRETCH]).append_column("series", symbols.indices).combine_chunks()
-    in_order = table.sort_by([(name, "ascending") for name in ("series", *ARRIVAL_ORDER)])
-    ticks = in_order.select(["series", "time", "price"]).to_pandas()
+    table = table.drop_columns(["symbol", "stretch"]).append_column("series", symbols.indices)
+    if ARRIVAL_ORDER[0] in table.column_names:
+        table = table.combine_chunks().sort_by([(name, "ascending") for name in ARRIVAL_ORDER])
+    ticks = table.select(["series", "time", "price"]).to_pandas()
 
     ticks["start"] = ticks["time"] - ticks["time"] % size
     stream_time = ticks.groupby("series")["time"].cummax()
@@ -155,7 +162,7 @@ def _partial_bars(windowing: Windowing, stretch: pa.Scalar, table: pa.Table) ->
         "tick_count": counts,
     }
     names = symbols.dictionary.take(counts.index.get_level_values("series").to_numpy())
-    keys = {"symbol": names, STRETCH: pa.repeat(stretch, len(names))}
+    keys = {"symbol": names, "stretch": pa.repeat(stretch, len(names))}
     return pa.record_batch(keys | {name: values.to_numpy() for name, values in columns.items()})
 
 

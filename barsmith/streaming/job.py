@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barsmith.folders import shared_root
-from barsmith.functions.columns import STRETCH
+from barsmith.functions.columns import FILE_NO
 from barsmith.session import PARQUET_SETTINGS, session_settings
 from barsmith.sinks.tables import Batch
 
@@ -128,7 +128,7 @@ def per_batch_job(
     rows: DataFrame, settings: JobSettings, name: str, apply: Callable[[DataFrame, Batch], None]
 ) -> StreamJob:
     """A job that hands each batch of a stream to ``apply``, with the batch's identity for idempotent writes."""
-    stream = rows.drop(STRETCH).writeStream
+    stream = rows.drop(FILE_NO).writeStream
     writer = stream.foreachBatch(lambda batch, number: apply(batch, Batch(settings.job_id, number)))
     return StreamJob(rows.sparkSession, settings, {name: writer})
 

@@ -17,13 +17,14 @@ from barsmith.functions.times import HOUR, MINUTE
 from barsmith.operators.alerts import current_silences
 from barsmith.plans.live import queries as live
 from barsmith.plans.plain_sql import plain_sql
+from barsmith.session import session_settings
 from barsmith.sinks.streams import FolderSink
 from barsmith.sinks.tables import AppendTable, PeriodTable, SnapshotTable
 from barsmith.sources.datasets import read_table
 from barsmith.streaming import bar_jobs, record_jobs, table_jobs
 from barsmith.streaming.exact_bars import Windowing
 from barsmith.streaming.monitor import JobMonitor, read_job_log
-from tests.compare import as_rows, assert_same_rows, duck, select
+from tests.compare import as_rows, assert_matches_sql, assert_same_rows, duck, select
 from tests.rows import ORIGIN, Inbox, arriving, at, in_arrival_order, lose_last_commits
 
 
@@ -169,6 +170,12 @@ class TestCrashAndRestart:
         assert all(saved[partition] > last for partition, last in ends)
 
 
+def test_replayed_files_may_be_read_in_several_splits(spark, medium_dir):
+    small_splits = {"parquet.block.size": "50000", "spark.sql.files.maxPartitionBytes": "50000"}
+    with session_settings(spark, small_splits):
+        assert_matches_sql(live.grace_bars_stream(spark, medium_dir), medium_dir, plain_sql(live.grace_bars_stream))
+
+
 def test_relaxed_bars_are_written_once_and_then_forgotten(spark, inbox, out, job_settings):
     inbox.deliver(arriving([(10, "1"), (70, "2")]))
     bar_jobs.relaxed_bars_job(spark, inbox.feed, FolderSink(out), job_settings).run()
