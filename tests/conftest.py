@@ -17,7 +17,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session in a zone with a half-hour offset and a locale with decimal commas, where reliance on either shows."""
     session = (
         session_builder("tests")
-        .master("local[*]")
+        # Two attempts per task, so that tests can lose one.
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.default.parallelism", "4")
         .config("spark.sql.session.timeZone", "America/St_Johns")
