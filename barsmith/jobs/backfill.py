@@ -5,7 +5,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from barsmith.folders import materialize
 from barsmith.functions.columns import RECORD_ID
 from barsmith.functions.prices import PriceRule
 from barsmith.functions.times import MINUTE, NO_GRACE
@@ -13,6 +12,7 @@ from barsmith.operators.bars import live_bars
 from barsmith.operators.tick_series import spike_free_bars, with_spikes
 from barsmith.operators.ticks import dead_letters, priced_ticks, rejects, require_valid_times, symbol_ticks
 from barsmith.sinks.tables import store
+from barsmith.staging import materialize
 
 
 def backfill_bars(records: DataFrame, output: str, size: timedelta = MINUTE, grace: timedelta = NO_GRACE) -> DataFrame:

@@ -40,13 +40,9 @@ def repair_bars(lines: DataFrame, records: DataFrame, output: str) -> DataFrame:
     with cached(parse_lines(lines).drop("line_text")) as parsed:
         missed = store(missed_ticks(parsed, records), f"{output}/missed-ticks")
     bars = PeriodTable(lines.sparkSession, f"{output}/bars")
-    bars.merge(repaired_bars(missed, records), _overlay)
+    bars.merge(repaired_bars(missed, records), BAR_KEY, lambda _damaged, rebuilt: rebuilt)
     return bars.read()
 
 
 def _add_new(table: AppendTable, rows: DataFrame, key: list[str]) -> None:
     table.append(rows.join(table.read(), key, "left_anti") if table.exists() else rows)
-
-
-def _overlay(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    return rebuilt.unionByName(stored.join(rebuilt, list(BAR_KEY), "left_anti"), allowMissingColumns=True)

@@ -41,7 +41,8 @@ def _load(records: DataFrame, table: PeriodTable, batch: Batch | None) -> None:
     def add(stored: DataFrame, new: DataFrame) -> DataFrame:
         return merge_partials(stacked(stored, new), BAR_KEY, F.sum("load_count").alias("load_count"))
 
-    table.merge(partial_bars(symbol_ticks(records), EVENT_ORDER).withColumn("load_count", F.lit(1)), add, batch)
+    loaded = partial_bars(symbol_ticks(records), EVENT_ORDER).withColumn("load_count", F.lit(1))
+    table.merge(loaded, BAR_KEY, add, batch)
 
 
 def _start_of_day(day: int) -> Column:

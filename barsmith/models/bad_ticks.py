@@ -10,7 +10,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from barsmith.folders import materialize
 from barsmith.functions.columns import RECORD_ID
 from barsmith.functions.neighbours import lower_median, neighbours
 from barsmith.functions.ohlc import unless_nan
@@ -18,6 +17,7 @@ from barsmith.models.saving import current_model, save_model
 from barsmith.operators.tick_series import tick_series
 from barsmith.session import cached
 from barsmith.sinks.tables import store
+from barsmith.staging import materialize
 
 log = logging.getLogger(__name__)
 

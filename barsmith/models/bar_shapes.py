@@ -4,10 +4,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.folders import materialize
 from barsmith.functions.columns import BAR_KEY
 from barsmith.operators.history import sound_bars
 from barsmith.sinks.tables import store
+from barsmith.staging import materialize
 
 LEVELS = ("open_level", "close_level")
 # An even grid over the unit square. Every step of the search lowers the cost, so the result is never worse than this.

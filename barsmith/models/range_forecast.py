@@ -7,13 +7,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from barsmith.folders import materialize
 from barsmith.functions.columns import BAR_KEY
 from barsmith.functions.prices import is_finite
 from barsmith.functions.times import micros
 from barsmith.operators.history import bar_series
 from barsmith.operators.performance import log_range
 from barsmith.sinks.tables import store
+from barsmith.staging import materialize
 
 log = logging.getLogger(__name__)
 

@@ -13,11 +13,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.folders import materialize
 from barsmith.functions.times import DAY, window_index
 from barsmith.operators.history import sound_bars
 from barsmith.operators.performance import log_range
 from barsmith.sinks.tables import store
+from barsmith.staging import materialize
 
 PARAMETERS = ("calm_level", "turbulent_level", "variance", "enter_probability", "leave_probability")
 

@@ -34,7 +34,7 @@ def live_bars(
     """
     return (
         on_time(ticks, by if clock is None else clock, size=size, grace=grace, order=order)
-        .groupBy(*by, "window_start")
+        .groupBy("window_start", *by)
         .agg(*ohlc(order, rule), F.count("*").alias("tick_count"), F.bool_and("is_closed").alias("is_closed"))
         .withColumn("window_end", shifted("window_start", size))
         .select(*by, "window_start", "window_end", *PRICES, "tick_count", "is_closed")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.bar_text import bar_fields, bar_text, leading_prices
-from barsmith.functions.columns import ARRIVAL_ORDER, BAR_KEY, PRICES, RECORD_ID, evaluated_once
+from barsmith.functions.columns import ARRIVAL_ORDER, BAR_KEY, BAR_KEY_BY_TIME, PRICES, RECORD_ID, evaluated_once
 from barsmith.functions.times import minute_key, parse_minute_key
 
 
@@ -58,7 +58,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 def last_versions(records: DataFrame, *kept: str) -> DataFrame:
     """Position and ``kept`` columns of the record that arrived last for each symbol and window."""
     last = F.max(F.struct(*ARRIVAL_ORDER, *kept)).alias("last")
-    return records.groupBy(*BAR_KEY).agg(last).select(*BAR_KEY, "last.*")
+    return records.groupBy(*BAR_KEY_BY_TIME).agg(last).select(*BAR_KEY, "last.*")
 
 
 def last_usable_messages(decoded: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.folders import materialize
+from barsmith.staging import materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

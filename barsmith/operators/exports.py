@@ -8,8 +8,8 @@ from barsmith.functions.json_records import is_valid_time, parse_object, typed_r
 from barsmith.functions.ohlc import ohlc
 from barsmith.functions.prices import PriceRule
 from barsmith.functions.times import window_start
-from barsmith.operators.joins import broadcast_if_small
 from barsmith.operators.ticks import symbol_ticks
+from barsmith.staging import broadcast_if_small
 
 LINE_ID = ("file_name", "line_no")
 TICK_CONTENT = ("symbol", "price_text", "event_time")

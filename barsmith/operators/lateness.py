@@ -16,9 +16,9 @@ from barsmith.functions.columns import ARRIVAL_ORDER, BAR_KEY, EVENT_ORDER, PRIC
 from barsmith.functions.ohlc import ohlc
 from barsmith.functions.prices import PriceRule
 from barsmith.functions.times import MINUTE, NO_GRACE, millis_between, shifted, window_start
-from barsmith.operators.joins import broadcast_if_small
 from barsmith.operators.series import Series, running_max, running_min
 from barsmith.operators.ticks import priced_ticks, symbol_ticks
+from barsmith.staging import broadcast_if_small
 
 GRACE_CANDIDATES = (0, 1, 5, 10, 30, 60, 300, 3600, 86400)
 
@@ -39,12 +39,12 @@ def window_closings(
     aggregation of the ticks and no sort.
     """
     first_arrival = F.min(F.struct(*order))
-    windows = ticks.groupBy(*clock, "window_start").agg(first_arrival.alias("opened_by"))
+    windows = ticks.groupBy("window_start", *clock).agg(first_arrival.alias("opened_by"))
     closer = "opened_by"
     if grace:
         closer = "closes_earlier"
         reached = window_start(shifted("event_time", -grace), size).alias("window_start")
-        closers = ticks.groupBy(*clock, reached).agg(first_arrival.alias(closer))
+        closers = ticks.groupBy(reached, *clock).agg(first_arrival.alias(closer))
         windows = windows.join(closers, [*clock, "window_start"], "full")
     series = Series.by_calendar(windows, clock, "window_start", size * _WINDOWS_PER_BLOCK)
     closings = series.running(closed_by=running_min(closer), inclusive=False, backwards=True).rows

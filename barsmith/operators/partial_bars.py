@@ -6,12 +6,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.columns import BAR_KEY, EVENT_ORDER, PRICES, ColumnOrName
+from barsmith.functions.columns import BAR_KEY_BY_TIME, EVENT_ORDER, PRICES, ColumnOrName
 from barsmith.functions.ohlc import extreme_after, unless_nan
 from barsmith.functions.times import MINUTE, micros, shifted, window_start
 
 
-def partial_bars(ticks: DataFrame, order: Sequence[str], keys: Sequence[ColumnOrName] = BAR_KEY) -> DataFrame:
+def partial_bars(ticks: DataFrame, order: Sequence[str], keys: Sequence[ColumnOrName] = BAR_KEY_BY_TIME) -> DataFrame:
     """One partial bar per value of ``keys``, first and last meaning by ``order``."""
     tick = F.struct(*order, "price")
     return ticks.groupBy(*keys).agg(
@@ -23,7 +23,7 @@ def partial_bars(ticks: DataFrame, order: Sequence[str], keys: Sequence[ColumnOr
     )
 
 
-def merge_partials(partials: DataFrame, keys: Sequence[ColumnOrName] = BAR_KEY, *more: Column) -> DataFrame:
+def merge_partials(partials: DataFrame, keys: Sequence[ColumnOrName] = BAR_KEY_BY_TIME, *more: Column) -> DataFrame:
     """Merge the partial bars that share ``keys`` and spell out their four prices. ``more`` are further aggregates."""
     merged = partials.groupBy(*keys).agg(
         F.min("first_tick").alias("first_tick"),
@@ -58,7 +58,7 @@ def spread_over_sliding_windows(partials: DataFrame, length: timedelta, step: ti
 
 def burst_partials(ticks: DataFrame, gap: timedelta) -> DataFrame:
     """Event-time partial bars over windows of ``gap``. Ticks that close together always share a session."""
-    keys = ["symbol", window_start("event_time", gap).alias("window_start")]
+    keys = [window_start("event_time", gap).alias("window_start"), "symbol"]
     return partial_bars(ticks, EVENT_ORDER, keys).drop("window_start")
 
 

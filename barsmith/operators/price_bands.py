@@ -10,11 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.folders import materialize
 from barsmith.functions.columns import BAR_KEY
 from barsmith.functions.times import HOUR, window_start
-from barsmith.operators.joins import broadcast_if_small
 from barsmith.operators.ticks import symbol_ticks
+from barsmith.staging import broadcast_if_small, materialize
 
 TICKS_PER_ROW = 100_000
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.columns import BAR_KEY, EVENT_ORDER, RECORD_ID, floor_div
+from barsmith.functions.columns import BAR_KEY, BAR_KEY_BY_TIME, EVENT_ORDER, RECORD_ID, floor_div
 from barsmith.functions.neighbours import lower_median, neighbours
 from barsmith.functions.ohlc import ohlc
 from barsmith.functions.prices import PriceRule
@@ -55,7 +55,7 @@ def spike_free_bars(ticks: DataFrame) -> DataFrame:
 
 def time_weighted_prices(records: DataFrame) -> DataFrame:
     """Each minute's mean price, every price weighted by how long it stood before the next or the minute's end."""
-    minutes = Series.balanced(symbol_ticks(records), ["window_start", "symbol"], EVENT_ORDER, like=windowed(records))
+    minutes = Series.balanced(symbol_ticks(records), BAR_KEY_BY_TIME, EVENT_ORDER, like=windowed(records))
     held_until = F.least("next_time", shifted("window_start", MINUTE))
     share = F.col("held") / micros(MINUTE)
     mean = F.sum(F.col("price") * share) / F.sum(share)

@@ -11,7 +11,7 @@ them for whoever looks after the storage.
 import json
 import re
 from collections import deque
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import timedelta
 
@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barsmith.folders import Folder, OwnFolder, staged
+from barsmith.folders import Folder, OwnFolder
 from barsmith.functions.times import DAY, micros, window_index
 from barsmith.session import PARQUET_SETTINGS, session_settings
+from barsmith.staging import staged
 
 _MARKER = "_version.json"
 _VERSION_NAME = re.compile(r"v\d{10}-")
@@ -30,6 +31,8 @@ _PERIOD = "period"
 # Superseded versions that stay readable for queries already under way.
 KEPT_VERSIONS = 10
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -220,18 +223,23 @@ class PeriodTable(_Table):
         self._publish(folder, rows.schema, kept | written, batch)
         self._retire(folder)
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch | None = None
-    ) -> None:
-        """Rewrite the periods that ``changes`` touch as ``combine(their stored rows, changes)``."""
+    def merge(self, changes: DataFrame, key: Sequence[str], combine: Combine, batch: Batch | None = None) -> None:
+        """Replace the stored rows that share a ``key`` with ``changes`` by ``combine(those rows, changes)``.
+
+        Only the periods of the changes are rewritten. Unless the changes are large, their other rows are copied
+        without a shuffle.
+        """
         if self.has_applied(batch):
             return
         if not self.exists():
             self.rewrite((), combine(changes.limit(0), changes), batch)
             return
-        with staged(changes, "changes") as computed:
-            touched = {period for (period,) in computed.select(self._period()).distinct().collect()}
-            self.rewrite(touched, combine(self.read_periods(touched), computed), batch)
+        with staged(changes, "changes") as new:
+            touched = {period for (period,) in new.rows.select(self._period()).distinct().collect()}
+            stored, keys = self.read_periods(touched), new.join_side().select(*key)
+            changed = combine(stored.join(keys, list(key), "left_semi"), new.rows)
+            unchanged = stored.join(keys, list(key), "left_anti")
+            self.rewrite(touched, changed.unionByName(unchanged, allowMissingColumns=True), batch)
 
     def _period(self) -> Column:
         return window_index(self.time, self.span)

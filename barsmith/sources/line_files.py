@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.folders import Folder
-from barsmith.operators.joins import broadcast_if_small
+from barsmith.staging import broadcast_if_small
 
 _SPLIT = ("file_name", "part", "split_start")
 

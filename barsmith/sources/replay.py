@@ -6,9 +6,10 @@ import time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.folders import scratch, write_parquet
+from barsmith.folders import scratch
 from barsmith.functions.columns import ARRIVAL_ORDER, FILE_NO
 from barsmith.sources.feeds import FolderFeed
+from barsmith.staging import write_parquet
 
 MIN_FILE_ROWS = 40_000
 MAX_FILE_ROWS = 2_000_000

@@ -97,7 +97,7 @@ def relaxed_bars_job(
     bars = (
         symbol_ticks(feed.stream(spark))
         .withWatermark("event_time", f"{windowing.grace.total_seconds():f} seconds")
-        .groupBy("symbol", window)
+        .groupBy(window, "symbol")
         .agg(*ohlc(ARRIVAL_ORDER, PriceRule.FINITE), F.count("*").alias("tick_count"))
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         .select("symbol", "window_start", "window_end", *PRICES, "tick_count")

@@ -26,7 +26,7 @@ def bar_upsert_job(spark: SparkSession, feed: Feed, table: PeriodTable, settings
     """One-minute bars per symbol, which late ticks correct."""
 
     def apply(ticks: DataFrame, batch: Batch) -> None:
-        table.merge(partials.partial_bars(ticks, ARRIVAL_ORDER), partials.upsert_partials, batch)
+        table.merge(partials.partial_bars(ticks, ARRIVAL_ORDER), BAR_KEY, partials.upsert_partials, batch)
 
     return per_batch_job(symbol_ticks(feed.stream(spark), PriceRule.POSITIVE), settings, "upsert", apply)
 
@@ -46,7 +46,7 @@ def sliding_bars_job(
 
     def apply(ticks: DataFrame, batch: Batch) -> None:
         steps = partials.partial_bars(ticks, EVENT_ORDER)
-        table.merge(partials.spread_over_sliding_windows(steps, length, step), upsert, batch)
+        table.merge(partials.spread_over_sliding_windows(steps, length, step), BAR_KEY, upsert, batch)
 
     return per_batch_job(symbol_ticks(feed.stream(spark), size=step), settings, "sliding", apply)
 
@@ -96,7 +96,7 @@ def routing_counts_job(spark: SparkSession, feed: Feed, table: PeriodTable, sett
         return counts.unionByName(stored).groupBy(*keys).agg(*sums)
 
     def apply(records: DataFrame, batch: Batch) -> None:
-        table.merge(routing_counts(records), add_up, batch)
+        table.merge(routing_counts(records), keys, add_up, batch)
 
     records = feed.stream(spark).select("partition_id", "received_at", "price_text")
     return per_batch_job(records, settings, "counts", apply)
@@ -109,13 +109,12 @@ def topic_merge_job(
     if not table.exists():
         table.replace(distinct_bars(history).select(*BAR_KEY, *PRICES, F.lit("history").alias("origin")))
 
-    def overlay(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        published = changes.where(F.col("status") == "ok").select(*BAR_KEY, *PRICES, F.lit("topic").alias("origin"))
-        return published.unionByName(stored.join(changes, list(BAR_KEY), "left_anti"))
+    def published(_replaced: DataFrame, changes: DataFrame) -> DataFrame:
+        return changes.where(F.col("status") == "ok").select(*BAR_KEY, *PRICES, F.lit("topic").alias("origin"))
 
     def apply(messages: DataFrame, batch: Batch) -> None:
         decoded = decode_messages(messages)
         quarantine.append(decoded.where(F.col("reason").isNotNull()).select(*messages.columns, "reason"), batch)
-        table.merge(last_usable_messages(decoded), overlay, batch)
+        table.merge(last_usable_messages(decoded), BAR_KEY, published, batch)
 
     return per_batch_job(feed.stream(history.sparkSession), settings, "merge", apply)

@@ -1,7 +1,7 @@
 """Limits so low that small tables take the paths of huge ones: many blocks, splits and batches, and no broadcasts."""
 
 from barsmith.operators.cuts import BLOCK_ROWS
-from barsmith.operators.joins import BROADCAST_LIMIT
+from barsmith.staging import BROADCAST_LIMIT
 
 CRAMPED = {
     BLOCK_ROWS: "3",

@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from barsmith.folders import materialize, shared_root
 from barsmith.sinks.tables import KEPT_VERSIONS, AppendTable, Batch, PeriodTable, SnapshotTable, TextTable
+from barsmith.staging import materialize, shared_root
 from tests.compare import as_rows, assert_same_rows
 
 
@@ -42,7 +42,7 @@ def test_a_merge_rewrites_only_the_periods_it_touches(spark, tmp_path):
     table.replace(numbers(spark, -1, 0, 1))
     untouched = table.read_periods([-1, 0]).inputFiles()
     for _ in range(2):
-        table.merge(numbers(spark, 1, 2), lambda stored, changes: stored.union(changes), Batch("job", 0))
+        table.merge(numbers(spark, 1, 2), ["n"], lambda stored, changes: stored.union(changes), Batch("job", 0))
     assert content(table) == [-1, 0, 1, 1, 2]
     assert table.read_periods([-1, 0]).inputFiles() == untouched
 
