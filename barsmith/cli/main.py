@@ -22,7 +22,7 @@ from barsmith.sources.datasets import read_like
 from barsmith.sources.feeds import FolderFeed
 from barsmith.sources.line_files import read_lines
 from barsmith.streaming import bar_jobs
-from barsmith.streaming.job import JobSettings
+from barsmith.streaming.job import JobSettings, ask_to_stop
 from barsmith.streaming.monitor import JobMonitor
 
 # Commands that take inputs and an output folder: the function, then what each input holds.
@@ -51,13 +51,18 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a live job, set up by environment variables, until SIGTERM or SIGINT."""
+    """Run a live job, set up by environment variables, until it is stopped or gets SIGTERM or SIGINT."""
     env = Environment(args.job, os.environ)
     job = LIVE_JOBS[args.job](spark, env)
     with _on_stop_signal(job.request_stop), JobMonitor(spark, job.settings.job_id, env.monitor_folder()):
         job.run()
 
 
+def _stop(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ask a live job, wherever it runs, to finish its batch and end."""
+    ask_to_stop(spark, JobSettings(args.job_id, args.state_dir))
+
+
 def _open_bars(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the unpublished bars in a job's saved state."""
     bar_jobs.open_bars(spark, JobSettings(args.job_id, args.state_dir)).show(args.rows, truncate=False)
@@ -113,7 +118,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barsmith", description="Open/high/low/close bars on Spark.")
     parser.add_argument("--rows", type=int, default=20, help="rows to print where a result is shown")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def command(name: str, run: Callable, *arguments: str, **defaults) -> argparse.ArgumentParser:
         about = defaults.get("job", run).__doc__.replace("``", "'")
@@ -127,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
         return timedelta(seconds=float(text))
 
     command("stream", _stream).add_argument("job", choices=LIVE_JOBS)
+    command("stop", _stop, "job_id").add_argument("--state-dir")
     command("open-bars", _open_bars, "job_id").add_argument("--state-dir")
     rebuild = command("backfill", _backfill, "input", "output")
     rebuild.add_argument("--window", type=seconds, default="60", help="in seconds (default: 60)")

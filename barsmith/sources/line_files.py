@@ -21,7 +21,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     schema = "value string, file_name string" if in_parts else "value string"
     stored_name = F.col("_metadata.file_name")
     lines = spark.read.schema(schema).text(folder, lineSep="\n").select(
-        (F.col("file_name") if in_parts else _unescaped(stored_name)).alias("file_name"),
+        (F.coalesce("file_name", F.lit("")) if in_parts else _unescaped(stored_name)).alias("file_name"),
         stored_name.alias("part"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row_id"),

@@ -1,8 +1,10 @@
 """Running a job's streaming queries as one unit: started together, stopped together, failed together."""
 
+import itertools
 import logging
 import threading
 import time
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
@@ -10,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from barsmith.folders import shared_root
+from barsmith.folders import Folder, shared_root
 from barsmith.functions.columns import FILE_NO
 from barsmith.session import PARQUET_SETTINGS, session_settings
 from barsmith.sinks.tables import Batch
@@ -25,6 +27,8 @@ _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _POLL_SECONDS = 0.05
+_POLLS_PER_LISTING = 20
+_STOP_REQUESTS = "stop-requests"
 
 
 @dataclass(frozen=True)
@@ -71,23 +75,31 @@ class StreamJob:
 
     def run(self) -> None:
         """Block until the input is worked off or a stop is requested. Any query's error stops all and is raised."""
-        try:
-            self._start()
-            self._enter("RUNNING")
-            while self._any_running() and not self._stop_requested.wait(_POLL_SECONDS):
-                pass
-        except BaseException:
-            self._enter("FAILED")
-            self._stop(patience=timedelta(0))
-            raise
-        self._enter("STOPPING")
-        self._stop(patience=self.settings.stop_timeout / 2)
-        self._enter("STOPPED")
+        # Unlike the rest of a query, a file sink reads the session's settings for as long as it runs.
+        with session_settings(self.spark, PARQUET_SETTINGS):
+            try:
+                self._start_and_watch()
+            except BaseException:
+                self._enter("FAILED")
+                self._stop(patience=timedelta(0))
+                raise
+            self._enter("STOPPING")
+            self._stop(patience=self.settings.stop_timeout / 2)
+            self._enter("STOPPED")
 
     def request_stop(self) -> None:
         """Ask ``run`` to return. Safe to call from another thread or a signal handler."""
         self._stop_requested.set()
 
+    def _start_and_watch(self) -> None:
+        requests = Folder(self.spark, self.settings.state_path(self.spark, _STOP_REQUESTS))
+        old_requests, polls = set(requests.names()), itertools.count(1)
+        self._start()
+        self._enter("RUNNING")
+        while self._any_running() and not self._stop_requested.wait(_POLL_SECONDS):
+            if next(polls) % _POLLS_PER_LISTING == 0 and set(requests.names()) - old_requests:
+                self.request_stop()
+
     def _start(self) -> None:
         interval = self.settings.commit_interval
         trigger = {"availableNow": True}
@@ -96,7 +108,7 @@ class StreamJob:
         overrides = {key: value for key, value in _STATE_STORE_DEFAULTS.items() if not self.spark.conf.get(key, None)}
         overrides["spark.sql.shuffle.partitions"] = str(self._shuffle_partitions)
         # A query copies the session's settings when it starts.
-        with session_settings(self.spark, PARQUET_SETTINGS | overrides):
+        with session_settings(self.spark, overrides):
             for name, writer in self._writers.items():
                 writer = writer.queryName(f"{self.settings.job_id}.{name}").trigger(**trigger)
                 self._queries.append(writer.start(checkpointLocation=self.settings.state_path(self.spark, name)))
@@ -124,6 +136,11 @@ class StreamJob:
         self.state = state
 
 
+def ask_to_stop(spark: SparkSession, settings: JobSettings) -> None:
+    """Stop a running job from any process, by a note in its state folder. Later runs ignore the note."""
+    Folder(spark, settings.state_path(spark, _STOP_REQUESTS)).write_text(uuid.uuid4().hex, "")
+
+
 def per_batch_job(
     rows: DataFrame, settings: JobSettings, name: str, apply: Callable[[DataFrame, Batch], None]
 ) -> StreamJob:

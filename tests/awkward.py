@@ -106,7 +106,7 @@ def _lines(rng: random.Random, ticks: list[tuple]) -> list[tuple]:
         present = {field: value for field, value in record.items() if value is not None or rng.random() < 0.5}
         texts.append(json.dumps(present, ensure_ascii=rng.random() < 0.5))
     rng.shuffle(texts)
-    names = ["a", "a.1", "_b c+d%2F.jsonl", "dir/é:1.gz", ".hidden", "10", "9"]
+    names = ["a", "a.1", "_b c+d%2F.jsonl", "dir/é:1.gz", ".hidden", "10", "9", ""]
     rows = [(rng.choice(names), number, text) for number, text in enumerate(texts, start=1)]
     return rows + rng.choices(rows, k=40)
 

@@ -23,6 +23,7 @@ from barsmith.sinks.tables import AppendTable, PeriodTable, SnapshotTable
 from barsmith.sources.datasets import read_table
 from barsmith.streaming import bar_jobs, record_jobs, table_jobs
 from barsmith.streaming.exact_bars import Windowing
+from barsmith.streaming.job import StreamJob, ask_to_stop
 from barsmith.streaming.monitor import JobMonitor, read_job_log
 from tests.compare import as_rows, assert_matches_sql, assert_same_rows, duck, select
 from tests.rows import ORIGIN, Inbox, arriving, at, in_arrival_order, lose_last_commits
@@ -220,19 +221,22 @@ def test_an_invalid_time_stops_the_whole_job_and_raises_an_alert(spark, inbox, o
     assert any("invalid event time" in alert.error for alert in alerts)
 
 
-def test_a_running_job_publishes_reports_and_stops_on_request(spark, inbox, out, job_settings, caplog):
+@pytest.mark.parametrize("stop", [StreamJob.request_stop, lambda job: ask_to_stop(job.spark, job.settings)])
+def test_a_running_job_publishes_reports_and_stops_on_request(spark, inbox, out, job_settings, caplog, stop):
     settings = replace(job_settings, commit_interval=timedelta(milliseconds=200))
     bars, dead = FolderSink(f"{out}/bars"), FolderSink(f"{out}/dead")
     job = bar_jobs.final_bars_job(spark, inbox.feed, bars, dead, settings)
     commits = [Path(settings.state_path(spark, name), "commits/0") for name in (bar_jobs.BARS, bar_jobs.DEAD_LETTERS)]
     caplog.set_level(logging.INFO, "barsmith")
+    # A request from before the start is meant for an earlier run.
+    ask_to_stop(spark, settings)
 
     with JobMonitor(spark, settings.job_id, f"{out}/log"), ThreadPoolExecutor(1) as pool:
         running, deadline = pool.submit(job.run), time.monotonic() + 120
         inbox.deliver(arriving([(0, "1"), (1, ""), (60, "2")]))
         while not (all(path.exists() for path in commits) or running.done() or time.monotonic() > deadline):
             time.sleep(0.1)
-        job.request_stop()
+        stop(job)
         running.result(timeout=settings.stop_timeout.total_seconds())
 
     assert (bars.read(spark).count(), dead.read(spark).count(), spark.streams.active) == (1, 1, [])
