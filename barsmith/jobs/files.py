@@ -11,6 +11,7 @@ from barsmith.operators.ticks import dead_letters, symbol_ticks
 from barsmith.session import cached
 from barsmith.sinks.tables import AppendTable, PeriodTable, TextTable, store
 from barsmith.sources.line_files import read_lines
+from barsmith.staging import staged
 
 
 def ingest_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
@@ -45,4 +46,10 @@ def repair_bars(lines: DataFrame, records: DataFrame, output: str) -> DataFrame:
 
 
 def _add_new(table: AppendTable, rows: DataFrame, key: list[str]) -> None:
-    table.append(rows.join(table.read(), key, "left_anti") if table.exists() else rows)
+    """A load is small beside the table, so the table is searched for the load's keys instead of being shuffled."""
+    if not table.exists():
+        table.append(rows)
+        return
+    with staged(rows, "load") as load:
+        known = table.read().join(load.join_side().select(*key), key, "left_semi")
+        table.append(load.rows.join(known, key, "left_anti"))

@@ -4,8 +4,8 @@ Every write goes to a new folder ``v<number>-<id>`` and counts only once its sma
 written last. Readers therefore never see half a write, a job can read the table it is rewriting, and a version that
 names its batch makes a redone batch a no-op. A table has one writer at a time.
 
-A writer removes the superseded versions that it wrote itself. Those of earlier runs stay; ``unused_folders`` lists
-them for whoever looks after the storage.
+A writer removes the superseded data that it wrote itself. That of earlier runs stays; ``unused_folders`` lists it
+for whoever looks after the storage.
 """
 
 import json
@@ -59,7 +59,7 @@ class _Table:
         self.path = path
         self._root = Folder(spark, path)
         self._recent: deque[_Version] = deque(maxlen=KEPT_VERSIONS + 1)
-        self._written: list[OwnFolder] = []
+        self._written: dict[OwnFolder, set[str]] = {}
 
     def exists(self) -> bool:
         return self._head() is not None
@@ -76,9 +76,12 @@ class _Table:
         return self._scan(self._live_folders())
 
     def unused_folders(self) -> list[str]:
-        """Superseded versions and abandoned writes."""
-        live = {folder.split("/")[0] for folder in self._live_folders()} | set(self._complete(limit=1))
-        return [self._root.path(name) for name in self._root.names() if _VERSION_NAME.match(name) and name not in live]
+        """Superseded or expired data, and unfinished writes, which are abandoned unless a writer is at work."""
+        live = set(self._live_folders())
+        in_use = {folder.split("/")[0] for folder in live} | set(self._complete(limit=1))
+        versions = {name for name in self._root.names() if _VERSION_NAME.match(name)}
+        parts = {f"{version}/{part}" for version in in_use - live for part in self._root.names(version)}
+        return [self._root.path(folder) for folder in sorted((versions - in_use) | (parts - live))]
 
     def _live_folders(self) -> list[str]:
         return list(self._required_head().folders.values())
@@ -129,11 +132,16 @@ class _Table:
         self._recent.append(version)
 
     def _retire(self, newest: OwnFolder) -> None:
-        needed = {folder.split("/")[0] for version in self._recent for folder in version.folders.values()}
-        for folder in self._written:
-            if folder.name not in needed:
-                folder.discard()
-        self._written = [folder for folder in self._written if folder.name in needed] + [newest]
+        """Remove what this writer wrote and no recent version uses."""
+        needed = {folder for version in self._recent for folder in version.folders.values()}
+        for written, parts in self._written.items():
+            if parts.isdisjoint(needed):
+                written.discard()
+            else:
+                for part in parts - needed:
+                    written.discard(part.removeprefix(f"{written.name}/"))
+        self._written = {written: parts & needed for written, parts in self._written.items() if parts & needed}
+        self._written[newest] = {folder for folder in needed if folder.startswith(newest.name)}
 
 
 class AppendTable(_Table):

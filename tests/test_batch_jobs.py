@@ -1,4 +1,7 @@
-"""Batch jobs: their side outputs, their failures, and that running one again changes nothing."""
+"""Batch jobs: their side outputs, their failures, and that running one again changes nothing.
+
+Corrupted lines and bar text here are made up for the tests.
+"""
 
 from datetime import timedelta
 
@@ -64,7 +67,6 @@ def test_lines_are_numbered_across_the_splits_of_a_file(cramped, tmp_path):
 def test_ingest_adds_only_what_is_new_and_quarantines_bad_lines(spark, tmp_path):
     exports, output = tmp_path / "exports", str(tmp_path / "out")
     exports.mkdir()
-    # The line that is cut off is made up for the test.
     (exports / "1.jsonl").write_text("\n".join([line(1), line(2)[:20], line(3, timestamp=-1), line(4)]))
     files.ingest_files(spark, str(exports), output)
     (exports / "2.jsonl").write_text("\n".join([line(4), line(5)]))

@@ -68,6 +68,18 @@ def test_a_writer_removes_only_its_own_old_versions(spark, tmp_path):
     assert earlier - set(map(Path, table.unused_folders())) == {tmp_path / "notes.txt"}
 
 
+def test_superseded_periods_are_listed_and_later_removed_beside_those_still_in_use(spark, tmp_path):
+    table = PeriodTable(spark, str(tmp_path))
+    table.replace(numbers(spark, 0, 1))
+    table.rewrite([0], table.read_periods([]))
+    (expired,) = map(Path, table.unused_folders())
+    assert expired.name == "period=0" and expired.exists()
+    for _ in range(KEPT_VERSIONS):
+        table.rewrite([2], numbers(spark, 2))
+    assert not expired.exists()
+    assert content(PeriodTable(spark, str(tmp_path))) == [1, 2]
+
+
 def test_reading_a_table_that_was_never_written_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         AppendTable(spark, str(tmp_path / "nothing")).read()
