@@ -63,11 +63,17 @@ def bar_after_each_tick(records: DataFrame, size: timedelta = MINUTE) -> DataFra
 
 def job_differences(records: DataFrame) -> DataFrame:
     """The minutes for which the simple, updating job and the production job end up publishing different text."""
-    simple = live_bars(priced_ticks(records, PriceRule.ANY), rule=PriceRule.ANY)
-    production = live_bars(priced_ticks(records)).where("is_closed")
+    # Each job is a series of its own, with a copy of every tick that it takes.
+    taken_by = F.when(PriceRule.POSITIVE.accepts("price"), F.lit([True, False])).otherwise(F.lit([True]))
+    ticks = priced_ticks(records, PriceRule.ANY).withColumn("is_simple", F.explode(taken_by))
+    is_simple = F.col("is_simple")
     return (
-        simple.select("window_start", bar_text().alias("simple_text"))
-        .join(production.select("window_start", bar_text().alias("production_text")), "window_start", "full")
+        live_bars(ticks, ["is_simple"], rule=PriceRule.ANY)
+        .groupBy("window_start")
+        .agg(
+            F.max(F.when(is_simple, bar_text())).alias("simple_text"),
+            F.max(F.when(~is_simple & F.col("is_closed"), bar_text())).alias("production_text"),
+        )
         .where(~F.col("simple_text").eqNullSafe(F.col("production_text")))
     )
 

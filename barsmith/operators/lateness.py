@@ -7,7 +7,6 @@ plus the grace period, and a tick that arrives for a closed window is late.
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -141,32 +140,38 @@ def drop_causes(records: DataFrame) -> DataFrame:
 def grace_losses(records: DataFrame, grace_seconds: Sequence[int] = GRACE_CANDIDATES) -> DataFrame:
     """Ticks dropped and bars damaged under each grace period, with one shared clock and with a clock per symbol.
 
-    Stream time does not depend on the grace period, so one pass per kind of clock answers for all candidates.
+    Stream time does not depend on the grace period, so one pass answers for all candidates.
     """
-    scopes = {"all": (priced_ticks(records), ()), "symbol": (symbol_ticks(records, PriceRule.POSITIVE), ("symbol",))}
-    reports = (
-        _losses(with_stream_time(ticks, clock, like=records), clock, scope, grace_seconds)
-        for scope, (ticks, clock) in scopes.items()
-    )
-    return reduce(DataFrame.unionByName, reports)
-
-
-def _losses(ticks: DataFrame, clock: Sequence[str], scope: str, grace_seconds: Sequence[int]) -> DataFrame:
-    per_bar = ticks.groupBy(*clock, "window_start").agg(
+    ticks = with_stream_time(_on_both_clocks(priced_ticks(records)), ["clock"], like=_on_both_clocks(records))
+    per_bar = ticks.groupBy("clock", "window_start").agg(
         F.count("*").alias("ticks"),
         *(F.count_if(is_late(grace=timedelta(seconds=grace))).alias(f"lost_{grace}") for grace in grace_seconds),
     )
     lines = (
         F.struct(
-            F.lit(scope).alias("scope"),
             F.lit(grace).alias("grace_seconds"),
-            F.coalesce(F.sum("ticks"), F.lit(0)).alias("tick_count"),
-            F.coalesce(F.sum(f"lost_{grace}"), F.lit(0)).alias("dropped_count"),
+            F.zeroifnull(F.sum("ticks")).alias("tick_count"),
+            F.zeroifnull(F.sum(f"lost_{grace}")).alias("dropped_count"),
             F.count_if(F.col(f"lost_{grace}") > 0).alias("damaged_bars"),
         )
         for grace in grace_seconds
     )
-    return per_bar.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    # A scope is reported even if it has no ticks.
+    scopes = records.sparkSession.sql("VALUES ('all'), ('symbol') AS scopes(scope)")
+    return (
+        per_bar.withColumn("scope", F.when(F.col("clock").isNull(), "all").otherwise("symbol"))
+        .unionByName(scopes, allowMissingColumns=True)
+        .groupBy("scope")
+        .agg(F.array(*lines).alias("lines"))
+        .select("scope", F.inline("lines"))
+    )
+
+
+def _on_both_clocks(rows: DataFrame) -> DataFrame:
+    """Each row with a null ``clock``, which stands for the shared one, and again with its symbol if it has one."""
+    shared = F.lit(None).cast("string")
+    clocks = F.when(F.col("symbol").isNull(), F.array(shared)).otherwise(F.array(shared, "symbol"))
+    return rows.withColumn("clock", F.explode(clocks))
 
 
 def emit_delays(records: DataFrame) -> DataFrame:

@@ -80,7 +80,8 @@ def ticker_board_job(
         minutes = partials.partial_bars(ticks, EVENT_ORDER)
         if memory.exists():
             minutes = partials.upsert_partials(memory.read(), minutes).select(*minutes.columns)
-        recent = memory.replace(partials.latest_minutes(minutes, span), batch)
+        with cached(minutes):
+            recent = memory.replace(partials.latest_minutes(minutes, span), batch)
         totals = partials.merge_partials(recent, ["symbol"]).withColumn("last_time", F.col("last_tick.event_time"))
         board.replace(totals.select("symbol", "last_time", *PRICES, "tick_count"), batch)
 
