@@ -8,7 +8,7 @@ from barsmith.functions.json_records import is_valid_time, parse_object, typed_r
 from barsmith.functions.ohlc import ohlc
 from barsmith.functions.prices import PriceRule
 from barsmith.functions.times import window_start
-from barsmith.operators.ticks import symbol_ticks
+from barsmith.operators.ticks import symbol_ticks, windowed
 from barsmith.staging import broadcast_if_small
 
 LINE_ID = ("file_name", "line_no")
@@ -79,7 +79,7 @@ def repaired_bars(missed: DataFrame, records: DataFrame) -> DataFrame:
     columns = [*BAR_KEY, "event_time", "price"]
     found = symbol_ticks(missed).select(*columns, F.lit(True).alias("was_missed"))
     damaged = broadcast_if_small(found.select(*BAR_KEY).distinct(), "damaged-bars")
-    nearby = records.withColumn("window_start", window_start("event_time")).join(damaged, list(BAR_KEY), "left_semi")
+    nearby = windowed(records).join(damaged, list(BAR_KEY), "left_semi")
     return (
         found.unionByName(symbol_ticks(nearby).select(*columns, F.lit(False).alias("was_missed")))
         .groupBy(*BAR_KEY)

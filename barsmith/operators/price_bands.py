@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.columns import BAR_KEY
-from barsmith.functions.times import HOUR, window_start
-from barsmith.operators.ticks import symbol_ticks
+from barsmith.functions.times import HOUR
+from barsmith.operators.ticks import symbol_ticks, windowed
 from barsmith.staging import broadcast_if_small, materialize
 
 TICKS_PER_ROW = 100_000
@@ -51,7 +51,7 @@ def price_bands(
     """
     keys = list(BAR_KEY)
     ticks = symbol_ticks(records, size=size).select(*keys, "price")
-    sizes = records.groupBy("symbol", window_start("event_time", size).alias("window_start")).count()
+    sizes = windowed(records, size).groupBy(*keys).count()
     large = broadcast_if_small(sizes.where(F.col("count") > ticks_per_row).select(*keys), "large-groups")
     bands = [_clip_in_rows(ticks.join(large, keys, "left_anti"), tolerance)]
     if not large.isEmpty():

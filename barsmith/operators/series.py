@@ -45,7 +45,7 @@ def running_count() -> Running:
 
 @dataclass(frozen=True)
 class Series:
-    """Rows that form one series per value of ``by``, sorted by ``order``, which must not tie within a series.
+    """Rows that form one series per value of ``by``, sorted by ``order``. Rows that tie come in any order.
 
     ``is_cut`` picks the series that may span several blocks, and is None if none does. With ``few_cuts`` their blocks
     are bounded in number, whatever the size of the data.

@@ -1,5 +1,5 @@
 """Ready-made queries over a market data folder. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-A query that stores something does so in a fresh folder under ``spark.checkpoint.dir``, and a streaming query replays
-its table through the live job. ``<query>.sql`` beside the code states the same result in plain SQL.
+A query that stores something does so in a fresh folder under ``spark.checkpoint.dir``, and a streaming query runs the
+live job over its table. ``<query>.sql`` beside the code states the same result in plain SQL.
 """

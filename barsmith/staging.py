@@ -1,6 +1,6 @@
 """Intermediate results on shared storage. They have no lineage, a known size, and outlive any executor."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -12,11 +12,13 @@ from barsmith.session import PARQUET_SETTINGS, session_settings
 BROADCAST_LIMIT = "spark.barsmith.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# Only symbols repeat enough to pay for a dictionary in data that is read once or twice.
+_QUICK = {"parquet.enable.dictionary": "false", "parquet.enable.dictionary#symbol": "true"}
 # Stored like this, rows take as many bytes as their values do.
 _UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 
-def write_parquet(rows: DataFrame, path: str, **options: str) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, options: Mapping[str, str] = _QUICK) -> DataFrame:
     """Write ``rows`` to a folder that does not exist yet, and return them as stored."""
     with session_settings(rows.sparkSession, PARQUET_SETTINGS):
         rows.write.options(**options).parquet(path)
@@ -32,7 +34,7 @@ class Measured:
     """``rows`` computed once into ``folder``, which tells whether they fit ``spark.barsmith.broadcastBytes``."""
 
     def __init__(self, rows: DataFrame, folder: Folder):
-        self.rows = write_parquet(rows, folder.path(), **_UNCOMPRESSED)
+        self.rows = write_parquet(rows, folder.path(), _UNCOMPRESSED)
         self.is_small = folder.size() <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES)))
 
     def join_side(self) -> DataFrame:

@@ -92,7 +92,7 @@ def takeover_job(
 def relaxed_bars_job(
     spark: SparkSession, feed: Feed, output: Sink, settings: JobSettings, windowing: Windowing = ONE_MINUTE
 ) -> StreamJob:
-    """Final bars per symbol on Spark's watermark: the cheapest job, but a tick that is only just late may count."""
+    """Final bars per symbol on Spark's watermark: no Python runs, but a tick that is only just late may count."""
     window = F.window("event_time", f"{windowing.size.total_seconds():f} seconds")
     bars = (
         symbol_ticks(feed.stream(spark))

@@ -113,9 +113,9 @@ def topic_merge_job(
     def published(_replaced: DataFrame, changes: DataFrame) -> DataFrame:
         return changes.where(F.col("status") == "ok").select(*BAR_KEY, *PRICES, F.lit("topic").alias("origin"))
 
-    def apply(messages: DataFrame, batch: Batch) -> None:
-        decoded = decode_messages(messages)
-        quarantine.append(decoded.where(F.col("reason").isNotNull()).select(*messages.columns, "reason"), batch)
+    def apply(decoded: DataFrame, batch: Batch) -> None:
+        unusable = decoded.where(F.col("reason").isNotNull())
+        quarantine.append(unusable.select(*ARRIVAL_ORDER, "symbol", "minute_key", "bar_text", "reason"), batch)
         table.merge(last_usable_messages(decoded), BAR_KEY, published, batch)
 
-    return per_batch_job(feed.stream(history.sparkSession), settings, "merge", apply)
+    return per_batch_job(decode_messages(feed.stream(history.sparkSession)), settings, "merge", apply)
