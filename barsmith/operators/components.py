@@ -3,21 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.staging import materialize
+from barsmith.operators.skew import salted_join
+from barsmith.staging import materialize, workspace
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """For a graph given as two columns of edges, each ``node`` with the least node of its component as ``root``.
 
     Roots themselves get no row. Steps shorten all paths at once, so a long chain takes few of them, and each step's
-    result is written to shared storage.
+    result is written to shared storage. Joins are salted, because one node may be an end of most edges.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")), "links")
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
-    return links
+    with workspace(edges.sparkSession, "links") as stage:
+        links = stage(links.where(F.col("node") != F.col("root")).distinct())
+        while not _only_stars(links):
+            links = stage(_large_star(stage(_small_star(links))))
+        return materialize(links, "roots")
 
 
 def _least_root(links: DataFrame, key: str) -> DataFrame:
@@ -26,14 +28,14 @@ def _least_root(links: DataFrame, key: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link past its root, at the least node that the root is linked to."""
-    skipped = links.join(_least_root(links, "root"), "root", "left")
+    skipped = salted_join(links, _least_root(links, "root"), ["root"], "left")
     return skipped.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and all its roots to the least of these roots."""
     other_end = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    merged = links.join(_least_root(links, "node"), "node")
+    merged = salted_join(links, _least_root(links, "node"), ["node"])
     return merged.select(other_end.alias("node"), F.col("least").alias("root")).distinct()
 
 

@@ -1,9 +1,10 @@
 """Intermediate results on shared storage. They have no lineage, a known size, and outlive any executor."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.folders import Folder, scratch
@@ -55,3 +56,16 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[Measured]:
         yield Measured(rows, folder)
     finally:
         folder.discard()
+
+
+Stage = Callable[[DataFrame], DataFrame]
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Stage]:
+    """A function that computes rows once, like ``materialize``. All that it wrote is removed after the block."""
+    folder, numbers = scratch(spark, purpose), count()
+    try:
+        yield lambda rows: write_parquet(rows, folder.path(f"step-{next(numbers)}"))
+    finally:
+        folder.discard()
