@@ -20,7 +20,7 @@ _ENCODED_AT_ONCE = 4096
 _SOLID = bytes(byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
 _LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
 # Every sequence of three of these is tried before a tokenizer is trusted with segments.
-_PROBE_PARTS = ("the", "A", "́", "'s", "42", ".", ",", "!", " ", "\n", " ", " ")
+_PROBE_PARTS = ("the", "A", "\N{COMBINING TILDE}", "'s", "42", ".", ",", "!", " ", "\n", "\xa0", "\N{EM SPACE}")
 
 
 class Encoder:

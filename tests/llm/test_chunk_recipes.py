@@ -42,7 +42,7 @@ def test_an_insertion_changes_only_the_chunks_around_it():
 
 @pytest.mark.parametrize("chunking", [Chunking(), Chunking(average=8, fingerprint_bytes=1)], ids=["usual", "colliding"])
 def test_groups_equal_brute_force_even_if_fingerprints_collide(spark, chunking):
-    texts = ["ab", "a b", "a\vb", " a\fb\r", "a b", "AB", "éé", "é é", "🙂 x", "🙂x ", *map(str, range(600))]
+    texts = ["ab", "a b", "a\vb", " a\fb\r", "a\xa0b", "AB", "éé", "é é", "🙂 x", "🙂x ", *map(str, range(600))]
     texts += [prose(seed % 7, 300) + " " * (seed % 3) for seed in range(20)] + ["one text, very often"] * 400
     assert by_id(duplicate_groups(corpus(spark, texts), chunking), *COLUMNS) == brute_force(dict(enumerate(texts)))
 
