@@ -19,7 +19,8 @@ log = logging.getLogger(__name__)
 
 LOOKBACKS = {"previous_range": 1, "last_3": 3, "last_8": 8, "last_30": 30}
 
-_REWEIGHTINGS = 3
+# The fit ends when a step moves no weight by more than this.
+_SETTLED = 0.002
 # Errors below this share of the recent range count as this large, which keeps a row's weight in the fit bounded.
 _SMALLEST_ERROR = 0.05
 
@@ -32,7 +33,9 @@ def range_features(history: DataFrame) -> DataFrame:
     def averages(window: WindowSpec) -> dict[str, Column]:
         return {name: F.avg("actual_range").over(window.rowsBetween(-back, -1)) for name, back in LOOKBACKS.items()}
 
-    ranges = bar_series(history, log_range().alias("actual_range"))
+    # The ratio of two finite prices can overflow, but the difference of their logarithms cannot.
+    width = F.when(is_finite(log_range()), log_range()).otherwise(F.log("high_price") - F.log("low_price"))
+    ranges = bar_series(history, width.alias("actual_range"))
     return ranges.sliding(averages, before=max(LOOKBACKS.values())).rows
 
 
@@ -72,13 +75,14 @@ def _fit_median(training: DataFrame) -> Weights:
     A step is one aggregation that yields the normal equations. It corrects weights that start out equal, so they
     stay equal as far as the bars say nothing about them.
     """
-    usable = training.where((F.col("last_30") > 0) & is_finite(F.col("last_30") + F.col("actual_range")))
+    usable = training.where(F.col("last_30") > 0)
     weights = dict.fromkeys(LOOKBACKS, 1 / len(LOOKBACKS))
-    for _ in range(_REWEIGHTINGS):
+    while True:
         rows = usable.withColumn("error", F.col("actual_range") - _weighted_sum(weights))
         rows = rows.withColumn("scale", F.greatest(F.abs("error"), F.col("last_30") * _SMALLEST_ERROR))
         sums = rows.selectExpr(*(f"sum({a} * {b} / scale)" for a in LOOKBACKS for b in (*LOOKBACKS, "error"))).first()
         equations = np.array([total or 0.0 for total in sums]).reshape(len(LOOKBACKS), -1)
         correction = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-9)[0].tolist()
         weights = {name: weights[name] + change for name, change in zip(LOOKBACKS, correction, strict=True)}
-    return weights
+        if all(abs(change) <= _SETTLED * max(1, *map(abs, weights.values())) for change in correction):
+            return weights

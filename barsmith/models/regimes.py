@@ -1,8 +1,11 @@
 """Calm and turbulent regimes: a two-state hidden Markov model per symbol, fitted by Baum-Welch.
 
 The model sees the logarithm of each bar's range as normal around the level of the regime it is in. Flat bars, mostly
-minutes with a single trade, say nothing about volatility and count as unobserved. Each day is a sequence of its own
-that starts from the long-run odds, so a step of the fit is a map over days followed by a sum per symbol.
+minutes with a single trade, say nothing about volatility and count as unobserved.
+
+A symbol's bars are one sequence, but each day is worked on by itself. It yields its sums and a 2x2 *transfer matrix*
+from the regime at its start to that at the next day's. Chaining these tells every day what the days before and after it
+say about its edges. So a step of the fit is a map over days followed by one aggregation per symbol.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,33 +20,40 @@ from barsmith.functions.times import DAY, window_index
 from barsmith.operators.history import sound_bars
 from barsmith.operators.performance import log_range
 from barsmith.sinks.tables import store
-from barsmith.staging import materialize
+from barsmith.staging import materialize, workspace
 
 PARAMETERS = ("calm_level", "turbulent_level", "variance", "enter_probability", "leave_probability")
 
 _SUMS = ("seen", "total", "squares", "turbulent", "turbulent_total", "steps", "from_turbulent", "enters", "leaves")
-_SUMS_SCHEMA = ", ".join(["symbol string", *(f"{name} double" for name in (*PARAMETERS[:2], *_SUMS))])
+# The chance of turbulence at a day's first bar by the days before it, and at the next day's by those after it.
+_EDGES = ("entering", "following")
+_NUMBERS = ", ".join(f"{name} double" for name in (*PARAMETERS, *_EDGES, *_SUMS))
+_SUMS_SCHEMA = f"symbol string, day bigint, {_NUMBERS}, transfer array<double>"
 # Before any data, a regime lasts 50 bars. The belief weighs as much as one switch, which steadies thin symbols.
 _PRIOR_BARS = 50.0
 _MIN_VARIANCE = 1e-4
-_DAYS_PER_MATRIX = 1_000
+_DAYS_PER_MATRIX = 500
+
 
+def label_regimes(history: DataFrame, output: str, tolerance: float = 0.02, give_up_after: int = 1000) -> DataFrame:
+    """Save each symbol's ``model`` and label its bars in hindsight, with the model's switching odds per bar.
 
-def label_regimes(history: DataFrame, output: str, max_steps: int = 20, tolerance: float = 0.02) -> DataFrame:
-    """Save each symbol's ``model`` and label its bars in hindsight, with the model's switching odds per bar."""
+    It fails rather than return a symbol that has not settled after ``give_up_after`` steps.
+    """
     level = F.when(log_range().between(1e-300, 1e300), F.log(log_range())).alias("level")
     days = materialize(
         sound_bars(history)
-        .groupBy("symbol", window_index("window_start", DAY))
+        .groupBy("symbol", window_index("window_start", DAY).alias("day"))
         .agg(F.sort_array(F.collect_list(F.struct(F.unix_micros("window_start").alias("start"), level))).alias("bars"))
-        .select("symbol", "bars.start", "bars.level"),
+        .select("symbol", "day", "bars.start", "bars.level"),
         "bar-days",
     )
-    model = store(_fit(days, max_steps, tolerance), f"{output}/model")
+    fitted = _fit(days, tolerance, give_up_after)
+    store(fitted.select("symbol", *PARAMETERS), f"{output}/model")
     odds = ("enter_probability", "leave_probability")
     schema = f"symbol string, {' double, '.join(odds)} double, start array<bigint>, turbulent array<double>"
     return (
-        days.join(model, "symbol")
+        _with_parameters(days, fitted)
         .mapInPandas(_label, schema)
         .select("symbol", *odds, F.inline(F.arrays_zip("start", "turbulent")))
         .select(
@@ -56,24 +66,52 @@ def label_regimes(history: DataFrame, output: str, max_steps: int = 20, toleranc
     )
 
 
-def _fit(days: DataFrame, max_steps: int, tolerance: float) -> DataFrame:
-    """Improve each symbol's parameters until its two levels move by less than ``tolerance``."""
+def _with_parameters(days: DataFrame, symbols: DataFrame) -> DataFrame:
+    return days.join(symbols.select("symbol", *PARAMETERS, F.inline("edges")), ["symbol", "day"])
+
+
+def _fit(days: DataFrame, tolerance: float, give_up_after: int) -> DataFrame:
+    """Improve each symbol's parameters and the ``edges`` of its days until all move by less than ``tolerance``."""
     mean, spread = F.coalesce(F.avg("level"), F.lit(0.0)), F.coalesce(F.stddev_pop("level"), F.lit(0.0))
     guess = (mean - spread / 2, mean + spread, spread * spread / 2 + _MIN_VARIANCE, *[F.lit(1 / _PRIOR_BARS)] * 2)
+    undecided = [F.lit(0.5).alias(name) for name in _EDGES]
+    edges = F.transform(F.collect_set("day"), lambda day: F.struct(day.alias("day"), *undecided))
     moving = (
-        days.select("symbol", F.explode("level").alias("level"))
+        days.select("symbol", "day", F.explode("level").alias("level"))
         .groupBy("symbol")
-        .agg(*(value.alias(name) for value, name in zip(guess, PARAMETERS, strict=True)))
+        .agg(*(value.alias(name) for value, name in zip(guess, PARAMETERS, strict=True)), edges.alias("edges"))
     )
     settled, estimates = [], _estimates()
-    for _ in range(max_steps):
-        expected = days.drop("start").join(moving, "symbol").mapInPandas(_expected_sums, _SUMS_SCHEMA)
-        improved = materialize(expected.groupBy("symbol").agg(*estimates), "regime-step")
-        settled.append(improved.where(F.col("moved") < tolerance))
-        moving = improved.where(F.col("moved") >= tolerance)
-        if moving.isEmpty():
-            break
-    return reduce(DataFrame.unionByName, (part.select("symbol", *PARAMETERS) for part in (*settled, moving)))
+    chain = F.sort_array(F.collect_list(F.struct("day", "transfer", *_EDGES))).alias("chain")
+    with workspace(days.sparkSession, "regime-steps") as stage:
+        for _ in range(give_up_after):
+            expected = _with_parameters(days.drop("start"), moving).mapInPandas(_expected_sums, _SUMS_SCHEMA)
+            improved = stage(_with_edges(expected.groupBy("symbol").agg(*estimates, chain)))
+            settled.append(improved.where(F.col("moved") < tolerance))
+            moving = improved.where(F.col("moved") >= tolerance)
+            if moving.isEmpty():
+                return materialize(reduce(DataFrame.union, settled), "regime-fit")
+    raise ArithmeticError(f"some symbols' regimes have not settled after {give_up_after} steps")
+
+
+def _with_edges(symbols: DataFrame) -> DataFrame:
+    """Carry beliefs forwards and backwards along each symbol's ``chain`` of transfer matrices, stored row by row."""
+
+    def carried(first: Column, matrices: Column, to_calm: tuple[int, int], to_turbulent: tuple[int, int]) -> Column:
+        def extended(beliefs: Column, matrix: Column) -> Column:
+            last = F.element_at(beliefs, -1)
+            calm, turbulent = ((1 - last) * matrix[a] + last * matrix[b] for a, b in (to_calm, to_turbulent))
+            return F.array_append(beliefs, turbulent / (calm + turbulent))
+
+        return F.slice(F.aggregate(matrices, F.array(first), extended), 1, F.size(matrices))
+
+    long_run = F.col("enter_probability") / (F.col("enter_probability") + F.col("leave_probability"))
+    entering = carried(long_run, F.col("chain.transfer"), (0, 2), (1, 3))
+    following = F.reverse(carried(F.lit(0.5), F.reverse("chain.transfer"), (0, 1), (2, 3)))
+    shifts = (F.array_max(F.zip_with(name, f"chain.{name}", lambda now, was: F.abs(now - was))) for name in _EDGES)
+    return symbols.withColumns({"day": F.col("chain.day"), "entering": entering, "following": following}).select(
+        "symbol", *PARAMETERS, F.arrays_zip("day", *_EDGES).alias("edges"), F.greatest("moved", *shifts).alias("moved")
+    )
 
 
 def _estimates() -> list[Column]:
@@ -94,35 +132,58 @@ def _estimates() -> list[Column]:
         (enters + 1) / (steps - from_turbulent + _PRIOR_BARS),
         (leaves + 1) / (from_turbulent + _PRIOR_BARS),
     )
-    moved = F.greatest(F.abs(calm_level - was_calm), F.abs(turbulent_level - was_turbulent))
+    # Levels are logarithms already, so all five changes are relative.
+    pairs = [(value, F.first(name)) for value, name in zip(improved, PARAMETERS, strict=True)]
+    changes = [now - was for now, was in pairs[:2]] + [F.log(now / was) for now, was in pairs[2:]]
+    moved = F.greatest(*map(F.abs, changes))
     return [value.alias(name) for value, name in zip((*improved, moved), (*PARAMETERS, "moved"), strict=True)]
 
 
-def _forward_backward(days: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Matrices with a row per bar and a column per day, shorter days padded.
+def _observations(days: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Matrices with a row per bar and a column per day, padded by at least one row.
 
-    They say whether there is a bar, its level, and the probabilities that it is turbulent and that the next is too.
+    They say whether there is a bar, its level, and the factor by which that favours turbulence. The row after a day's
+    last bar stands for the next day's first, and has the evidence of all later days.
     """
-    calm_level, turbulent_level, variance, enter, leave = (days[name].to_numpy() for name in PARAMETERS)
+    calm_level, turbulent_level, variance = (days[name].to_numpy() for name in PARAMETERS[:3])
     lengths = days["level"].map(len).to_numpy()
-    is_bar = np.arange(lengths.max())[:, None] < lengths
+    is_bar = np.arange(lengths.max() + 1)[:, None] < lengths
     levels = np.full(is_bar.shape, np.nan)
     levels.T[is_bar.T] = np.concatenate(days["level"].to_numpy())
     log_ratio = (turbulent_level - calm_level) * (levels - (turbulent_level + calm_level) / 2) / variance
     evidence = np.exp(np.clip(np.nan_to_num(log_ratio), -30, 30))
-
-    predicted, filtered = np.empty((2, *levels.shape))
-    belief = enter / (enter + leave)
+    following = days["following"].to_numpy().clip(1e-13, 1 - 1e-13)
+    evidence[lengths, np.arange(len(days))] = following / (1 - following)
+    return is_bar, levels, evidence
+
+
+def _transfer_matrices(days: pd.DataFrame, is_bar: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """Per day, the relative chances of its bars and of each regime after them, given each regime at its first bar."""
+    enter, leave = (days[name].to_numpy() for name in PARAMETERS[3:])
+    steps = np.stack(np.broadcast_arrays(1 - enter, enter, evidence * leave, evidence * (1 - leave)), axis=-1)
+    steps = np.where(is_bar[..., None, None], steps.reshape(*is_bar.shape, 2, 2), np.eye(2))
+    while len(steps) > 1:
+        paired = len(steps) // 2 * 2
+        steps = np.concatenate([steps[:paired:2] @ steps[1:paired:2], steps[paired:]])
+        steps /= steps.sum(axis=(2, 3), keepdims=True)
+    return steps.reshape(len(days), 4)
+
+
+def _forward_backward(days: pd.DataFrame, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The probabilities that each bar is turbulent, and that both it and the next are."""
+    enter, leave = (days[name].to_numpy() for name in PARAMETERS[3:])
+    predicted, filtered = np.empty((2, *evidence.shape))
+    belief = days["entering"].to_numpy()
     for bar, ratio in enumerate(evidence):
         predicted[bar] = belief
         filtered[bar] = belief * ratio / (belief * ratio + 1 - belief)
         belief = enter + filtered[bar] * (1 - leave - enter)
 
     turbulent, twice = filtered.copy(), np.zeros_like(filtered)
-    for bar in range(len(levels) - 2, -1, -1):
+    for bar in range(len(evidence) - 2, -1, -1):
         twice[bar] = filtered[bar] * (1 - leave) * turbulent[bar + 1] / predicted[bar + 1]
         turbulent[bar] = twice[bar] + filtered[bar] * leave * (1 - turbulent[bar + 1]) / (1 - predicted[bar + 1])
-    return is_bar, levels, np.clip(turbulent, 0, 1), twice
+    return np.clip(turbulent, 0, 1), twice
 
 
 def _in_slices(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -133,8 +194,9 @@ def _in_slices(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _expected_sums(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for days in _in_slices(frames):
-        is_bar, levels, turbulent, twice = _forward_backward(days)
-        seen, levels, has_next = ~np.isnan(levels), np.nan_to_num(levels), is_bar[1:]
+        is_bar, levels, evidence = _observations(days)
+        turbulent, twice = _forward_backward(days, evidence)
+        seen, levels, has_next = ~np.isnan(levels), np.nan_to_num(levels), is_bar[:-1]
         terms = (
             seen,
             levels,
@@ -147,12 +209,14 @@ def _expected_sums(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             (turbulent[:-1] - twice[:-1]) * has_next,
         )
         sums = {name: term.sum(axis=0, dtype=float) for name, term in zip(_SUMS, terms, strict=True)}
-        yield days[["symbol", *PARAMETERS[:2]]].assign(**sums)
+        transfer = pd.Series(list(_transfer_matrices(days, is_bar, evidence)), index=days.index)
+        yield days[["symbol", "day", *PARAMETERS, *_EDGES]].assign(**sums, transfer=transfer)
 
 
 def _label(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for days in _in_slices(frames):
-        is_bar, _, turbulent, _ = _forward_backward(days)
+        is_bar, _, evidence = _observations(days)
+        turbulent, _ = _forward_backward(days, evidence)
         per_day = [probabilities[exists] for probabilities, exists in zip(turbulent.T, is_bar.T, strict=True)]
         kept = days[["symbol", "enter_probability", "leave_probability", "start"]]
         yield kept.assign(turbulent=pd.Series(per_day, index=days.index, dtype=object))

@@ -87,6 +87,12 @@ def test_range_forecast_needs_no_training_bars(spark, tmp_path):
     assert [row.forecast_range for row in forecasts.collect()] == pytest.approx([math.log(2)] * 4)
 
 
+def test_range_forecasts_stay_finite_after_a_bar_whose_ratio_overflows(spark, tmp_path):
+    history = frame(spark, "bar_history", minute_bars("A", [(1.0, 1e300, 1e-300, 1.0)] + [(1.0, 2.0, 1.0, 2.0)] * 3))
+    forecasts = range_forecast.train_and_forecast(history, str(tmp_path)).collect()
+    assert len(forecasts) == 3 and all(math.isfinite(row.forecast_range) for row in forecasts)
+
+
 def test_shape_clusters_are_a_local_optimum_at_least_as_good_as_a_grid(setting, tmp_path):
     spark, data_dir = setting
     rows = as_rows(bar_shapes.cluster_shapes(read_table(spark, data_dir, "bar_history"), str(tmp_path)))
@@ -133,6 +139,16 @@ def test_regimes_recover_planted_spells_and_their_odds(any_session, tmp_path):
     assert [model.enter_probability, model.leave_probability] == pytest.approx(switches, rel=0.1)
 
 
+def test_a_regime_is_carried_across_midnight(spark, tmp_path):
+    """Flat bars say nothing themselves, so those just after midnight can be labelled only from the day before."""
+    rng, flat = random.Random(12), range(1440, 1443)
+    levels = (rng.gauss(-4 if 1300 <= minute < 1440 else -7, 0.3) for minute in range(flat.stop))
+    highs = (1.0 if minute in flat else math.exp(math.exp(level)) for minute, level in enumerate(levels))
+    history = frame(spark, "bar_history", minute_bars("A", [(1.0, high, 1.0, 1.0) for high in highs]))
+    labels = regimes.label_regimes(history, str(tmp_path)).orderBy("window_start").collect()
+    assert [row.regime for row in labels] == ["calm"] * 1300 + ["turbulent"] * 143
+
+
 def test_regimes_label_every_bar_and_call_flat_symbols_calm(spark, awkward_dir, tmp_path):
     rows = as_rows(regimes.label_regimes(read_table(spark, awkward_dir, "bar_history"), str(tmp_path)))
     assert_same_rows([row[:2] for row in rows], select(awkward_dir, "SELECT symbol, window_start FROM sound_bars"))
