@@ -1,30 +1,34 @@
 """Exact correlations between all symbols' minute returns, as a blocked matrix product.
 
-Symbols are hashed into tiles. One task takes a pair of tiles and streams through their history a day at a time,
-adding to the sums that Pearson's formula needs. Its memory depends on the tile size alone, and only the pairs that
-pass the thresholds ever become rows.
+Symbols with enough returns are hashed into tiles, those that trade at the same time of day together. A tile's day is
+packed once into a single row, and goes only to the tiles that trade during some of its minutes. One task takes a pair
+of tiles and streams through their days, adding to the sums that Pearson's formula needs. Its memory depends on the
+tile size alone, and only the pairs that pass the thresholds ever become rows.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
-from operator import attrgetter
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.times import DAY, MINUTE, window_index
 from barsmith.operators.components import component_roots
 from barsmith.operators.history import sound_rows
 from barsmith.operators.performance import with_returns
+from barsmith.operators.skew import salted_join
 from barsmith.session import shuffle_width
+from barsmith.staging import materialize, workspace
 
 SYMBOLS_PER_TILE = 1024
 
 _MINUTES_PER_DAY = DAY // MINUTE
+# Symbols share tiles by the quarter of the day in which they trade most. A day's activity is a mask of 60 bits.
+_SESSION_MINUTES, _MINUTES_PER_BIT = 360, 24
 _PAIR_SCHEMA = "one string, other string, shared_count bigint, correlation double"
 # The powers of the two returns in each sum over shared minutes.
 _MOMENTS = ((0, 0), (1, 0), (0, 1), (2, 0), (0, 2), (1, 1))
@@ -36,91 +40,104 @@ def correlated_pairs(
     history: DataFrame, min_correlation: float = 0.6, min_shared: int = 30, symbols_per_tile: int = SYMBOLS_PER_TILE
 ) -> DataFrame:
     """The pairs of symbols whose returns correlate over the minutes in which both have one."""
-    spark = history.sparkSession
-    symbols = history.agg(F.approx_count_distinct("symbol")).first()[0]
-    tiles = max(math.ceil(symbols / symbols_per_tile), math.isqrt(2 * spark.sparkContext.defaultParallelism))
-    minute = F.pmod(window_index("window_start", MINUTE), F.lit(_MINUTES_PER_DAY)).cast("short").alias("minute")
+    minute = F.pmod(window_index("window_start", MINUTE), F.lit(_MINUTES_PER_DAY)).cast("short")
     days = (
         with_returns(history)
         .where(F.abs("log_return") < math.inf)
+        .withColumn("minute", minute)
         .groupBy("symbol", window_index("window_start", DAY).alias("day"))
-        .agg(F.collect_list(F.struct(minute, "log_return")).alias("returns"))
-        .select("symbol", "day", "returns.minute", "returns.log_return")
-        .withColumn("tile", F.pmod(F.xxhash64("symbol"), F.lit(tiles)))
-    )
-    pairs = (
-        days.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-        .withColumns({"left": F.least("tile", "partner"), "right": F.greatest("tile", "partner")})
-        .repartition(min(tiles * (tiles + 1) // 2, 4 * shuffle_width(spark)), "left", "right")
-        .sortWithinPartitions("left", "right", "day")
-        .mapInPandas(partial(_correlate_tiles, min_correlation, min_shared), _PAIR_SCHEMA)
+        .agg(
+            F.collect_list(F.struct("minute", "log_return")).alias("returns"),
+            F.expr(f"bit_or(shiftleft(1L, CAST(minute / {_MINUTES_PER_BIT} AS INT))) AS activity"),
+        )
+        .select("symbol", "day", "activity", "returns.minute", "returns.log_return")
     )
     names = (F.least("one", "other").alias("symbol_a"), F.greatest("one", "other").alias("symbol_b"))
-    return pairs.select(*names, "shared_count", "correlation")
+    with workspace(history.sparkSession, "correlation") as stage:
+        days = stage(days)
+        blocks = stage(_tile_days(days, _tiles(days, min_shared, symbols_per_tile)))
+        pairs = (
+            blocks.join(_partners(blocks), ["tile", "day"])
+            .withColumns({"left": F.least("tile", "partner"), "right": F.greatest("tile", "partner")})
+            .repartition(shuffle_width(history.sparkSession), "left", "right")
+            .sortWithinPartitions("left", "right", "day", "tile")
+            .mapInArrow(partial(_correlate_tiles, min_correlation, min_shared), _PAIR_SCHEMA)
+        )
+        return materialize(pairs.select(*names, "shared_count", "correlation"), "correlated-pairs")
+
+
+def _tiles(days: DataFrame, min_shared: int, symbols_per_tile: int) -> DataFrame:
+    """Each symbol's ``tile``, its ``slot`` among the tile's ``slots``, and a typical return as its ``centre``."""
+
+    def typical(values: str):
+        return F.percentile_approx(F.sort_array(values)[F.shiftright(F.size(values), 1)], 0.5)
+
+    session = F.floor(typical("minute") / _SESSION_MINUTES).alias("session")
+    symbols = days.groupBy("symbol").agg(F.sum(F.size("minute")).alias("returns"), session, typical("log_return").alias("centre"))
+    symbols = symbols.where(F.col("returns") >= min_shared)
+    sessions = symbols.groupBy("session").agg(F.ceil(F.count("*") / symbols_per_tile).alias("tiles"))
+    tile = F.pmod(F.xxhash64("symbol"), "tiles") * (_MINUTES_PER_DAY // _SESSION_MINUTES) + F.col("session")
+    in_tile = Window.partitionBy("tile")
+    tiled = symbols.join(F.broadcast(sessions), "session").select("symbol", "centre", tile.alias("tile"))
+    return tiled.withColumns({"slot": F.row_number().over(in_tile.orderBy("symbol")) - 1, "slots": F.count("*").over(in_tile)})
+
+
+def _tile_days(days: DataFrame, tiles: DataFrame) -> DataFrame:
+    members = F.collect_list(F.struct("symbol", "slot", "centre", "minute", "log_return")).alias("members")
+    return days.join(tiles, "symbol").groupBy("tile", "slots", "day").agg(F.bit_or("activity").alias("activity"), members)
+
+
+def _partners(blocks: DataFrame) -> DataFrame:
+    """For each tile and day, the tiles that trade at the same time, itself included."""
+    others = blocks.select(F.col("tile").alias("partner"), "day", F.col("activity").alias("other_activity"))
+    meeting = blocks.select("tile", "day", "activity").join(others, "day").where("activity & other_activity != 0")
+    return meeting.select("tile", "day", "partner")
 
 
 def comoving_groups(history: DataFrame, min_correlation: float = 0.6, min_shared: int = 30) -> DataFrame:
     """Each symbol's group under chains of correlated pairs, named after the group's first symbol."""
     roots = component_roots(correlated_pairs(history, min_correlation, min_shared).select("symbol_a", "symbol_b"))
     sizes = roots.groupBy(F.col("root").alias("group_symbol")).agg((F.count("*") + 1).alias("group_size"))
-    return (
-        sound_rows(history)
-        .select("symbol")
-        .distinct()
-        .join(roots.withColumnRenamed("node", "symbol"), "symbol", "left")
-        .withColumn("group_symbol", F.coalesce("root", "symbol"))
-        .join(sizes, "group_symbol", "left")
-        .select("symbol", "group_symbol", F.coalesce("group_size", F.lit(1)).alias("group_size"))
-    )
-
-
-class _Tile:
-    """Gives the symbols of a tile their matrix rows as they turn up."""
-
-    def __init__(self) -> None:
-        self.rows: dict[str, int] = {}
-        self._centres: list[float] = []
-
-    def powers(self, days: list) -> list[np.ndarray]:
-        """One day's returns to the powers 0, 1 and 2, with 0 for a minute without a return.
-
-        Each symbol's returns are moved by a typical value, which leaves correlations as they are and the sums small.
-        """
-        for day in days:
-            if day.symbol not in self.rows:
-                self.rows[day.symbol] = len(self.rows)
-                self._centres.append(np.median(day.log_return))
-        present, values = np.zeros((2, len(self.rows), _MINUTES_PER_DAY))
-        for day in days:
-            row = self.rows[day.symbol]
-            present[row, day.minute], values[row, day.minute] = 1.0, day.log_return - self._centres[row]
-        return [present, values, values * values]
-
-
-def _correlate_tiles(min_correlation: float, min_shared: int, frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rows = (row for frame in frames for row in frame.itertuples(index=False))
-    for (left, right), of_pair in groupby(rows, key=attrgetter("left", "right")):
-        tiles = {left: _Tile(), right: _Tile()}
-        sums = np.zeros((len(_MOMENTS), 0, 0))
-        for _, of_day in groupby(of_pair, key=attrgetter("day")):
-            days = list(of_day)
-            powers = {key: tile.powers([day for day in days if day.tile == key]) for key, tile in tiles.items()}
-            shared = powers[left][0].any(axis=0) & powers[right][0].any(axis=0)
-            today = np.stack([powers[left][a][:, shared] @ powers[right][b][:, shared].T for a, b in _MOMENTS])
-            today[:, : sums.shape[1], : sums.shape[2]] += sums
-            sums = today
-
-        count, correlation = sums[0], _pearson(*sums)
+    symbols = sound_rows(history).select("symbol").distinct()
+    members = symbols.join(roots.withColumnRenamed("node", "symbol"), "symbol", "left")
+    members = members.select("symbol", F.coalesce("root", "symbol").alias("group_symbol"))
+    sized = salted_join(members, sizes, ["group_symbol"], "left")
+    return sized.select("symbol", "group_symbol", F.coalesce("group_size", F.lit(1)).alias("group_size"))
+
+
+def _powers(block: pa.RecordBatch, names: np.ndarray) -> list[np.ndarray]:
+    """A tile's returns of one day to the powers 0, 1 and 2, with 0 for a minute without one. Fills in ``names``.
+
+    Each symbol's returns are moved by its centre, which leaves correlations as they are and the sums small.
+    """
+    symbols, slots, centres, minutes, returns = block["members"].flatten().flatten()
+    names[slots.to_numpy()] = symbols.to_numpy(zero_copy_only=False)
+    counts = minutes.value_lengths().to_numpy()
+    cells = np.repeat(slots.to_numpy(), counts), minutes.flatten().to_numpy()
+    present, values = np.zeros((2, len(names), _MINUTES_PER_DAY))
+    present[cells], values[cells] = 1.0, returns.flatten().to_numpy() - np.repeat(centres.to_numpy(), counts)
+    return [present, values, values * values]
+
+
+def _correlate_tiles(
+    min_correlation: float, min_shared: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    blocks = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+    for (left, right), of_pair in groupby(blocks, key=lambda block: (block["left"][0], block["right"][0])):
+        sums, names = 0.0, None
+        for _, of_day in groupby(of_pair, key=lambda block: block["day"][0]):
+            # A tile that is paired with itself comes only once.
+            sides = (list(of_day) * 2)[:2]
+            names = names or [np.empty(side["slots"][0].as_py(), object) for side in sides]
+            one, other = map(_powers, sides, names)
+            shared = one[0].any(axis=0) & other[0].any(axis=0)
+            sums += np.stack([one[a][:, shared] @ other[b][:, shared].T for a, b in _MOMENTS])
+
+        count, correlation = sums[0].astype(np.int64), _pearson(*sums)
         passes = (count >= min_shared) & (correlation >= min_correlation)
-        ones, others = np.nonzero(np.triu(passes, 1) if left == right else passes)
-        yield pd.DataFrame(
-            {
-                "one": np.array(list(tiles[left].rows), dtype=object)[ones],
-                "other": np.array(list(tiles[right].rows), dtype=object)[others],
-                "shared_count": count[ones, others].astype(np.int64),
-                "correlation": correlation[ones, others],
-            }
-        )
+        found = np.nonzero(np.triu(passes, 1) if left == right else passes)
+        one, other = (pa.array(side[slots], pa.string()) for side, slots in zip(names, found, strict=True))
+        yield pa.record_batch({"one": one, "other": other, "shared_count": count[found], "correlation": correlation[found]})
 
 
 def _pearson(count, sum_x, sum_y, sum_xx, sum_yy, sum_xy) -> np.ndarray:
