@@ -21,6 +21,8 @@ DEFAULT_BLOCK_ROWS = 1_000_000
 MAX_BLOCKS = 65_536
 _SAMPLES_PER_BLOCK = 20
 _BLOCKS_PER_TASK = 4
+# Keys already spread rows over the tasks, and smaller blocks would not repay the shuffles that join them up.
+_LEAST_KEYED_BLOCK_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,11 @@ def find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Cuts
     spark, count = rows.sparkSession, rows.count()
     full_block = int(spark.conf.get(BLOCK_ROWS, str(DEFAULT_BLOCK_ROWS)))
     even_block = count / (_BLOCKS_PER_TASK * spark.sparkContext.defaultParallelism)
+    if by:
+        even_block = max(even_block, _LEAST_KEYED_BLOCK_ROWS)
     block_rows = math.ceil(max(min(full_block, even_block), count / MAX_BLOCKS, 1))
+    if by and count <= _BLOCKS_PER_TASK * block_rows:
+        return None
     step = min(block_rows, _SAMPLES_PER_BLOCK)
     sample = rows.sample(step / block_rows, seed=0).select(_sort_key(rows, by, order)).collect()
 

@@ -48,7 +48,7 @@ def time_check(parsed: DataFrame, fail_on_invalid: bool = False) -> DataFrame:
     invalid = F.col("event_time").isNull()
     stops = records.groupBy("partition_id").agg(F.min(F.when(invalid, F.col("log_offset"))).alias("stop"))
     report = (
-        records.join(stops, "partition_id", "left")
+        records.join(broadcast_if_small(stops, "first-invalid-offsets"), "partition_id", "left")
         .groupBy("partition_id")
         .agg(
             F.count("*").alias("record_count"),

@@ -35,7 +35,7 @@ def window_closings(
     """Per clock and window, the arrival position of its first tick (``opened_by``) and of the one that closes it.
 
     ``closed_by`` is the earliest arrival in any later window, and null while the window is open. It takes one
-    aggregation of the ticks and no sort.
+    aggregation, for which each task sorts its own ticks by window; no tick is shuffled.
     """
     first_arrival = F.min(F.struct(*order))
     windows = ticks.groupBy("window_start", *clock).agg(first_arrival.alias("opened_by"))

@@ -10,6 +10,7 @@ from barsmith.functions.columns import floor_div
 from barsmith.functions.times import DAY, MINUTE, micros, millis_between, shifted, window_index
 from barsmith.operators.history import combined_bars, sound_bars, step_bars
 from barsmith.operators.series import Series, running_max
+from barsmith.operators.skew import salted_join
 
 _FAN_OUT = 16
 # A cell's id is its number times this, plus its level. Cells of the last level are longer than all of time.
@@ -37,11 +38,9 @@ def range_lookup(requests: DataFrame, history: DataFrame) -> DataFrame:
     end = F.least(window_index("to_time", MINUTE), F.lit(last)) + 1
     has_times = F.col("from_time").isNotNull() & F.col("to_time").isNotNull()
     cover = F.when(has_times, _cover(F.col("start"), F.col("end"), levels))
-    covered = (
-        requests.withColumns({"start": start, "end": end})
-        .select("lookup_id", "symbol", F.explode_outer(cover).alias("cell"))
-        .join(cells, ["symbol", "cell"], "left")
-    )
+    bounded = requests.withColumns({"start": start, "end": end})
+    wanted = bounded.select("lookup_id", "symbol", F.explode_outer(cover).alias("cell"))
+    covered = salted_join(wanted, cells, ["symbol", "cell"], "left")
     return combined_bars(covered, "lookup_id").drop("window_start").fillna(0, "bar_count")
 
 

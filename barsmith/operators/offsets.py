@@ -1,9 +1,15 @@
 """Positions in a partitioned topic: what is missing, what is unread, and how far readers are behind."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.functions.times import window_start
 from barsmith.operators.series import Series, running_max
+from barsmith.staging import broadcast_if_small
+
+_SECOND = timedelta(seconds=1)
 
 
 def offset_gaps(records: DataFrame) -> DataFrame:
@@ -43,12 +49,19 @@ def advanced_positions(positions: DataFrame, delivered: DataFrame) -> DataFrame:
 def reader_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     """For every commit, where its partition ended at that moment and how many offsets the reader was behind.
 
-    Commits and records are merged into one time line per partition, so nothing is joined by inequality.
+    Commits and records are merged into one time line per partition, so nothing is joined by inequality. The records
+    of a second without a commit enter it as one.
     """
     saved = commits.groupBy("group_name", "partition_id", F.col("committed_at").alias("time")).agg(
         F.max("next_offset").alias("next_offset")
     )
-    arrivals = records.select("partition_id", F.col("received_at").alias("time"), "log_offset")
+    seconds = saved.select("partition_id", window_start("time", _SECOND).alias("second"), F.lit(True).alias("has_commit"))
+    arrivals = (
+        records.withColumn("second", window_start("received_at", _SECOND))
+        .join(broadcast_if_small(seconds.distinct(), "commit-seconds"), ["partition_id", "second"], "left")
+        .groupBy("partition_id", F.when(F.col("has_commit"), F.col("received_at")).otherwise(F.col("second")).alias("time"))
+        .agg(F.max("log_offset").alias("log_offset"))
+    )
     time_line = arrivals.withColumn("is_commit", F.lit(0)).unionByName(
         saved.withColumn("is_commit", F.lit(1)), allowMissingColumns=True
     )
