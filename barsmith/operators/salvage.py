@@ -5,32 +5,45 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.columns import BAR_KEY, RECORD_ID, evaluated_once
 from barsmith.functions.prices import PriceRule, to_number
-from barsmith.operators.ticks import windowed, with_route
+from barsmith.operators.skew import salted_join
+from barsmith.operators.ticks import symbol_ticks, windowed, with_route
+from barsmith.staging import materialize
 
-# Currency signs, spaces of every kind, and underscores between digits.
-_DECORATION = r"[\p{Sc}\p{Z}_]"
+# Currency signs and spaces of every kind at either end, and underscores between digits.
+_EDGE = r"[\p{Sc}\p{Z}\x00-\x20]"
+_DECORATION = rf"\A{_EDGE}++|(?<!{_EDGE}){_EDGE}++\z|(?<=[0-9])_(?=[0-9])"
+# Thousands set apart by one kind of mark, then perhaps decimals after another.
+_GROUPED = r"\A([1-9][0-9]{0,2}([,.'’\p{Z}])[0-9]{3}(?:\2[0-9]{3}){0,8})(?:(?!\2)[.,]([0-9]+))?\z"
 
 
 def salvaged_ticks(records: DataFrame, up: float = 1.02, down: float = 0.98) -> DataFrame:
-    """The unparseable records that give a ``price`` without their decoration and with a point for a decimal comma.
+    """The unparseable records that give a ``price`` without currency signs and grouping marks, or with a decimal comma.
 
-    A comma may also have grouped thousands, so ``is_plausible`` says whether the price lies between ``down`` times
-    the low and ``up`` times the high of the symbol's valid ticks in that minute. It is null if there are none.
+    ``is_plausible`` says whether the price lies between ``down`` times the low and ``up`` times the high of the
+    symbol's valid ticks in that minute. It is null if there are none, or no symbol. A text like ``1,234`` has a decimal
+    comma, unless it is plausible as thousands.
     """
-    is_valid = PriceRule.FINITE.accepts("price")
-    routed = windowed(with_route(records.where(F.col("symbol").isNotNull())))
-    ranges = routed.where(is_valid).groupBy(*BAR_KEY).agg(F.min("price").alias("low"), F.max("price").alias("high"))
-    # Joined on a derived key, neither side keeps its partitioning, so adaptive execution may split a hot minute.
-    minute = F.unix_micros("window_start")
+    bare = F.col("bare")
+    readings = (
+        windowed(with_route(records))
+        .where(F.col("route") == "unparseable")
+        .withColumn("bare", evaluated_once(F.regexp_replace("price_text", _DECORATION, "")))
+        .withColumn("grouped", evaluated_once(_as_grouped(bare)))
+        .withColumn("price", F.coalesce(to_number(F.translate(bare, ",", ".")), "grouped"))
+        .where(PriceRule.FINITE.accepts("price"))
+    )
+    ranges = symbol_ticks(records).groupBy(*BAR_KEY).agg(F.min("price").alias("low"), F.max("price").alias("high"))
+
+    def is_plausible(price: str) -> Column:
+        return F.col(price).between(F.col("low") * down, F.col("high") * up)
+
     return (
-        routed.where(F.col("route") == "unparseable")
-        .withColumns({"price": evaluated_once(_undecorated(F.col("price_text"))), "minute": minute})
-        .where(is_valid)
-        .join(ranges.select("symbol", minute.alias("minute"), "low", "high"), ["symbol", "minute"], "left")
-        .withColumn("is_plausible", F.col("price").between(F.col("low") * down, F.col("high") * up))
-        .select(*RECORD_ID, "symbol", "event_time", "price_text", "price", "is_plausible")
+        salted_join(materialize(readings, "salvaged"), ranges, BAR_KEY, "left")
+        .withColumn("price", F.when(is_plausible("grouped"), F.col("grouped")).otherwise(F.col("price")))
+        .select(*RECORD_ID, "symbol", "event_time", "price_text", "price", is_plausible("price").alias("is_plausible"))
     )
 
 
-def _undecorated(text: Column) -> Column:
-    return to_number(F.replace(F.regexp_replace(text, _DECORATION, ""), F.lit(","), F.lit(".")))
+def _as_grouped(text: Column) -> Column:
+    whole = F.regexp_replace(F.regexp_extract(text, _GROUPED, 1), "[^0-9]", "")
+    return to_number(F.concat_ws(".", whole, F.regexp_extract(text, _GROUPED, 3)))
