@@ -9,6 +9,10 @@ from barsmith.sources.datasets import SCHEMAS
 from barsmith.sources.feeds import Feed, FolderFeed, TopicFeed
 from barsmith.streaming.exact_bars import Windowing
 from barsmith.streaming.job import JobSettings
+from barsmith.streaming.monitor import DRAIN_TIMEOUT
+
+# What a batch reads from a folder unless a number of files is given. It bounds what the tasks hold in memory.
+DEFAULT_BATCH_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -51,11 +55,13 @@ class Environment:
 
     def folder_feed(self, table: str) -> FolderFeed:
         """The input folder, holding records with the columns of ``table``."""
+        by_size = "BATCH_LIMIT" not in self.variables
         return FolderFeed(
             self.required("INPUT_DIR"),
             SCHEMAS[table],
             files_per_batch=int(self.variables.get("BATCH_LIMIT", FolderFeed.files_per_batch)),
             file_format=self.variables.get("INPUT_FORMAT", "parquet"),
+            bytes_per_batch=int(self.variables.get("BATCH_BYTES", DEFAULT_BATCH_BYTES)) if by_size else None,
         )
 
     def output(self) -> Sink:
@@ -72,10 +78,14 @@ class Environment:
     def monitor_folder(self) -> str | None:
         return self.variables.get("MONITOR_DIR") or None
 
+    def monitor_drain_timeout(self) -> timedelta:
+        return self._seconds("MONITOR_DRAIN_SECONDS", DRAIN_TIMEOUT.total_seconds())
+
     def _sink(self, prefix: str, default_topic: str) -> Sink:
         if folder := self.variables.get(f"{prefix}_DIR"):
             return FolderSink(folder, self.variables.get("OUTPUT_FORMAT", "parquet"))
-        return TopicSink(self._servers(), self.variables.get(f"{prefix}_TOPIC", default_topic))
+        slack = self._seconds("CLOCK_SLACK_SECONDS", TopicSink.clock_slack.total_seconds())
+        return TopicSink(self._servers(), self.variables.get(f"{prefix}_TOPIC", default_topic), clock_slack=slack)
 
     def _servers(self) -> str:
         return self.variables.get("BOOTSTRAP_SERVERS", "localhost:9092")

@@ -5,24 +5,44 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import SparkSession
 
 from barsmith.cli.environment import Environment
-from barsmith.sinks.tables import AppendTable, PeriodTable, SnapshotTable
+from barsmith.sinks.tables import AppendTable, SnapshotTable
 from barsmith.sources.datasets import read_like
 from barsmith.streaming import bar_jobs, record_jobs, table_jobs
 from barsmith.streaming.job import StreamJob
+from barsmith.streaming.partition_clocks import partition_clock_job
+from barsmith.streaming.reject_warnings import warning_table
 
 JobBuilder = Callable[[SparkSession, Environment], StreamJob]
 
 
-def _routing(job: Callable[..., StreamJob]) -> JobBuilder:
-    return lambda spark, env: job(spark, env.feed(), env.output(), env.dead_letters(), env.settings(), env.windowing())
+def _final_bars(spark: SparkSession, env: Environment) -> StreamJob:
+    settings = env.settings()
+    warnings = warning_table(spark, env.variables.get("WARNINGS_DIR") or settings.state_path(spark, "warning-table"))
+    outputs = env.output(), env.dead_letters()
+    return bar_jobs.final_bars_job(spark, env.feed(), *outputs, settings, env.windowing(), warnings)
+
+
+def _symbol_bars(spark: SparkSession, env: Environment) -> StreamJob:
+    outputs = env.output(), env.dead_letters()
+    return bar_jobs.symbol_bars_job(spark, env.feed(), *outputs, env.settings(), env.windowing())
+
+
+def _partition_bars(spark: SparkSession, env: Environment) -> StreamJob:
+    partitions = [int(number) for number in env.required("SOURCE_PARTITIONS").split(",")]
+    bars = AppendTable(spark, env.required("OUTPUT_DIR"))
+    return partition_clock_job(spark, env.feed(), partitions, bars, env.dead_letters(), env.settings())
 
 
 def _publishing(job: Callable[..., StreamJob]) -> JobBuilder:
     return lambda spark, env: job(spark, env.feed(), env.output(), env.settings(), env.windowing())
 
 
-def _keeping(job: Callable[..., StreamJob], table: type, *layout: str) -> JobBuilder:
-    return lambda spark, env: job(spark, env.feed(), table(spark, env.required("OUTPUT_DIR"), *layout), env.settings())
+def _keeping(job: Callable[..., StreamJob]) -> JobBuilder:
+    return lambda spark, env: job(spark, env.feed(), env.required("OUTPUT_DIR"), env.settings())
+
+
+def _appending(job: Callable[..., StreamJob]) -> JobBuilder:
+    return lambda spark, env: job(spark, env.feed(), AppendTable(spark, env.required("OUTPUT_DIR")), env.settings())
 
 
 def _takeover(spark: SparkSession, env: Environment) -> StreamJob:
@@ -40,26 +60,26 @@ def _resume_reader(spark: SparkSession, env: Environment) -> StreamJob:
 
 def _topic_merge(spark: SparkSession, env: Environment) -> StreamJob:
     history = read_like(spark, env.required("HISTORY_DIR"), "bar_history")
-    table = PeriodTable(spark, env.required("OUTPUT_DIR"))
-    quarantine = AppendTable(spark, env.required("QUARANTINE_DIR"))
+    table, quarantine = env.required("OUTPUT_DIR"), AppendTable(spark, env.required("QUARANTINE_DIR"))
     return table_jobs.topic_merge_job(history, env.folder_feed("bar_messages"), table, quarantine, env.settings())
 
 
 LIVE_JOBS: Mapping[str, JobBuilder] = {
-    "final-bars": _routing(bar_jobs.final_bars_job),
-    "symbol-bars": _routing(bar_jobs.symbol_bars_job),
+    "final-bars": _final_bars,
+    "symbol-bars": _symbol_bars,
+    "partition-bars": _partition_bars,
     "live-bars": _publishing(bar_jobs.updating_bars_job),
     "relaxed-bars": _publishing(bar_jobs.relaxed_bars_job),
     "takeover": _takeover,
     "dead-letters": lambda spark, env: bar_jobs.dead_letter_job(spark, env.feed(), env.dead_letters(), env.settings()),
-    "bar-table": _keeping(table_jobs.bar_upsert_job, PeriodTable),
-    "sliding-bars": _keeping(table_jobs.sliding_bars_job, PeriodTable),
-    "session-bars": _keeping(table_jobs.session_bars_job, PeriodTable, "session_end"),
-    "routing-counts": _keeping(table_jobs.routing_counts_job, PeriodTable, "hour_start"),
-    "ticker-board": _keeping(table_jobs.ticker_board_job, SnapshotTable),
+    "bar-table": _keeping(table_jobs.minute_bars().job),
+    "sliding-bars": _keeping(table_jobs.sliding_bars().job),
+    "session-bars": _keeping(table_jobs.session_bars().job),
+    "routing-counts": _keeping(table_jobs.route_counts().job),
+    "ticker-board": _keeping(table_jobs.ticker_board_job),
     "topic-merge": _topic_merge,
-    "resend-filter": _keeping(record_jobs.resend_filter_job, AppendTable),
-    "silence-alerts": _keeping(record_jobs.silence_alerts_job, AppendTable),
-    "price-jumps": _keeping(record_jobs.price_jump_job, AppendTable),
+    "resend-filter": _appending(record_jobs.resend_filter_job),
+    "silence-alerts": _appending(record_jobs.silence_alerts_job),
+    "price-jumps": _appending(record_jobs.price_jump_job),
     "resume-reader": _resume_reader,
 }

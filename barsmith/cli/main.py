@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.cli.environment import Environment
 from barsmith.cli.live_jobs import LIVE_JOBS
-from barsmith.jobs import backfill, files, maintenance
+from barsmith.jobs import backfill, files, maintenance, redrive, reports
 from barsmith.models import bad_ticks, bar_shapes, range_forecast, regimes
 from barsmith.operators.exports import parse_lines, time_check
 from barsmith.plans.catalog import all_queries
@@ -32,6 +32,9 @@ _FOLDER_JOBS = {
     "despike": (backfill.filter_spikes, "ticks"),
     "export": (files.export_bars, "exports"),
     "repair": (files.repair_bars, "exports", "ticks"),
+    "redrive": (redrive.redrive, "ticks", "tick_corrections"),
+    "stalls": (reports.report_stalls, "ticks"),
+    "versions": (reports.store_bar_versions, "bar_messages"),
     "restore": (maintenance.restore_state, "state_changelog"),
     "rollup": (maintenance.store_rollup, "bar_history"),
 }
@@ -54,7 +57,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a live job, set up by environment variables, until it is stopped or gets SIGTERM or SIGINT."""
     env = Environment(args.job, os.environ)
     job = LIVE_JOBS[args.job](spark, env)
-    with _on_stop_signal(job.request_stop), JobMonitor(spark, job.settings.job_id, env.monitor_folder()):
+    monitor = JobMonitor(spark, job.settings.job_id, env.monitor_folder(), env.monitor_drain_timeout())
+    with _on_stop_signal(job.request_stop), monitor:
         job.run()
 
 
@@ -75,7 +79,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the days of a captured topic that are not loaded yet into a table of event-time bars."""
+    """Merge the records of a captured topic that are not loaded yet into a table of event-time bars."""
     maintenance.load_new_days(read_like(spark, args.input, "ticks"), PeriodTable(spark, args.table))
 
 

@@ -1,8 +1,13 @@
 """Folders on whatever file system the cluster uses, and scratch space on its shared storage."""
 
+import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +59,9 @@ class Folder:
             stream.close()
         self._rename(draft, target)
 
+    def rename(self, name: str, new_name: str) -> None:
+        self._rename(self._locate(name), self._locate(new_name))
+
     def _locate(self, name: str):
         return self._as_path(self.path(name))
 
@@ -63,7 +71,7 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A new, uniquely named folder. The library moves and removes files only in these, in the run that made them."""
+    """A new, uniquely named folder. The library removes files only in these, in the run that made them."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.name = f"{prefix}-{uuid.uuid4().hex[:12]}"
@@ -72,21 +80,36 @@ class OwnFolder(Folder):
     def move(self, name: str, new_name: str, modified_ms: int) -> None:
         """Give a file a modification time and move it within the folder."""
         self._files.setTimes(self._locate(name), modified_ms, -1)
-        self._rename(self._locate(name), self._locate(new_name))
+        self.rename(name, new_name)
 
     def discard(self, name: str = "") -> None:
         """Remove the folder, or something that this run put into it."""
         self._files.delete(self._locate(name), True)
 
 
+_scratch_in_scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_in_scope")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a single-machine session may do without the setting."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    _require_single_machine(spark)
+    return _single_machine_root()
+
+
+def state_root(spark: SparkSession) -> str:
+    """Where jobs keep their state by default. Unlike scratch space, it is the same folder in every process."""
+    if configured := spark.conf.get("spark.checkpoint.dir", None):
+        return configured.rstrip("/")
+    _require_single_machine(spark)
+    return str(Path(os.environ.get("XDG_STATE_HOME") or Path.home() / ".local/state", "barsmith"))
+
+
+def _require_single_machine(spark: SparkSession) -> None:
     if spark.sparkContext.master.split("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return _single_machine_root()
 
 
 @cache
@@ -96,4 +119,19 @@ def _single_machine_root() -> str:
 
 def scratch(spark: SparkSession, purpose: str) -> OwnFolder:
     """A fresh folder on shared storage."""
-    return OwnFolder(spark, f"{shared_root(spark)}/barsmith", purpose)
+    folder = OwnFolder(spark, f"{shared_root(spark)}/barsmith", purpose)
+    _scratch_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that the block makes when it ends, for work whose results are stored by then."""
+    made: list[OwnFolder] = []
+    token = _scratch_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(token)
+        for folder in made:
+            folder.discard()

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from barsmith.folders import scratch_scope
 from barsmith.functions.columns import RECORD_ID
 from barsmith.functions.prices import PriceRule
 from barsmith.functions.times import MINUTE, NO_GRACE
@@ -15,12 +16,14 @@ from barsmith.sinks.tables import store
 from barsmith.staging import materialize
 
 
+@scratch_scope()
 def backfill_bars(records: DataFrame, output: str, size: timedelta = MINUTE, grace: timedelta = NO_GRACE) -> DataFrame:
     """Store the all-symbol ``bars`` that the live job builds from ``records``, and its ``dead-letters``."""
     _check_and_route(records, output)
     return store(live_bars(priced_ticks(records, size=size), size=size, grace=grace), f"{output}/bars")
 
 
+@scratch_scope()
 def backfill_symbol_bars(
     records: DataFrame,
     output: str,
@@ -45,6 +48,7 @@ def store_rejects(records: DataFrame, output: str) -> DataFrame:
     return store(rejects(records), f"{output}/rejects")
 
 
+@scratch_scope()
 def filter_spikes(records: DataFrame, output: str) -> DataFrame:
     """Store the ``spikes`` with their medians, and the ``bars`` without them."""
     ticks = materialize(with_spikes(records), "screened-ticks")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsmith.folders import scratch_scope
 from barsmith.functions.columns import BAR_KEY, EVENT_ORDER, RECORD_ID
 from barsmith.functions.ohlc import ohlc
 from barsmith.functions.prices import PriceRule
@@ -9,11 +10,13 @@ from barsmith.operators.codec import encode
 from barsmith.operators.exports import bad_lines, exported_ticks, missed_ticks, parse_lines, repaired_bars
 from barsmith.operators.ticks import dead_letters, symbol_ticks
 from barsmith.session import cached
-from barsmith.sinks.tables import AppendTable, PeriodTable, TextTable, store
+from barsmith.sinks.exports import export_csv
+from barsmith.sinks.tables import AppendTable, PeriodTable, store
 from barsmith.sources.line_files import read_lines
 from barsmith.staging import staged
 
 
+@scratch_scope()
 def ingest_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Add the records in a folder of JSON-lines files to ``ticks`` and its bad lines to ``quarantine``.
 
@@ -33,9 +36,10 @@ def export_bars(lines: DataFrame, output: str) -> DataFrame:
         store(bad_lines(parsed), f"{output}/quarantine")
         store(dead_letters(records), f"{output}/dead-letters")
         bars = symbol_ticks(records, PriceRule.POSITIVE).groupBy(*BAR_KEY).agg(*ohlc(EVENT_ORDER, PriceRule.POSITIVE))
-        return TextTable(lines.sparkSession, f"{output}/bars").replace(encode(bars, "symbol"))
+        return export_csv(encode(bars, "symbol"), output, "bars")
 
 
+@scratch_scope()
 def repair_bars(lines: DataFrame, records: DataFrame, output: str) -> DataFrame:
     """Store the ``missed-ticks`` that only the exports hold, and upsert the minutes they fall in into ``bars``."""
     with cached(parse_lines(lines).drop("line_text")) as parsed:

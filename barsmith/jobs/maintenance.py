@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.columns import BAR_KEY, EVENT_ORDER
+from barsmith.functions.columns import ARRIVAL_ORDER, BAR_KEY, EVENT_ORDER, RECORD_ID
 from barsmith.functions.times import DAY, micros, window_index
 from barsmith.operators.changelog import RETENTION, latest_entries, retained_bars, unreadable
 from barsmith.operators.history import rollup
@@ -21,28 +21,33 @@ DAILY_LOAD = "daily-load"
 
 
 def load_new_days(records: DataFrame, table: PeriodTable) -> int:
-    """Merge each UTC day of receipt after the last loaded one into event-time bars, and return the number of loads.
+    """Merge what arrived after the last load into event-time bars, one UTC day of receipt at a time.
 
-    A day counts as finished once loaded, so ``records`` should end with a whole day.
+    The table keeps the place in the feed that each load reached, so a day that was loaded in part is continued, and
+    still counts once in a bar's ``load_count``. Returns the number of loads made.
     """
-    last = table.last_applied(DAILY_LOAD)
-    if last is not None:
-        records = records.where(F.col("received_at") >= _start_of_day(last + 1))
-    days = sorted(day for (day,) in records.select(window_index("received_at", DAY)).distinct().collect())
-    for day in days:
+    if last := table.last_applied(DAILY_LOAD):
+        moment, *record = (F.lit(part).cast("long") for part in last)
+        reached = [F.timestamp_micros(moment), *record]
+        records = records.where((F.col("received_at") >= reached[0]) & (F.struct(*ARRIVAL_ORDER) > F.struct(*reached)))
+    place = F.struct(F.unix_micros("received_at"), *RECORD_ID)
+    days = sorted(records.groupBy(window_index("received_at", DAY)).agg(F.max(place)).collect())
+    for day, last_place in days:
         in_day = (F.col("received_at") >= _start_of_day(day)) & (F.col("received_at") < _start_of_day(day + 1))
-        _load(records.where(in_day), table, Batch(DAILY_LOAD, day))
+        _load(records.where(in_day), table, day, Batch(DAILY_LOAD, list(last_place)))
     if not table.exists():
-        _load(records, table, None)
+        _load(records, table, 0, None)
     return len(days)
 
 
-def _load(records: DataFrame, table: PeriodTable, batch: Batch | None) -> None:
+def _load(records: DataFrame, table: PeriodTable, day: int, batch: Batch | None) -> None:
     def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return merge_partials(stacked(stored, new), BAR_KEY, F.sum("load_count").alias("load_count"))
+        same_day_again = F.count_if(F.col("load_day") == day) - 1
+        loads = (F.sum("load_count") - same_day_again).alias("load_count"), F.max("load_day").alias("load_day")
+        return merge_partials(stacked(stored, new), BAR_KEY, *loads)
 
-    loaded = partial_bars(symbol_ticks(records), EVENT_ORDER).withColumn("load_count", F.lit(1))
-    table.merge(loaded, BAR_KEY, add, batch)
+    loaded = partial_bars(symbol_ticks(records), EVENT_ORDER)
+    table.merge(loaded.withColumns({"load_count": F.lit(1), "load_day": F.lit(day)}), BAR_KEY, add, batch)
 
 
 def _start_of_day(day: int) -> Column:
@@ -61,10 +66,11 @@ def store_rollup(history: DataFrame, output: str) -> DataFrame:
     return store(rollup(history), f"{output}/bars")
 
 
-def expire_bars(table: PeriodTable, retention: timedelta = RETENTION) -> int:
+def expire_bars(table: PeriodTable, retention: timedelta = RETENTION, purge: bool = False) -> int:
     """Remove the rows that lie ``retention`` or more before the table's newest, and return their number.
 
-    Older periods are dropped whole; only the one that holds the cutoff is rewritten.
+    Older periods are dropped whole; only the one that holds the cutoff is rewritten. ``purge`` frees at once the
+    storage of what was written through this ``table`` object; its ``unused_folders`` lists that of earlier runs.
     """
     periods = table.periods()
     if not periods:
@@ -76,5 +82,7 @@ def expire_bars(table: PeriodTable, retention: timedelta = RETENTION) -> int:
     expired = table.read_periods(affected).where(has_expired).count()
     if expired:
         table.rewrite(affected, table.read_periods([boundary]).where(~has_expired))
+    if purge:
+        table.purge()
     log.info("%s: %d bars expired", table.path, expired)
     return expired

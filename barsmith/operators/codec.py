@@ -55,6 +55,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return decode(keyed).withColumn("reason", reason)
 
 
+def unusable_messages(decoded: DataFrame) -> DataFrame:
+    """The decoded messages that no consumer can apply, as they were sent and with the reason."""
+    return decoded.where(F.col("reason").isNotNull()).select(*ARRIVAL_ORDER, "symbol", "minute_key", "bar_text", "reason")
+
+
 def last_versions(records: DataFrame, *kept: str) -> DataFrame:
     """Position and ``kept`` columns of the record that arrived last for each symbol and window."""
     last = F.max(F.struct(*ARRIVAL_ORDER, *kept)).alias("last")

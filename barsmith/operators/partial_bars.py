@@ -43,11 +43,6 @@ def stacked(stored: DataFrame, partials: DataFrame) -> DataFrame:
     return partials.unionByName(stored.select(*partials.columns))
 
 
-def upsert_partials(stored: DataFrame, partials: DataFrame) -> DataFrame:
-    """The stored bars after new partial bars have been added to them."""
-    return merge_partials(stacked(stored, partials))
-
-
 def spread_over_sliding_windows(partials: DataFrame, length: timedelta, step: timedelta = MINUTE) -> DataFrame:
     """Copy each partial bar of one ``step`` into every window of ``length`` that covers it."""
     if length % step:

@@ -5,9 +5,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.functions.times import HOUR, utc_date, window_start
+from barsmith.functions.times import DAY, HOUR, utc_date, window_start
 from barsmith.operators.history import bar_series, sound_rows, with_minute_before
-from barsmith.operators.series import running_max
+from barsmith.operators.series import Series, running_max, running_sum
+from barsmith.staging import materialize
 
 
 def log_range() -> Column:
@@ -20,6 +21,25 @@ def with_returns(history: DataFrame) -> DataFrame:
     return with_minute_before(history, "close_price").withColumn("log_return", change).drop("before")
 
 
+def market_index(history: DataFrame, base: float = 100.0) -> DataFrame:
+    """An equal-weighted index that compounds each minute's mean log return, with how many symbols rose and fell."""
+    close, earlier = F.col("close_price"), F.col("before.close_price")
+    minutes = (
+        with_minute_before(history, "close_price")
+        .where(earlier.isNotNull())
+        .groupBy("window_start")
+        .agg(
+            F.count("*").alias("symbol_count"),
+            F.count_if(close > earlier).alias("rising_count"),
+            F.count_if(close < earlier).alias("falling_count"),
+            F.avg(F.log(close) - F.log(earlier)).alias("mean_return"),
+        )
+    )
+    series = Series.by_calendar(materialize(minutes, "market-minutes"), (), "window_start", DAY)
+    compounded = series.running(total_return=running_sum("mean_return")).rows
+    return compounded.withColumn("index_level", base * F.exp("total_return")).drop("mean_return", "total_return")
+
+
 def daily_volatility(history: DataFrame) -> DataFrame:
     """Per symbol and UTC day, the realized volatility and Parkinson's high-low estimate. Neither is annualised."""
     return (

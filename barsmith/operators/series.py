@@ -39,8 +39,12 @@ def running_min(value: ColumnOrName) -> Running:
     return Running(value, F.min, F.least)
 
 
+def running_sum(value: ColumnOrName) -> Running:
+    return Running(value, F.sum, lambda one, other: F.zeroifnull(one) + F.zeroifnull(other))
+
+
 def running_count() -> Running:
-    return Running(F.lit(1), F.sum, lambda one, other: F.zeroifnull(one) + F.zeroifnull(other))
+    return running_sum(F.lit(1))
 
 
 @dataclass(frozen=True)

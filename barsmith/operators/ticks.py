@@ -9,7 +9,8 @@ from barsmith.functions.columns import RECORD_ID, evaluated_once
 from barsmith.functions.prices import PriceRule, is_blank, route, to_number
 from barsmith.functions.times import HOUR, MINUTE, window_start
 
-ROUTES = ("dead", "unparseable", "non_positive", "valid")
+REJECTIONS = ("unparseable", "non_positive")
+ROUTES = ("dead", *REJECTIONS, "valid")
 
 
 def require_valid_times(records: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def rejects(records: DataFrame) -> DataFrame:
     """The records that have a value but no valid price, with the reason."""
     return (
         with_route(records)
-        .where(F.col("route").isin("unparseable", "non_positive"))
+        .where(F.col("route").isin(*REJECTIONS))
         .select(*RECORD_ID, "symbol", "price_text", "event_time", F.col("route").alias("reason"))
     )
 

@@ -12,7 +12,7 @@ from barsmith.functions.prices import is_finite
 from barsmith.functions.times import utc_date
 from barsmith.operators.codec import decode, decode_messages, last_usable_messages
 from barsmith.operators.history import distinct_bars
-from barsmith.operators.series import Series, running_max
+from barsmith.operators.series import Series, running_count, running_max, running_min
 
 _RECORD_KEY = ["symbol", "minute_key"]
 
@@ -39,6 +39,24 @@ def repeated_bars(messages: DataFrame) -> DataFrame:
     return counts.where(F.col("message_count") > 1).join(regressions, _RECORD_KEY, "left").fillna(0, "regression_count")
 
 
+def bar_versions(decoded: DataFrame) -> DataFrame:
+    """Every version of each bar, numbered from 1, with the stretch of receipt time in which it was current.
+
+    A message that leaves its bar as it was is no version. A withdrawal ends a version without starting one.
+    """
+    usable = decoded.where(F.col("reason").isNull()).select(*BAR_KEY, *ARRIVAL_ORDER, *PRICES)
+    is_same = reduce(and_, (F.col(name).eqNullSafe(F.col(f"previous.{name}")) for name in PRICES))
+    return (
+        Series.balanced(usable, BAR_KEY, ARRIVAL_ORDER)
+        .running(previous=running_max(F.struct(*ARRIVAL_ORDER, *PRICES)), inclusive=False)
+        .where(~is_same)
+        .running(valid_to=running_min("received_at"), inclusive=False, backwards=True)
+        .where(F.col("open_price").isNotNull())
+        .running(version_no=running_count())
+        .rows.select(*BAR_KEY, "version_no", *PRICES, F.col("received_at").alias("valid_from"), "valid_to")
+    )
+
+
 def reconcile(messages: DataFrame, history: DataFrame) -> DataFrame:
     """Per symbol and day, how many bars topic and table agree on, differ on, or hold alone.
 

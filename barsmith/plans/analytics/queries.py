@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.folders import scratch
 from barsmith.models import bad_ticks, bar_shapes, range_forecast, regimes
-from barsmith.operators import correlation, feed_stats, indicators, performance, price_bands
+from barsmith.operators import backtest, correlation, feed_stats, indicators, performance, price_bands
 from barsmith.sources.datasets import read_table
 
 
@@ -52,6 +52,16 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.max_drawdown(_history(spark, data_dir))
 
 
+def breakout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades of a rule that buys above the 20-bar high and sells below the 10-bar low."""
+    return backtest.breakout_trades(_history(spark, data_dir))
+
+
+def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An equal-weighted index of all symbols per minute, with the numbers of rising and falling ones."""
+    return performance.market_index(_history(spark, data_dir))
+
+
 def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of symbols whose returns correlate by at least 0.6 over at least 30 shared minutes."""
     return correlation.correlated_pairs(read_table(spark, data_dir, "bar_history"))

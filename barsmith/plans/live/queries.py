@@ -15,8 +15,9 @@ from barsmith.functions.columns import BAR_KEY, PRICES
 from barsmith.functions.prices import PriceRule
 from barsmith.functions.times import HOUR, MINUTE, window_index
 from barsmith.operators.alerts import current_silences
+from barsmith.operators.ticks import symbol_ticks
 from barsmith.sinks.streams import FolderSink
-from barsmith.sinks.tables import AppendTable, PeriodTable, SnapshotTable
+from barsmith.sinks.tables import AppendTable, SnapshotTable
 from barsmith.sources.datasets import read_table
 from barsmith.sources.feeds import Feed, table_feed
 from barsmith.sources.replay import Replay
@@ -24,7 +25,10 @@ from barsmith.streaming import bar_jobs, record_jobs, table_jobs
 from barsmith.streaming.exact_bars import Windowing
 from barsmith.streaming.job import JobSettings
 from barsmith.streaming.monitor import JobMonitor, read_job_log
+from barsmith.streaming.partition_clocks import partition_clock_job
 from barsmith.streaming.recovery import recovery_drill
+from barsmith.streaming.reject_warnings import warning_table
+from barsmith.streaming.table_jobs import LiveTable
 
 _FILES_PER_CORE = 4
 
@@ -48,6 +52,11 @@ def _replayed(
         yield replay.release(), *_fresh_run(spark, name)
 
 
+def _kept_current(spark: SparkSession, table: LiveTable, feed: Feed, settings: JobSettings, out: Folder) -> DataFrame:
+    table.job(spark, feed, out.path("table"), settings).run()
+    return table.read(spark, out.path("table"))
+
+
 def final_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production job: one text record for every closed minute, over all symbols."""
     with _replayed(spark, data_dir, "final-bars") as (feed, settings, out):
@@ -56,6 +65,16 @@ def final_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.read(spark)
 
 
+def reject_warnings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The production job's warnings: each run of a symbol's dropped prices, and when valid ones came again."""
+    with _replayed(spark, data_dir, "reject-warnings") as (feed, settings, out):
+        bars, dead = FolderSink(out.path("bars")), FolderSink(out.path("dead-letters"))
+        warnings = warning_table(spark, out.path("warnings"))
+        with JobMonitor(spark, settings.job_id, out.path("log")):
+            bar_jobs.final_bars_job(spark, feed, bars, dead, settings, warnings=warnings).run()
+    return warnings.read()
+
+
 def updating_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The simple job, which publishes every change: the last record it wrote for each minute."""
     with _replayed(spark, data_dir, "updating-bars") as (feed, settings, out):
@@ -72,6 +91,16 @@ def symbol_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.read(spark)
 
 
+def partition_clock_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final per-symbol bars with a clock per source partition: the closed bars of ``symbol_bars_backfill``, live."""
+    ticks = symbol_ticks(read_table(spark, data_dir, "ticks"), PriceRule.POSITIVE)
+    partitions = [partition for (partition,) in ticks.select("partition_id").distinct().collect()]
+    with _replayed(spark, data_dir, "partition-clocks") as (feed, settings, out):
+        bars = AppendTable(spark, out.path("bars"))
+        partition_clock_job(spark, feed, partitions, bars, FolderSink(out.path("dead-letters")), settings).run()
+    return bars.read()
+
+
 def grace_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final per-symbol bars that stay open 30 seconds longer for stragglers."""
     with _replayed(spark, data_dir, "grace-bars") as (feed, settings, out):
@@ -147,50 +176,38 @@ def resume_from_offsets_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A per-symbol bar table that every batch updates, however late its ticks are."""
-    feed, settings, out = _in_place(spark, data_dir, "bar-upsert")
-    bars = PeriodTable(spark, out.path("bars"))
-    table_jobs.bar_upsert_job(spark, feed, bars, settings).run()
-    return bars.read().select(*BAR_KEY, *PRICES, "tick_count")
+    with _replayed(spark, data_dir, "bar-upsert") as run:
+        return _kept_current(spark, table_jobs.minute_bars(), *run)
 
 
 def bar_topic_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar history after the inserts, corrections and withdrawals of the bar topic."""
     with _replayed(spark, data_dir, "topic-merge", "bar_messages") as (feed, settings, out):
-        bars, quarantine = PeriodTable(spark, out.path("bars")), AppendTable(spark, out.path("quarantine"))
+        bars, quarantine = out.path("bars"), AppendTable(spark, out.path("quarantine"))
         table_jobs.topic_merge_job(read_table(spark, data_dir, "bar_history"), feed, bars, quarantine, settings).run()
-    return bars.read()
+    return table_jobs.read_merged_bars(spark, bars)
 
 
 def sliding_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute bars per symbol, one starting every minute."""
-    feed, settings, out = _in_place(spark, data_dir, "sliding-bars")
-    bars = PeriodTable(spark, out.path("bars"))
-    table_jobs.sliding_bars_job(spark, feed, bars, settings).run()
-    return bars.read().select(*BAR_KEY, "window_end", *PRICES, "tick_count")
+    return _kept_current(spark, table_jobs.sliding_bars(), *_in_place(spark, data_dir, "sliding-bars"))
 
 
 def session_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bar for each burst of a symbol's ticks; more than five quiet minutes end a burst."""
-    feed, settings, out = _in_place(spark, data_dir, "session-bars")
-    sessions = PeriodTable(spark, out.path("sessions"), "session_end")
-    table_jobs.session_bars_job(spark, feed, sessions, settings).run()
-    return sessions.read().select("symbol", "session_start", "session_end", *PRICES, "tick_count")
+    return _kept_current(spark, table_jobs.session_bars(), *_in_place(spark, data_dir, "session-bars"))
 
 
 def ticker_board_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's last price, and its open, high and low over its latest 24 hours."""
     feed, settings, out = _in_place(spark, data_dir, "ticker-board")
-    board = SnapshotTable(spark, out.path("board"))
-    table_jobs.ticker_board_job(spark, feed, board, settings).run()
-    return board.read()
+    table_jobs.ticker_board_job(spark, feed, out.path("board"), settings).run()
+    return table_jobs.read_board(spark, out.path("board"))
 
 
 def routing_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead, unparseable, non-positive and valid records per partition and hour."""
-    feed, settings, out = _in_place(spark, data_dir, "routing-counts")
-    counts = PeriodTable(spark, out.path("counts"), "hour_start")
-    table_jobs.routing_counts_job(spark, feed, counts, settings).run()
-    return counts.read()
+    return _kept_current(spark, table_jobs.route_counts(), *_in_place(spark, data_dir, "routing-counts"))
 
 
 def resend_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.folders import scratch
 from barsmith.functions.columns import BAR_KEY, PRICES, RECORD_ID
-from barsmith.jobs import maintenance
+from barsmith.jobs import maintenance, reports
 from barsmith.operators import codec, history, lookups, topic_audits
 from barsmith.sinks.tables import PeriodTable
 from barsmith.sources.datasets import read_table
@@ -34,6 +34,11 @@ def duplicate_bar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audits.repeated_bars(read_table(spark, data_dir, "bar_messages"))
 
 
+def bar_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each bar on the topic with the stretch in which it was current, for point-in-time reads."""
+    return reports.store_bar_versions(read_table(spark, data_dir, "bar_messages"), scratch(spark, "versions").path())
+
+
 def bar_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the bar topic and the stored bars agree, per symbol and day."""
     messages = read_table(spark, data_dir, "bar_messages")
@@ -54,7 +59,7 @@ def bar_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """A store of the bar history after its bars older than 24 hours have expired."""
     table = PeriodTable(spark, scratch(spark, "retention").path())
     table.replace(history.distinct_bars(read_table(spark, data_dir, "bar_history")))
-    maintenance.expire_bars(table)
+    maintenance.expire_bars(table, purge=True)
     return table.read()
 
 

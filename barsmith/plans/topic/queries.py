@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from barsmith.folders import scratch
 from barsmith.functions.columns import BAR_KEY, PRICES
 from barsmith.functions.times import HOUR
-from barsmith.jobs import backfill, files, maintenance
-from barsmith.operators import bars, exports, feed_stats, lateness, offsets, salvage, tick_series
+from barsmith.jobs import backfill, files, maintenance, redrive, reports
+from barsmith.operators import bars, exports, feed_stats, interleaving, lateness, offsets, salvage, tick_series
 from barsmith.operators import range_bars as movement
 from barsmith.sinks.tables import PeriodTable
 from barsmith.sources.datasets import read_table
@@ -39,6 +39,13 @@ def salvaged_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return salvage.salvaged_ticks(read_table(spark, data_dir, "ticks"))
 
 
+def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored per-symbol bars after the dropped records that ``tick_corrections`` mends have been merged back in."""
+    records, corrections = read_table(spark, data_dir, "ticks"), read_table(spark, data_dir, "tick_corrections")
+    stored = redrive.redrive(records, corrections, scratch(spark, "redrive").path())
+    return stored.select(*BAR_KEY, *PRICES, "tick_count", "redriven_count")
+
+
 def running_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The simple job's all-symbol bar as it stands after each tick it accepts."""
     return bars.bar_after_each_tick(read_table(spark, data_dir, "ticks"))
@@ -50,8 +57,8 @@ def variant_bar_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_sensitive_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-symbol bars on whose open or close two readers of the same topic may disagree."""
-    return bars.order_sensitive_bars(read_table(spark, data_dir, "ticks"))
+    """The per-symbol bars on whose open, close or existence two readers of the same topic may disagree."""
+    return interleaving.order_sensitive_bars(read_table(spark, data_dir, "ticks"))
 
 
 def incremental_bar_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +98,11 @@ def bar_emit_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.emit_delays(read_table(spark, data_dir, "ticks"))
 
 
+def partition_stall_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a partition stalled or the whole feed was out, and how many ticks that held back and made late."""
+    return reports.report_stalls(read_table(spark, data_dir, "ticks"), scratch(spark, "stalls").path())
+
+
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of offsets that the capture lacks."""
     return offsets.offset_gaps(read_table(spark, data_dir, "ticks"))

@@ -1,25 +1,30 @@
 """Outputs that a stream appends to."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from barsmith.folders import Folder
 from barsmith.functions.columns import ColumnOrName, as_column
 from barsmith.session import cached
+from barsmith.sinks.tables import ForeignOutputError
 
 BATCH_HEADER = "barsmith-batch"
 
-# How far the clocks that stamp topic records may lag behind the clock that stamps batches.
-_CLOCK_SLACK_MS = 15 * 60 * 1000
+_OWNER = "_checkpoint-id"
 
 
 class Sink(Protocol):
     def writer(self, rows: DataFrame, key: ColumnOrName, value: ColumnOrName) -> DataStreamWriter:
         """A writer for ``rows``. ``key`` and ``value`` are for outputs that take key/value records."""
 
+    def claim(self, spark: SparkSession, checkpoint_id: str) -> None:
+        """Fail if the output would mistake this checkpoint's batches for ones that it already has."""
+
 
 @dataclass(frozen=True)
 class FolderSink:
@@ -31,6 +36,13 @@ class FolderSink:
     def writer(self, rows: DataFrame, key: ColumnOrName, value: ColumnOrName) -> DataStreamWriter:
         return rows.writeStream.format(self.file_format).option("path", self.path)
 
+    def claim(self, spark: SparkSession, checkpoint_id: str) -> None:
+        folder = Folder(spark, self.path)
+        if not folder.exists(_OWNER):
+            folder.write_text(_OWNER, checkpoint_id)
+        elif folder.read_text(_OWNER) != checkpoint_id:
+            raise ForeignOutputError(self.path)
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.format(self.file_format).load(self.path)
 
@@ -42,11 +54,16 @@ class TopicSink:
     The connector has no transactions, so every record names its batch in a header. The first batch after a start,
     the only one that can be a redo, looks up what it has already sent and sends just the rest. A task that is
     retried in the middle of a batch can still repeat records; they are then identical in key, value and header.
+    ``clock_slack`` is how far the clocks that stamp records may lag behind the one that stamps batches.
     """
 
     servers: str
     topic: str
     connector: str = "kafka"
+    clock_slack: timedelta = timedelta(minutes=15)
+
+    def claim(self, spark: SparkSession, checkpoint_id: str) -> None:
+        """Headers name the query as well as the batch, so a topic can take any number of checkpoints."""
 
     def writer(self, rows: DataFrame, key: ColumnOrName, value: ColumnOrName) -> DataStreamWriter:
         may_be_redo = True
@@ -71,7 +88,7 @@ class TopicSink:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "includeHeaders": "true",
-            "startingTimestamp": str(started_ms - _CLOCK_SLACK_MS),
+            "startingTimestamp": str(started_ms - self.clock_slack // timedelta(milliseconds=1)),
             "startingOffsetsByTimestampStrategy": "latest",
         }
         recent = batch.sparkSession.read.format(self.connector).options(**options).load()

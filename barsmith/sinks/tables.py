@@ -9,11 +9,13 @@ for whoever looks after the storage.
 """
 
 import json
+import math
 import re
 from collections import deque
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import timedelta
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,29 +33,40 @@ _PERIOD = "period"
 # Superseded versions that stay readable for queries already under way.
 KEPT_VERSIONS = 10
 
+# An appended table merges this many folders of about one size into one, unless they have reached the full size.
+FOLDERS_PER_MERGE = 8
+FULL_FOLDER_BYTES = 16 << 30
+
+Transform = Callable[[DataFrame], DataFrame]
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+class ForeignOutputError(RuntimeError):
+    """A job would number its batches from 0 again, and the output would take them for ones that it already has."""
+
+    def __init__(self, path: str):
+        super().__init__(f"{path} was written under another checkpoint: restore that state folder or use a new output")
+
+
 @dataclass(frozen=True)
 class Batch:
-    """One numbered unit of input. The numbers of a writer only grow."""
+    """One unit of input. The positions of a writer only grow, and mean something only under its ``checkpoint``."""
 
     writer: str
-    number: int
+    position: int | list[int]
+    checkpoint: str | None = None
 
 
 @dataclass(frozen=True)
 class _Version:
-    number: int
-    schema: dict
-    folders: dict[str, str]
-    applied: dict[str, int]
+    number: int = 0
+    schema: dict = field(default_factory=dict)
+    folders: dict[str, str] = field(default_factory=dict)
+    applied: dict[str, int | list[int]] = field(default_factory=dict)
+    checkpoints: dict[str, str | None] = field(default_factory=dict)
 
 
 class _Table:
-    file_format = "parquet"
-    options: Mapping[str, str] = {}
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -64,13 +77,21 @@ class _Table:
     def exists(self) -> bool:
         return self._head() is not None
 
-    def last_applied(self, writer: str) -> int | None:
-        head = self._head()
-        return head.applied.get(writer) if head else None
+    def version(self) -> int:
+        """The number of finished writes."""
+        return (self._head() or _Version()).number
+
+    def last_applied(self, writer: str) -> int | list[int] | None:
+        return (self._head() or _Version()).applied.get(writer)
 
     def has_applied(self, batch: Batch | None) -> bool:
-        last = self.last_applied(batch.writer) if batch else None
-        return last is not None and last >= batch.number
+        """Whether the table holds the batch. It refuses one from a writer that has lost its checkpoint."""
+        head = self._head()
+        if not (batch and head and batch.writer in head.applied):
+            return False
+        if head.checkpoints.get(batch.writer) != batch.checkpoint:
+            raise ForeignOutputError(self.path)
+        return head.applied[batch.writer] >= batch.position
 
     def read(self) -> DataFrame:
         return self._scan(self._live_folders())
@@ -78,28 +99,29 @@ class _Table:
     def unused_folders(self) -> list[str]:
         """Superseded or expired data, and unfinished writes, which are abandoned unless a writer is at work."""
         live = set(self._live_folders())
-        in_use = {folder.split("/")[0] for folder in live} | set(self._complete(limit=1))
+        in_use = {folder.split("/")[0] for folder in live} | set(self._newest())
         versions = {name for name in self._root.names() if _VERSION_NAME.match(name)}
         parts = {f"{version}/{part}" for version in in_use - live for part in self._root.names(version)}
         return [self._root.path(folder) for folder in sorted((versions - in_use) | (parts - live))]
 
+    def purge(self) -> None:
+        """Remove the superseded data that this writer wrote now, without waiting for queries that may still read it."""
+        if self._recent:
+            self._recent = deque([self._recent[-1]], self._recent.maxlen)
+            self._retire()
+
     def _live_folders(self) -> list[str]:
         return list(self._required_head().folders.values())
 
-    def _complete(self, limit: int | None = None) -> list[str]:
-        """Names of finished versions, newest first."""
-        found = []
-        for name in reversed(self._root.names()):
-            if len(found) == limit:
-                break
-            if self._root.exists(f"{name}/{_MARKER}"):
-                found.append(name)
-        return found
+    def _newest(self) -> list[str]:
+        """The name of the newest finished version, if there is one."""
+        finished = (name for name in reversed(self._root.names()) if self._root.exists(f"{name}/{_MARKER}"))
+        return list(islice(finished, 1))
 
     def _head(self) -> _Version | None:
         if self._recent:
             return self._recent[-1]
-        for name in self._complete(limit=1):
+        for name in self._newest():
             return _Version(**json.loads(self._root.read_text(f"{name}/{_MARKER}")))
         return None
 
@@ -112,47 +134,90 @@ class _Table:
     def _scan(self, folders: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(self._required_head().schema)
         if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema.toNullable())
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema.toNullable())
             return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.format(self.file_format).options(**self.options).schema(schema)
-        return reader.load([self._root.path(folder) for folder in folders])
+        return self.spark.read.schema(schema).parquet(*map(self._root.path, folders))
 
     def _write(self, rows: DataFrame, *partition_by: str) -> OwnFolder:
-        head = self._head()
-        folder = OwnFolder(self.spark, self.path, f"v{head.number + 1 if head else 1:010d}")
+        folder = OwnFolder(self.spark, self.path, f"v{self.version() + 1:010d}")
         with session_settings(rows.sparkSession, PARQUET_SETTINGS):
-            rows.write.format(self.file_format).options(**self.options).partitionBy(*partition_by).save(folder.path())
+            rows.write.partitionBy(*partition_by).parquet(folder.path())
         return folder
 
     def _publish(self, folder: OwnFolder, schema: StructType, folders: dict[str, str], batch: Batch | None) -> None:
-        head = self._head() or _Version(0, {}, {}, {})
-        applied = head.applied | ({batch.writer: batch.number} if batch else {})
-        version = _Version(head.number + 1, schema.jsonValue(), folders, applied)
+        head = self._head() or _Version()
+        applied = head.applied | ({batch.writer: batch.position} if batch else {})
+        checkpoints = head.checkpoints | ({batch.writer: batch.checkpoint} if batch else {})
+        version = _Version(head.number + 1, schema.jsonValue(), folders, applied, checkpoints)
         folder.write_text(_MARKER, json.dumps(asdict(version)))
         self._recent.append(version)
+        self._written[folder] = {part for part in folders.values() if part.startswith(folder.name)}
+        self._retire()
 
-    def _retire(self, newest: OwnFolder) -> None:
-        """Remove what this writer wrote and no recent version uses."""
+    def _retire(self) -> None:
+        """Remove what this writer wrote and no recent version uses. The newest folder stays for its marker."""
         needed = {folder for version in self._recent for folder in version.folders.values()}
-        for written, parts in self._written.items():
+        for written, parts in list(self._written.items())[:-1]:
             if parts.isdisjoint(needed):
                 written.discard()
-            else:
-                for part in parts - needed:
-                    written.discard(part.removeprefix(f"{written.name}/"))
-        self._written = {written: parts & needed for written, parts in self._written.items() if parts & needed}
-        self._written[newest] = {folder for folder in needed if folder.startswith(newest.name)}
+                del self._written[written]
+                continue
+            for part in parts - needed:
+                written.discard(part.removeprefix(f"{written.name}/"))
+            parts &= needed
 
 
 class AppendTable(_Table):
-    """A table that only grows, by each batch at most once."""
+    """A table that only grows, by each batch at most once.
+
+    A batch writes just its own rows. Folders of about one size are merged when there are enough of them, so their
+    number, and the times that a row is written again, grow only with the logarithm of the table's size.
+    """
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        if not self.has_applied(batch):
-            self._publish(self._write(rows), rows.schema, {}, batch)
+        if self.has_applied(batch):
+            return
+        tier = self._add(rows, batch)
+        while tier is not None and len(peers := self._folders_of_tier(tier)) >= FOLDERS_PER_MERGE:
+            tier = self._add(self._scan(peers).hint("rebalance"), None, replacing=peers, least_tier=tier + 1)
 
-    def _live_folders(self) -> list[str]:
-        return self._complete()
+    def _add(self, rows: DataFrame, batch: Batch | None, replacing: Sequence[str] = (), least_tier: int = 0) -> int | None:
+        """Publish a new folder and return its tier, which says how large it is, or None if it is full."""
+        rows = self._as_stored(rows)
+        folder = self._write(rows)
+        size = max(folder.size(), 1 << 20)
+        tier = max(least_tier, int(math.log(size, FOLDERS_PER_MERGE))) if size < FULL_FOLDER_BYTES else None
+        kept = {key: name for key, name in (self._head() or _Version()).folders.items() if name not in replacing}
+        self._publish(folder, rows.schema, kept | {f"{tier}:{folder.name}": folder.name}, batch)
+        return tier
+
+    def _folders_of_tier(self, tier: int) -> list[str]:
+        return [name for key, name in self._required_head().folders.items() if key.startswith(f"{tier}:")]
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
+class MergedTable(AppendTable):
+    """A table of appended changes, which ``fold`` reduces to one row per key whenever they are written or read.
+
+    ``fold`` must take its own results, and give the same for any grouping of the changes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fold: Transform):
+        super().__init__(spark, path)
+        self._fold = fold
+
+    def changes(self) -> DataFrame:
+        """The stored rows, for a reader that picks some keys before it folds them."""
+        return super().read()
+
+    def read(self) -> DataFrame:
+        folders = self._live_folders()
+        return self._scan(folders) if len(folders) == 1 else self._fold(self._scan(folders))
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return self._fold(rows)
 
 
 class SnapshotTable(_Table):
@@ -163,7 +228,6 @@ class SnapshotTable(_Table):
         if not self.has_applied(batch):
             folder = self._write(rows)
             self._publish(folder, rows.schema, {"all": folder.name}, batch)
-            self._retire(folder)
         return self.read()
 
     def read_if_exists(self) -> DataFrame | None:
@@ -172,30 +236,12 @@ class SnapshotTable(_Table):
     def stream(self) -> DataFrame:
         """The present content as a stream that delivers all of it in its first batch."""
         (folder,) = self._live_folders()
-        reader = self.spark.readStream.format(self.file_format).options(**self.options)
-        return reader.schema(StructType.fromJson(self._required_head().schema)).load(self._root.path(folder))
-
-
-class TextTable(SnapshotTable):
-    """A snapshot of non-null text columns as quoted CSV, which keeps empty, padded and multi-line values intact."""
-
-    file_format = "csv"
-    options = {
-        "header": "true",
-        "quoteAll": "true",
-        "escape": '"',
-        "lineSep": "\n",
-        "multiLine": "true",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    }
-
-    def read(self) -> DataFrame:
-        return super().read().fillna("")
+        schema = StructType.fromJson(self._required_head().schema)
+        return self.spark.readStream.schema(schema).parquet(self._root.path(folder))
 
 
 class PeriodTable(_Table):
-    """A table split into periods of a time column, so that a change rewrites only the periods it touches."""
+    """A table for large, infrequent loads, split by a time column so that one rewrites only the periods it touches."""
 
     def __init__(self, spark: SparkSession, path: str, time: str = "window_start", span: timedelta = DAY):
         super().__init__(spark, path)
@@ -229,7 +275,6 @@ class PeriodTable(_Table):
         if clashes := kept.keys() & written.keys():
             raise ValueError(f"rows fall in stored periods that are not being rewritten: {sorted(clashes)}")
         self._publish(folder, rows.schema, kept | written, batch)
-        self._retire(folder)
 
     def merge(self, changes: DataFrame, key: Sequence[str], combine: Combine, batch: Batch | None = None) -> None:
         """Replace the stored rows that share a ``key`` with ``changes`` by ``combine(those rows, changes)``.

@@ -14,6 +14,7 @@ SCHEMAS = {
     "ticks": TICK_SCHEMA,
     "tick_lines": "file_name string, line_no bigint, line_text string",
     "tick_labels": "partition_id bigint, log_offset bigint, is_bad boolean",
+    "tick_corrections": "partition_id bigint, log_offset bigint, price_text string, corrected_at timestamp",
     "offset_commits": "group_name string, partition_id bigint, next_offset bigint, committed_at timestamp",
     "bar_history": (
         "symbol string, window_start timestamp, window_end timestamp, "

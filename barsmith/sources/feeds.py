@@ -19,23 +19,35 @@ class Feed(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """The records there are now, as a table."""
 
+    def interleave(self, records: DataFrame) -> DataFrame:
+        """The feed's records for a job that judges lateness across partitions and shows no ``received_at``."""
+
 
 @dataclass(frozen=True)
 class FolderFeed:
-    """A watched folder. Files count as arriving in the order of their modification times."""
+    """A watched folder. Files count as arriving in the order of their modification times.
+
+    ``bytes_per_batch``, if given, bounds a batch in place of ``files_per_batch``.
+    """
 
     path: str
     schema: str = TICK_SCHEMA
     files_per_batch: int = 64
     file_format: str = "parquet"
+    bytes_per_batch: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.format(self.file_format).schema(self.schema)
+        if self.bytes_per_batch:
+            return reader.option("maxBytesPerTrigger", self.bytes_per_batch).load(self.path)
         return reader.option("maxFilesPerTrigger", self.files_per_batch).load(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.format(self.file_format).schema(self.schema).load(self.path)
 
+    def interleave(self, records: DataFrame) -> DataFrame:
+        return records
+
 
 def table_feed(data_dir: str, name: str, files_per_batch: int) -> FolderFeed:
     """The files of a stored table as a feed, in place, for jobs to which the order of batches does not matter."""
@@ -48,9 +60,7 @@ def table_feed(data_dir: str, name: str, files_per_batch: int) -> FolderFeed:
 class TopicFeed:
     """A Kafka topic with the symbol as key and the price text as value. Needs Spark's Kafka connector.
 
-    A topic does not say when a record was received, so ``received_at`` is the greatest record time that its partition
-    has reached within the batch. Arrival order then keeps each partition in offset order, and interleaves them as a
-    reader does that always takes the oldest of the records next in line.
+    A record is received when its batch begins, and keeps that time if the batch is redone.
     """
 
     servers: str
@@ -65,6 +75,14 @@ class TopicFeed:
     def read(self, spark: SparkSession) -> DataFrame:
         return _as_ticks(spark.read.format(self.connector).options(**self._options()).load())
 
+    def interleave(self, records: DataFrame) -> DataFrame:
+        """Order a batch as a reader does that always takes the oldest of the records next in line.
+
+        Read one after the other, the first partition of a backlog would make all others late. So ``received_at``
+        becomes the greatest record time that the record's partition has reached within the batch.
+        """
+        return records.drop("received_at").mapInArrow(_with_times_reached, TICK_SCHEMA)
+
     def _options(self) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
@@ -75,17 +93,17 @@ class TopicFeed:
 
 
 def _as_ticks(records: DataFrame) -> DataFrame:
-    ticks = records.select(
+    return records.select(
         F.col("partition").cast("long").alias("partition_id"),
         F.col("offset").alias("log_offset"),
         F.col("key").cast("string").alias("symbol"),
         F.col("value").cast("string").alias("price_text"),
         F.col("timestamp").alias("event_time"),
+        F.current_timestamp().alias("received_at"),
     )
-    return ticks.mapInArrow(_with_receipt_times, TICK_SCHEMA)
 
 
-def _with_receipt_times(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_times_reached(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Streams have no window functions, but a task reads its partition in offset order, which is all this takes."""
     reached = {}
     for batch in batches:

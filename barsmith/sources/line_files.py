@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.folders import Folder
-from barsmith.staging import broadcast_if_small
+from barsmith.staging import broadcast_if_small, materialize
 
 _SPLIT = ("file_name", "part", "split_start")
 
@@ -16,6 +16,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Number the lines of every file in ``folder`` without reading any file in one task.
 
     Each split of a file numbers its own lines; a first pass counts them, to tell each split where it starts.
+    The lines are stored once in between, because two scans of the files need not be split alike.
     """
     in_parts = any(name.startswith("file_name=") for name in Folder(spark, folder).names())
     schema = "value string, file_name string" if in_parts else "value string"
@@ -27,6 +28,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line_text"),
     )
+    lines = materialize(lines, "file-lines")
     in_file_order = Window.partitionBy("file_name").orderBy(F.length("part"), "part", "split_start")
     lines_before = F.sum("line_count").over(in_file_order) - F.col("line_count")
     splits = (

@@ -20,10 +20,11 @@ class Replay:
 
     A batch has up to one file for each core of the cluster, and there are as many batches as keep files under
     ``MAX_FILE_ROWS``, but at least ``min_batches``. Files become visible in ``feed`` when they are released.
+    Unless it is ``numbered``, the feed does not tell jobs that its files are sorted.
     Leaving the ``with`` block removes the copy.
     """
 
-    def __init__(self, records: DataFrame, min_batches: int = 3):
+    def __init__(self, records: DataFrame, min_batches: int = 3, numbered: bool = True):
         spark, count = records.sparkSession, records.count()
         cores = spark.sparkContext.defaultParallelism
         self.batches = max(min_batches, math.ceil(count / (cores * MAX_FILE_ROWS)))
@@ -35,7 +36,8 @@ class Replay:
         self._held = sorted(self._folder.names("held"), key=_part_number)
         self._clock = int(time.time()) - len(self._held)
         files_per_batch = max(1, math.ceil(len(self._held) / self.batches))
-        self.feed = FolderFeed(self._folder.path("feed"), stored.schema.toDDL(), files_per_batch)
+        schema = (stored if numbered else stored.drop(FILE_NO)).schema
+        self.feed = FolderFeed(self._folder.path("feed"), schema.toDDL(), files_per_batch)
 
     def release(self, batches: int | None = None) -> FolderFeed:
         """Let the next ``batches`` arrive, by default all that are left."""

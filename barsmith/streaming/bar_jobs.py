@@ -12,12 +12,20 @@ from barsmith.functions.prices import PriceRule
 from barsmith.functions.times import MINUTE
 from barsmith.operators.changelog import latest_bar_per_symbol, latest_entries, unreadable
 from barsmith.operators.codec import encode
-from barsmith.operators.ticks import dead_letters, priced_ticks, require_valid_times, symbol_ticks
+from barsmith.operators.ticks import (
+    REJECTIONS,
+    dead_letters,
+    priced_ticks,
+    require_valid_times,
+    symbol_ticks,
+    with_route,
+)
 from barsmith.sinks.streams import Sink
-from barsmith.sinks.tables import SnapshotTable
+from barsmith.sinks.tables import MergedTable, SnapshotTable
 from barsmith.sources.feeds import Feed
 from barsmith.streaming.exact_bars import Windowing, exact_bars, saved_open_bars
 from barsmith.streaming.job import JobSettings, StreamJob
+from barsmith.streaming.reject_warnings import WARNINGS, warning_writer
 
 log = logging.getLogger(__name__)
 
@@ -30,13 +38,28 @@ DEAD_LETTERS = "dead-letters"
 
 
 def final_bars_job(
-    spark: SparkSession, feed: Feed, output: Sink, dead: Sink, settings: JobSettings, windowing: Windowing = ONE_MINUTE
+    spark: SparkSession,
+    feed: Feed,
+    output: Sink,
+    dead: Sink,
+    settings: JobSettings,
+    windowing: Windowing = ONE_MINUTE,
+    warnings: MergedTable | None = None,
 ) -> StreamJob:
-    """The production job: one text record per closed window over all symbols, and dead letters set aside."""
+    """The production job: one text record per closed window over all symbols, and dead letters set aside.
+
+    Every batch reports how many prices it dropped. ``warnings``, a ``warning_table``, also gets each symbol's runs of them.
+    """
     records = require_valid_times(feed.stream(spark))
-    bars = _all_symbol_bars(priced_ticks(records), windowing, settings, emit_updates=False)
-    writers = {BARS: output.writer(encode(bars), "minute_key", "bar_text"), DEAD_LETTERS: _dead_writer(records, dead)}
-    return StreamJob(spark, settings, writers, state_stores=1)
+    bars = _all_symbol_bars(priced_ticks(feed.interleave(records)), windowing, settings, emit_updates=False)
+    writers = {
+        BARS: output.writer(encode(bars), "minute_key", "bar_text"),
+        DEAD_LETTERS: dead_letter_writer(_counting_rejects(records), dead),
+    }
+    if warnings:
+        writers[WARNINGS] = warning_writer(records, warnings, settings)
+    sinks, tables = {BARS: output, DEAD_LETTERS: dead}, [warnings] if warnings else []
+    return StreamJob(spark, settings, writers, sinks, feed, tables, state_stores=1)
 
 
 def updating_bars_job(
@@ -46,10 +69,10 @@ def updating_bars_job(
 
     In a folder, where records have no order, the version of a bar with the greatest ``tick_count`` is the latest.
     """
-    ticks = priced_ticks(require_valid_times(feed.stream(spark)), PriceRule.ANY)
+    ticks = priced_ticks(feed.interleave(require_valid_times(feed.stream(spark))), PriceRule.ANY)
     bars = _all_symbol_bars(ticks, windowing, settings, emit_updates=True)
     writers = {BARS: output.writer(encode(bars, "tick_count"), "minute_key", "bar_text")}
-    return StreamJob(spark, settings, writers, state_stores=1)
+    return StreamJob(spark, settings, writers, {BARS: output}, feed, state_stores=1)
 
 
 def symbol_bars_job(
@@ -65,10 +88,11 @@ def symbol_bars_job(
 ) -> StreamJob:
     """Typed final bars per symbol, each symbol on its own clock."""
     records = require_valid_times(feed.stream(spark)) if check_times else feed.stream(spark)
-    writers = {BARS: _typed_writer(exact_bars(symbol_ticks(records, rule), windowing, settings.tasks(spark)), output)}
+    bars = exact_bars(symbol_ticks(feed.interleave(records), rule), windowing, settings.tasks(spark))
+    writers, sinks = {BARS: _typed_writer(bars, output)}, {BARS: output}
     if dead is not None:
-        writers[DEAD_LETTERS] = _dead_writer(records, dead)
-    return StreamJob(spark, settings, writers)
+        writers[DEAD_LETTERS], sinks[DEAD_LETTERS] = dead_letter_writer(_counting_rejects(records), dead), dead
+    return StreamJob(spark, settings, writers, sinks, feed)
 
 
 def takeover_job(
@@ -84,9 +108,9 @@ def takeover_job(
         entries = latest_entries(changelog)
         log.info("job %s: %d unreadable state entries", settings.job_id, lost.replace(unreadable(entries)).count())
         restored.replace(latest_bar_per_symbol(entries))
-    ticks = symbol_ticks(feed.stream(spark), PriceRule.POSITIVE)
+    ticks = symbol_ticks(feed.interleave(feed.stream(spark)), PriceRule.POSITIVE)
     bars = exact_bars(ticks, ONE_MINUTE, settings.tasks(spark), restored=restored.stream())
-    return StreamJob(spark, settings, {BARS: _typed_writer(bars, output)})
+    return StreamJob(spark, settings, {BARS: _typed_writer(bars, output)}, {BARS: output}, feed)
 
 
 def relaxed_bars_job(
@@ -102,12 +126,13 @@ def relaxed_bars_job(
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         .select("symbol", "window_start", "window_end", *PRICES, "tick_count")
     )
-    return StreamJob(spark, settings, {BARS: _typed_writer(bars, output)})
+    return StreamJob(spark, settings, {BARS: _typed_writer(bars, output)}, {BARS: output}, feed)
 
 
 def dead_letter_job(spark: SparkSession, feed: Feed, dead: Sink, settings: JobSettings) -> StreamJob:
     """Only the routing of records without a value. Each batch's progress reports how many it routed."""
-    return StreamJob(spark, settings, {DEAD_LETTERS: _dead_writer(feed.stream(spark), dead)})
+    writers = {DEAD_LETTERS: dead_letter_writer(feed.stream(spark), dead)}
+    return StreamJob(spark, settings, writers, {DEAD_LETTERS: dead}, feed)
 
 
 def open_bars(spark: SparkSession, settings: JobSettings) -> DataFrame:
@@ -126,6 +151,13 @@ def _typed_writer(bars: DataFrame, output: Sink) -> DataStreamWriter:
     return output.writer(bars, "symbol", F.to_json(F.struct(*bars.columns), {"timeZone": "UTC"}))
 
 
-def _dead_writer(records: DataFrame, dead: Sink) -> DataStreamWriter:
+def _counting_rejects(records: DataFrame) -> DataFrame:
+    """The records that give no price. The query that routes them reads a batch exactly once, so it does the counting."""
+    dropped = with_route(records).where(F.col("route") != "valid")
+    counts = (F.count_if(F.col("route") == route).alias(f"{route}_count") for route in REJECTIONS)
+    return dropped.observe("rejected", *counts).select(*records.columns)
+
+
+def dead_letter_writer(records: DataFrame, dead: Sink) -> DataStreamWriter:
     counted = dead_letters(records).drop(FILE_NO).observe("handled", F.count("*").alias("records"))
     return dead.writer(counted, "symbol", "price_text")

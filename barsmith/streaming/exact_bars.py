@@ -89,6 +89,7 @@ def exact_bars(
         _in_stretches(ticks, tasks)
         .observe("handled", F.count("*").alias("records"))
         .mapInArrow(partial(_reduce_stretches, windowing), _PARTIAL_SCHEMA)
+        .observe("spread", F.size(F.collect_set("stretch")).alias("stretch_count"))
     )
     if restored is not None:
         start = F.unix_micros("window_start")

@@ -5,17 +5,19 @@ import logging
 import threading
 import time
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from barsmith.folders import Folder, shared_root
+from barsmith.folders import Folder, scratch_scope, state_root
 from barsmith.functions.columns import FILE_NO
 from barsmith.session import PARQUET_SETTINGS, session_settings
-from barsmith.sinks.tables import Batch
+from barsmith.sinks.streams import Sink
+from barsmith.sinks.tables import AppendTable, Batch
+from barsmith.sources.feeds import Feed
 
 log = logging.getLogger(__name__)
 
@@ -29,13 +31,17 @@ _STATE_STORE_DEFAULTS = {
 _POLL_SECONDS = 0.05
 _POLLS_PER_LISTING = 20
 _STOP_REQUESTS = "stop-requests"
+_CHECKPOINT_ID = "checkpoint-id"
+
+Apply = Callable[[DataFrame, Batch], None]
 
 
 @dataclass(frozen=True)
 class JobSettings:
     """How a job runs. Runs with the same ``job_id`` and ``state_dir`` continue each other.
 
-    ``state_dir`` defaults to ``spark.checkpoint.dir`` and ``parallelism`` to the session's shuffle partitions.
+    ``state_dir`` defaults to ``spark.checkpoint.dir``, or on a single machine without that to the user's state folder.
+    ``parallelism`` defaults to the session's shuffle partitions.
     Progress is saved every ``commit_interval``; without one the job works off what has arrived and ends.
     """
 
@@ -46,7 +52,14 @@ class JobSettings:
     parallelism: int | None = None
 
     def state_path(self, spark: SparkSession, name: str) -> str:
-        return f"{self.state_dir or shared_root(spark)}/{self.job_id}/{name}"
+        return f"{self.state_dir or state_root(spark)}/{self.job_id}/{name}"
+
+    def checkpoint_id(self, spark: SparkSession, query: str) -> str:
+        """A name that is kept in a query's checkpoint, and so lasts exactly as long as its batch numbers."""
+        checkpoint = Folder(spark, self.state_path(spark, query))
+        if not checkpoint.exists(_CHECKPOINT_ID):
+            checkpoint.write_text(_CHECKPOINT_ID, uuid.uuid4().hex)
+        return checkpoint.read_text(_CHECKPOINT_ID)
 
     def tasks(self, spark: SparkSession) -> int:
         return self.parallelism or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -55,6 +68,7 @@ class JobSettings:
 class StreamJob:
     """Named streaming queries under one supervisor.
 
+    ``sinks`` are the outputs of the writers of the same names; ``feed`` and ``tables`` are named in the log.
     ``state_stores`` is for jobs with too few keys to fill a store for each task.
     """
 
@@ -63,12 +77,16 @@ class StreamJob:
         spark: SparkSession,
         settings: JobSettings,
         writers: Mapping[str, DataStreamWriter],
+        sinks: Mapping[str, Sink] | None = None,
+        feed: Feed | None = None,
+        tables: Sequence[AppendTable] = (),
         state_stores: int | None = None,
     ):
         self.spark = spark
         self.settings = settings
         self.state = "CREATED"
-        self._writers = writers
+        self._writers, self._sinks = writers, sinks or {}
+        self._feed, self._outputs = feed, [*self._sinks.values(), *(table.path for table in tables)]
         self._shuffle_partitions = state_stores or settings.tasks(spark)
         self._queries: list[StreamingQuery] = []
         self._stop_requested = threading.Event()
@@ -101,6 +119,12 @@ class StreamJob:
                 self.request_stop()
 
     def _start(self) -> None:
+        job_id, state = self.settings.job_id, self.settings.state_path(self.spark, "")
+        for what, value in (("source", self._feed), ("outputs", self._outputs), ("state folder", state)):
+            if value:
+                log.info("job %s: %s %s", job_id, what, value)
+        for name, sink in self._sinks.items():
+            sink.claim(self.spark, self.settings.checkpoint_id(self.spark, name))
         interval = self.settings.commit_interval
         trigger = {"availableNow": True}
         if interval is not None:
@@ -110,7 +134,7 @@ class StreamJob:
         # A query copies the session's settings when it starts.
         with session_settings(self.spark, overrides):
             for name, writer in self._writers.items():
-                writer = writer.queryName(f"{self.settings.job_id}.{name}").trigger(**trigger)
+                writer = writer.queryName(f"{job_id}.{name}").trigger(**trigger)
                 self._queries.append(writer.start(checkpointLocation=self.settings.state_path(self.spark, name)))
 
     def _any_running(self) -> bool:
@@ -141,13 +165,20 @@ def ask_to_stop(spark: SparkSession, settings: JobSettings) -> None:
     Folder(spark, settings.state_path(spark, _STOP_REQUESTS)).write_text(uuid.uuid4().hex, "")
 
 
-def per_batch_job(
-    rows: DataFrame, settings: JobSettings, name: str, apply: Callable[[DataFrame, Batch], None]
-) -> StreamJob:
-    """A job that hands each batch of a stream to ``apply``, with the batch's identity for idempotent writes."""
-    stream = rows.drop(FILE_NO).writeStream
-    writer = stream.foreachBatch(lambda batch, number: apply(batch, Batch(settings.job_id, number)))
-    return StreamJob(rows.sparkSession, settings, {name: writer})
+def batch_writer(rows: DataFrame, settings: JobSettings, name: str, apply: Apply) -> DataStreamWriter:
+    """The query ``name``, which hands each batch to ``apply`` with the batch's identity for idempotent writes."""
+    checkpoint_id = settings.checkpoint_id(rows.sparkSession, name)
+
+    def write(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            apply(batch, Batch(settings.job_id, number, checkpoint_id))
+
+    return rows.drop(FILE_NO).writeStream.foreachBatch(write)
+
+
+def per_batch_job(rows: DataFrame, settings: JobSettings, name: str, apply: Apply) -> StreamJob:
+    """A job of just one ``batch_writer``."""
+    return StreamJob(rows.sparkSession, settings, {name: batch_writer(rows, settings, name, apply)})
 
 
 def _since(moment: float) -> timedelta:

@@ -17,20 +17,24 @@ log = logging.getLogger(__name__)
 
 EVENT_SCHEMA = (
     "job_id string, query_name string, run_id string, event_no bigint, event string, event_time timestamp, "
-    "batch_id bigint, record_count bigint, duration_ms bigint, state_rows bigint, state_bytes bigint, error string"
+    "batch_id bigint, record_count bigint, duration_ms bigint, state_rows bigint, state_bytes bigint, error string, "
+    "stretch_count bigint, unparseable_count bigint, non_positive_count bigint"
 )
-
-_DRAIN_SECONDS = 30
+DRAIN_TIMEOUT = timedelta(seconds=30)
 
 
 class JobMonitor(StreamingQueryListener):
     """Logs each start, batch, stop and failure of one job's queries, and writes it to ``folder`` if there is one.
 
-    Run the job inside ``with JobMonitor(...)``. The folder can be read while the job runs.
+    Run the job inside ``with JobMonitor(...)``. The folder can be read while the job runs. Events come asynchronously,
+    so leaving the block waits up to ``drain_timeout`` for the last ones.
     """
 
-    def __init__(self, spark: SparkSession, job_id: str, folder: str | None = None):
+    def __init__(
+        self, spark: SparkSession, job_id: str, folder: str | None = None, drain_timeout: timedelta = DRAIN_TIMEOUT
+    ):
         self._session = spark
+        self._drain_timeout = drain_timeout
         self._job_id = job_id
         self._folder = Folder(spark, folder) if folder else None
         self._numbers = itertools.count(1)
@@ -43,7 +47,7 @@ class JobMonitor(StreamingQueryListener):
 
     def __exit__(self, *_) -> None:
         with self._change:
-            if not self._change.wait_for(lambda: not self._running, _DRAIN_SECONDS):
+            if not self._change.wait_for(lambda: not self._running, self._drain_timeout.total_seconds()):
                 log.warning("job %s: the last events of %s were not recorded", self._job_id, self._running)
         self._session.streams.removeListener(self)
 
@@ -57,15 +61,18 @@ class JobMonitor(StreamingQueryListener):
     def onQueryProgress(self, event) -> None:
         progress = event.progress
         # Spark counts a source's rows once per scan, and a batch may scan twice; the queries' own counter is exact.
-        handled = progress.observedMetrics.get("handled")
+        counts = {name: value for row in progress.observedMetrics.values() for name, value in row.asDict().items()}
+        if any(rejected := progress.observedMetrics.get("rejected", ())) and str(progress.runId) in self._running:
+            log.warning("job %s: batch %d dropped prices: %s", self._job_id, progress.batchId, rejected.asDict())
         self._record(
             progress.runId,
             "batch",
             batch_id=progress.batchId,
-            record_count=handled["records"] if handled else progress.numInputRows,
+            record_count=counts.pop("records", progress.numInputRows),
             duration_ms=progress.batchDuration,
             state_rows=sum(operator.numRowsTotal for operator in progress.stateOperators),
             state_bytes=sum(operator.memoryUsedBytes for operator in progress.stateOperators),
+            **counts,
         )
 
     def onQueryTerminated(self, event) -> None:

@@ -62,7 +62,7 @@ def price_jump_job(
             output.append(alerts.price_jumps(notable), batch)
             memory.replace(alerts.closing_ticks(notable), batch)
 
-    return per_batch_job(feed.stream(spark), settings, "jumps", apply)
+    return per_batch_job(feed.interleave(feed.stream(spark)), settings, "jumps", apply)
 
 
 def resume_reader_job(

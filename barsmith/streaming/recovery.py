@@ -10,15 +10,17 @@ from barsmith.sinks.streams import FolderSink
 from barsmith.sources.replay import Replay
 from barsmith.streaming.bar_jobs import BARS, DEAD_LETTERS, final_bars_job
 from barsmith.streaming.job import JobSettings
+from barsmith.streaming.monitor import JobMonitor
 
 _JOB_ID = "recovery-drill"
 
 
-def recovery_drill(records: DataFrame) -> DataFrame:
+def recovery_drill(records: DataFrame, log_folder: str | None = None) -> DataFrame:
     """Run the production job through a crash and a rescale, and return every record in its two outputs.
 
     The first run gets a third of the feed and crashes between writing its last batch and saving its progress. The
     second redoes that batch and takes the next third. The third takes the rest with another number of tasks.
+    The feed's files are not numbered, so each batch is dealt out over the tasks as that of a live feed is.
     """
     spark = records.sparkSession
     drill = scratch(spark, _JOB_ID)
@@ -26,7 +28,7 @@ def recovery_drill(records: DataFrame) -> DataFrame:
     tasks = spark.sparkContext.defaultParallelism
     settings = JobSettings(drill.name, drill.path("state"), commit_interval=None, parallelism=tasks)
 
-    with Replay(records) as replay:
+    with Replay(records, numbered=False) as replay, JobMonitor(spark, settings.job_id, log_folder):
         third = replay.batches // 3
         final_bars_job(spark, replay.release(third), bars, dead, settings).run()
         for query in (BARS, DEAD_LETTERS):

@@ -1,9 +1,10 @@
 """Jobs that keep a stored table current.
 
-No tick is too late for these, so nothing could ever leave a state store. The table itself is the state: each batch
-is aggregated, and merged into the periods of the table that it touches.
+No tick is too late for these, so nothing could ever leave a state store. The table itself is the state. A batch adds
+only its own changes, in a form that merges with any others in any order; readers and compaction fold them together.
 """
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,111 +12,138 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.columns import ARRIVAL_ORDER, BAR_KEY, EVENT_ORDER, PRICES
 from barsmith.functions.prices import PriceRule
-from barsmith.functions.times import DAY, MINUTE, micros, shifted
+from barsmith.functions.times import DAY, MINUTE, shifted
 from barsmith.operators import partial_bars as partials
-from barsmith.operators.codec import decode_messages, last_usable_messages
-from barsmith.operators.history import distinct_bars
+from barsmith.operators.codec import decode_messages, last_versions, unusable_messages
 from barsmith.operators.ticks import routing_counts, symbol_ticks
 from barsmith.session import cached
-from barsmith.sinks.tables import AppendTable, Batch, PeriodTable, SnapshotTable
+from barsmith.sinks.tables import AppendTable, Batch, MergedTable, Transform
 from barsmith.sources.feeds import Feed
+from barsmith.staging import staged
 from barsmith.streaming.job import JobSettings, StreamJob, per_batch_job
 
 
-def bar_upsert_job(spark: SparkSession, feed: Feed, table: PeriodTable, settings: JobSettings) -> StreamJob:
-    """One-minute bars per symbol, which late ticks correct."""
+@dataclass(frozen=True)
+class LiveTable:
+    """A kind of table: the ``changes`` that records make, how to ``fold`` changes, and the ``view`` for readers."""
 
-    def apply(ticks: DataFrame, batch: Batch) -> None:
-        table.merge(partials.partial_bars(ticks, ARRIVAL_ORDER), BAR_KEY, partials.upsert_partials, batch)
+    changes: Transform
+    fold: Transform
+    view: Transform
 
-    return per_batch_job(symbol_ticks(feed.stream(spark), PriceRule.POSITIVE), settings, "upsert", apply)
+    def job(self, spark: SparkSession, feed: Feed, path: str, settings: JobSettings) -> StreamJob:
+        table = MergedTable(spark, path, self.fold)
 
+        def apply(records: DataFrame, batch: Batch) -> None:
+            table.append(self.changes(records), batch)
 
-def sliding_bars_job(
-    spark: SparkSession,
-    feed: Feed,
-    table: PeriodTable,
-    settings: JobSettings,
-    length: timedelta = 5 * MINUTE,
-    step: timedelta = MINUTE,
-) -> StreamJob:
+        return per_batch_job(feed.stream(spark), settings, "upsert", apply)
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        return self.view(MergedTable(spark, path, self.fold).read())
+
+
+def minute_bars() -> LiveTable:
+    """One-minute bars per symbol, which late ticks correct."""
+    return LiveTable(
+        lambda records: partials.partial_bars(symbol_ticks(records, PriceRule.POSITIVE), ARRIVAL_ORDER),
+        partials.merge_partials,
+        lambda bars: bars.select(*BAR_KEY, *PRICES, "tick_count"),
+    )
+
+
+def sliding_bars(length: timedelta = 5 * MINUTE, step: timedelta = MINUTE) -> LiveTable:
     """Overlapping event-time bars per symbol. Partial bars, not ticks, are copied into the overlapping windows."""
 
-    def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return partials.upsert_partials(stored, changes).withColumn("window_end", shifted("window_start", length))
+    def changes(records: DataFrame) -> DataFrame:
+        steps = partials.partial_bars(symbol_ticks(records, size=step), EVENT_ORDER)
+        return partials.spread_over_sliding_windows(steps, length, step)
 
-    def apply(ticks: DataFrame, batch: Batch) -> None:
-        steps = partials.partial_bars(ticks, EVENT_ORDER)
-        table.merge(partials.spread_over_sliding_windows(steps, length, step), BAR_KEY, upsert, batch)
+    def view(bars: DataFrame) -> DataFrame:
+        return bars.select(*BAR_KEY, shifted("window_start", length).alias("window_end"), *PRICES, "tick_count")
 
-    return per_batch_job(symbol_ticks(feed.stream(spark), size=step), settings, "sliding", apply)
+    return LiveTable(changes, partials.merge_partials, view)
 
 
-def session_bars_job(
-    spark: SparkSession, feed: Feed, table: PeriodTable, settings: JobSettings, gap: timedelta = 5 * MINUTE
-) -> StreamJob:
-    """One bar per burst of trading. Only sessions that end late enough to meet the batch's ticks are rewritten."""
-    if table.time != "session_end":
-        raise ValueError("a session table must be split by session_end")
+def session_bars(gap: timedelta = 5 * MINUTE) -> LiveTable:
+    """One bar per burst of trading. A late tick between two sessions folds them into one."""
+    return LiveTable(
+        lambda records: partials.burst_partials(symbol_ticks(records), gap),
+        lambda bursts: partials.merge_sessions(bursts, gap),
+        lambda sessions: sessions.select("symbol", "session_start", "session_end", *PRICES, "tick_count"),
+    )
 
-    def apply(ticks: DataFrame, batch: Batch) -> None:
-        with cached(partials.burst_partials(ticks, gap)) as pieces:
-            earliest = pieces.agg(F.unix_micros(F.min("first_tick.event_time"))).first()[0]
-            stored = [] if earliest is None else table.periods()
-            in_reach = [period for period in stored if period >= table.period_of(earliest - micros(gap))]
-            if in_reach:
-                pieces = partials.stacked(table.read_periods(in_reach), pieces)
-            table.rewrite(in_reach, partials.merge_sessions(pieces, gap), batch)
 
-    return per_batch_job(symbol_ticks(feed.stream(spark)), settings, "sessions", apply)
+def route_counts() -> LiveTable:
+    """Counts of dead, rejected and valid records per partition and hour."""
+    keys = ("partition_id", "hour_start")
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts.columns if name not in keys))
+
+    return LiveTable(routing_counts, add_up, lambda counts: counts)
 
 
 def ticker_board_job(
-    spark: SparkSession, feed: Feed, board: SnapshotTable, settings: JobSettings, span: timedelta = DAY
+    spark: SparkSession, feed: Feed, path: str, settings: JobSettings, span: timedelta = DAY
 ) -> StreamJob:
-    """Each symbol's last price, with open, high and low over its latest ``span``. Older minutes are forgotten."""
-    memory = SnapshotTable(spark, settings.state_path(spark, "recent-minutes"))
+    """Each symbol's last price, with open, high and low over its latest ``span``.
+
+    A batch renews the rows of its own symbols. Older minutes are forgotten whenever the job's memory is compacted.
+    """
+
+    def recent(minutes: DataFrame) -> DataFrame:
+        return partials.latest_minutes(partials.merge_partials(minutes), span)
+
+    memory = MergedTable(spark, settings.state_path(spark, "recent-minutes"), recent)
+    board = MergedTable(spark, path, _newest_per_symbol)
 
     def apply(ticks: DataFrame, batch: Batch) -> None:
-        minutes = partials.partial_bars(ticks, EVENT_ORDER)
-        if memory.exists():
-            minutes = partials.upsert_partials(memory.read(), minutes).select(*minutes.columns)
-        with cached(minutes):
-            recent = memory.replace(partials.latest_minutes(minutes, span), batch)
-        totals = partials.merge_partials(recent, ["symbol"]).withColumn("last_time", F.col("last_tick.event_time"))
-        board.replace(totals.select("symbol", "last_time", *PRICES, "tick_count"), batch)
+        with staged(partials.partial_bars(ticks, EVENT_ORDER), "board-minutes") as minutes:
+            memory.append(minutes.rows, batch)
+            touched = memory.changes().join(minutes.join_side().select("symbol"), "symbol", "left_semi")
+            totals = partials.merge_partials(recent(touched), ["symbol"]).withColumns(
+                {"last_time": F.col("last_tick.event_time"), "version": F.lit(board.version()).cast("long")}
+            )
+            board.append(totals.select("symbol", "version", "last_time", *PRICES, "tick_count"), batch)
 
     return per_batch_job(symbol_ticks(feed.stream(spark)), settings, "board", apply)
 
 
-def routing_counts_job(spark: SparkSession, feed: Feed, table: PeriodTable, settings: JobSettings) -> StreamJob:
-    """Counts of dead, rejected and valid records per partition and hour, in a table split by ``hour_start``."""
-    keys = ["partition_id", "hour_start"]
-
-    def add_up(stored: DataFrame, counts: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in counts.columns if name not in keys)
-        return counts.unionByName(stored).groupBy(*keys).agg(*sums)
+def read_board(spark: SparkSession, path: str) -> DataFrame:
+    return MergedTable(spark, path, _newest_per_symbol).read().drop("version")
 
-    def apply(records: DataFrame, batch: Batch) -> None:
-        table.merge(routing_counts(records), keys, add_up, batch)
 
-    records = feed.stream(spark).select("partition_id", "received_at", "price_text")
-    return per_batch_job(records, settings, "counts", apply)
+def _newest_per_symbol(rows: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct(*rows.drop("symbol").columns), "version")
+    return rows.groupBy("symbol").agg(newest.alias("newest")).select("symbol", "newest.*")
 
 
 def topic_merge_job(
-    history: DataFrame, feed: Feed, table: PeriodTable, quarantine: AppendTable, settings: JobSettings
+    history: DataFrame, feed: Feed, path: str, quarantine: AppendTable, settings: JobSettings
 ) -> StreamJob:
     """Apply a feed of bar updates to a table that starts as ``history``: text sets a bar, null withdraws it."""
+    table = MergedTable(history.sparkSession, path, _last_per_bar)
+    messages = decode_messages(feed.stream(history.sparkSession))
     if not table.exists():
-        table.replace(distinct_bars(history).select(*BAR_KEY, *PRICES, F.lit("history").alias("origin")))
-
-    def published(_replaced: DataFrame, changes: DataFrame) -> DataFrame:
-        return changes.where(F.col("status") == "ok").select(*BAR_KEY, *PRICES, F.lit("topic").alias("origin"))
+        # Without a place in the feed, a stored bar comes before every message.
+        nowhere = {name: F.lit(None).cast(messages.schema[name].dataType) for name in ARRIVAL_ORDER}
+        table.append(history.withColumns(nowhere | {"status": F.lit("stored")}))
 
     def apply(decoded: DataFrame, batch: Batch) -> None:
-        unusable = decoded.where(F.col("reason").isNotNull())
-        quarantine.append(unusable.select(*ARRIVAL_ORDER, "symbol", "minute_key", "bar_text", "reason"), batch)
-        table.merge(last_usable_messages(decoded), BAR_KEY, published, batch)
+        with cached(decoded):
+            quarantine.append(unusable_messages(decoded), batch)
+            table.append(decoded.where(F.col("reason").isNull()), batch)
+
+    return per_batch_job(messages, settings, "merge", apply)
+
+
+def read_merged_bars(spark: SparkSession, path: str) -> DataFrame:
+    """The table of ``topic_merge_job``, with whether each bar's ``origin`` is the history or the topic."""
+    bars = MergedTable(spark, path, _last_per_bar).read().where(F.col("status") != "withdrawn")
+    origin = F.when(F.col("status") == "stored", "history").otherwise("topic")
+    return bars.select(*BAR_KEY, *PRICES, origin.alias("origin"))
+
 
-    return per_batch_job(decode_messages(feed.stream(history.sparkSession)), settings, "merge", apply)
+def _last_per_bar(versions: DataFrame) -> DataFrame:
+    return last_versions(versions, *PRICES, "status")

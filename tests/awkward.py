@@ -73,6 +73,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         "bar_lookups": _lookups(rng, bars),
         "events": _events(rng),
     }
+    tables["tick_corrections"] = _corrections(rng, ticks)
     for rows in tables.values():
         rng.shuffle(rows)
     return write_tables(folder, **tables)
@@ -97,6 +98,14 @@ def _ticks(rng: random.Random) -> list[tuple]:
     return rows
 
 
+def _corrections(rng: random.Random, ticks: list[tuple]) -> list[tuple]:
+    named = [tick[:2] for tick in rng.choices(ticks, k=1500)] + [(99, 1)]
+    named += [next(tick[:2] for tick in ticks if tick[2] and tick[3] is None)] * 300
+    values = [*ODD_PRICES, *["99.5", "100.5"] * 10]
+    rows = [(*record, rng.choice(values), START + rng.randrange(3) * HOUR) for record in named]
+    return rows + rng.choices(rows, k=60)
+
+
 def _lines(rng: random.Random, ticks: list[tuple]) -> list[tuple]:
     texts = list(ODD_LINES)
     for _, _, symbol, price, time, _ in rng.choices(ticks, k=700):

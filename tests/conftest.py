@@ -49,13 +49,18 @@ def any_session(request) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_root() -> str:
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder with sf0.001 and sf0.01")
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_dir(data_root) -> str:
+    return f"{data_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_dir(data_root) -> str:
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsmith.functions.columns import BAR_KEY, PRICES
-from barsmith.jobs import backfill, files, maintenance
+from barsmith.jobs import backfill, files, maintenance, reports
+from barsmith.jobs.redrive import redrive
 from barsmith.operators.codec import decode_lenient
 from barsmith.operators.exports import parse_lines, time_check
 from barsmith.operators.history import distinct_bars
 from barsmith.plans.plain_sql import plain_sql
 from barsmith.plans.topic import queries as topic
+from barsmith.session import session_settings
 from barsmith.sinks.tables import AppendTable, PeriodTable, SnapshotTable
 from barsmith.sources.datasets import read_table
 from barsmith.sources.line_files import read_lines
@@ -56,12 +58,14 @@ def test_spikes_are_quarantined_with_their_medians(spark, tmp_path):
     assert as_rows(stored(spark, tmp_path / "spikes").select("log_offset", "price", "median")) == [(2, 99.0, 10.05)]
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(cramped, tmp_path):
+def test_lines_are_numbered_across_splits_even_if_the_parallelism_changes(cramped, tmp_path):
     contents = {"a b+c%41.jsonl": [f"line {number}" * (number % 4) for number in range(9000)], "short": ["only\r"]}
     for name, lines in contents.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n", newline="")
     expected = [(name, number, text) for name, lines in contents.items() for number, text in enumerate(lines, 1)]
-    assert_same_rows(read_lines(cramped, str(tmp_path)), expected)
+    lines = read_lines(cramped, str(tmp_path))
+    with session_settings(cramped, {"spark.sql.files.maxPartitionBytes": "33000"}):
+        assert_same_rows(lines, expected)
 
 
 def test_ingest_adds_only_what_is_new_and_quarantines_bad_lines(spark, tmp_path):
@@ -81,6 +85,8 @@ def test_exporting_again_replaces_bars_quarantine_and_dead_letters(spark, awkwar
     for _ in range(2):
         bars = files.export_bars(read_table(spark, awkward_dir, "tick_lines"), str(tmp_path))
     assert_matches_sql(bars, awkward_dir, plain_sql(topic.file_bars_export))
+    as_any_reader = spark.read.options(header=True, multiLine=True, escape='"', recursiveFileLookup=True)
+    assert as_any_reader.csv(f"{tmp_path}/bars").count() == bars.count()
     good = "SELECT file_name, line_no FROM export_records WHERE event_time IS NOT NULL"
     bad = select(awkward_dir, f"SELECT file_name, line_no FROM tick_lines EXCEPT {good}")
     assert_same_rows(stored(spark, tmp_path / "quarantine").select("file_name", "line_no"), bad)
@@ -106,12 +112,14 @@ def test_failing_modes_name_the_record(spark):
         decode_lenient(frame(spark, "bar_messages", [(2, 41, "A", None, "1,2,3", at(0))]), fail_on_error=True).count()
 
 
-def test_daily_loads_resume_after_the_last_finished_one(spark, small_dir, tmp_path):
+def test_daily_loads_resume_where_the_last_ended_even_in_mid_day(spark, small_dir, tmp_path):
     records = read_table(spark, small_dir, "ticks")
     days = select(small_dir, "SELECT DISTINCT date_trunc('day', received_at) FROM ticks ORDER BY 1")
     first_day = records.where(F.unix_micros("received_at") < days[1][0])
-    runs = (first_day, records, records)
-    assert [maintenance.load_new_days(run, PeriodTable(spark, str(tmp_path))) for run in runs] == [1, len(days) - 1, 0]
+    until_noon = records.where(F.unix_micros("received_at") < (days[1][0] + days[2][0]) // 2)
+    runs = (first_day, until_noon, until_noon, records, records)
+    loads = [maintenance.load_new_days(run, PeriodTable(spark, str(tmp_path))) for run in runs]
+    assert loads == [1, 1, 0, len(days) - 1, 0]
     bars = PeriodTable(spark, str(tmp_path)).read().select(*BAR_KEY, *PRICES, "tick_count", "load_count")
     assert_matches_sql(bars, small_dir, plain_sql(topic.incremental_bar_merge))
 
@@ -124,6 +132,50 @@ def test_expiry_counts_what_it_removes_and_removes_it_once(spark, awkward_dir, t
     assert removed[0] > 0
 
 
+def test_a_purging_expiry_frees_the_storage(spark, awkward_dir, tmp_path):
+    table = PeriodTable(spark, str(tmp_path))
+    table.replace(distinct_bars(read_table(spark, awkward_dir, "bar_history")))
+    assert maintenance.expire_bars(table, purge=True) > 0
+    assert spark.read.parquet(*map(str, tmp_path.rglob("*.parquet"))).count() == table.read().count()
+
+
+def test_a_record_is_redriven_once_across_a_crash_reruns_and_later_corrections(spark, tmp_path, monkeypatch):
+    ticks = arriving([(0, "2"), (1, "x"), (2, "3"), (60, None)]) + arriving([(0, "x")], None, first_offset=4)
+    offered = [(1, "9", 5), (1, "9", 5), (1, "8", 6), (1, "0", 1), (0, "7", 1), (4, "7", 1), (77, "7", 1)]
+    records, later = frame(spark, "ticks", ticks), [(1, "5", 2), (3, "4", 9)]
+
+    def run(corrections):
+        rows = [(0, offset, text, at(second)) for offset, text, second in corrections]
+        return redrive(records, frame(spark, "tick_corrections", rows), str(tmp_path))
+
+    with monkeypatch.context() as crash, pytest.raises(ZeroDivisionError):
+        crash.setattr(PeriodTable, "merge", lambda *_: 1 / 0)
+        run(offered)
+    for _ in range(2):
+        bars = run(offered + later).select(*PRICES, "tick_count", "redriven_count")
+        assert_same_rows(bars, [(2.0, 9.0, 2.0, 3.0, 3, 1), (4.0, 4.0, 4.0, 4.0, 1, 1)])
+    assert as_rows(stored(spark, tmp_path / "quarantine").select("log_offset", "price_text", "reason")) == [
+        (0, "7", "record_is_valid"),
+        (1, "0", "invalid_value"),
+        (1, "5", "already_corrected"),
+        (1, "8", "already_corrected"),
+        (1, "9", "repeated"),
+        (4, "7", "no_symbol"),
+        (77, "7", "unknown_record"),
+    ]
+
+
+def test_a_silence_is_split_into_stall_and_outage_with_its_late_ticks(spark, tmp_path):
+    # Partition, second of the event and second of receipt. Nothing is live in minutes 3 and 4.
+    ticks = [(0, 0, 0), (1, 1, 1), (0, 60, 60), (0, 120, 120), (1, 70, 300), (1, 130, 301), (1, 80, 302), (1, 303, 303)]
+    rows = [(partition, no, "A", "1", at(event), at(receipt)) for no, (partition, event, receipt) in enumerate(ticks)]
+    runs = reports.report_stalls(frame(spark, "ticks", rows), str(tmp_path))
+    minutes = ((F.unix_seconds(name) - int(ORIGIN.timestamp())) / 60 for name in ("start_time", "end_time"))
+    found = runs.select("partition_id", *minutes, "kind", "held_count", "late_count")
+    assert_same_rows(found, [(1, 1.0, 3.0, "stall", 2, 1), (1, 3.0, 5.0, "outage", 0, 0)])
+    assert as_rows(stored(spark, tmp_path / "late-ticks").select("log_offset", "kind")) == [(4, "stall")]
+
+
 def test_an_unreadable_last_version_is_quarantined_and_not_replaced_by_an_older_one(spark, tmp_path):
     versions = [("lost", "1,1,1,1"), ("lost", "1,2"), ("kept", "1,2"), ("kept", "2,2,2,2"), ("gone", None)]
     log = [(0, offset, symbol, at(0), text, at(offset)) for offset, (symbol, text) in enumerate(versions)]

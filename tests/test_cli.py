@@ -7,8 +7,9 @@ import pytest
 from barsmith.cli.environment import Environment
 from barsmith.cli.live_jobs import LIVE_JOBS
 from barsmith.cli.main import main
+from barsmith.sinks.exports import read_export
 from barsmith.sinks.streams import TopicSink
-from barsmith.sinks.tables import SnapshotTable, TextTable
+from barsmith.sinks.tables import SnapshotTable
 from barsmith.sources.datasets import table_path
 from barsmith.sources.feeds import TopicFeed
 from barsmith.streaming.exact_bars import Windowing
@@ -44,6 +45,7 @@ def test_every_live_job_can_be_set_up_from_the_environment(spark, empty_dir, tmp
         "HISTORY_DIR": table_path(empty_dir, "bar_history"),
         "COMMITS_DIR": table_path(empty_dir, "offset_commits"),
         "READER_GROUP": "archiver",
+        "SOURCE_PARTITIONS": "0,1",
     }
     assert LIVE_JOBS[name](spark, Environment(name, inputs | outputs)).settings.job_id == name
 
@@ -71,7 +73,7 @@ def test_export_from_a_folder_of_files(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "one.jsonl").write_text('{"partition":0,"offset":0,"key":"","value":"2","timestamp":0}\n')
     main(["export", f"{tmp_path}/in", f"{tmp_path}/out"])
-    bars = TextTable(spark, f"{tmp_path}/out/bars").read()
+    bars = read_export(spark, f"{tmp_path}/out/bars")
     assert as_rows(bars) == [("", "1970-01-01T00:00", "2.000000,2.000000,2.000000,2.000000")]
 
 

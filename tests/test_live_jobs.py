@@ -8,6 +8,7 @@ from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -18,16 +19,29 @@ from barsmith.operators.alerts import current_silences
 from barsmith.plans.live import queries as live
 from barsmith.plans.plain_sql import plain_sql
 from barsmith.session import session_settings
+from barsmith.sinks import tables
 from barsmith.sinks.streams import FolderSink
-from barsmith.sinks.tables import AppendTable, PeriodTable, SnapshotTable
+from barsmith.sinks.tables import AppendTable, ForeignOutputError, SnapshotTable
 from barsmith.sources.datasets import read_table
 from barsmith.streaming import bar_jobs, record_jobs, table_jobs
 from barsmith.streaming.exact_bars import Windowing
 from barsmith.streaming.job import StreamJob, ask_to_stop
 from barsmith.streaming.monitor import JobMonitor, read_job_log
+from barsmith.streaming.partition_clocks import partition_clock_job
+from barsmith.streaming.recovery import recovery_drill
+from barsmith.streaming.reject_warnings import warning_table
 from tests.compare import as_rows, assert_matches_sql, assert_same_rows, duck, select
 from tests.rows import ORIGIN, Inbox, arriving, at, in_arrival_order, lose_last_commits
 
+# Each job that keeps a table current, how to read the table, and the query that it answers.
+TABLE_JOBS = [
+    (table_jobs.minute_bars().job, table_jobs.minute_bars().read, live.bar_upsert_stream),
+    (table_jobs.sliding_bars().job, table_jobs.sliding_bars().read, live.sliding_bars_stream),
+    (table_jobs.session_bars().job, table_jobs.session_bars().read, live.session_bars_stream),
+    (table_jobs.route_counts().job, table_jobs.route_counts().read, live.routing_counts_stream),
+    (table_jobs.ticker_board_job, table_jobs.read_board, live.ticker_board_stream),
+]
+
 
 def received(*records: tuple[float, str, str]) -> list[tuple]:
     """Records from (second of receipt, symbol, price text), all with the same event time."""
@@ -48,10 +62,11 @@ class TestCrashAndRestart:
     """Each job gets a third of the feed, crashes, gets the rest, and must end up where an unbroken run does."""
 
     @pytest.fixture
-    def interrupted(self, awkward_dir, tmp_path, job_settings):
+    def interrupted(self, awkward_dir, tmp_path, job_settings, monkeypatch):
         def run(job, table: str = "ticks", shuffled: bool = False) -> None:
             records, inbox = in_arrival_order(awkward_dir, table), Inbox(tmp_path / "in", table)
             if shuffled:
+                monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 2)
                 records = records.take(random.Random(2).sample(range(len(records)), len(records)))
             inbox.deliver(records[: len(records) // 3])
             job(inbox.feed, job_settings).run()
@@ -104,36 +119,40 @@ class TestCrashAndRestart:
         assert_like(bars.read(spark), live.resume_from_state_stream)
         assert lost.read().count() > 0
 
-    @pytest.mark.parametrize(
-        ("job", "query", "time"),
-        [
-            (table_jobs.bar_upsert_job, live.bar_upsert_stream, "window_start"),
-            (table_jobs.sliding_bars_job, live.sliding_bars_stream, "window_start"),
-            (table_jobs.session_bars_job, live.session_bars_stream, "session_end"),
-            (table_jobs.routing_counts_job, live.routing_counts_stream, "hour_start"),
-        ],
-    )
-    @pytest.mark.parametrize("shuffled", [False, True])
-    def test_tables(self, spark, out, interrupted, assert_like, job, query, time, shuffled):
-        interrupted(lambda feed, settings: job(spark, feed, PeriodTable(spark, out, time), settings), shuffled=shuffled)
-        assert_like(PeriodTable(spark, out, time).read(), query)
+    @pytest.mark.parametrize(("job", "read", "query"), TABLE_JOBS)
+    @pytest.mark.parametrize("shuffled", [False, True], ids=["in order", "shuffled and compacted"])
+    def test_tables(self, spark, out, interrupted, assert_like, job, read, query, shuffled):
+        interrupted(lambda feed, settings: job(spark, feed, out, settings), shuffled=shuffled)
+        assert_like(read(spark, out), query)
+
+    def test_partition_clocks(self, spark, out, interrupted, assert_like):
+        def job(feed, settings):
+            bars, dead = AppendTable(spark, f"{out}/bars"), FolderSink(f"{out}/dead")
+            return partition_clock_job(spark, feed, [0, 1, 40], bars, dead, settings)
+
+        interrupted(job)
+        assert_like(AppendTable(spark, f"{out}/bars").read(), live.partition_clock_bars_stream)
+        assert_like(FolderSink(f"{out}/dead").read(spark), live.dead_letter_stream)
+
+    def test_warnings(self, spark, out, interrupted, assert_like):
+        bars, dead = FolderSink(f"{out}/bars"), FolderSink(f"{out}/dead")
 
-    @pytest.mark.parametrize("shuffled", [False, True])
-    def test_board(self, spark, out, interrupted, assert_like, shuffled):
         def job(feed, settings):
-            return table_jobs.ticker_board_job(spark, feed, SnapshotTable(spark, out), settings)
+            warnings = warning_table(spark, f"{out}/warnings")
+            return bar_jobs.final_bars_job(spark, feed, bars, dead, settings, warnings=warnings)
 
-        interrupted(job, shuffled=shuffled)
-        assert_like(SnapshotTable(spark, out).read(), live.ticker_board_stream)
+        interrupted(job)
+        assert_like(warning_table(spark, f"{out}/warnings").read(), live.reject_warnings_stream)
+        assert_like(bars.read(spark), live.final_bars_stream)
 
     def test_topic_merge(self, spark, out, awkward_dir, interrupted, assert_like):
         def outputs():
-            return PeriodTable(spark, f"{out}/bars"), AppendTable(spark, f"{out}/quarantine")
+            return f"{out}/bars", AppendTable(spark, f"{out}/quarantine")
 
         history = read_table(spark, awkward_dir, "bar_history")
         interrupted(lambda feed, run: table_jobs.topic_merge_job(history, feed, *outputs(), run), "bar_messages")
         bars, quarantine = outputs()
-        assert_like(bars.read(), live.bar_topic_merge_stream)
+        assert_like(table_jobs.read_merged_bars(spark, bars), live.bar_topic_merge_stream)
         unusable = """
             SELECT log_offset, if(window_start IS NULL, 'bad_key', 'unreadable_text')
             FROM parsed_messages
@@ -171,6 +190,65 @@ class TestCrashAndRestart:
         assert all(saved[partition] > last for partition, last in ends)
 
 
+@pytest.mark.parametrize(("job", "read", "query"), TABLE_JOBS)
+def test_a_batch_of_two_ticks_writes_a_few_rows_however_large_the_table(
+    spark, awkward_dir, tmp_path, inbox, out, job_settings, job, read, query
+):
+    def written() -> set[Path]:
+        return {path for folder in (out, job_settings.state_dir) for path in Path(folder).rglob("*.parquet")}
+
+    records = in_arrival_order(awkward_dir)
+    inbox.deliver(records)
+    job(spark, inbox.feed, out, job_settings).run()
+    before, first, last = written(), records["received_at"][0].as_py(), records["received_at"][-1].as_py()
+    inbox.deliver([(0, 1, "HOT", "100", last, last), (0, 2, "HOT", "100", first, last)])
+    job(spark, inbox.feed, out, job_settings).run()
+    assert 0 < sum(pq.read_metadata(path).num_rows for path in written() - before) <= 10
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        table_jobs.minute_bars().job,
+        lambda spark, feed, out, settings: bar_jobs.dead_letter_job(spark, feed, FolderSink(out), settings),
+    ],
+    ids=["table", "folder"],
+)
+def test_a_new_checkpoint_over_an_old_output_fails(spark, inbox, out, tmp_path, job_settings, job):
+    inbox.deliver(arriving([(0, "1"), (1, None)]))
+    job(spark, inbox.feed, out, job_settings).run()
+    with pytest.raises((ForeignOutputError, StreamingQueryException), match="another checkpoint"):
+        job(spark, inbox.feed, out, replace(job_settings, state_dir=str(tmp_path / "new-state"))).run()
+
+
+def test_the_recovery_drill_really_changes_the_number_of_tasks(spark, small_dir, out):
+    outputs = recovery_drill(read_table(spark, small_dir, "ticks"), log_folder=out)
+    assert_matches_sql(outputs, small_dir, plain_sql(live.final_bars_restart))
+    batches = read_job_log(spark, out).where("query_name = 'bars' AND event = 'batch'").orderBy("event_no")
+    # The redone batch runs no task, because the output already has it.
+    assert [(row.batch_id, row.stretch_count) for row in batches.collect()] == [(0, 4), (0, 0), (1, 4), (2, 2)]
+
+
+def test_the_job_log_accounts_for_every_record(spark, small_dir, caplog):
+    caplog.set_level(logging.INFO, "barsmith")
+    events = live.job_progress_monitor(spark, small_dir)
+    totals = events.agg(*map(F.sum, ("record_count", "unparseable_count", "non_positive_count")))
+    counts = "count_if(price > 0 OR is_blank), count_if(price IS NULL AND NOT is_blank), count_if(price <= 0)"
+    assert as_rows(totals) == select(small_dir, f"SELECT {counts} FROM parsed_ticks")
+    assert as_rows(events.groupBy("event").count()) == [("batch", 6), ("started", 2), ("stopped", 2)]
+    assert all(said in caplog.text for said in ("source FolderFeed", "outputs [FolderSink", "state folder", "dropped"))
+
+
+def test_a_warning_is_raised_at_once_and_completed_by_a_valid_price(spark, inbox, out, job_settings):
+    sinks, warnings = (FolderSink(f"{out}/bars"), FolderSink(f"{out}/dead")), warning_table(spark, f"{out}/warnings")
+    batches = [(0, None, "1"), (1, None, "1,5"), (2, "B", "1")], [(3, None, " "), (4, None, "0"), (5, None, "NaN")]
+    for records, expected in zip(batches, [(1, 1, 0, None), (1, 1, 1, at(5).timestamp())], strict=True):
+        inbox.deliver(received(*records))
+        bar_jobs.final_bars_job(spark, inbox.feed, *sinks, job_settings, warnings=warnings).run()
+        columns = ("log_offset", "unparseable_count", "non_positive_count", F.unix_seconds("recovered_at"))
+        assert as_rows(warnings.read().select(*columns)) == [expected]
+
+
 def test_replayed_files_may_be_read_in_several_splits(spark, medium_dir):
     small_splits = {"parquet.block.size": "50000", "spark.sql.files.maxPartitionBytes": "50000"}
     with session_settings(spark, small_splits):

@@ -5,17 +5,15 @@ from dataclasses import dataclass
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.functions.columns import BAR_KEY, PRICES
 from barsmith.jobs.backfill import backfill_bars
 from barsmith.plans.live import queries as live
 from barsmith.plans.plain_sql import plain_sql
 from barsmith.plans.topic import queries as topic
 from barsmith.sinks.streams import FolderSink
-from barsmith.sinks.tables import PeriodTable
 from barsmith.sources.datasets import read_table
 from barsmith.sources.feeds import Feed
 from barsmith.streaming.bar_jobs import symbol_bars_job
-from barsmith.streaming.table_jobs import bar_upsert_job
+from barsmith.streaming.table_jobs import minute_bars
 from tests.compare import assert_matches_sql
 from tests.rows import Inbox, in_arrival_order
 
@@ -37,6 +35,9 @@ class DyingFeed:
     def stream(self, spark: SparkSession) -> DataFrame:
         return dying_once(self.feed.stream(spark))
 
+    def interleave(self, records: DataFrame) -> DataFrame:
+        return self.feed.interleave(records)
+
 
 def in_two_batches(data_dir: str, folder) -> DyingFeed:
     records, inbox = in_arrival_order(data_dir), Inbox(folder)
@@ -58,7 +59,6 @@ def test_published_bars_and_dead_letters(cramped, awkward_dir, tmp_path, job_set
 
 
 def test_upserted_table(cramped, awkward_dir, tmp_path, job_settings):
-    table = PeriodTable(cramped, str(tmp_path / "bars"))
-    bar_upsert_job(cramped, in_two_batches(awkward_dir, tmp_path / "in"), table, job_settings).run()
-    bars = table.read().select(*BAR_KEY, *PRICES, "tick_count")
+    minute_bars().job(cramped, in_two_batches(awkward_dir, tmp_path / "in"), f"{tmp_path}/bars", job_settings).run()
+    bars = minute_bars().read(cramped, f"{tmp_path}/bars")
     assert_matches_sql(bars, awkward_dir, plain_sql(live.bar_upsert_stream))

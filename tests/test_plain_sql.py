@@ -13,7 +13,7 @@ from tests.limits import CRAMPED
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if has_plain_sql(query)]
 # These add up floats, in an order that differs between engines.
-SUMMING = {"moving_bands", "daily_volatility", "correlated_pairs", "time_weighted_price"}
+SUMMING = {"moving_bands", "daily_volatility", "correlated_pairs", "time_weighted_price", "market_index"}
 
 
 @pytest.fixture(scope="module")

@@ -6,8 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from barsmith.folders import shared_root
-from barsmith.sinks.tables import KEPT_VERSIONS, AppendTable, Batch, PeriodTable, SnapshotTable, TextTable
+from barsmith.folders import Folder, scratch_scope, shared_root, state_root
+from barsmith.sinks import tables
+from barsmith.sinks.exports import export_csv
+from barsmith.sinks.tables import KEPT_VERSIONS, AppendTable, Batch, ForeignOutputError, PeriodTable, SnapshotTable
 from barsmith.staging import materialize
 from tests.compare import as_rows, assert_same_rows
 
@@ -38,6 +40,25 @@ def test_each_writer_appends_each_batch_once(spark, tmp_path):
     assert content(AppendTable(spark, str(tmp_path))) == [0, 2, 3]
 
 
+def test_a_writer_with_a_new_checkpoint_is_refused(spark, tmp_path):
+    AppendTable(spark, str(tmp_path)).append(numbers(spark, 0), Batch("job", 5, "old"))
+    with pytest.raises(ForeignOutputError):
+        AppendTable(spark, str(tmp_path)).append(numbers(spark, 1), Batch("job", 0, "new"))
+
+
+def test_a_read_after_many_batches_opens_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 3)
+    writer = AppendTable(spark, str(tmp_path))
+    for value in range(3**3 + 3**2 + 2):
+        writer.append(numbers(spark, value), Batch("job", value))
+    probes, exists = [], Folder.exists
+    monkeypatch.setattr(Folder, "exists", lambda *place: probes.append(place) or exists(*place))
+    rows = AppendTable(spark, str(tmp_path)).read()
+    assert len({name for _, name in probes}) == 2 and len({Path(path).parent for path in rows.inputFiles()}) == 4
+    assert sorted(row.n for row in rows.collect()) == list(range(38))
+    assert len(list(tmp_path.iterdir())) < 2 * KEPT_VERSIONS
+
+
 def test_a_merge_rewrites_only_the_periods_it_touches(spark, tmp_path):
     table = PeriodTable(spark, str(tmp_path))
     table.replace(numbers(spark, -1, 0, 1))
@@ -85,9 +106,22 @@ def test_reading_a_table_that_was_never_written_says_so(spark, tmp_path):
         AppendTable(spark, str(tmp_path / "nothing")).read()
 
 
-def test_text_tables_return_any_text_unchanged(spark, tmp_path):
+def test_exports_return_any_text_unchanged(spark, tmp_path):
     texts = [(text,) for text in ("", " a ", 'say "a,b"', "two\nlines", "\r\n", "#note", "back\\", "null", "試")]
-    assert_same_rows(TextTable(spark, str(tmp_path)).replace(spark.createDataFrame(texts, "text string")), texts)
+    assert_same_rows(export_csv(spark.createDataFrame(texts, "text string"), str(tmp_path), "texts"), texts)
+
+
+def test_an_export_leaves_a_stranger_s_folder_alone(spark, tmp_path):
+    (tmp_path / "texts").mkdir()
+    with pytest.raises(FileExistsError):
+        export_csv(numbers(spark, 1), str(tmp_path), "texts")
+
+
+def test_a_scope_removes_just_the_scratch_data_made_in_it(spark):
+    outside = materialize(numbers(spark, 1), "test").inputFiles()[0]
+    with scratch_scope():
+        inside = materialize(numbers(spark, 2), "test").inputFiles()[0]
+    assert (Folder(spark, outside).exists(), Folder(spark, inside).exists()) == (True, False)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -96,8 +130,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert as_rows(stored.select("n")) == [(7,)]
 
 
+def unconfigured(master: str, checkpoint_dir: str | None = None) -> SimpleNamespace:
+    return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: checkpoint_dir))
+
+
+@pytest.mark.parametrize("root", [shared_root, state_root])
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_its_shared_folder(master):
-    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+def test_a_cluster_must_name_its_shared_folder(master, root):
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_root(session)
+        root(unconfigured(master))
+
+
+def test_the_default_state_folder_is_the_same_in_every_process(tmp_path, monkeypatch):
+    monkeypatch.setenv("XDG_STATE_HOME", str(tmp_path))
+    sessions = (unconfigured("local[2]"), unconfigured("local", "/one/of/its/own"))
+    assert set(map(state_root, sessions)) == {f"{tmp_path}/barsmith"}

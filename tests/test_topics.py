@@ -1,12 +1,17 @@
 """The production job from topic to topic, against a stand-in for the Kafka connector."""
 
+import time
+
 import pytest
+from pyspark.sql import functions as F
 
 from barsmith.functions.columns import ARRIVAL_ORDER
 from barsmith.sinks.streams import TopicSink
+from barsmith.sinks.tables import AppendTable
 from barsmith.sources.feeds import TopicFeed
 from barsmith.streaming.bar_jobs import final_bars_job
-from tests.rows import at, lose_last_commits
+from barsmith.streaming.record_jobs import silence_alerts_job
+from tests.rows import at, frame, lose_last_commits
 from tests.stand_in_topics import StandInTopics, consume, produce
 
 PRICES = [("A", "2", at(30), []), (None, "1", at(10), []), ("B", None, at(20), []), ("A", "3", at(60), [])]
@@ -32,3 +37,23 @@ def test_a_redone_batch_sends_no_record_twice(spark, feed, job_settings):
     bars, dead = ([record[:2] for record in consume(sink.servers, sink.topic)] for sink in sinks)
     assert bars == [("2024-01-01T00:00", "2.000000,2.000000,1.000000,1.000000")]
     assert dead == [("B", None)]
+
+
+def test_records_are_stamped_in_the_jvm_when_they_are_read(spark, feed):
+    began, records = time.time(), feed.read(spark)
+    assert all(began <= row[0] / 1e6 <= time.time() for row in records.select(F.unix_micros("received_at")).collect())
+    assert "MapInArrow" not in records._jdf.queryExecution().toString()
+
+
+def test_partitions_are_interleaved_by_record_time_where_lateness_is_judged(spark, feed):
+    times = {(0, 0): 10, (0, 1): 130, (0, 2): 5, (1, 0): 20, (1, 1): 70}
+    records = frame(spark, "ticks", [(*place, "A", "1", at(second), at(999)) for place, second in times.items()])
+    in_order = feed.interleave(records.coalesce(1)).orderBy(*ARRIVAL_ORDER).collect()
+    assert [record[:2] for record in in_order] == [(0, 0), (1, 0), (1, 1), (0, 1), (0, 2)]
+
+
+def test_event_times_raise_no_silence_alert(spark, feed, tmp_path, job_settings):
+    produce(feed.servers, feed.topic, [("A", "4", at(7200), [])])
+    alerts = AppendTable(spark, f"{tmp_path}/alerts")
+    silence_alerts_job(spark, feed, alerts, job_settings).run()
+    assert alerts.read().isEmpty()
