@@ -1,6 +1,7 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import struct
 from itertools import product
 from pathlib import Path
 
@@ -14,11 +15,12 @@ from barsmith.llm.batches import cut_bytes, flat_bytes
 ID_TYPE = np.dtype("<u4")
 # A worker remembers the ids of this many short segments, which takes about 100 MB.
 REMEMBERED_SEGMENTS, REMEMBERED_BYTES = 600_000, 32
-_ENCODED_AT_ONCE = 4096
+_ENCODED_AT_ONCE = 256
 
-# Bytes with which no white space character begins in UTF-8, and the ASCII letters.
+# Bytes with which no white space character begins in UTF-8, the ASCII letters, and marks that end a word.
 _SOLID = bytes(byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
 _LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
+_MARK = bytes(byte in b'.,:;!?")*&%$#/-' for byte in range(256))
 # Every sequence of three of these is tried before a tokenizer is trusted with segments.
 _PROBE_PARTS = ("the", "A", "\N{COMBINING TILDE}", "'s", "42", ".", ",", "!", " ", "\n", "\xa0", "\N{EM SPACE}")
 
@@ -66,11 +68,11 @@ class Encoder:
         new = [place for place, ids in enumerate(encoded) if ids is None]
         for start in range(0, len(new), _ENCODED_AT_ONCE):
             places = new[start : start + _ENCODED_AT_ONCE]
-            results = tokenizer.encode_batch_fast([segments[at].decode() for at in places], add_special_tokens=False)
-            for place, result in zip(places, results, strict=True):
-                encoded[place] = np.array(result.ids, ID_TYPE).tobytes()
-                if len(known) < REMEMBERED_SEGMENTS and len(segments[place]) <= REMEMBERED_BYTES:
-                    known[segments[place]] = encoded[place]
+            texts = [segments[place].decode() for place in places]
+            for place, result in zip(places, tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+                encoded[place] = struct.pack(f"<{len(result)}I", *result.ids)
+            if len(known) < REMEMBERED_SEGMENTS:
+                known.update((segments[at], encoded[at]) for at in places if len(segments[at]) <= REMEMBERED_BYTES)
         return encoded
 
 
@@ -80,11 +82,11 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 def _word_edges(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Cuts between texts, before a space or line feed that ends a gap, and between a letter and a comma or full stop."""
-    is_solid, is_letter = (np.frombuffer(data.tobytes().translate(table), bool) for table in (_SOLID, _LETTER))
+    """Cuts between texts, before a space or line feed that ends a gap, and between a letter and a mark."""
+    raw = data.tobytes()
+    is_solid, is_letter, is_mark = (np.frombuffer(raw.translate(table), bool) for table in (_SOLID, _LETTER, _MARK))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[bounds] = True
-    ends_gap = ((data == ord(" ")) | (data == ord("\n")))[:-1] & is_solid[1:] & ~is_cut[1:-1]
-    is_cut[:-2] |= ends_gap
-    is_cut[1:-1] |= ((data == ord(",")) | (data == ord(".")))[1:] & is_letter[:-1]
+    is_cut[:-2] |= ((data == ord(" ")) | (data == ord("\n")))[:-1] & is_solid[1:] & ~is_cut[1:-1]
+    is_cut[1:-1] |= is_letter[:-1] & is_mark[1:]
     return np.flatnonzero(is_cut)

@@ -19,7 +19,7 @@ from barsmith.llm.queries import packed_pieces, read_corpus_table, stored_tokens
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-PARTS = ["the", "ΑΣ", "<|endoftext|>", *"İ's7.,  \n\t\x1c\x85\N{COMBINING TILDE}\N{IDEOGRAPHIC SPACE}"]
+PARTS = ["the", "ΑΣ", "<|endoftext|>", *"İ's7.,!-$  \n\t\x1c\x85\N{COMBINING TILDE}\N{IDEOGRAPHIC SPACE}"]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(PARTS) | st.text(max_size=2), max_size=12).map("".join), max_size=5)
 
 
