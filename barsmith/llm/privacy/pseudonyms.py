@@ -20,6 +20,7 @@ from barsmith.llm.corpus import texts_of
 from barsmith.llm.privacy.entities import FORMATS, NAME_HINT, formatted_mentions, name_mentions, without_overlaps
 from barsmith.llm.privacy.surrogates import surrogate, written_like
 from barsmith.operators.skew import salted_join
+from barsmith.session import shuffle_width
 from barsmith.staging import Stage, broadcast_if_small, workspace
 
 
@@ -95,7 +96,8 @@ def _claims(entities: DataFrame, key: bytes, attempts: range) -> DataFrame:
                 candidates = [surrogate(key, kind, identity, attempt) for kind, identity in pairs]
                 yield [rows["kind"], rows["text"], np.full(len(rows), attempt), candidates]
 
-    as_texts = entities.withColumnRenamed("identity", "text")
+    # Entities are few bytes but much work each, so their files' sizes are no guide to the number of tasks.
+    as_texts = entities.withColumnRenamed("identity", "text").repartition(shuffle_width(entities.sparkSession), "text")
     return map_tasks(as_texts, propose, "kind string, identity string, attempt long, surrogate string")
 
 

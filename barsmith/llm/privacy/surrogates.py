@@ -2,6 +2,7 @@
 
 import hmac
 import string
+import struct
 import unicodedata
 from collections.abc import Callable, Sequence
 from itertools import count
@@ -23,11 +24,11 @@ Choose = Callable[[Sequence], object]
 
 def surrogate(key: bytes, kind: str, identity: str, attempt: int) -> str:
     """The identity of a stand-in. It depends on nothing but the arguments, and cannot be worked out without the key."""
-    draws = count()
+    seed = hmac.digest(key, f"{attempt}\0{kind}\0{identity}".encode(), "sha256")
+    draws = (draw for block in count() for draw in struct.unpack("<16I", hmac.digest(seed, b"%d" % block, "sha512")))
 
     def choose(options: Sequence):
-        digest = hmac.digest(key, f"{next(draws)}\0{attempt}\0{kind}\0{identity}".encode(), "sha256")
-        return options[int.from_bytes(digest) % len(options)]
+        return options[next(draws) % len(options)]
 
     if kind == "name":
         return _name(choose, identity, attempt)
