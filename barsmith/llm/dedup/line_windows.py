@@ -41,7 +41,8 @@ def remove_repeated_windows(docs: DataFrame, window_lines: int = 3) -> DataFrame
 
 def _windows(lines: DataFrame, size: int) -> DataFrame:
     """One row per window: its ``digest``, ``doc_id``, and ``first`` and ``last`` line."""
-    numbered = F.transform("lines", lambda line, no: F.struct(F.btrim(line, F.lit(_PADDING)).alias("line"), no.alias("no")))
+    trimmed = F.transform("lines", lambda line: F.btrim(line, F.lit(_PADDING)))
+    numbered = F.transform(trimmed, lambda line, no: F.struct(line.alias("line"), no.alias("no")))
     filled = lines.select("doc_id", evaluated_once(F.filter(numbered, lambda line: line["line"] != "")).alias("filled"))
     starts = F.explode(F.sequence(F.lit(0), F.size("filled") - size))
     members = [F.col("filled")[F.col("start") + place] for place in range(size)]

@@ -58,7 +58,7 @@ def profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def first_pivots(distinct: DataFrame, stage: Stage) -> DataFrame:
-    """For the profiles of distinct sets, the sorted ``pivots`` of each ``doc_id`` that has any. Linked ones share one."""
+    """From the profiles of distinct sets, each ``doc_id`` that has ``pivots``, sorted. Linked ones share one."""
     entries = stage(_surviving_shingles(distinct))
     holders = entries.groupBy("shingle").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("holders"))
     named = salted_join(entries, holders.where(F.col("holders") > 1).drop("holders"), ["shingle"])
@@ -72,6 +72,7 @@ def _surviving_shingles(distinct: DataFrame) -> DataFrame:
     counted = salted.withColumn("holders", F.count("*").over(Window.partitionBy("shingle", "salt")))
     is_common = F.col("salt").isNotNull()
     rarest_first = F.sort_array(F.collect_list(F.struct(is_common, "holders", "shingle")))["shingle"]
-    shared = counted.where(is_common | (F.col("holders") > 1)).groupBy("doc_id", "needed").agg(rarest_first.alias("shared"))
+    by_document = counted.where(is_common | (F.col("holders") > 1)).groupBy("doc_id", "needed")
+    shared = by_document.agg(rarest_first.alias("shared"))
     kept = F.slice("shared", 1, F.greatest(F.size("shared") - F.col("needed") + 1, F.lit(0)))
     return shared.select("doc_id", F.explode(kept).alias("shingle"))

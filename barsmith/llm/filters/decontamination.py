@@ -76,7 +76,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Each document with whether it is ``contaminated``, by which ``item_ids``, and its ``longest_overlap`` in words."""
+    """Whether each document is ``contaminated``, its ``longest_overlap`` in words, and the ``item_ids`` found."""
     overlaps = benchmark_overlaps(docs, benchmark, matching).groupBy("doc_id")
     found = overlaps.agg(F.sort_array(F.collect_set("item_id")).alias("items"), F.max("n_words").alias("longest"))
     return (
@@ -92,7 +92,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
 
 
 def _seeds(texts: DataFrame, side: str, matching: Matching, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """The chosen seeds, each with its text's id and length, its place, and hashes of the words within a window of it."""
+    """The chosen seeds, each with its text's id and length, its place, and hashes of the words around it."""
     masks, reach = matching.places, matching.window - 1
 
     def extract(slices: Slices):

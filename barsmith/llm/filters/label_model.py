@@ -65,7 +65,7 @@ def _maximize(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     # Documents by label, voter, other voter, the other's vote and the voter's own.
     together = np.einsum("yn,anj,bni->yijab", weights, sides, sides, optimize=True)
     alone = together[:, :, 0].sum(axis=2)
-    expected = alone[:, None, :, :, None] * alone[:, :, None, None, :] / _nonzero(weights.sum(axis=1)).reshape(2, 1, 1, 1, 1)
+    expected = np.einsum("yja,yib,y->yijab", alone, alone, 1 / _nonzero(weights.sum(axis=1)))
     information = (together * np.log(_nonzero(together) / _nonzero(expected))).sum(axis=(0, 3, 4))
     parents = _strongest_tree(information)
 

@@ -11,7 +11,7 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:
-    """``doc_id`` and ``target``, 0 or 1. Nulls and other values say nothing, nor do labels that contradict each other."""
+    """``doc_id`` and ``target``, 0 or 1. Nulls, other values and labels that contradict each other say nothing."""
     known = labels.select(F.col("doc_id").cast("long"), F.col(column).cast("double").alias("target")).dropna()
     is_clear = F.col("target").isin(0.0, 1.0)
     return known.where(is_clear).groupBy("doc_id").agg(F.avg("target").alias("target")).where(is_clear)

@@ -40,14 +40,16 @@ def fit_network(features: np.ndarray, targets: np.ndarray, hidden_units: int = 3
     """Train and calibrate. The same rows in the same order give the same network; none give one that says 0.5."""
     random, width = np.random.default_rng(seed), features.shape[1]
     features = features.astype(np.float64)
-    centre, spread = (features.mean(axis=0), features.std(axis=0)) if len(targets) else (np.zeros(width), np.ones(width))
+    seen = features if len(targets) else np.zeros((1, width))
+    centre, spread = seen.mean(axis=0), seen.std(axis=0)
     first_layer = random.normal(0, width**-0.5, (width, hidden_units))
     network = Network(centre, spread + 1e-3, first_layer, np.zeros(hidden_units), np.zeros(hidden_units), np.zeros(1))
     calibrating, training = np.split(random.permutation(len(targets)), [len(targets) // CALIBRATION_ONE_IN])
     if len(training):
         _descend(network, features[training], targets[training], random)
     if len(calibrating):
-        return replace(network, temperature=best_temperature(network.logits(features[calibrating]), targets[calibrating]))
+        logits = network.logits(features[calibrating])
+        return replace(network, temperature=best_temperature(logits, targets[calibrating]))
     return network
 
 

@@ -27,11 +27,11 @@ _L1, _L2, _SETTLED = 0.1, 0.02, 1e-3
 def _terms_of_words(words: pa.Array) -> list[pa.Array]:
     """The words themselves, and their stems of each length, null where a word is shorter."""
     words = words.cast(pa.string())
-    lengths = pc.utf8_length(words)
-    stems = (
-        pc.if_else(pc.less(lengths, size), None, pc.utf8_replace_slice(words, size, 1 << 30, "*")) for size in STEM_LENGTHS
-    )
-    return [words, *stems]
+
+    def stems(size: int) -> pa.Array:
+        return pc.if_else(pc.less(pc.utf8_length(words), size), None, pc.utf8_replace_slice(words, size, 1 << 30, "*"))
+
+    return [words, *map(stems, STEM_LENGTHS)]
 
 
 def _distinct_pairs(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

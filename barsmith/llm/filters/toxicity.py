@@ -68,7 +68,8 @@ def fit_toxicity_model(
 
 def _weigh_votes(ballots: DataFrame, voter_count: int) -> tuple[LabelModel, DataFrame]:
     """The label model, and each document's ``target``: its known label, or else its posterior."""
-    tally = ballots.groupBy("votes", "target").count().toArrow().sort_by([("votes", "ascending"), ("target", "ascending")])
+    keys = ("votes", "target")
+    tally = ballots.groupBy(*keys).count().toArrow().sort_by([(key, "ascending") for key in keys])
     patterns, labels, counts = (column.to_numpy() for column in tally.columns)
     model, seen = fit_label_model(patterns, counts, labels, voter_count), np.unique(patterns)
     posteriors = ballots.sparkSession.createDataFrame(pa.table({"votes": seen, "posterior": model.posterior(seen)}))

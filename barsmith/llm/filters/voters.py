@@ -36,7 +36,7 @@ STOCK_VOTERS = (
     Lexicon("dehumanising", "scum* trash garbage vermin filth parasite subhuman".split()),
     Lexicon("profanity", "fuck* shit shitty bitch* asshole bastard arschloch scheiße merde connard mierda".split()),
     Pattern("name-calling", r"\byou(?:'re| are)? (?:such |just )?(?:an? )?(?:idiot|moron|loser|fool|stupid|pathetic)"),
-    Pattern("hostility", r"\b(?:shut up|get lost|go to hell|drop dead|kill yourself|i(?:'ll| will) (?:kill|hurt) you)\b"),
+    Pattern("hostility", r"\b(?:shut up|get lost|go to hell|drop dead|(?:kill|hurt) you(?:rself)?)\b"),
     Pattern("masked profanity", r"\b(?:f[*#@]{1,2}c?k|sh[*!1]t|b[*!1]tch|a[$*]{2}hole|[i1]d[1!][o0]t)"),
 )
 

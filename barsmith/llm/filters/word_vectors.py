@@ -48,7 +48,7 @@ class WordVectors:
 
 
 def learn_word_vectors(texts: DataFrame, rows: int = 1 << 14, dimensions: int = 32) -> WordVectors:
-    """Add up the contexts of all texts. A right neighbour's index vector is rotated by one place, to keep word order."""
+    """Add up the contexts of all texts. A right neighbour's index vector is rotated by one, to keep word order."""
 
     def add_contexts(cells: np.ndarray, some_texts: pa.Array) -> None:
         words = split_words(some_texts, WORDS_AND_MARKS)

@@ -62,9 +62,10 @@ def pack_documents(
     """One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids``, ``sequence_id`` and ``offset``.
 
     Only a document longer than ``capacity`` is cut, into full pieces and a rest. ``ids`` are little-endian unsigned
-    32-bit integers. A null or empty text is a piece of just the end id. Pieces reach the bins a slice at a time, longest
-    first and ties by ``doc_id``, so a task that is run again packs alike. A given number of ``lanes`` gives the same
-    sequences on any cluster. Null or repeated ids, other columns and empty tables follow the corpus rules.
+    32-bit integers. A null or empty text is a piece of just the end id. Pieces reach the bins a slice at a time,
+    longest first and ties by ``doc_id``, so a task that is run again packs alike. By default there are as many
+    ``lanes`` as suit the corpus and cluster. Null or repeated ids, other columns and empty tables follow the corpus
+    rules.
     """
     if capacity < 1 or open_bins < 1:
         raise ValueError("a sequence holds at least one token, and at least one is open")
@@ -93,8 +94,5 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces, for attention masks."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda before, more: F.concat(before, more))
-    return (
-        pieces.groupBy("sequence_id")
-        .agg(parts)
-        .select("sequence_id", ids.alias("ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets"))
-    )
+    columns = {"ids": ids, "doc_ids": F.col("parts.doc_id"), "offsets": F.col("parts.offset")}
+    return pieces.groupBy("sequence_id").agg(parts).withColumns(columns).drop("parts")

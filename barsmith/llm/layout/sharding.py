@@ -44,7 +44,7 @@ def shard_documents(docs: DataFrame, shards: int = 16, links: DataFrame | None =
 def balanced_shards(
     nodes: DataFrame, links: DataFrame, shards: int, slack: float = 0.01, least_gain: float = 0.001
 ) -> DataFrame:
-    """Add a ``shard`` and a ``slot``, gapless from 0 in each shard, to ``nodes`` with a unique ``doc_id`` and a ``size``.
+    """Add a ``shard`` and a ``slot``, gapless from 0 in each, to ``nodes`` with a unique ``doc_id`` and a ``size``.
 
     ``links`` has two columns of ids; repeated links, loops and unknown or null ends are ignored. No move takes a shard
     more than ``slack`` beyond the mean size. Passes end when one closes at most the share ``least_gain`` of the links.

@@ -65,7 +65,9 @@ class TokenStore:
 
         A filter on ``doc_id`` reaches the page indexes, and without ``token_ids`` no page of tokens is read.
         """
-        return self._placed(self._rows)
+        start = F.col("tokens_before") + F.col("file_start")
+        placed = self._rows.join(F.broadcast(self.manifest), "file_no")
+        return placed.select("doc_id", start.alias("start"), "n_tokens", "token_ids")
 
     def stretch(self, start: int, stop: int) -> DataFrame:
         """The ids from position ``start`` up to ``stop``, as one row of ``documents`` for each part of a document."""
@@ -79,11 +81,6 @@ class TokenStore:
         touched = self.documents().where(F.col("doc_id").between(first_id, last_id))
         return touched.select("doc_id", begin.alias("start"), (end - begin).alias("n_tokens"), ids.alias("token_ids"))
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        start = F.col("tokens_before") + F.col("file_start")
-        placed = rows.join(F.broadcast(self.manifest), "file_no")
-        return placed.select("doc_id", start.alias("start"), "n_tokens", "token_ids")
-
 
 def write_token_store(docs: DataFrame, path: str, encoder: Encoder, layout: FileLayout = FileLayout()) -> TokenStore:
     """Encode all documents into a new store; it fails rather than replace one.

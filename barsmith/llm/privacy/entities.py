@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import regex
 
-from barsmith.llm.privacy.names import GENDER_OF_NAME, GENDER_OF_TITLE
+from barsmith.llm.privacy.names import GENDER_OF_NAME, TITLES
 
 
 class Mention(NamedTuple):
@@ -20,6 +20,11 @@ class Mention(NamedTuple):
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)[\"']? ?[=:] ?[\"']?"
+_NUMBER_START = r"(?<![\w+])(?<!\d\.)"
+_CARD = r"\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{4}[ -]\d{6}[ -]\d{5}"
+# It takes further groups of digits only if they do not begin some longer number.
+_INTERNATIONAL_PHONE = r"\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12}?(?![.-]?\d| \d{2,4}(?!\.?\d))"
+_NATIONAL_PHONE = r"(?:\(\d{3}\) ?|\d{3}-)?\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4}"
 
 # Each kind with a quick RE2 test of whether a text may have it, and the expression whose group is the entity.
 # Where two overlap, the kind that comes first here is taken.
@@ -29,18 +34,19 @@ _FORMATS = (
     ("secret", r"gh[pousr]_|sk-|xox[abp]-", r"\b(?:gh[pousr]_|sk-|xox[abp]-)([A-Za-z0-9][A-Za-z0-9_-]{19,})"),
     ("secret", _SECRET_NAME, _SECRET_NAME + r"(?=[^\s\"']{0,64}\d)([^\s\"',;]{6,})"),
     ("iban", r"[A-Z]{2}\d\d ?[A-Z0-9]{4}", r"\b([A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?)\b"),
-    ("phone", r"\+\d", r"(?<![\w+])(\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12}?)(?![.-]?\d| \d{2,4}(?![\w.]\w))"),
-    ("card", r"\d{4}[ -]?\d{4}", r"(?<![\w+])(?<!\d\.)(\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{4}[ -]\d{6}[ -]\d{5})\b"),
+    ("phone", r"\+\d", rf"{_NUMBER_START}({_INTERNATIONAL_PHONE})"),
+    ("card", r"\d{4}[ -]?\d{4}", rf"{_NUMBER_START}({_CARD})\b"),
     ("national_id", r"\d-\d\d-\d", r"(?<![\w-])(\d{3}-\d\d-\d{4})(?![\w-])"),
-    ("ip", r"\d\.\d+\.\d", rf"(?<!\w)(?<!\d\.)({_OCTET}(?:\.{_OCTET}){{3}})(?!\.?\d)"),
-    ("phone", r"\d{3}[.-]\d{4}", r"(?<![\w-])(?<!\d\.)((?:\(\d{3}\) ?|\d{3}-)?\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4})(?![\w-])"),
+    ("ip", r"\d\.\d+\.\d", rf"{_NUMBER_START}({_OCTET}(?:\.{_OCTET}){{3}})(?!\.?\d)"),
+    ("phone", r"\d{3}[.-]\d{4}", rf"{_NUMBER_START}(?<!-)({_NATIONAL_PHONE})(?![\w-])"),
 )
 FORMATS = tuple((kind, hint, re.compile(expression)) for kind, hint, expression in _FORMATS)
 
-_TITLE, _GIVEN = "|".join(GENDER_OF_TITLE), "|".join(name.title() for name in GENDER_OF_NAME)
+_TITLE, _GIVEN = "|".join(TITLES), "|".join(name.title() for name in GENDER_OF_NAME)
 NAME_HINT = rf"(?:{_TITLE})\.? \p{{Lu}}|(?:{_GIVEN}) \p{{Lu}}"
 _CAPITALIZED = r"\p{Lu}(?:\p{Ll}+|'\p{Lu}\p{Ll}+)(?:-?\p{Lu}\p{Ll}+)?"
-_PERSON = regex.compile(rf"\b(?:(?:(?:{_TITLE})\.? )*(?P<given>{_GIVEN}) |(?:(?:{_TITLE})\.? )+)(?P<last>{_CAPITALIZED})\b")
+_TITLED = rf"(?:(?:{_TITLE})\.? )"
+_PERSON = regex.compile(rf"\b(?:{_TITLED}*(?P<given>{_GIVEN}) |{_TITLED}+)(?P<last>{_CAPITALIZED})\b")
 _WORD = regex.compile(rf"\b(?:{_CAPITALIZED}|\p{{Lu}}{{2,}})\b")
 
 
@@ -57,13 +63,12 @@ def formatted_mentions(text: str, kind: str, expression: re.Pattern) -> Iterator
 
 
 def name_mentions(text: str) -> Iterator[Mention]:
-    """The names of people introduced by a title or a known given name, wherever the text uses them, also on their own."""
+    """Every use, also of one part alone, of a name that a title or a known given name introduces."""
     people = {part for match in _PERSON.finditer(text) for part in match.group("given", "last") if part}
     people |= {part.upper() for part in people}
     for match in _WORD.finditer(text):
         if match[0] in people:
-            identity = identity_of("name", match[0])
-            yield Mention(*match.span(), "name", identity)
+            yield Mention(*match.span(), "name", identity_of("name", match[0]))
 
 
 def without_overlaps(mentions: list[Mention], text_length: int) -> Iterator[Mention]:

@@ -1,4 +1,4 @@
-"""Common given names and forms of address, by gender and script."""
+"""Common given names by gender and script, and forms of address."""
 
 FEMALE, MALE = "female", "male"
 
@@ -18,11 +18,7 @@ GIVEN_NAMES = {
 }
 GENDER_OF_NAME = {name: gender for (gender, _), names in GIVEN_NAMES.items() for name in names}
 
-GENDER_OF_TITLE = {
-    **dict.fromkeys("Mrs Ms Miss Frau Mme Madame Sra Señora Госпожа Κυρία".split(), FEMALE),
-    **dict.fromkeys("Mr Herr Monsieur Sr Señor Господин Κύριος".split(), MALE),
-    **dict.fromkeys("Dr Prof".split(), ""),
-}
+TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Sr Sra Señor Señora Господин Госпожа".split()
 
 # Endings that show a name's gender, the usual one first. A surrogate keeps them.
 GENDER_ENDINGS = {

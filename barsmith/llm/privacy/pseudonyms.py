@@ -25,7 +25,7 @@ from barsmith.staging import Stage, broadcast_if_small, workspace
 
 
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
-    """Each document's ``text`` with surrogates, ``n_entities``, and ``entities``: their ``start``, ``end`` and ``kind``.
+    """Each ``text`` with surrogates, ``n_entities``, and the ``start``, ``end`` and ``kind`` of these ``entities``.
 
     Kinds are ``name``, ``email``, ``phone``, ``card``, ``iban``, ``national_id``, ``ip`` and ``secret``; positions are
     code points of the new text. A text without any, such as an empty one, is unchanged, and a null one is empty. The

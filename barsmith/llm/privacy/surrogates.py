@@ -65,7 +65,8 @@ def _peers(char: str) -> Sequence[str]:
         letters = vowels if unicodedata.normalize("NFD", char.lower())[0] in vowels else consonants
         return letters.upper() if char.isupper() else letters
     block = map(chr, range(ord(char) & ~127, (ord(char) | 127) + 1))
-    return [peer for peer in block if peer.isalpha() and peer.isupper() == char.isupper() and _script(peer) == _script(char)]
+    category, script = unicodedata.category(char), _script(char)
+    return [peer for peer in block if (unicodedata.category(peer), _script(peer)) == (category, script)]
 
 
 def _scrambled(choose: Choose, value: str) -> str:

@@ -40,7 +40,7 @@ def test_words_in_like_contexts_get_like_vectors(spark):
 
 
 def test_voters_object_to_words_stems_and_patterns():
-    voters = [Lexicon("one", ["bad", "vill*"]), Lexicon("two", ["bad", "worse"], least_hits=2), Pattern("shoo", "go a+way")]
+    voters = [Lexicon("one", ["bad", "vill*"]), Lexicon("two", ["bad", "worse"], 2), Pattern("shoo", "go a+way")]
     texts = ["BAD, bad!", "badly vil", "Villains", "bad and worse", "GO AAWAY", ""]
     assert cast_votes(pa.array(texts), voters).tolist() == [0b001, 0, 0b001, 0b011, 0b100, 0]
 
@@ -87,7 +87,7 @@ def test_odd_rows_and_no_rows(spark, odd_docs, no_docs, fit):
 @pytest.mark.parametrize(
     ("query", "label", "fold", "folds"), [(quality_scores, "quality", 1, 3), (toxicity_scores, "toxic", 0, 5)]
 )
-def test_the_queries_predict_held_out_labels_that_they_never_see(spark, medium_dir, tmp_path, query, label, fold, folds):
+def test_the_queries_predict_labels_that_they_never_see(spark, medium_dir, tmp_path, query, label, fold, folds):
     docs, labels = read_corpus_table(spark, medium_dir), read_corpus_table(spark, medium_dir, "labels")
     result = by_id(query(spark, medium_dir), "held_out", "score", "predicted")
     assert len(result) == docs.count()

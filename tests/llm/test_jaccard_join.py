@@ -33,7 +33,8 @@ def least_reached(nodes, links) -> dict:
 def brute_force(texts: dict[int, str], similarity: Similarity) -> dict:
     def shingles(text: str) -> set:
         words = re.findall(b"[^ \t-\r]+", text.encode().lower())
-        return {tuple(words[at : at + similarity.words]) for at in range(max(1, len(words) - similarity.words + 1))} - {()}
+        starts = range(max(1, len(words) - similarity.words + 1))
+        return {tuple(words[start : start + similarity.words]) for start in starts} - {()}
 
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
     links = [
@@ -96,6 +97,12 @@ def test_a_huge_group_of_near_copies_is_split_over_tasks(spark):
     assert found == brute_force(dict(enumerate(texts)), Similarity())
 
 
+def test_documents_larger_than_a_task_s_share_still_link(spark):
+    texts = [prose(0, 3000), edited(prose(0, 3000), range(0, 3000, 60)), edited(prose(0, 3000), range(0, 1000, 9))]
+    found = by_id(similarity_groups(corpus(spark, texts), limits=RegionLimits(task_load=2000)), *COLUMNS)
+    assert found == brute_force(dict(enumerate(texts)), Similarity())
+
+
 def test_a_region_too_large_for_a_task_is_split_into_voronoi_cells(spark, monkeypatch):
     texts = list(dict.fromkeys(families(4, 40)))
     docs = corpus(spark, texts).selectExpr("*", "116L AS n_shingles", "1L AS copies", "array(0L) AS pivots")

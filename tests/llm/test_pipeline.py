@@ -8,7 +8,8 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 
 @pytest.mark.parametrize(
-    ("name", "dropped"), [("quality", None), ("exact_dedup", {1, 2, 5}), ("near_dedup", {5}), ("decontamination", set())]
+    ("name", "dropped"),
+    [("quality", None), ("exact_dedup", {1, 2, 5}), ("near_dedup", {5}), ("decontamination", set())],
 )
 def test_filters_keep_odd_rows_with_all_their_columns(spark, small_dir, odd_docs, no_docs, name, dropped):
     kept = STAGES[name](spark, odd_docs, small_dir)
@@ -24,13 +25,15 @@ def test_packing_takes_odd_rows_and_no_rows(spark, small_dir, odd_docs, no_docs)
 
 
 def test_planted_junk_copies_and_leaks_go_and_the_rest_is_packed(spark, medium_dir, tmp_path):
-    docs, labels, benchmark = (read_corpus_table(spark, medium_dir, name) for name in ("documents", "labels", "benchmark"))
+    names = ("documents", "labels", "benchmark")
+    docs, labels, benchmark = (read_corpus_table(spark, medium_dir, name) for name in names)
     texts, verdicts = by_id(docs, "text"), by_id(labels, "quality")
     good = [texts[doc_id].split() for doc_id in sorted(verdicts) if verdicts[doc_id] and len(texts[doc_id]) > 3000]
     one, two, three, four = (" ".join(words[start::2]) for words in good[:2] for start in (0, 1))
     # Shouted text is made up for the test, like the copies and the leak.
     stay = {-1: one, -2: two + " ", -4: three}
-    go = {-5: two, -3: edited(three, [50]), -6: f"{four} {benchmark.first().text}", -7: four.upper().replace(" ", "!! ")}
+    leaking, shouted = f"{four} {benchmark.first().text}", four.upper().replace(" ", "!! ")
+    go = {-5: two, -3: edited(three, [50]), -6: leaking, -7: shouted}
     table_of(spark, [*texts.items(), *stay.items(), *go.items()]).write.parquet(f"{tmp_path}/documents.parquet")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")

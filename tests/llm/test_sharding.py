@@ -25,8 +25,11 @@ def loads_of(rows) -> list[int]:
 def test_granted_moves_keep_every_shard_within_its_quotas(wishes):
     moves = [Move(lot, *route[:2], size, gain) for lot, (route, size, gain) in enumerate(wishes)]
     granted, loads = admit(moves, [100] * 4, floor=90, ceiling=110)
-    change = [sum(moves[lot].size * ((moves[lot].target == s) - (moves[lot].source == s)) for lot in granted) for s in range(4)]
-    assert loads == [100 + more for more in change] and all(90 <= load <= 110 for load in loads)
+    expected = [100] * 4
+    for move in (moves[lot] for lot in granted):
+        expected[move.source] -= move.size
+        expected[move.target] += move.size
+    assert loads == expected and all(90 <= load <= 110 for load in loads)
 
 
 def test_propagation_gathers_communities_in_even_shards(spark):

@@ -88,13 +88,15 @@ def test_odd_rows_come_back_from_their_sequences(encoders, odd_docs, no_docs):
     for piece in sorted(pieces, key=lambda piece: piece.piece):
         assert piece.start == 100 * len(restored[piece.doc_id])
         restored[piece.doc_id].append(sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length])
-    assert {doc: b"".join(parts) for doc, parts in restored.items()} == {d: as_bytes(ids_of(t)) for d, t in ODD_TEXTS.items()}
+    expected = {doc_id: as_bytes(ids_of(text)) for doc_id, text in ODD_TEXTS.items()}
+    assert {doc_id: b"".join(parts) for doc_id, parts in restored.items()} == expected
     assert pack_documents(no_docs, encoders[BYTES]).isEmpty()
 
 
 def test_the_packing_query_wastes_almost_nothing(spark, medium_dir):
     pieces = packed_pieces(spark, medium_dir).collect()
-    documents = {doc: ids_of(text, WORDS, 1) for doc, text in by_id(read_corpus_table(spark, medium_dir), "text").items()}
+    texts = by_id(read_corpus_table(spark, medium_dir), "text")
+    documents = {doc_id: ids_of(text, WORDS, 1) for doc_id, text in texts.items()}
     assert sorted(piece[:5] for piece in pieces) == [
         (doc_id, start // 4096, start, len(ids[start : start + 4096]), zlib.crc32(as_bytes(ids[start : start + 4096])))
         for doc_id, ids in sorted(documents.items())
