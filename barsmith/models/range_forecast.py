@@ -19,8 +19,8 @@ log = logging.getLogger(__name__)
 
 LOOKBACKS = {"previous_range": 1, "last_3": 3, "last_8": 8, "last_30": 30}
 
-# The fit ends when a step moves no weight by more than this.
-_SETTLED = 0.002
+# The fit ends when a step lowers the absolute error by less than this share.
+_SETTLED = 1e-4
 # Errors below this share of the recent range count as this large, which keeps a row's weight in the fit bounded.
 _SMALLEST_ERROR = 0.05
 
@@ -76,13 +76,14 @@ def _fit_median(training: DataFrame) -> Weights:
     stay equal as far as the bars say nothing about them.
     """
     usable = training.where(F.col("last_30") > 0)
-    weights = dict.fromkeys(LOOKBACKS, 1 / len(LOOKBACKS))
+    weights, last_error = dict.fromkeys(LOOKBACKS, 1 / len(LOOKBACKS)), np.inf
+    products = [f"sum({a} * {b} / scale)" for a in LOOKBACKS for b in (*LOOKBACKS, "error")]
     while True:
         rows = usable.withColumn("error", F.col("actual_range") - _weighted_sum(weights))
         rows = rows.withColumn("scale", F.greatest(F.abs("error"), F.col("last_30") * _SMALLEST_ERROR))
-        sums = rows.selectExpr(*(f"sum({a} * {b} / scale)" for a in LOOKBACKS for b in (*LOOKBACKS, "error"))).first()
-        equations = np.array([total or 0.0 for total in sums]).reshape(len(LOOKBACKS), -1)
+        error, *sums = (total or 0.0 for total in rows.selectExpr("sum(abs(error))", *products).first())
+        if error >= last_error * (1 - _SETTLED):
+            return weights
+        equations, last_error = np.array(sums).reshape(len(LOOKBACKS), -1), error
         correction = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-9)[0].tolist()
         weights = {name: weights[name] + change for name, change in zip(LOOKBACKS, correction, strict=True)}
-        if all(abs(change) <= _SETTLED * max(1, *map(abs, weights.values())) for change in correction):
-            return weights
