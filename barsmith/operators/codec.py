@@ -57,7 +57,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def unusable_messages(decoded: DataFrame) -> DataFrame:
     """The decoded messages that no consumer can apply, as they were sent and with the reason."""
-    return decoded.where(F.col("reason").isNotNull()).select(*ARRIVAL_ORDER, "symbol", "minute_key", "bar_text", "reason")
+    unusable = decoded.where(F.col("reason").isNotNull())
+    return unusable.select(*ARRIVAL_ORDER, "symbol", "minute_key", "bar_text", "reason")
 
 
 def last_versions(records: DataFrame, *kept: str) -> DataFrame:

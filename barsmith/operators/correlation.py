@@ -13,7 +13,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.times import DAY, MINUTE, window_index
@@ -55,7 +55,7 @@ def correlated_pairs(
     names = (F.least("one", "other").alias("symbol_a"), F.greatest("one", "other").alias("symbol_b"))
     with workspace(history.sparkSession, "correlation") as stage:
         days = stage(days)
-        blocks = stage(_tile_days(days, _tiles(days, min_shared, symbols_per_tile)))
+        blocks = stage(_tile_days(days, stage(_tiles(days, min_shared, symbols_per_tile))))
         pairs = (
             blocks.join(_partners(blocks), ["tile", "day"])
             .withColumns({"left": F.least("tile", "partner"), "right": F.greatest("tile", "partner")})
@@ -69,22 +69,24 @@ def correlated_pairs(
 def _tiles(days: DataFrame, min_shared: int, symbols_per_tile: int) -> DataFrame:
     """Each symbol's ``tile``, its ``slot`` among the tile's ``slots``, and a typical return as its ``centre``."""
 
-    def typical(values: str):
+    def typical(values: str) -> Column:
         return F.percentile_approx(F.sort_array(values)[F.shiftright(F.size(values), 1)], 0.5)
 
     session = F.floor(typical("minute") / _SESSION_MINUTES).alias("session")
-    symbols = days.groupBy("symbol").agg(F.sum(F.size("minute")).alias("returns"), session, typical("log_return").alias("centre"))
-    symbols = symbols.where(F.col("returns") >= min_shared)
+    returns, centre = F.sum(F.size("minute")).alias("returns"), typical("log_return").alias("centre")
+    symbols = days.groupBy("symbol").agg(returns, session, centre).where(F.col("returns") >= min_shared)
     sessions = symbols.groupBy("session").agg(F.ceil(F.count("*") / symbols_per_tile).alias("tiles"))
     tile = F.pmod(F.xxhash64("symbol"), "tiles") * (_MINUTES_PER_DAY // _SESSION_MINUTES) + F.col("session")
     in_tile = Window.partitionBy("tile")
     tiled = symbols.join(F.broadcast(sessions), "session").select("symbol", "centre", tile.alias("tile"))
-    return tiled.withColumns({"slot": F.row_number().over(in_tile.orderBy("symbol")) - 1, "slots": F.count("*").over(in_tile)})
+    slot = F.row_number().over(in_tile.orderBy("symbol")) - 1
+    return tiled.withColumns({"slot": slot, "slots": F.count("*").over(in_tile)})
 
 
 def _tile_days(days: DataFrame, tiles: DataFrame) -> DataFrame:
     members = F.collect_list(F.struct("symbol", "slot", "centre", "minute", "log_return")).alias("members")
-    return days.join(tiles, "symbol").groupBy("tile", "slots", "day").agg(F.bit_or("activity").alias("activity"), members)
+    activity = F.bit_or("activity").alias("activity")
+    return days.join(tiles, "symbol").groupBy("tile", "slots", "day").agg(activity, members)
 
 
 def _partners(blocks: DataFrame) -> DataFrame:
@@ -137,7 +139,8 @@ def _correlate_tiles(
         passes = (count >= min_shared) & (correlation >= min_correlation)
         found = np.nonzero(np.triu(passes, 1) if left == right else passes)
         one, other = (pa.array(side[slots], pa.string()) for side, slots in zip(names, found, strict=True))
-        yield pa.record_batch({"one": one, "other": other, "shared_count": count[found], "correlation": correlation[found]})
+        measures = {"shared_count": count[found], "correlation": correlation[found]}
+        yield pa.record_batch({"one": one, "other": other} | measures)
 
 
 def _pearson(count, sum_x, sum_y, sum_xx, sum_yy, sum_xy) -> np.ndarray:

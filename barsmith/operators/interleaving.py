@@ -22,7 +22,8 @@ def order_sensitive_bars(records: DataFrame) -> DataFrame:
     ticks = symbol_ticks(records, PriceRule.POSITIVE)
     shares = materialize(_shares(ticks, ["symbol", "partition_id"]), "partition-shares")
     reached = shares.groupBy("symbol", "partition_id").agg(F.max("window_start").alias("reached"))
-    by_symbol = salted_join(shares, reached.groupBy("symbol").agg(F.collect_list("reached").alias("reached")), ["symbol"])
+    per_symbol = reached.groupBy("symbol").agg(F.collect_list("reached").alias("reached"))
+    by_symbol = salted_join(shares, per_symbol, ["symbol"])
     closers = F.size(F.filter("reached", lambda minute: minute > F.col("window_start")))
     return _ranges(by_symbol, "symbol", closers).union(_ranges(_shares(ticks, ["partition_id"]), "partition", F.lit(0)))
 

@@ -55,11 +55,12 @@ def reader_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     saved = commits.groupBy("group_name", "partition_id", F.col("committed_at").alias("time")).agg(
         F.max("next_offset").alias("next_offset")
     )
-    seconds = saved.select("partition_id", window_start("time", _SECOND).alias("second"), F.lit(True).alias("has_commit"))
+    seconds = saved.groupBy("partition_id", window_start("time", _SECOND).alias("second")).count()
+    time = F.when(F.col("count").isNull(), F.col("second")).otherwise(F.col("received_at"))
     arrivals = (
         records.withColumn("second", window_start("received_at", _SECOND))
-        .join(broadcast_if_small(seconds.distinct(), "commit-seconds"), ["partition_id", "second"], "left")
-        .groupBy("partition_id", F.when(F.col("has_commit"), F.col("received_at")).otherwise(F.col("second")).alias("time"))
+        .join(broadcast_if_small(seconds, "commit-seconds"), ["partition_id", "second"], "left")
+        .groupBy("partition_id", time.alias("time"))
         .agg(F.max("log_offset").alias("log_offset"))
     )
     time_line = arrivals.withColumn("is_commit", F.lit(0)).unionByName(

@@ -181,7 +181,9 @@ class AppendTable(_Table):
         while tier is not None and len(peers := self._folders_of_tier(tier)) >= FOLDERS_PER_MERGE:
             tier = self._add(self._scan(peers).hint("rebalance"), None, replacing=peers, least_tier=tier + 1)
 
-    def _add(self, rows: DataFrame, batch: Batch | None, replacing: Sequence[str] = (), least_tier: int = 0) -> int | None:
+    def _add(
+        self, rows: DataFrame, batch: Batch | None, replacing: Sequence[str] = (), least_tier: int = 0
+    ) -> int | None:
         """Publish a new folder and return its tier, which says how large it is, or None if it is full."""
         rows = self._as_stored(rows)
         folder = self._write(rows)

@@ -48,7 +48,7 @@ def final_bars_job(
 ) -> StreamJob:
     """The production job: one text record per closed window over all symbols, and dead letters set aside.
 
-    Every batch reports how many prices it dropped. ``warnings``, a ``warning_table``, also gets each symbol's runs of them.
+    Every batch reports how many prices it dropped, and a ``warning_table`` gets each symbol's runs of them.
     """
     records = require_valid_times(feed.stream(spark))
     bars = _all_symbol_bars(priced_ticks(feed.interleave(records)), windowing, settings, emit_updates=False)
@@ -152,7 +152,7 @@ def _typed_writer(bars: DataFrame, output: Sink) -> DataStreamWriter:
 
 
 def _counting_rejects(records: DataFrame) -> DataFrame:
-    """The records that give no price. The query that routes them reads a batch exactly once, so it does the counting."""
+    """The records that give no price, counted in the query that routes them, which reads a batch just once."""
     dropped = with_route(records).where(F.col("route") != "valid")
     counts = (F.count_if(F.col("route") == route).alias(f"{route}_count") for route in REJECTIONS)
     return dropped.observe("rejected", *counts).select(*records.columns)

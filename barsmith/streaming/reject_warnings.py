@@ -42,7 +42,7 @@ def warning_writer(records: DataFrame, warnings: MergedTable, settings: JobSetti
 
 
 def _runs(records: DataFrame, unfinished: DataFrame | None) -> DataFrame:
-    """Rejects grouped by the valid record that follows them. An unfinished run stands before the batch as one reject."""
+    """Rejects grouped by the valid record that follows them. An unfinished run precedes the batch as one reject."""
     counts = ((F.col("route") == route).cast("long").alias(f"{route}_count") for route in REJECTIONS)
     routed = with_route(records).where(F.col("route") != "dead").select("symbol", *ARRIVAL_ORDER, "price_text", *counts)
     is_valid, order = sum(map(F.col, _COUNTS)) == 0, ("is_new", *ARRIVAL_ORDER)

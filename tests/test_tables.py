@@ -131,7 +131,8 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 
 def unconfigured(master: str, checkpoint_dir: str | None = None) -> SimpleNamespace:
-    return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: checkpoint_dir))
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: checkpoint_dir)
+    return SimpleNamespace(conf={}, sparkContext=context)
 
 
 @pytest.mark.parametrize("root", [shared_root, state_root])

@@ -16,7 +16,8 @@ from tests.compare import as_rows, assert_same_rows, select
 from tests.rows import arriving, at, frame, minute_bars, write_tables
 
 SPELLINGS = {
-    **dict.fromkeys(["$1,234.50", "1.234,50", "1 234,5 €", "1'234.50", "1\xa0234.5", "1_234.5", "1234,5"], (1234.5, True)),
+    **dict.fromkeys(["$1,234.50", "1.234,50", "1 234,5 €", "1'234.50"], (1234.5, True)),
+    **dict.fromkeys(["1\N{NO-BREAK SPACE}234.5", "1_234.5", "1234,5"], (1234.5, True)),
     "1,234": (1234.0, True),
     "7,500": (7.5, False),
     "1,234,567": (1234567.0, False),
@@ -48,7 +49,8 @@ def test_order_sensitive_ranges_are_those_of_all_interleavings(spark):
     rng, rows, expected = random.Random(3), [], []
     for topic in range(25):
         ticks = [(3 * topic + no % 3, f"{topic}{rng.choice('AAB')}", rng.randrange(3), no + 1.0) for no in range(7)]
-        rows += [(p, no, symbol, str(price), at(60 * minute), at(no)) for no, (p, symbol, minute, price) in enumerate(ticks)]
+        for no, (partition, symbol, minute, price) in enumerate(ticks):
+            rows.append((partition, no, symbol, str(price), at(60 * minute), at(no)))
         orders, outcomes = set(permutations(tick[0] for tick in ticks)), defaultdict(list)
         for order, clock in ((order, clock) for order in orders for clock in ("symbol", "partition")):
             queues, reached, bars = {p: [tick for tick in ticks if tick[0] == p] for p in order}, {}, defaultdict(list)
