@@ -21,8 +21,6 @@ DEFAULT_BLOCK_ROWS = 1_000_000
 MAX_BLOCKS = 65_536
 _SAMPLES_PER_BLOCK = 20
 _BLOCKS_PER_TASK = 4
-# Keys already spread rows over the tasks, and smaller blocks would not repay the shuffles that join them up.
-_LEAST_KEYED_BLOCK_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -50,18 +48,16 @@ class Cuts:
         return rows.drop("_sort_key")
 
 
-def find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Cuts | None:
+def find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str], least_block: int = 1) -> Cuts | None:
     """Cuts for each series with more than a core's share of the rows, or more than four full blocks; None if none has.
 
-    ``order`` must be timestamps and integers.
+    ``order`` must be timestamps and integers. No block is made smaller than ``least_block`` just to keep cores busy.
     """
     spark, count = rows.sparkSession, rows.count()
     full_block = int(spark.conf.get(BLOCK_ROWS, str(DEFAULT_BLOCK_ROWS)))
-    even_block = count / (_BLOCKS_PER_TASK * spark.sparkContext.defaultParallelism)
-    if by:
-        even_block = max(even_block, _LEAST_KEYED_BLOCK_ROWS)
+    even_block = max(least_block, count / (_BLOCKS_PER_TASK * spark.sparkContext.defaultParallelism))
     block_rows = math.ceil(max(min(full_block, even_block), count / MAX_BLOCKS, 1))
-    if by and count <= _BLOCKS_PER_TASK * block_rows:
+    if count <= _BLOCKS_PER_TASK * block_rows:
         return None
     step = min(block_rows, _SAMPLES_PER_BLOCK)
     sample = rows.sample(step / block_rows, seed=0).select(_sort_key(rows, by, order)).collect()

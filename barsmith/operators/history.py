@@ -18,6 +18,8 @@ from barsmith.operators.series import Series
 CHART_FRAMES = (5, 15, 60, 240, 1440)
 
 _MINUTES_PER_HOUR = 60
+# Two weeks of minutes. Smaller blocks would not repay the shuffles that join them up.
+_LEAST_BLOCK_BARS = 14 * 1440
 
 
 def distinct_bars(history: DataFrame) -> DataFrame:
@@ -37,7 +39,8 @@ def sound_bars(history: DataFrame) -> DataFrame:
 
 def bar_series(history: DataFrame, *columns: str | Column) -> Series:
     """The given columns of the sound bars, as one series per symbol."""
-    return Series.balanced(sound_bars(history).select(*BAR_KEY, *columns), ["symbol"], ["window_start"], like=history)
+    bars = sound_bars(history).select(*BAR_KEY, *columns)
+    return Series.balanced(bars, ["symbol"], ["window_start"], like=history, least_block=_LEAST_BLOCK_BARS)
 
 
 def with_minute_before(history: DataFrame, *columns: str) -> DataFrame:

@@ -63,13 +63,18 @@ class Series:
 
     @classmethod
     def balanced(
-        cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], like: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        by: Sequence[str],
+        order: Sequence[str],
+        like: DataFrame | None = None,
+        least_block: int = 1,
     ) -> Series:
         """Long series in blocks of about equal size, however their rows crowd at one instant.
 
         This samples the rows at once. ``like`` is a table with similar keys that is cheaper to sample.
         """
-        cuts = find_cuts(rows if like is None else like, by, order)
+        cuts = find_cuts(rows if like is None else like, by, order, least_block)
         if cuts is None:
             return cls(rows.withColumn(BLOCK, F.lit(0)), by, order)
         return cls(cuts.numbered(rows, BLOCK), by, order, cuts.is_cut())
