@@ -2,7 +2,8 @@
 
 Given the hidden label, each voter depends on at most one other, so voters that tend to agree are not counted twice.
 Expectation maximisation estimates the rates and the dependencies, as a Chow-Liu tree, from nothing but how often each
-pattern of votes occurs. Known labels, if there are any, anchor it.
+pattern of votes occurs. Known labels, if there are any, anchor it: the unlabelled documents all count, but with so
+little weight that they cannot explain a whole kind of positives away as voters' shared errors (Nigam et al., 2000).
 """
 
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ MAX_VOTERS = 20
 # What is assumed of a voter before any count, by label and then vote: it seldom objects to clean text.
 _PRIOR_COUNTS = np.array([[1.9, 0.1], [1.0, 1.0]])
 _SETTLED = 1e-7
+# Beside labels, all unlabelled documents together weigh this share of them, and no less than that many documents.
+_UNLABELLED_SHARE, _LEAST_UNLABELLED_WEIGHT = 0.2, 200
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,9 @@ class LabelModel:
 def fit_label_model(patterns: np.ndarray, counts: np.ndarray, labels: np.ndarray, voter_count: int) -> LabelModel:
     """Fit to ``counts`` documents for each pattern of votes and label; an unknown label is NaN."""
     votes, is_unknown = _bits(patterns, voter_count), np.isnan(labels)
+    if labelled := counts[~is_unknown].sum():
+        weight = max(_LEAST_UNLABELLED_WEIGHT, _UNLABELLED_SHARE * labelled)
+        counts = np.where(is_unknown, counts * weight / max(weight, counts[is_unknown].sum()), counts)
     beliefs, likelihood = np.where(is_unknown, 1 - 0.5 ** votes.sum(axis=1), labels), -np.inf
     while True:
         model = _maximize(votes, counts * np.array([1 - beliefs, beliefs]))

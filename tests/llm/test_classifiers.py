@@ -60,6 +60,13 @@ def test_the_label_model_finds_accuracies_and_copycats_without_labels():
     assert np.mean((model.posterior(ballots) > 0.5) == truth) > np.mean((votes.sum(axis=1) > 2) == truth) + 0.03
 
 
+def test_a_few_labels_keep_a_rare_kind_of_positives_among_any_number_of_unlabelled_documents():
+    patterns, shares, labels = np.array([0, 0b000111, 0b111000]), np.array([900, 90, 10]), np.array([0.0, 1, 1])
+    with_unknown = np.concatenate([labels, labels * np.nan])
+    model = fit_label_model(np.tile(patterns, 2), np.concatenate([shares, shares * 10**6]), with_unknown, 6)
+    assert model.posterior(patterns) == pytest.approx(labels, abs=0.05)
+
+
 def test_weak_supervision_learns_words_that_no_voter_knows(spark):
     # The insults, and the unknown word among them, are made up for the test.
     draw, cues = random.Random(4), ["idiot", "stupid", "scum", "shut up", "zorblax", "zorblax"]
