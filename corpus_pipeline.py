@@ -9,7 +9,7 @@ id goes, one of the rows that share an id stays, and no rows give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.folders import scratch
+from barsmith.folders import scratch, scratch_scope
 from barsmith.llm.corpus import one_row_per_id, without
 from barsmith.llm.dedup.chunk_recipes import duplicate_groups
 from barsmith.llm.dedup.jaccard_join import similarity_groups
@@ -58,7 +58,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to shared storage and read from there."""
     docs, folder, previous = read_corpus_table(spark, sf_dir), scratch(spark, "corpus-pipeline"), None
     for name, stage in STAGES:
-        docs = write_parquet(stage(spark, docs, sf_dir), folder.path(name))
+        with scratch_scope():
+            docs = write_parquet(stage(spark, docs, sf_dir), folder.path(name))
         if previous:
             folder.discard(previous)
         previous = name
