@@ -1,6 +1,10 @@
 """The command line, and the environment variables behind the live jobs."""
 
+import os
+import subprocess
+import sys
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -63,6 +67,20 @@ def test_stream_and_inspect(spark, tmp_path, monkeypatch, capsys):
     assert "|3.0" in capsys.readouterr().out
 
 
+def test_a_second_process_resumes_without_any_state_folder_being_set(spark, tmp_path):
+    inbox = Inbox(tmp_path / "INPUT")
+    defaults = ("spark.master local[2]", "spark.ui.enabled false", "spark.sql.shuffle.partitions 2")
+    (tmp_path / "spark-defaults.conf").write_text("\n".join(defaults))
+    variables = {f"{kind}_DIR": str(tmp_path / kind) for kind in ("INPUT", "OUTPUT", "DLQ")}
+    variables |= {"COMMIT_SECONDS": "0", "SPARK_CONF_DIR": str(tmp_path), "XDG_STATE_HOME": str(tmp_path)}
+    for records in (RECORDS[:3], RECORDS[3:]):
+        inbox.deliver(records)
+        command = [sys.executable, "-m", "barsmith", "stream", "final-bars"]
+        subprocess.run(command, cwd=Path(__file__).parents[1], env=os.environ | variables, check=True, timeout=300)
+    assert (tmp_path / "barsmith" / "final-bars").exists()
+    assert spark.read.parquet(variables["OUTPUT_DIR"]).count() == 2
+
+
 def test_backfill_with_a_window_size(spark, tmp_path):
     main(["backfill", table_path(write_tables(tmp_path, ticks=RECORDS), "ticks"), f"{tmp_path}/out", "--window", "120"])
     bars = SnapshotTable(spark, f"{tmp_path}/out/bars").read()
