@@ -6,11 +6,13 @@ the whole feed, in one task. So the work has two steps:
 1. A batch is range-partitioned by symbol and arrival, which gives every task consecutive *stretches* of about equal
    size. In a feed of sorted files, every split of a file is a stretch already and no tick is shuffled. Each task drops
    the ticks that are late within their stretch and reduces the others to one partial bar per window.
-2. A stateful function per symbol takes the partial bars in order. The ticks of a partial bar are either all late
-   against the earlier stretches or all on time, so it can treat each like a single tick.
+2. A stateful function takes each symbol's partial bars in order. The ticks of a partial bar are either all late
+   against the earlier stretches or all on time, so it can treat each like a single tick. A call costs milliseconds,
+   so it is made for a bucket of symbols at a time.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import timedelta
@@ -31,9 +33,12 @@ from barsmith.functions.times import MINUTE, NO_GRACE, micros
 _PRICE_FIELDS = ", ".join(f"{name} double" for name in PRICES)
 _BAR_FIELDS = f"size bigint, start bigint, {_PRICE_FIELDS}, tick_count bigint"
 _PARTIAL_SCHEMA = f"symbol string, stretch bigint, start bigint, last_time bigint, {_PRICE_FIELDS}, tick_count bigint"
-_PARTIAL_COLUMNS = ("stretch", "start", "last_time", *PRICES, "tick_count")
+_PARTIAL_COLUMNS = ("symbol", "stretch", "start", "last_time", *PRICES, "tick_count")
 _BAR_COLUMNS = pd.Index(["symbol", "size", "start", *PRICES, "tick_count"])
-_STATE_SCHEMA = f"stream_time bigint, open_bars array<struct<{_BAR_FIELDS}>>"
+# A symbol always has an open bar, the one that holds its stream time.
+_STATE_SCHEMA = f"open_bars array<struct<symbol string, stream_time bigint, {_BAR_FIELDS}>>"
+# Saved state depends on this number.
+_STATE_BUCKETS = 256
 
 _MAX_FILE_BYTES = 2**38
 _BEFORE_ANY_STRETCH = -1
@@ -97,8 +102,9 @@ def exact_bars(
             {"stretch": F.lit(_BEFORE_ANY_STRETCH), "start": start, "last_time": start, "tick_count": F.lit(0)}
         )
         partials = partials.unionByName(as_partials.select(*partials.columns))
-    bars = partials.groupBy("symbol").applyInPandasWithState(
-        lambda key, frames, state: _continue_bars(windowing, emit_updates, key, frames, state),
+    buckets = partials.withColumn("bucket", F.pmod(F.xxhash64("symbol"), F.lit(_STATE_BUCKETS))).groupBy("bucket")
+    bars = buckets.applyInPandasWithState(
+        lambda _, frames, state: _continue_bucket(windowing, emit_updates, frames, state),
         outputStructType=f"symbol string, {_BAR_FIELDS}",
         stateStructType=_STATE_SCHEMA,
         outputMode="append",
@@ -110,9 +116,8 @@ def exact_bars(
 def saved_open_bars(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Each symbol's stream time and open bars, from the checkpoint of an ``exact_bars`` query. Changes nothing."""
     state = spark.read.format("statestore").load(checkpoint)
-    stream_time = F.timestamp_micros("value.groupState.stream_time").alias("stream_time")
-    bars = state.select("key.symbol", stream_time, F.inline("value.groupState.open_bars"))
-    return bars.select("symbol", "stream_time", *_typed_bar_columns())
+    bars = state.select(F.inline("value.groupState.open_bars"))
+    return bars.select("symbol", F.timestamp_micros("stream_time").alias("stream_time"), *_typed_bar_columns())
 
 
 def _typed_bar_columns() -> list[Column]:
@@ -167,13 +172,31 @@ def _partial_bars(windowing: Windowing, stretch: pa.Scalar, table: pa.Table) ->
     return pa.record_batch(keys | {name: values.to_numpy() for name, values in columns.items()})
 
 
-def _continue_bars(
-    windowing: Windowing, emit_updates: bool, key: tuple, frames: Iterable[pd.DataFrame], state: GroupState
+def _continue_bucket(
+    windowing: Windowing, emit_updates: bool, frames: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
+    rows = (row for frame in frames for row in zip(*(frame[name].tolist() for name in _PARTIAL_COLUMNS), strict=True))
+    open_bars, emitted = _by_symbol(state.get[0] if state.exists else ()), []
+    for symbol, partials in _by_symbol(rows).items():
+        open_bars[symbol], bars = _continue_bars(windowing, emit_updates, open_bars[symbol], partials)
+        emitted += [(symbol, *bar) for bar in bars]
+    state.update(([(symbol, *bar) for symbol, bars in open_bars.items() for bar in bars],))
+    if emitted:
+        yield pd.DataFrame(emitted, columns=_BAR_COLUMNS)
+
+
+def _by_symbol(rows: Iterable[tuple]) -> dict[str, list]:
+    grouped = defaultdict(list)
+    for symbol, *rest in rows:
+        grouped[symbol].append(rest)
+    return grouped
+
+
+def _continue_bars(windowing: Windowing, emit_updates: bool, stored: list, partials: list) -> tuple[list, list]:
+    """One symbol's open bars after its partial bars, each with the stream time, and the bars to emit."""
     sizes, grace = [micros(size) for size in (windowing.size, *windowing.longer)], micros(windowing.grace)
-    stream_time, stored = state.get if state.exists else (_BEFORE_ANY_TIME, [])
-    bars = {(size, start): _Bar(*bar) for size, start, *bar in stored}
-    partials = (row for frame in frames for row in zip(*(frame[name].tolist() for name in _PARTIAL_COLUMNS)))
+    stream_time = stored[0][0] if stored else _BEFORE_ANY_TIME
+    bars = {(size, start): _Bar(*bar) for _, size, start, *bar in stored}
 
     changed = set()
     for _, start, last_time, *values in sorted(partials):
@@ -186,6 +209,6 @@ def _continue_bars(
             changed.add(window)
 
     still_open = {(size, start) for size, start in bars if start + size + grace > stream_time}
-    state.update((stream_time, [(*window, *bars[window]) for window in sorted(still_open)]))
-    if emitted := sorted(changed if emit_updates else bars.keys() - still_open):
-        yield pd.DataFrame([(*key, *window, *bars[window]) for window in emitted], columns=_BAR_COLUMNS)
+    emitted = changed if emit_updates else bars.keys() - still_open
+    kept = [(stream_time, *window, *bars[window]) for window in sorted(still_open)]
+    return kept, [(*window, *bars[window]) for window in sorted(emitted)]
