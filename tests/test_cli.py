@@ -69,7 +69,8 @@ def test_stream_and_inspect(spark, tmp_path, monkeypatch, capsys):
 
 def test_a_second_process_resumes_without_any_state_folder_being_set(spark, tmp_path):
     inbox = Inbox(tmp_path / "INPUT")
-    defaults = ("spark.master local[2]", "spark.ui.enabled false", "spark.sql.shuffle.partitions 2")
+    defaults = ["spark.master local[2]", "spark.ui.enabled false", "spark.sql.shuffle.partitions 2"]
+    defaults.append("spark.driver.defaultJavaOptions -XX:TieredStopAtLevel=1")
     (tmp_path / "spark-defaults.conf").write_text("\n".join(defaults))
     variables = {f"{kind}_DIR": str(tmp_path / kind) for kind in ("INPUT", "OUTPUT", "DLQ")}
     variables |= {"COMMIT_SECONDS": "0", "SPARK_CONF_DIR": str(tmp_path), "XDG_STATE_HOME": str(tmp_path)}
