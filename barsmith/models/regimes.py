@@ -5,11 +5,13 @@ minutes with a single trade, say nothing about volatility and count as unobserve
 
 A symbol's bars are one sequence, but each day is worked on by itself. It yields its sums and a 2x2 *transfer matrix*
 from the regime at its start to that at the next day's. Chaining these tells every day what the days before and after it
-say about its edges. So a step of the fit is a map over days followed by one aggregation per symbol.
+say about its edges. So a step of the fit is a map over days followed by one aggregation per symbol. Few such steps are
+needed, because they start from fits that tasks make on their own, each of a bounded *stretch* of a symbol's days.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.times import DAY, window_index
 from barsmith.operators.history import sound_bars
 from barsmith.operators.performance import log_range
+from barsmith.session import shuffle_width
 from barsmith.sinks.tables import store
 from barsmith.staging import materialize, workspace
 
@@ -27,12 +30,19 @@ PARAMETERS = ("calm_level", "turbulent_level", "variance", "enter_probability",
 _SUMS = ("seen", "total", "squares", "turbulent", "turbulent_total", "steps", "from_turbulent", "enters", "leaves")
 # The chance of turbulence at a day's first bar by the days before it, and at the next day's by those after it.
 _EDGES = ("entering", "following")
+# The cells of a transfer matrix that lead to calm and to turbulence, in each direction of time.
+_FORWARDS, _BACKWARDS = ((0, 2), (1, 3)), ((0, 1), (2, 3))
 _NUMBERS = ", ".join(f"{name} double" for name in (*PARAMETERS, *_EDGES, *_SUMS))
 _SUMS_SCHEMA = f"symbol string, day bigint, {_NUMBERS}, transfer array<double>"
 # Before any data, a regime lasts 50 bars. The belief weighs as much as one switch, which steadies thin symbols.
 _PRIOR_BARS = 50.0
 _MIN_VARIANCE = 1e-4
 _DAYS_PER_MATRIX = 500
+_DAYS_PER_STRETCH = 256
+# The SQL functions that the update of the parameters uses, for arrays.
+_ON_ARRAYS = SimpleNamespace(
+    lit=float, abs=np.abs, log=np.log, least=np.minimum, greatest=lambda *terms: reduce(np.maximum, terms)
+)
 
 
 def label_regimes(history: DataFrame, output: str, tolerance: float = 0.02, give_up_after: int = 1000) -> DataFrame:
@@ -72,16 +82,9 @@ def _with_parameters(days: DataFrame, symbols: DataFrame) -> DataFrame:
 
 def _fit(days: DataFrame, tolerance: float, give_up_after: int) -> DataFrame:
     """Improve each symbol's parameters and the ``edges`` of its days until all move by less than ``tolerance``."""
-    mean, spread = F.coalesce(F.avg("level"), F.lit(0.0)), F.coalesce(F.stddev_pop("level"), F.lit(0.0))
-    guess = (mean - spread / 2, mean + spread, spread * spread / 2 + _MIN_VARIANCE, *[F.lit(1 / _PRIOR_BARS)] * 2)
-    undecided = [F.lit(0.5).alias(name) for name in _EDGES]
-    edges = F.transform(F.collect_set("day"), lambda day: F.struct(day.alias("day"), *undecided))
-    moving = (
-        days.select("symbol", "day", F.explode("level").alias("level"))
-        .groupBy("symbol")
-        .agg(*(value.alias(name) for value, name in zip(guess, PARAMETERS, strict=True)), edges.alias("edges"))
-    )
-    settled, estimates = [], _estimates()
+    moving, settled = _starting_point(days, tolerance, give_up_after), []
+    updated = _estimates(list(map(F.sum, _SUMS)), list(map(F.first, PARAMETERS)), F)
+    estimates = [value.alias(name) for value, name in zip(updated, (*PARAMETERS, "moved"), strict=True)]
     chain = F.sort_array(F.collect_list(F.struct("day", "transfer", *_EDGES))).alias("chain")
     with workspace(days.sparkSession, "regime-steps") as stage:
         for _ in range(give_up_after):
@@ -94,30 +97,86 @@ def _fit(days: DataFrame, tolerance: float, give_up_after: int) -> DataFrame:
     raise ArithmeticError(f"some symbols' regimes have not settled after {give_up_after} steps")
 
 
+def _starting_point(days: DataFrame, tolerance: float, most_steps: int) -> DataFrame:
+    """The edges that a symbol's stretches have found, and the mean of their parameters, weighted by observed bars."""
+    width = shuffle_width(days.sparkSession)
+    lots = max(width, days.count() // _DAYS_PER_MATRIX)
+    stretches = days.drop("start").withColumn("stretch", F.floor(F.col("day") / _DAYS_PER_STRETCH))
+    dealt = stretches.withColumn("lot", F.pmod(F.xxhash64("symbol", "stretch"), F.lit(lots))).repartition(width, "lot")
+    schema = f"symbol string, day bigint, weight double, {' double, '.join(_EDGES + PARAMETERS)} double"
+    fitted = dealt.groupBy("lot").applyInPandas(lambda lot: _fit_stretches(lot, tolerance, most_steps), schema)
+    means = ((F.sum(F.col(name) * F.col("weight")) / F.sum("weight")).alias(name) for name in PARAMETERS)
+    return fitted.groupBy("symbol").agg(*means, F.collect_list(F.struct("day", *_EDGES)).alias("edges"))
+
+
+def _fit_stretches(days: pd.DataFrame, tolerance: float, most_steps: int) -> pd.DataFrame:
+    """Each day with its edges and the parameters of its stretch, once a further step would change little."""
+    days = days.sort_values(["symbol", "day"], ignore_index=True).assign(**dict.fromkeys(_EDGES, 0.5))
+    days["stretch"] = days.groupby(["symbol", "stretch"]).ngroup()
+    days["weight"] = [np.isfinite(levels).sum() + 1 for levels in days["level"]]
+    levels = days.set_index("stretch")["level"].explode().astype(float).groupby("stretch")
+    mean, spread = levels.mean().fillna(0.0), levels.std(ddof=0).fillna(0.0)
+    guess = (mean - spread / 2, mean + spread, spread * spread / 2 + _MIN_VARIANCE, 1 / _PRIOR_BARS, 1 / _PRIOR_BARS)
+    moving = fits = pd.DataFrame(dict(zip(PARAMETERS, guess, strict=True)))
+    for _ in range(most_steps):
+        unsettled = days.join(moving, on="stretch", how="inner")
+        expected = pd.concat(_expected_sums([unsettled])).assign(stretch=unsettled["stretch"])
+        sums = expected.groupby("stretch")[list(_SUMS)].sum()
+        *improved, moved = _estimates(sums.to_numpy().T, moving.to_numpy().T, _ON_ARRAYS)
+        edges = _neighbours_edges(expected)
+        shifted = (edges - expected[edges.columns]).abs().max(axis=1).groupby(expected["stretch"]).max()
+        is_moving = np.maximum(shifted, moved) >= tolerance
+        moving = pd.DataFrame(np.column_stack(improved), moving.index, PARAMETERS)[is_moving]
+        if moving.empty:
+            break
+        fits.update(moving)
+        days.update(edges)
+    return days.join(fits, on="stretch")[["symbol", "day", "weight", *_EDGES, *PARAMETERS]]
+
+
+def _neighbours_edges(days: pd.DataFrame) -> pd.DataFrame:
+    """What each day hears from the days just before and after it in its stretch."""
+    matrices = np.stack(days["transfer"]).T
+    forwards = _carried(days["entering"], matrices, _FORWARDS).groupby(days["stretch"]).shift(1)
+    backwards = _carried(days["following"], matrices, _BACKWARDS).groupby(days["stretch"]).shift(-1)
+    return pd.DataFrame({"entering": forwards.fillna(_long_run(days)), "following": backwards.fillna(0.5)})
+
+
+def _carried(belief: Column | pd.Series, matrix: Column | np.ndarray, direction: Sequence) -> Column | pd.Series:
+    """A chance of turbulence at one edge of a day, taken through its transfer matrix to the other."""
+    calm, turbulent = ((1 - belief) * matrix[from_calm] + belief * matrix[other] for from_calm, other in direction)
+    return turbulent / (calm + turbulent)
+
+
+def _long_run(model: DataFrame | pd.DataFrame) -> Column | pd.Series:
+    """The share of bars that are turbulent in the long run."""
+    return model["enter_probability"] / (model["enter_probability"] + model["leave_probability"])
+
+
 def _with_edges(symbols: DataFrame) -> DataFrame:
     """Carry beliefs forwards and backwards along each symbol's ``chain`` of transfer matrices, stored row by row."""
 
-    def carried(first: Column, matrices: Column, to_calm: tuple[int, int], to_turbulent: tuple[int, int]) -> Column:
+    def along(first: Column, matrices: Column, direction: Sequence) -> Column:
         def extended(beliefs: Column, matrix: Column) -> Column:
-            last = F.element_at(beliefs, -1)
-            calm, turbulent = ((1 - last) * matrix[a] + last * matrix[b] for a, b in (to_calm, to_turbulent))
-            return F.array_append(beliefs, turbulent / (calm + turbulent))
+            return F.array_append(beliefs, _carried(F.element_at(beliefs, -1), matrix, direction))
 
         return F.slice(F.aggregate(matrices, F.array(first), extended), 1, F.size(matrices))
 
-    long_run = F.col("enter_probability") / (F.col("enter_probability") + F.col("leave_probability"))
-    entering = carried(long_run, F.col("chain.transfer"), (0, 2), (1, 3))
-    following = F.reverse(carried(F.lit(0.5), F.reverse("chain.transfer"), (0, 1), (2, 3)))
+    entering = along(_long_run(symbols), F.col("chain.transfer"), _FORWARDS)
+    following = F.reverse(along(F.lit(0.5), F.reverse("chain.transfer"), _BACKWARDS))
     shifts = (F.array_max(F.zip_with(name, f"chain.{name}", lambda now, was: F.abs(now - was))) for name in _EDGES)
     return symbols.withColumns({"day": F.col("chain.day"), "entering": entering, "following": following}).select(
         "symbol", *PARAMETERS, F.arrays_zip("day", *_EDGES).alias("edges"), F.greatest("moved", *shifts).alias("moved")
     )
 
 
-def _estimates() -> list[Column]:
-    """Parameters from the expected sums. A level is drawn towards its last value as if by one bar, to stay defined."""
-    seen, total, squares, turbulent, turbulent_total, steps, from_turbulent, enters, leaves = map(F.sum, _SUMS)
-    was_calm, was_turbulent = F.first("calm_level"), F.first("turbulent_level")
+def _estimates(sums: Sequence, previous: Sequence, functions) -> list:
+    """Parameters from the expected sums, and how far they moved: columns or arrays, with ``functions`` to match.
+
+    A level is drawn towards its last value as if by one bar, to stay defined.
+    """
+    seen, total, squares, turbulent, turbulent_total, steps, from_turbulent, enters, leaves = sums
+    was_calm, was_turbulent = previous[:2]
     calm_level = (total - turbulent_total + was_calm) / (seen - turbulent + 1)
     turbulent_level = (turbulent_total + was_turbulent) / (turbulent + 1)
     residue = (
@@ -126,17 +185,16 @@ def _estimates() -> list[Column]:
         - turbulent_level * (2 * turbulent_total - turbulent_level * turbulent)
     )
     improved = (
-        F.least(calm_level, turbulent_level),
+        functions.least(calm_level, turbulent_level),
         turbulent_level,
-        residue / F.greatest(seen, F.lit(1.0)) + _MIN_VARIANCE,
+        residue / functions.greatest(seen, functions.lit(1.0)) + _MIN_VARIANCE,
         (enters + 1) / (steps - from_turbulent + _PRIOR_BARS),
         (leaves + 1) / (from_turbulent + _PRIOR_BARS),
     )
     # Levels are logarithms already, so all five changes are relative.
-    pairs = [(value, F.first(name)) for value, name in zip(improved, PARAMETERS, strict=True)]
-    changes = [now - was for now, was in pairs[:2]] + [F.log(now / was) for now, was in pairs[2:]]
-    moved = F.greatest(*map(F.abs, changes))
-    return [value.alias(name) for value, name in zip((*improved, moved), (*PARAMETERS, "moved"), strict=True)]
+    pairs = list(zip(improved, previous, strict=True))
+    changes = [now - was for now, was in pairs[:2]] + [functions.log(now / was) for now, was in pairs[2:]]
+    return [*improved, functions.greatest(*map(functions.abs, changes))]
 
 
 def _observations(days: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

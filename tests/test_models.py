@@ -125,7 +125,12 @@ def test_nearly_equal_shapes_still_fill_the_clusters(spark, tmp_path, shapes, cl
     assert {row.cluster_id for row in assigned.collect()} == set(range(clusters))
 
 
-def test_regimes_recover_planted_spells_and_their_odds(any_session, tmp_path):
+@pytest.fixture(params=[256, 1], ids=["one stretch", "a stretch a day"])
+def any_stretches(request, monkeypatch):
+    monkeypatch.setattr(regimes, "_DAYS_PER_STRETCH", request.param)
+
+
+def test_regimes_recover_planted_spells_and_their_odds(any_session, any_stretches, tmp_path):
     rng, planted = random.Random(11), [False]
     for _ in range(5999):
         planted.append(rng.random() < (0.96 if planted[-1] else 0.01))
@@ -139,7 +144,7 @@ def test_regimes_recover_planted_spells_and_their_odds(any_session, tmp_path):
     assert [model.enter_probability, model.leave_probability] == pytest.approx(switches, rel=0.1)
 
 
-def test_a_regime_is_carried_across_midnight(spark, tmp_path):
+def test_a_regime_is_carried_across_midnight(spark, any_stretches, tmp_path):
     """Flat bars say nothing themselves, so those just after midnight can be labelled only from the day before."""
     rng, flat = random.Random(12), range(1440, 1443)
     levels = (rng.gauss(-4 if 1300 <= minute < 1440 else -7, 0.3) for minute in range(flat.stop))
