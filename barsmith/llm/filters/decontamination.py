@@ -3,9 +3,12 @@
 A *seed* is a hash of the words under the ones of a mask; the words under its zeros may be anything. Seeds of the corpus
 that pass a Bloom filter of the benchmark's are joined with these, and the words around each hit are then compared. The
 corpus is read once, and only its hits are shuffled.
+
+A stock phrase such as "which of the following is true of" is a seed of many items and of many clean documents. Hits on
+such a *crowded* seed are first looked up by whole windows, so that those documents are not compared with every item.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -17,14 +20,16 @@ from pyspark.sql import functions as F
 from barsmith.functions.columns import evaluated_once
 from barsmith.llm.batches import Slices, map_tasks
 from barsmith.llm.corpus import texts_of, whole_text
-from barsmith.llm.words import plain_words, window_hashes
+from barsmith.llm.words import mixed_hashes, plain_words, window_hashes
 from barsmith.operators.skew import salted_join
-from barsmith.staging import materialize, workspace
+from barsmith.staging import Stage, materialize, workspace
 
 # The Bloom filter has this many bits per seed, up to 64 MiB. A fuller one lets more rows into the join, and loses none.
 BITS_PER_SEED, MOST_FILTER_BITS = 512, 1 << 29
 _PROBE_SHIFTS = (0, 17, 34)
 _SEEDS_PER_BATCH = 1 << 15
+# A seed is crowded if the benchmark has it more often than this. That changes the plan, but never the result.
+CROWD = 256
 
 
 @dataclass(frozen=True)
@@ -52,6 +57,14 @@ class Matching:
     def places(self) -> list[list[int]]:
         return [[place for place, sign in enumerate(mask) if sign == "1"] for mask in self.masks]
 
+    def completions(self, places: list[int]) -> Iterator[tuple[range, list[int]]]:
+        """Each way a window can match around a seed: its places and those that agree, from the seed's start."""
+        for length in range(places[-1] + 1, self.window + 1):
+            for window in (range(-back, length - back) for back in range(length - places[-1])):
+                others = [place for place in window if place not in places]
+                needed = max(0, len(others) - self.substitutions * (length == self.window))
+                yield from ((window, sorted([*places, *more])) for more in combinations(others, needed))
+
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Where documents hold passages of the ``benchmark``, a table of ``item_id`` and ``text``.
@@ -65,7 +78,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching
     with workspace(docs.sparkSession, "decontamination") as stage:
         item_seeds = stage(_seeds(items, "item", matching, lambda seeds: np.arange(len(seeds))))
         doc_seeds = stage(_seeds(texts_of(docs), "doc", matching, _bloom_filter(item_seeds)))
-        windows = _matching_windows(salted_join(doc_seeds, item_seeds, ["seed"]), matching)
+        doc_seeds = _without_stock_phrases(doc_seeds, item_seeds, matching, stage)
+        windows = _matching_windows(salted_join(doc_seeds, item_seeds, ["seed", "mask"]), matching)
         first, last = F.min(F.array_min("starts")), F.max(F.array_max("starts"))
         stretches = windows.groupBy("doc_id", "item_id", "shift").agg(
             first.alias("doc_start"),
@@ -92,7 +106,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
 
 
 def _seeds(texts: DataFrame, side: str, matching: Matching, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """The chosen seeds, each with its text's id and length, its place, and hashes of the words around it."""
+    """The chosen seeds, each with its mask, its text's id and length, its place, and hashes of the words around it."""
     masks, reach = matching.places, matching.window - 1
 
     def extract(slices: Slices):
@@ -108,10 +122,10 @@ def _seeds(texts: DataFrame, side: str, matching: Matching, choose: Callable[[np
                     starts, owners = starts[fits], owners[fits]
                     around = hashes.view(np.int64).take(starts[:, None] + np.arange(-reach, reach + 1), mode="clip")
                     context = pa.FixedSizeListArray.from_arrays(around.reshape(-1), around.shape[1])
-                    ids = rows[f"{side}_id"].take(owners)
-                    yield [seeds[starts], ids, lengths[owners], starts - words.bounds[owners], context]
+                    ids, mask = rows[f"{side}_id"].take(owners), np.full(len(starts), number)
+                    yield [seeds[starts], mask, ids, lengths[owners], starts - words.bounds[owners], context]
 
-    schema = f"seed long, {side}_id long, {side}_length long, {side}_place long, {side}_context array<long>"
+    schema = f"seed long, mask long, {side}_id long, {side}_length long, {side}_place long, {side}_context array<long>"
     return map_tasks(texts, extract, schema)
 
 
@@ -136,6 +150,39 @@ def _bloom_filter(item_seeds: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     return passing
 
 
+def _without_stock_phrases(doc_seeds: DataFrame, item_seeds: DataFrame, matching: Matching, stage: Stage) -> DataFrame:
+    """Leave out the hits on crowded seeds around which no item matches, with work in proportion to the hits."""
+    crowded = stage(item_seeds.groupBy("seed").count().where(F.col("count") > CROWD).select("seed"))
+    if crowded.isEmpty():
+        return doc_seeds
+    suspects, hit = stage(salted_join(doc_seeds, crowded, ["seed"])), ["doc_id", "doc_place", "mask"]
+    wanted = _window_keys(salted_join(item_seeds, crowded, ["seed"]), "item", matching).select("key").distinct()
+    confirmed = salted_join(_window_keys(suspects, "doc", matching), wanted, ["key"])
+    ordinary = salted_join(doc_seeds, crowded, ["seed"], "left_anti")
+    return stage(ordinary.unionByName(suspects.join(confirmed, hit, "left_semi")))
+
+
+def _window_keys(seeds: DataFrame, side: str, matching: Matching) -> DataFrame:
+    """For each seed and each completion of it that fits its text, a ``key`` of the words that must agree."""
+    completions, reach = [list(matching.completions(places)) for places in matching.places], matching.window - 1
+
+    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for mask in np.unique(batch["mask"]):
+                rows = batch.filter(batch["mask"].to_numpy() == mask)
+                words = rows[f"{side}_context"].flatten().to_numpy().view(np.uint64).reshape(len(rows), -1).T
+                starts, lengths = rows[f"{side}_place"].to_numpy(), rows[f"{side}_length"].to_numpy()
+                hits = rows.select([f"{side}_id", f"{side}_place", "mask"])
+                for number, (window, places) in enumerate(completions[mask]):
+                    fits = (starts + window.start >= 0) & (starts + window.stop <= lengths)
+                    if side == "item":
+                        fits &= np.minimum(lengths, matching.window) == len(window)
+                    keys = mixed_hashes(words[np.add(places, reach)], len(rows), seed=number)
+                    yield hits.append_column("key", pa.array(keys.view(np.int64))).filter(fits)
+
+    return seeds.mapInArrow(complete, f"{side}_id long, {side}_place long, mask long, key long")
+
+
 def _matching_windows(hits: DataFrame, matching: Matching) -> DataFrame:
     """The hits in matching windows, with the windows' ``starts`` and ``length``, and the alignment's ``shift``."""
     length = F.least("item_length", F.lit(matching.window)).cast("int")

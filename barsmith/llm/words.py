@@ -1,7 +1,7 @@
 """Splitting a slice of texts into words, with the work per word done once for each distinct word."""
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,9 +61,14 @@ def hash_values(values: pa.Array) -> np.ndarray:
 def window_hashes(hashes: np.ndarray, places: Sequence[int], seed: int = 0) -> np.ndarray:
     """For each position with room after it, one hash of the elements that lie ``places`` further on."""
     count = max(0, len(hashes) - places[-1])
+    return mixed_hashes((hashes[place : place + count] for place in places), count, seed)
+
+
+def mixed_hashes(columns: Iterable[np.ndarray], count: int, seed: int = 0) -> np.ndarray:
+    """One hash for each of the ``count`` rows of these columns of hashes, in their order."""
     mixed = np.full(count, seed, np.uint64)
-    for place in places:
-        mixed += hashes[place : place + count]
+    for column in columns:
+        mixed += column
         mixed *= _ODD_MULTIPLIER
         mixed ^= mixed >> np.uint64(32)
     return mixed

@@ -30,9 +30,12 @@ def test_masks_that_would_miss_a_passage_are_refused():
         Matching(masks=("1111111",))
 
 
-@pytest.mark.parametrize("filter_bits", [1 << 29, 64], ids=["usual", "saturated"])
-def test_overlaps_equal_brute_force_wherever_the_substitutions_fall(spark, monkeypatch, filter_bits):
+@pytest.mark.parametrize(
+    ("filter_bits", "crowd"), [(1 << 29, 256), (64, 256), (1 << 29, 0)], ids=["usual", "saturated", "crowded"]
+)
+def test_overlaps_equal_brute_force_wherever_the_substitutions_fall(spark, monkeypatch, filter_bits, crowd):
     monkeypatch.setattr(decontamination, "MOST_FILTER_BITS", filter_bits)
+    monkeypatch.setattr(decontamination, "CROWD", crowd)
     items = [prose(1, 13), prose(2, 40), prose(3, 8), prose(4, 6), prose(5, 30, 2)]
     docs = [edited(items[0], places) for count in (2, 3) for places in combinations(range(13), count)]
     docs += [f"{prose(9, 20)} “{item.upper().replace(' ', '!!\n')}”, {prose(8, 3)}" for item in items]
@@ -42,7 +45,24 @@ def test_overlaps_equal_brute_force_wherever_the_substitutions_fall(spark, monke
     assert_same_rows(found, brute_force(docs, items))
 
 
-def test_odd_rows_and_no_rows(spark, odd_docs, no_docs):
+def test_clean_documents_with_a_stock_phrase_are_not_compared_with_its_items(spark, monkeypatch):
+    phrase, compared, verify = "which of the following is true of", [], decontamination._matching_windows
+
+    def noting_documents(hits, matching):
+        compared.extend(row.doc_id for row in hits.select("doc_id").distinct().collect())
+        return verify(hits, matching)
+
+    monkeypatch.setattr(decontamination, "_matching_windows", noting_documents)
+    items = [f"{phrase} {prose(number, 6)}" for number in range(1000)] + [prose(1000, 20)]
+    clean = [edited(item, range(7, 13), seed=number) for number, item in enumerate(items[:1000])]
+    docs = [edited(items[5], [7, 8]), items[1000], *clean]
+    found = benchmark_overlaps(corpus(spark, docs), table_of(spark, list(enumerate(items)), "item_id"))
+    assert by_id(found, "item_id") == {0: 5, 1: 1000} and sorted(compared) == [0, 1]
+
+
+@pytest.mark.parametrize("crowd", [256, 0], ids=["usual", "crowded"])
+def test_odd_rows_and_no_rows(spark, monkeypatch, odd_docs, no_docs, crowd):
+    monkeypatch.setattr(decontamination, "CROWD", crowd)
     items = [(1, None), (2, ""), (None, ODD_TEXTS[4]), (3, LONG_TEXT[-300:]), (3, LONG_TEXT[-300:])]
     benchmark = table_of(spark, items, "item_id")
     clean = dict.fromkeys(ODD_TEXTS, (False, []))
