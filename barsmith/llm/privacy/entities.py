@@ -2,11 +2,13 @@
 
 import re
 from collections.abc import Iterator
+from ipaddress import IPv6Address
+from itertools import pairwise
 from typing import NamedTuple
 
 import regex
 
-from barsmith.llm.privacy.names import GENDER_OF_NAME, TITLES
+from barsmith.llm.privacy.names import GENDER_OF_NAME, PARTICLES, TITLES
 
 
 class Mention(NamedTuple):
@@ -19,6 +21,10 @@ class Mention(NamedTuple):
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+_HEX = "[0-9A-Fa-f]{1,4}"
+# Eight groups, or three to seven and a gap; fewer would be mistaken for the scopes of a programming language.
+_IPV6 = rf"{_HEX}(?::{_HEX}){{7}}|(?={_HEX}(?:::?{_HEX}){{2,6}}(?!:*\w))(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}}"
+_KEY_BODY = r"[A-Za-z0-9+/]{16,}=*(?:\r?\n[A-Za-z0-9+/=]+(?![^\r\n]))*"
 _SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)[\"']? ?[=:] ?[\"']?"
 _NUMBER_START = r"(?<![\w+])(?<!\d\.)"
 _CARD = r"\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{4}[ -]\d{6}[ -]\d{5}"
@@ -29,11 +35,15 @@ _NATIONAL_PHONE = r"(?:\(\d{3}\) ?|\d{3}-)?\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4}"
 # Each kind with a quick RE2 test of whether a text may have it, and the expression whose group is the entity.
 # Where two overlap, the kind that comes first here is taken.
 _FORMATS = (
+    ("secret", "PRIVATE KEY-", rf"BEGIN [A-Z ]{{0,16}}PRIVATE KEY-----\s+({_KEY_BODY})"),
     ("email", "@", r"(?<![\w.+-])(\w[\w.+-]{0,63}@(?:[^\W_][\w-]{0,62}\.){1,8}[^\W\d_]{2,24})(?!\w)"),
     ("secret", "AKIA|ASIA", r"\b(?:AKIA|ASIA)([A-Z0-9]{16})\b"),
     ("secret", r"gh[pousr]_|sk-|xox[abp]-", r"\b(?:gh[pousr]_|sk-|xox[abp]-)([A-Za-z0-9][A-Za-z0-9_-]{19,})"),
+    ("secret", "eyJ", r"(?<![\w-])eyJ([\w-]{8,}\.[\w-]{8,}\.[\w-]{8,})"),
+    ("secret", "Bearer ", r"\bBearer ([A-Za-z0-9_.~+/-]{19,}[A-Za-z0-9])"),
     ("secret", _SECRET_NAME, _SECRET_NAME + r"(?=[^\s\"']{0,64}\d)([^\s\"',;]{6,})"),
     ("iban", r"[A-Z]{2}\d\d ?[A-Z0-9]{4}", r"\b([A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?)\b"),
+    ("ip", r"::[[:xdigit:]]|(?::[[:xdigit:]]+){7}", rf"(?<![\w:])({_IPV6})(?!:*\w|\.\d)"),
     ("phone", r"\+\d", rf"{_NUMBER_START}({_INTERNATIONAL_PHONE})"),
     ("card", r"\d{4}[ -]?\d{4}", rf"{_NUMBER_START}({_CARD})\b"),
     ("national_id", r"\d-\d\d-\d", r"(?<![\w-])(\d{3}-\d\d-\d{4})(?![\w-])"),
@@ -43,10 +53,13 @@ _FORMATS = (
 FORMATS = tuple((kind, hint, re.compile(expression)) for kind, hint, expression in _FORMATS)
 
 _TITLE, _GIVEN = "|".join(TITLES), "|".join(name.title() for name in GENDER_OF_NAME)
-NAME_HINT = rf"(?:{_TITLE})\.? \p{{Lu}}|(?:{_GIVEN}) \p{{Lu}}"
+_PARTICLES = rf"(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
+NAME_HINT = rf"(?:(?:{_TITLE})\.?|{_GIVEN}) {_PARTICLES}\p{{Lu}}|[._][a-zA-Z]+\d*@"
 _CAPITALIZED = r"\p{Lu}(?:\p{Ll}+|'\p{Lu}\p{Ll}+)(?:-?\p{Lu}\p{Ll}+)?"
 _TITLED = rf"(?:(?:{_TITLE})\.? )"
-_PERSON = regex.compile(rf"\b(?:{_TITLED}*(?P<given>{_GIVEN}) |{_TITLED}+)(?P<last>{_CAPITALIZED})\b")
+_PART = rf"(?:\p{{Lu}}\. ?){{0,3}}{_PARTICLES}(?!(?:{_TITLE})\b)(?P<part>{_CAPITALIZED})\b"
+_PERSON = regex.compile(rf"\b(?:{_TITLED}{{0,3}}(?P<part>{_GIVEN}) |{_TITLED}{{1,3}}){_PART}(?: {_PART}){{0,2}}")
+_MAILBOX = regex.compile(r"(?<![\w.])([a-zA-Z]{2,32})[._]([a-zA-Z]{2,32})\d*@\w")
 _WORD = regex.compile(rf"\b(?:{_CAPITALIZED}|\p{{Lu}}{{2,}})\b")
 
 
@@ -54,6 +67,8 @@ def identity_of(kind: str, surface: str) -> str:
     """What stays the same however an entity is written: its letters and digits, or all of an address, in lower case."""
     if kind == "secret":
         return surface
+    if kind == "ip" and ":" in surface:
+        return IPv6Address(surface).compressed
     return "".join(char.lower()[0] for char in surface if char.isalnum() or kind in ("email", "ip"))
 
 
@@ -63,8 +78,14 @@ def formatted_mentions(text: str, kind: str, expression: re.Pattern) -> Iterator
 
 
 def name_mentions(text: str) -> Iterator[Mention]:
-    """Every use, also of one part alone, of a name that a title or a known given name introduces."""
-    people = {part for match in _PERSON.finditer(text) for part in match.group("given", "last") if part}
+    """Every use, also of one part alone, of a name that a title or a known given name introduces.
+
+    So are two words that an e-mail address in the text is named after. Initials and particles are no parts.
+    """
+    people = {part for match in _PERSON.finditer(text) for part in match.captures("part")}
+    if mailboxes := {(given.title(), last.title()) for given, last in _MAILBOX.findall(text)}:
+        in_a_row = ((a[0], b[0]) for a, b in pairwise(_WORD.finditer(text)) if text[a.end() : b.start()] == " ")
+        people.update(*mailboxes.intersection(in_a_row))
     people |= {part.upper() for part in people}
     for match in _WORD.finditer(text):
         if match[0] in people:

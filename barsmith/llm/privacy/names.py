@@ -19,6 +19,8 @@ GIVEN_NAMES = {
 GENDER_OF_NAME = {name: gender for (gender, _), names in GIVEN_NAMES.items() for name in names}
 
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Sr Sra Señor Señora Господин Госпожа".split()
+# Words in lower case that may stand before a family name.
+PARTICLES = "bin da de del der di du la le van von".split()
 
 # Endings that show a name's gender, the usual one first. A surrogate keeps them.
 GENDER_ENDINGS = {

@@ -111,9 +111,14 @@ def _iban(choose: Choose, iban: str, growth: int) -> str:
 
 
 def _ip(choose: Choose, address: str, growth: int) -> str:
-    """Octets with as many digits, then any octets, and when even those are taken an IPv6 documentation address."""
+    """Parts with as many digits, then any octets, and when even those are taken an IPv6 documentation address."""
     if growth > 2:
-        return "2001:db8:" + ":".join(f"{choose(range(1 << 16)):x}" for _ in range(6))
+        return "2001:db8:" + ":".join(f"{choose(range(1, 1 << 16)):x}" for _ in range(6))
+    if ":" in address:
+        # The first group tells the kind of address. Zeros stay, so that the shortest spelling remains the shortest.
+        scope, _, rest = address.partition(":")
+        peers = dict.fromkeys("123456789", "123456789") | dict.fromkeys("abcdef", "abcdef")
+        return f"{scope}:" + "".join(choose(peers.get(char, char)) for char in rest)
     by_digits = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
     return ".".join(str(choose(range(1, 255) if growth else by_digits[len(octet)])) for octet in address.split("."))
 
