@@ -4,8 +4,12 @@ Each stage takes the documents that the one before it kept, and the folder with
 ``benchmark``. All but the last return the rows that stay, unchanged and with all their columns, whatever those are
 named. Every stage follows the corpus rules of ``barsmith.llm.corpus``: a null text counts as empty, a row without an
 id goes, one of the rows that share an id stays, and no rows give no rows.
+
+``spark-submit corpus_pipeline.py DATA_DIR OUTPUT`` keeps every stage's result, and resumes if it is started again.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,8 @@ from barsmith.llm.dedup.jaccard_join import similarity_groups
 from barsmith.llm.dedup.shingles import Similarity
 from barsmith.llm.filters.decontamination import benchmark_overlaps
 from barsmith.llm.queries import quality_model, read_corpus_table, training_pieces
+from barsmith.llm.runs import run_stages
+from barsmith.session import session_builder
 from barsmith.staging import write_parquet
 
 
@@ -64,3 +70,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             folder.discard(previous)
         previous = name
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for the stages' results; finished stages in it are not run again")
+    options = parser.parse_args(arguments)
+    spark = session_builder("corpus-pipeline").getOrCreate()
+    for result in run_stages(spark, STAGES, options.data_dir, options.output):
+        print(f"{result.name}: {result.rows:,} rows in {result.path}{' (from an earlier run)' * result.was_stored}")
+
+
+if __name__ == "__main__":
+    main()
