@@ -36,6 +36,7 @@ _NATIONAL_PHONE = r"(?:\(\d{3}\) ?|\d{3}-)?\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4}"
 # Where two overlap, the kind that comes first here is taken.
 _FORMATS = (
     ("secret", "PRIVATE KEY-", rf"BEGIN [A-Z ]{{0,16}}PRIVATE KEY-----\s+({_KEY_BODY})"),
+    ("secret", r"://[^\s/@]*:[^\s/@]+@", r"://[^\s/:@]{0,64}:([^\s/@]+)@"),
     ("email", "@", r"(?<![\w.+-])(\w[\w.+-]{0,63}@(?:[^\W_][\w-]{0,62}\.){1,8}[^\W\d_]{2,24})(?!\w)"),
     ("secret", "AKIA|ASIA", r"\b(?:AKIA|ASIA)([A-Z0-9]{16})\b"),
     ("secret", r"gh[pousr]_|sk-|xox[abp]-", r"\b(?:gh[pousr]_|sk-|xox[abp]-)([A-Za-z0-9][A-Za-z0-9_-]{19,})"),

@@ -1,7 +1,8 @@
 """Replacing personal data and secrets throughout a corpus with keyed surrogates.
 
 One entity gets one surrogate wherever and however it is written, so who is who survives. A check over the whole corpus
-makes sure that no two entities get the same surrogate, and that none gets another's real value.
+makes sure that no two entities get the same surrogate, and that none gets another's real value. E-mail addresses still
+share a domain where they did, and one that was named after a person is named after that person's surrogate.
 """
 
 from collections import defaultdict
@@ -23,6 +24,8 @@ from barsmith.operators.skew import salted_join
 from barsmith.session import shuffle_width
 from barsmith.staging import Stage, broadcast_if_small, workspace
 
+_NAMED_MAILBOX = "^([a-z]+)([._])([a-z]+)[0-9]*@"
+
 
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """Each ``text`` with surrogates, ``n_entities``, and the ``start``, ``end`` and ``kind`` of these ``entities``.
@@ -72,11 +75,34 @@ def find_mentions(texts: DataFrame) -> DataFrame:
 def assign_surrogates(entities: DataFrame, key: bytes, stage: Stage) -> DataFrame:
     """Give each distinct ``kind`` and ``identity`` a ``surrogate`` that is neither a real value nor given twice.
 
+    Addresses that may be named after a person come last, because they need that person's surrogate.
+    """
+    entities = stage(entities).withColumn("owner", F.lit(None).cast("string"))
+    real = entities.select("kind", F.col("identity").alias("surrogate"))
+    is_named = (F.col("kind") == "email") & F.col("identity").rlike(_NAMED_MAILBOX)
+    settled, addresses = _settle(entities.where(~is_named), real, key, stage), entities.where(is_named)
+    if addresses.isEmpty():
+        return settled
+    addresses = stage(_with_owners(addresses, settled.where(F.col("kind") == "name")))
+    return settled.union(_settle(addresses, real.union(settled.select("kind", "surrogate")), key, stage))
+
+
+def _with_owners(addresses: DataFrame, names: DataFrame) -> DataFrame:
+    """Set the ``owner`` of each address whose mailbox is two of the ``names`` to their surrogates."""
+    given, mark, last = (F.regexp_extract("identity", _NAMED_MAILBOX, group) for group in (1, 2, 3))
+    for part, word in (("given", given), ("last", last)):
+        renamed = names.select(F.col("identity").alias(part), F.col("surrogate").alias(f"new_{part}"))
+        addresses = salted_join(addresses.withColumn(part, word), renamed, [part], "left")
+    return addresses.select("kind", "identity", F.concat("new_given", mark, "new_last").alias("owner"))
+
+
+def _settle(waiting: DataFrame, taken: DataFrame, key: bytes, stage: Stage) -> DataFrame:
+    """Give the ``waiting`` entities distinct surrogates that are not ``taken``.
+
     Entities claim several candidates at once. A free candidate goes to the claim with the earliest attempt, and then
     the least identity. Entities that win nothing try again with more candidates.
     """
-    waiting = entities = stage(entities)
-    taken, settled = entities.select("kind", F.col("identity").alias("surrogate")), []
+    settled = []
     for attempts in (range(*bounds) for bounds in pairwise(4 * step**2 for step in count())):
         claims = _claims(waiting, key, attempts).groupBy("kind", "surrogate")
         strongest = claims.agg(F.min(F.struct("attempt", "identity")).alias("claim"))
@@ -91,9 +117,9 @@ def assign_surrogates(entities: DataFrame, key: bytes, stage: Stage) -> DataFram
 def _claims(entities: DataFrame, key: bytes, attempts: range) -> DataFrame:
     def propose(slices: Slices) -> Iterator[list]:
         for rows in slices:
-            pairs = list(zip(rows["kind"].to_pylist(), rows["text"].to_pylist(), strict=True))
+            claimants = list(zip(*(rows[name].to_pylist() for name in ("kind", "text", "owner")), strict=True))
             for attempt in attempts:
-                candidates = [surrogate(key, kind, identity, attempt) for kind, identity in pairs]
+                candidates = [surrogate(key, kind, identity, attempt, owner) for kind, identity, owner in claimants]
                 yield [rows["kind"], rows["text"], np.full(len(rows), attempt), candidates]
 
     # Entities are few bytes but much work each, so their files' sizes are no guide to the number of tasks.

@@ -22,17 +22,16 @@ _ALPHABETS = {
 Choose = Callable[[Sequence], object]
 
 
-def surrogate(key: bytes, kind: str, identity: str, attempt: int) -> str:
-    """The identity of a stand-in. It depends on nothing but the arguments, and cannot be worked out without the key."""
-    seed = hmac.digest(key, f"{attempt}\0{kind}\0{identity}".encode(), "sha256")
-    draws = (draw for block in count() for draw in struct.unpack("<16I", hmac.digest(seed, b"%d" % block, "sha512")))
-
-    def choose(options: Sequence):
-        return options[next(draws) % len(options)]
+def surrogate(key: bytes, kind: str, identity: str, attempt: int, owner: str | None = None) -> str:
+    """The identity of a stand-in. It depends on nothing but the arguments, and cannot be worked out without the key.
 
-    if kind == "name":
-        return _name(choose, identity, attempt)
-    return _MAKERS[kind](choose, identity, attempt // ATTEMPTS_PER_LENGTH)
+    For an e-mail address that is named after a person, ``owner`` is that person's new name as a mailbox spells it.
+    """
+    choose, growth = _chooser(key, f"{attempt}\0{kind}\0{identity}"), attempt // ATTEMPTS_PER_LENGTH
+    if kind == "email":
+        mailbox, _, domain = identity.partition("@")
+        return f"{_mailbox(choose, mailbox, growth, owner)}@{_domain(key, domain)}"
+    return _MAKERS[kind](choose, identity, growth)
 
 
 def written_like(surface: str, kind: str, identity: str) -> str:
@@ -50,6 +49,13 @@ def luhn_sum(digits: str) -> int:
     return sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(digits)))
 
 
+def _chooser(key: bytes, subject: str) -> Choose:
+    """An endless run of choices that the key and the subject fix."""
+    seed = hmac.digest(key, subject.encode(), "sha256")
+    draws = (draw for block in count() for draw in struct.unpack("<16I", hmac.digest(seed, b"%d" % block, "sha512")))
+    return lambda options: options[next(draws) % len(options)]
+
+
 def _script(char: str) -> str:
     return unicodedata.name(char, "").partition(" ")[0].lower()
 
@@ -73,9 +79,9 @@ def _scrambled(choose: Choose, value: str) -> str:
     return "".join(choose(_peers(char)) for char in value)
 
 
-def _name(choose: Choose, name: str, attempt: int) -> str:
+def _name(choose: Choose, name: str, growth: int) -> str:
     """Another listed given name while one is free, or else an invented name with an ending of the same gender."""
-    script, growth = _script(name[0]), attempt // ATTEMPTS_PER_LENGTH
+    script = _script(name[0])
     if gender := GENDER_OF_NAME.get(name):
         if not growth:
             return choose(GIVEN_NAMES[gender, script])
@@ -87,9 +93,20 @@ def _name(choose: Choose, name: str, attempt: int) -> str:
     return _scrambled(choose, stem[:2] * growth + stem) + ending
 
 
-def _email(choose: Choose, address: str, growth: int) -> str:
-    rest, _, top_level = address.rpartition(".")
-    return f"{_scrambled(choose, rest[0] * growth + rest)}.{top_level}"
+def _mailbox(choose: Choose, mailbox: str, growth: int, owner: str | None) -> str:
+    if owner is None:
+        return _scrambled(choose, mailbox[0] * growth + mailbox)
+    number = mailbox.removeprefix(mailbox.rstrip(string.digits))
+    return owner + _scrambled(choose, number + "0" * growth)
+
+
+def _domain(key: bytes, domain: str) -> str:
+    """The same for all addresses of a domain, and below the stand-in of its parent. The top level stays."""
+    label, _, parent = domain.partition(".")
+    if not parent:
+        return domain
+    choose = _chooser(key, f"domain\0{domain}")
+    return f"{_scrambled(choose, label)}.{_domain(key, parent)}"
 
 
 def _phone(choose: Choose, digits: str, growth: int) -> str:
@@ -132,7 +149,7 @@ def _secret(choose: Choose, secret: str, growth: int) -> str:
 
 
 _MAKERS = {
-    "email": _email,
+    "name": _name,
     "phone": _phone,
     "national_id": _phone,
     "card": _card,
