@@ -46,17 +46,19 @@ def test_a_writer_with_a_new_checkpoint_is_refused(spark, tmp_path):
         AppendTable(spark, str(tmp_path)).append(numbers(spark, 1), Batch("job", 0, "new"))
 
 
-def test_a_read_after_many_batches_opens_few_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 3)
+@pytest.mark.parametrize(("fan_in", "batches", "oldest_folders"), [(3, 3**3 + 3**2 + 2, 3), (8, 3 * 8**2 + 8, 10)])
+def test_a_read_after_many_batches_opens_few_folders(spark, tmp_path, monkeypatch, fan_in, batches, oldest_folders):
+    monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", fan_in)
     writer = AppendTable(spark, str(tmp_path))
-    for value in range(3**3 + 3**2 + 2):
+    for value in range(batches):
         writer.append(numbers(spark, value), Batch("job", value))
     probes, exists = [], Folder.exists
     monkeypatch.setattr(Folder, "exists", lambda *place: probes.append(place) or exists(*place))
     rows = AppendTable(spark, str(tmp_path)).read()
     assert len({name for _, name in probes}) == 2 and len({Path(path).parent for path in rows.inputFiles()}) == 4
-    assert sorted(row.n for row in rows.collect()) == list(range(38))
-    assert len(list(tmp_path.iterdir())) < 2 * KEPT_VERSIONS
+    assert sorted(row.n for row in rows.collect()) == list(range(batches))
+    # What stays on disk is the oldest version that is still readable, and one folder for each version since.
+    assert len(list(tmp_path.iterdir())) == oldest_folders + KEPT_VERSIONS
 
 
 def test_a_merge_rewrites_only_the_periods_it_touches(spark, tmp_path):
