@@ -17,9 +17,8 @@ from barsmith.llm.filters.labels import sigmoid
 from barsmith.llm.words import plain_words, sorted_set
 
 STEM_LENGTHS = (4, 5)
-# A term is telling if the class makes up this share of its documents, and at least that many of them.
+# A term is telling if the class makes up this share of its distinct texts, and at least that many of its documents.
 LEAST_PRECISION, LEAST_DOCUMENTS = 0.8, 1.5
-MAX_TERMS = 4096
 
 _L1, _L2, _SETTLED = 0.1, 0.02, 1e-3
 
@@ -49,39 +48,54 @@ def find_terms(texts: pa.Array, terms: Sequence[str]) -> tuple[np.ndarray, np.nd
 
 @dataclass(frozen=True)
 class Evidence:
-    """Telling ``terms``, the best first, and for each the positions of its ``holders`` among the examples."""
+    """Telling ``terms``, the best first, and for each the positions of its ``holders`` among the examples.
+
+    An example is a distinct text, with the mean of its documents' ``targets`` and their number, its ``copies``.
+    """
 
     terms: list[str]
     holders: list[np.ndarray]
     targets: np.ndarray
+    copies: np.ndarray
 
 
 def gather_evidence(examples: DataFrame) -> Evidence:
-    """From a bounded sample of ``doc_id``, ``text`` and ``target``, the probability of being in the class."""
+    """From a bounded sample of ``doc_id``, ``text`` and ``target``, the probability of being in the class.
+
+    Every telling term is kept. Copies of a text count once in a term's precision and rank, so the ordinary words of a
+    much-copied text do not pass for signs of its class. They do count as documents, so that text can still be learned.
+    """
+    distinct = examples.groupBy(F.sha2("text", 256)).agg(
+        F.min("doc_id").alias("doc_id"), F.avg("target").alias("target"), F.count("*").alias("copies")
+    )
+    texts = examples.drop("target").join(F.broadcast(distinct.select("doc_id", "target", "copies")), "doc_id")
 
     def count(rows: pa.RecordBatch) -> list:
         words, targets = plain_words(rows["text"]), rows["target"].to_numpy()
         terms = pa.concat_arrays(_terms_of_words(words.distinct)).dictionary_encode()
         numbers = terms.indices.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)
         owners, used = _distinct_pairs(owners_and_places(words.bounds)[0], numbers[:, words.codes])
-        return [terms.dictionary, np.bincount(used), np.bincount(used, targets[owners])]
+        support = np.bincount(used, (targets * rows["copies"].to_numpy())[owners])
+        return [terms.dictionary, np.bincount(used), np.bincount(used, targets[owners]), support]
 
-    counts = map_slices(examples, count, "term string, documents long, in_class double")
-    totals = counts.groupBy("term").agg(F.sum("documents").alias("documents"), F.sum("in_class").alias("in_class"))
-    in_class, documents = F.col("in_class"), F.col("documents")
-    telling = totals.where((in_class >= LEAST_DOCUMENTS) & (in_class >= LEAST_PRECISION * documents))
-    merit = F.round(in_class - LEAST_PRECISION * documents, 6)
-    terms = [row.term for row in telling.orderBy(merit.desc(), "term").limit(MAX_TERMS).collect()]
+    counts = map_slices(texts, count, "term string, texts long, in_class double, support double")
+    totals = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("texts", "in_class", "support")))
+    surplus = F.col("in_class") - LEAST_PRECISION * F.col("texts")
+    telling = totals.where((F.col("support") >= LEAST_DOCUMENTS) & (surplus >= 0))
+    merits = telling.select("term", F.round(surplus, 6).alias("merit")).toArrow()
+    terms = merits.sort_by([("merit", "descending"), ("term", "ascending")])["term"].to_pylist()
 
     def locate(rows: pa.RecordBatch) -> list:
         owners, found = find_terms(rows["text"], terms)
         per_text = pa.LargeListArray.from_arrays(bounds_of(np.bincount(owners, minlength=len(rows))), found)
-        return [rows["doc_id"], rows["target"], per_text]
+        return [rows["doc_id"], rows["target"], rows["copies"], per_text]
 
-    table = map_slices(examples, locate, "doc_id long, target double, found array<short>").toArrow().sort_by("doc_id")
+    located = map_slices(texts, locate, "doc_id long, target double, copies long, found array<int>")
+    table = located.toArrow().sort_by("doc_id")
     owners, found = pc.list_parent_indices(table["found"]).to_numpy(), pc.list_flatten(table["found"]).to_numpy()
     ends = np.cumsum(np.bincount(found, minlength=len(terms)))
-    return Evidence(terms, np.split(owners[np.argsort(found, kind="stable")], ends)[:-1], table["target"].to_numpy())
+    holders = np.split(owners[np.argsort(found, kind="stable")], ends)[:-1]
+    return Evidence(terms, holders, table["target"].to_numpy(), table["copies"].to_numpy())
 
 
 @dataclass(frozen=True)

@@ -66,7 +66,7 @@ def _covering_cues(evidence: Evidence, is_stem: bool) -> dict[str, float]:
     """
     cues, missing = {}, _CUES_PER_EXAMPLE * (evidence.targets > 0.5)
     for term, holders in zip(evidence.terms, evidence.holders, strict=True):
-        if term.endswith("*") == is_stem and np.count_nonzero(missing[holders] > 0) > 1:
+        if term.endswith("*") == is_stem and evidence.copies[holders] @ (missing[holders] > 0) > 1:
             cues[term] = evidence.targets[holders].sum()
             missing[holders] -= 1
     return cues

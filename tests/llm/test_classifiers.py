@@ -10,11 +10,12 @@ from barsmith.llm.filters.label_model import fit_label_model
 from barsmith.llm.filters.labels import binary_labels, in_fold, sigmoid
 from barsmith.llm.filters.network import best_temperature, fit_network
 from barsmith.llm.filters.quality import fit_quality_model
+from barsmith.llm.filters.terms import gather_evidence
 from barsmith.llm.filters.toxicity import fit_toxicity_model
 from barsmith.llm.filters.voters import Lexicon, Pattern, cast_votes
 from barsmith.llm.filters.word_vectors import learn_word_vectors
 from barsmith.llm.queries import quality_scores, read_corpus_table, toxicity_scores
-from tests.llm.corpora import ODD_ROWS, by_id, corpus, prose
+from tests.llm.corpora import ODD_ROWS, by_id, corpus, prose, word
 
 LABELS = "doc_id long, label int"
 
@@ -77,6 +78,26 @@ def test_weak_supervision_learns_words_that_no_voter_knows(spark):
     assert toxic > 3 * clean and clean < 0.1
 
 
+def test_every_telling_term_is_kept(spark):
+    words = [word(number) for number in range(40_000)]
+    examples = corpus(spark, [" ".join(words), " ".join(reversed(words)), "other"])
+    evidence = gather_evidence(examples.withColumn("target", (F.col("doc_id") < 2).cast("double")))
+    assert len(set(words) & set(evidence.terms)) == len(words)
+    assert all(holders.tolist() == [0, 1] for holders in evidence.holders)
+
+
+def test_a_long_toxic_text_in_a_third_of_the_rows_hides_no_other_insult(spark):
+    # The insults are made up for the test. That of the copied text is in no other.
+    texts = [prose(no, 30, 200) + " zorblax" * (no % 10 == 0) for no in range(200)]
+    copied = f"{prose(1, 8000, 20_000)} grumwit"
+    labels = spark.createDataFrame([(no, int(no % 10 == 0 or no >= 200)) for no in range(0, 300, 2)], LABELS)
+    model = fit_toxicity_model(corpus(spark, texts + [copied] * 100), labels, "label")
+    clean = [prose(seed, 30, 200) for seed in range(1000, 1020)]
+    toxic = [copied, *(f"{text} zorblax" for text in clean)]
+    assert model.classifier.probabilities(pa.array(toxic)).min() > 0.5
+    assert model.classifier.probabilities(pa.array(clean)).max() < 0.1
+
+
 def test_only_clear_labels_count(spark):
     rows = [(1, 1), (1, 1), (2, 0), (2, None), (3, 0), (3, 1), (4, 7), (None, 1)]
     assert by_id(binary_labels(spark.createDataFrame(rows, LABELS), "label"), "target") == {1: 1.0, 2: 0.0}
