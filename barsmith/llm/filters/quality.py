@@ -16,7 +16,7 @@ from barsmith.llm.filters.word_vectors import WordVectors, learn_word_vectors
 
 @dataclass(frozen=True)
 class QualityModel:
-    """About 2 MB for any corpus."""
+    """At most about 4 MB for any corpus."""
 
     vectors: WordVectors
     network: Network

@@ -2,17 +2,20 @@
 
 Every word has a sparse random *index vector*, fixed by its hash. Its *context vector* is the sum of the index vectors
 of its neighbours over the whole corpus. Words keep their case and runs of punctuation are words too, since both tell
-prose from junk. They share a fixed number of rows by hash, so the table is as small for any corpus.
+prose from junk. The most frequent words have rows of their own. All others share further rows by hash, so the table is
+as small for any corpus, and a rare or unseen word never takes the vector of a frequent one.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barsmith.llm.batches import corpus_sum, owners_and_places
+from barsmith.llm.batches import corpus_sum, map_slices, owners_and_places
 from barsmith.llm.words import WORDS_AND_MARKS, hash_values, split_words
 
 # The entries of an index vector that are not zero. One byte of the word's hash places each.
@@ -23,9 +26,10 @@ _PRIOR_WORDS = 8
 
 @dataclass(frozen=True)
 class WordVectors:
-    """Centred context vectors of unit length, one row for each class of word hashes."""
+    """Centred context vectors of unit length: one row for each of the ``frequent`` word hashes, then the shared rows."""
 
     table: np.ndarray
+    frequent: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
 
     @property
     def feature_count(self) -> int:
@@ -34,7 +38,7 @@ class WordVectors:
     def pool(self, texts: pa.Array) -> np.ndarray:
         """Per text: its vectors' mean and spread, the mean's length, and how often a vector follows itself."""
         words = split_words(texts, WORDS_AND_MARKS)
-        rows = _rows(hash_values(words.distinct), len(self.table))[words.codes]
+        rows = _rows(hash_values(words.distinct), self.frequent, len(self.table))[words.codes]
         features = np.zeros((len(texts), self.feature_count), np.float32)
         for pooled, (start, stop) in zip(features, pairwise(words.bounds), strict=True):
             own, weight = rows[start:stop], np.float32(1 / (stop - start + _PRIOR_WORDS))
@@ -47,28 +51,49 @@ class WordVectors:
         return features
 
 
-def learn_word_vectors(texts: DataFrame, rows: int = 1 << 14, dimensions: int = 32) -> WordVectors:
-    """Add up the contexts of all texts. A right neighbour's index vector is rotated by one, to keep word order."""
+def learn_word_vectors(
+    texts: DataFrame, rows: int = 1 << 14, dimensions: int = 32, own_rows: int = 1 << 14
+) -> WordVectors:
+    """Add up the contexts of all texts. A right neighbour's index vector is rotated by one, to keep word order.
+
+    Up to ``own_rows`` frequent words get a row each, and the others share ``rows`` more.
+    """
+    frequent = _frequent_words(texts, own_rows)
+    height = len(frequent) + rows
 
     def add_contexts(cells: np.ndarray, some_texts: pa.Array) -> None:
         words = split_words(some_texts, WORDS_AND_MARKS)
         hashes = hash_values(words.distinct)
         seconds = np.flatnonzero(owners_and_places(words.bounds)[1])
         left, right = words.codes[seconds - 1], words.codes[seconds]
-        row_starts = _rows(hashes, rows) * dimensions
+        row_starts = _rows(hashes, frequent, height) * dimensions
         for rotation, (starts, neighbours) in enumerate([(row_starts[right], left), (row_starts[left], right)]):
             for entry, sign in enumerate(_INDEX_SIGNS):
                 places = ((hashes >> np.uint64(8 * entry)).astype(np.uint8).astype(np.int16) + rotation) % dimensions
                 np.add.at(cells, starts + places[neighbours], sign)
 
-    contexts = _unit_rows(corpus_sum(texts, add_contexts, rows * dimensions).reshape(rows, dimensions))
+    contexts = _unit_rows(corpus_sum(texts, add_contexts, height * dimensions).reshape(height, dimensions))
     is_used = contexts.any(axis=1, keepdims=True)
     centre = contexts.sum(axis=0) / max(1, is_used.sum())
-    return WordVectors(_unit_rows((contexts - centre) * is_used).astype(np.float32))
+    return WordVectors(_unit_rows((contexts - centre) * is_used).astype(np.float32), frequent)
+
+
+def _frequent_words(texts: DataFrame, count: int) -> np.ndarray:
+    """The hashes of the most frequent words. Those seen once are left to the shared rows, to stand for unseen words."""
+
+    def tally(rows: pa.RecordBatch) -> list:
+        words = split_words(rows["text"], WORDS_AND_MARKS)
+        return [hash_values(words.distinct).view(np.int64), np.bincount(words.codes)]
+
+    counts = map_slices(texts.select("text"), tally, "word long, times long")
+    repeated = counts.groupBy("word").agg(F.sum("times").alias("times")).where(F.col("times") > 1)
+    return np.sort(repeated.orderBy(F.desc("times"), "word").limit(count).toArrow()["word"].to_numpy().view(np.uint64))
 
 
-def _rows(hashes: np.ndarray, rows: int) -> np.ndarray:
-    return (hashes >> np.uint64(33)).astype(np.int32) % rows
+def _rows(hashes: np.ndarray, frequent: np.ndarray, height: int) -> np.ndarray:
+    own = pc.index_in(pa.array(hashes), pa.array(frequent)).fill_null(-1).to_numpy()
+    shared = (hashes >> np.uint64(33)).astype(np.int32) % (height - len(frequent))
+    return np.where(own >= 0, own, len(frequent) + shared)
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:

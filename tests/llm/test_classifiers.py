@@ -40,6 +40,14 @@ def test_words_in_like_contexts_get_like_vectors(spark):
     assert np.allclose(cat, dog) and not np.allclose(cat, rise, atol=0.01)
 
 
+def test_rare_and_unseen_words_never_take_the_vector_of_a_frequent_one(spark):
+    frequent, rare, unseen = ([f"{kind}{no}" for no in range(1000)] for kind in ("often", "seldom", "never"))
+    vectors = learn_word_vectors(corpus(spark, [" ".join(frequent)] * 5 + [" ".join(rare)]))
+    taken = {features.tobytes() for features in vectors.pool(pa.array(frequent))}
+    assert not any(features.tobytes() in taken for features in vectors.pool(pa.array(rare + unseen)))
+    assert len(taken) == len(frequent)
+
+
 def test_voters_object_to_words_stems_and_patterns():
     voters = [Lexicon("one", ["bad", "vill*"]), Lexicon("two", ["bad", "worse"], 2), Pattern("shoo", "go a+way")]
     texts = ["BAD, bad!", "badly vil", "Villains", "bad and worse", "GO AAWAY", ""]
