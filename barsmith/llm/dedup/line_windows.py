@@ -12,12 +12,13 @@ _PADDING = " \t\v\f\r"
 _DIGEST_BYTES = 16
 
 
-def remove_repeated_windows(docs: DataFrame, window_lines: int = 3) -> DataFrame:
+def remove_repeated_windows(docs: DataFrame, window_lines: int = 3, passage_words: int = 50) -> DataFrame:
     """Each document's ``text`` without the lines that repeat an earlier window of ``window_lines`` lines.
 
     Lines end at line feeds and compare without the white space around them. Blank lines do not count towards a window,
     and go only with one that surrounds them. The occurrence with the least ``doc_id`` and then line is the earliest, so
-    repeats within a document go too. A text with fewer lines, such as a null or empty one, stays whole.
+    repeats within a document go too. Fewer lines in a row are a window as well if they hold over ``passage_words``
+    words, which white space separates. A text without a window, such as a null or empty one, stays whole.
 
     Also returns ``n_lines``, ``n_removed_lines`` and ``removed``, the maximal runs of removed lines as ``first`` and
     ``last`` line, counted from 0. Null or repeated ids, other columns and empty tables follow the corpus rules.
@@ -26,7 +27,7 @@ def remove_repeated_windows(docs: DataFrame, window_lines: int = 3) -> DataFrame
         raise ValueError("a window needs at least one line")
     lines = texts_of(docs).select("doc_id", evaluated_once(F.split("text", "\n")).alias("lines"))
     with workspace(docs.sparkSession, "line-windows") as stage:
-        later = _later_occurrences(stage(_windows(lines, window_lines)))
+        later = _later_occurrences(stage(_windows(lines, window_lines, passage_words)))
         runs = broadcast_if_small(_merged_runs(later), "removed-lines")
     marked = lines.join(runs, "doc_id", "left").withColumn("removed", F.coalesce("removed", F.array()))
     removed_lines = F.aggregate("removed", F.lit(0), lambda total, run: total + run["last"] - run["first"] + 1)
@@ -39,18 +40,28 @@ def remove_repeated_windows(docs: DataFrame, window_lines: int = 3) -> DataFrame
     )
 
 
-def _windows(lines: DataFrame, size: int) -> DataFrame:
+def _windows(lines: DataFrame, size: int, passage_words: int) -> DataFrame:
     """One row per window: its ``digest``, ``doc_id``, and ``first`` and ``last`` line."""
-    trimmed = F.transform("lines", lambda line: F.btrim(line, F.lit(_PADDING)))
-    numbered = F.transform(trimmed, lambda line, no: F.struct(line.alias("line"), no.alias("no")))
+
+    def described(line: Column, no: Column) -> Column:
+        return F.struct(line.alias("line"), no.alias("no"), F.regexp_count(line, F.lit(r"\S+")).alias("words"))
+
+    def window(length: int) -> Column:
+        """Null if the lines from ``start`` on run out, or are too few and too short."""
+        members = [F.get("filled", F.col("start") + place) for place in range(length)]
+        text, words = F.concat_ws("\n", *(line["line"] for line in members)), sum(line["words"] for line in members)
+        digest = F.unhex(F.sha2(text, 256)).substr(1, _DIGEST_BYTES)
+        found = F.struct(digest.alias("digest"), members[0]["no"].alias("first"), members[-1]["no"].alias("last"))
+        return F.when(members[-1].isNotNull() if length == size else words > passage_words, found)
+
+    numbered = F.transform(F.transform("lines", lambda line: F.btrim(line, F.lit(_PADDING))), described)
     filled = lines.select("doc_id", evaluated_once(F.filter(numbered, lambda line: line["line"] != "")).alias("filled"))
-    starts = F.explode(F.sequence(F.lit(0), F.size("filled") - size))
-    members = [F.col("filled")[F.col("start") + place] for place in range(size)]
-    digest = F.unhex(F.sha2(F.concat_ws("\n", *(member["line"] for member in members)), 256)).substr(1, _DIGEST_BYTES)
+    starts = F.explode(F.sequence(F.lit(0), F.size("filled") - 1))
     return (
-        filled.where(F.size("filled") >= size)
+        filled.where(F.size("filled") > 0)
         .withColumn("start", starts)
-        .select(digest.alias("digest"), "doc_id", members[0]["no"].alias("first"), members[-1]["no"].alias("last"))
+        .select("doc_id", F.inline(F.array(*map(window, range(1, size + 1)))))
+        .where(F.col("digest").isNotNull())
     )
 
 
@@ -62,7 +73,11 @@ def _later_occurrences(windows: DataFrame) -> DataFrame:
 
 
 def _merged_runs(windows: DataFrame) -> DataFrame:
-    """Per document, its windows merged where they overlap or touch. A window that begins later also ends later."""
+    """Per document, its windows merged where they overlap or touch.
+
+    First and last lines are sorted apart and paired anew. These spans cover the same lines, and none ends before an
+    earlier one does.
+    """
     spans = F.col("spans")
 
     def apart(before: Column, after: Column) -> Column:
@@ -71,7 +86,8 @@ def _merged_runs(windows: DataFrame) -> DataFrame:
     openers = F.filter(spans, lambda span, place: apart(F.get(spans, place - 1), span))
     closers = F.filter(spans, lambda span, place: apart(span, F.get(spans, place + 1)))
     runs = F.zip_with(openers, closers, lambda a, b: F.struct(a["first"].alias("first"), b["last"].alias("last")))
-    per_document = windows.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))
+    ends = windows.groupBy("doc_id").agg(*(F.sort_array(F.collect_list(end)).alias(end) for end in ("first", "last")))
+    per_document = ends.select("doc_id", evaluated_once(F.arrays_zip("first", "last")).alias("spans"))
     return per_document.select("doc_id", runs.alias("removed"))
 
 

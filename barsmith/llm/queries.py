@@ -72,7 +72,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the runs of three or more lines that came earlier in the corpus."""
+    """Each text without the runs of three or more lines, or of over 50 words in whole lines, that came earlier in the corpus."""
     return remove_repeated_windows(read_corpus_table(spark, data_dir))
 
 

@@ -1,10 +1,11 @@
 import random
+from itertools import product
 
 import pytest
 
 from barsmith.llm.dedup.line_windows import remove_repeated_windows
 from barsmith.llm.queries import deduplicated_lines, read_corpus_table
-from tests.llm.corpora import ODD_TEXTS, by_id, corpus
+from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose
 
 COLUMNS = ("text", "n_lines", "n_removed_lines")
 
@@ -14,8 +15,10 @@ def brute_force(texts: dict[int, str], size: int = 3) -> dict:
     for doc_id, text in sorted(texts.items()):
         lines, gone = text.split("\n"), set()
         filled = [(no, line.strip(" \t\v\f\r")) for no, line in enumerate(lines) if line.strip(" \t\v\f\r")]
-        for start in range(len(filled) - size + 1):
-            numbers, window = zip(*filled[start : start + size], strict=True)
+        for start, length in product(range(len(filled)), range(1, size + 1)):
+            numbers, window = zip(*filled[start : start + length], strict=True)
+            if len(window) < length or (length < size and len(" ".join(window).encode().split()) <= 50):
+                continue
             if window in seen:
                 gone.update(range(numbers[0], numbers[-1] + 1))
             seen.add(window)
@@ -35,6 +38,20 @@ def test_later_occurrences_go_as_merged_runs(spark):
     }
 
 
+def test_long_passages_on_one_or_two_lines_go_too(spark):
+    line, pair, short = prose(1, 51), f"{prose(2, 25)}\n\n{prose(3, 26)}", prose(4, 50)
+    earlier = [f"a\n{line}\nb", pair, short]
+    later = [line, f"x\n{pair}\ny", short, f"p\na\n{line}\nb\nq", f"{prose(2, 25)}\nz"]
+    assert by_id(remove_repeated_windows(corpus(spark, earlier + later)), "text", "removed") == {
+        **{no: (text, []) for no, text in enumerate(earlier)},
+        3: ("", [(0, 0)]),
+        4: ("x\ny", [(1, 3)]),
+        5: (short, []),
+        6: ("p\nq", [(1, 3)]),
+        7: (later[4], []),
+    }
+
+
 @pytest.mark.parametrize("size", [1, 3])
 def test_random_lines_and_a_hot_passage_equal_brute_force(cramped, size):
     draw = random.Random(size)
