@@ -108,6 +108,10 @@ class Series:
     def drop(self, *names: str) -> Series:
         return replace(self, blocked=self.blocked.drop(*names))
 
+    def dealt_over(self, tasks: int) -> Series:
+        """Let this many tasks share the blocks, in place of the session's shuffle partitions."""
+        return replace(self, blocked=self.blocked.repartition(tasks, *self.keys))
+
     def cut_rows(self) -> DataFrame:
         """The rows of the series that may span several blocks."""
         return self.blocked.where(self.is_cut)

@@ -59,7 +59,7 @@ def final_bars_job(
     if warnings:
         writers[WARNINGS] = warning_writer(records, warnings, settings)
     sinks, tables = {BARS: output, DEAD_LETTERS: dead}, [warnings] if warnings else []
-    return StreamJob(spark, settings, writers, sinks, feed, tables, state_stores=1)
+    return StreamJob(spark, settings, writers, sinks, feed, tables, state_stores={BARS: 1})
 
 
 def updating_bars_job(
@@ -72,7 +72,7 @@ def updating_bars_job(
     ticks = priced_ticks(feed.interleave(require_valid_times(feed.stream(spark))), PriceRule.ANY)
     bars = _all_symbol_bars(ticks, windowing, settings, emit_updates=True)
     writers = {BARS: output.writer(encode(bars, "tick_count"), "minute_key", "bar_text")}
-    return StreamJob(spark, settings, writers, {BARS: output}, feed, state_stores=1)
+    return StreamJob(spark, settings, writers, {BARS: output}, feed, state_stores={BARS: 1})
 
 
 def symbol_bars_job(

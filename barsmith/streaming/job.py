@@ -69,7 +69,7 @@ class StreamJob:
     """Named streaming queries under one supervisor.
 
     ``sinks`` are the outputs of the writers of the same names; ``feed`` and ``tables`` are named in the log.
-    ``state_stores`` is for jobs with too few keys to fill a store for each task.
+    ``state_stores`` is for the queries it names, which have too few keys to fill a store for each task.
     """
 
     def __init__(
@@ -80,14 +80,14 @@ class StreamJob:
         sinks: Mapping[str, Sink] | None = None,
         feed: Feed | None = None,
         tables: Sequence[AppendTable] = (),
-        state_stores: int | None = None,
+        state_stores: Mapping[str, int] | None = None,
     ):
         self.spark = spark
         self.settings = settings
         self.state = "CREATED"
         self._writers, self._sinks = writers, sinks or {}
         self._feed, self._outputs = feed, [*self._sinks.values(), *(table.path for table in tables)]
-        self._shuffle_partitions = state_stores or settings.tasks(spark)
+        self._shuffle_partitions = {name: settings.tasks(spark) for name in writers} | dict(state_stores or {})
         self._queries: list[StreamingQuery] = []
         self._stop_requested = threading.Event()
 
@@ -130,10 +130,10 @@ class StreamJob:
         if interval is not None:
             trigger = {"processingTime": f"{_millis(interval)} milliseconds"}
         overrides = {key: value for key, value in _STATE_STORE_DEFAULTS.items() if not self.spark.conf.get(key, None)}
-        overrides["spark.sql.shuffle.partitions"] = str(self._shuffle_partitions)
-        # A query copies the session's settings when it starts.
-        with session_settings(self.spark, overrides):
-            for name, writer in self._writers.items():
+        for name, writer in self._writers.items():
+            overrides["spark.sql.shuffle.partitions"] = str(self._shuffle_partitions[name])
+            # A query copies the session's settings when it starts.
+            with session_settings(self.spark, overrides):
                 writer = writer.queryName(f"{job_id}.{name}").trigger(**trigger)
                 self._queries.append(writer.start(checkpointLocation=self.settings.state_path(self.spark, name)))
 

@@ -1,5 +1,7 @@
 """Warnings for each run of a symbol's records that a bar job drops as unparseable or non-positive."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,6 +15,8 @@ from barsmith.sinks.tables import Batch, MergedTable, SnapshotTable
 from barsmith.streaming.job import JobSettings, batch_writer
 
 WARNINGS = "warnings"
+# A task sorts its share of a batch, so a larger batch gets more tasks.
+TASK_ROWS = 250_000
 
 _COUNTS = tuple(f"{route}_count" for route in REJECTIONS)
 _FIRST_RECORD = (*RECORD_ID, "symbol", "price_text", "started_at")
@@ -30,9 +34,11 @@ def warning_table(spark: SparkSession, path: str) -> MergedTable:
 def warning_writer(records: DataFrame, warnings: MergedTable, settings: JobSettings) -> DataStreamWriter:
     """Raise a warning in the batch of its first record, and update it in every batch that extends or ends its run."""
     unfinished = SnapshotTable(records.sparkSession, settings.state_path(records.sparkSession, "open-warnings"))
+    least_tasks = settings.tasks(records.sparkSession)
 
     def apply(new: DataFrame, batch: Batch) -> None:
-        with cached(_runs(new, unfinished.read_if_exists())) as runs:
+        tasks = max(least_tasks, math.ceil(new.count() / TASK_ROWS))
+        with cached(_runs(new, unfinished.read_if_exists(), tasks)) as runs:
             has_ended = F.col("recovered_at").isNotNull()
             changed = runs.where(has_ended | F.col("has_grown"))
             warnings.append(changed.withColumnRenamed("received_at", "started_at"), batch)
@@ -41,13 +47,14 @@ def warning_writer(records: DataFrame, warnings: MergedTable, settings: JobSetti
     return batch_writer(records, settings, WARNINGS, apply)
 
 
-def _runs(records: DataFrame, unfinished: DataFrame | None) -> DataFrame:
+def _runs(records: DataFrame, unfinished: DataFrame | None, tasks: int) -> DataFrame:
     """Rejects grouped by the valid record that follows them. An unfinished run precedes the batch as one reject."""
     counts = ((F.col("route") == route).cast("long").alias(f"{route}_count") for route in REJECTIONS)
     routed = with_route(records).where(F.col("route") != "dead").select("symbol", *ARRIVAL_ORDER, "price_text", *counts)
     is_valid, order = sum(map(F.col, _COUNTS)) == 0, ("is_new", *ARRIVAL_ORDER)
     series = Series.balanced(with_memory(routed, unfinished), ["symbol"], order, like=with_memory(records, None))
-    rejects = series.running(ended_by=running_min(F.when(is_valid, F.struct(*order))), backwards=True).where(~is_valid)
+    next_valid = running_min(F.when(is_valid, F.struct(*order)))
+    rejects = series.dealt_over(tasks).running(ended_by=next_valid, backwards=True).where(~is_valid)
     runs = rejects.rows.groupBy("symbol", "ended_by").agg(
         F.min(F.struct(*order, "price_text")).alias("first"),
         (F.max("is_new") == 1).alias("has_grown"),

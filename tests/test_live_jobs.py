@@ -23,7 +23,7 @@ from barsmith.sinks import tables
 from barsmith.sinks.streams import FolderSink
 from barsmith.sinks.tables import AppendTable, ForeignOutputError, SnapshotTable
 from barsmith.sources.datasets import read_table
-from barsmith.streaming import bar_jobs, record_jobs, table_jobs
+from barsmith.streaming import bar_jobs, record_jobs, reject_warnings, table_jobs
 from barsmith.streaming.exact_bars import Windowing
 from barsmith.streaming.job import StreamJob, ask_to_stop
 from barsmith.streaming.monitor import JobMonitor, read_job_log
@@ -249,6 +249,27 @@ def test_a_warning_is_raised_at_once_and_completed_by_a_valid_price(spark, inbox
         assert as_rows(warnings.read().select(*columns)) == [expected]
 
 
+@pytest.mark.parametrize(("task_rows", "task_count"), [(1000, 3), (16, 5)], ids=["small batch", "large batch"])
+def test_warnings_are_found_by_many_tasks_while_the_bars_keep_one_state_store(
+    cramped, inbox, out, job_settings, monkeypatch, task_rows, task_count
+):
+    tasks, find_runs = set(), reject_warnings._runs
+
+    def watched(*batch):
+        runs = find_runs(*batch)
+        tasks.update(runs.select(F.spark_partition_id()).collect())
+        return runs
+
+    monkeypatch.setattr(reject_warnings, "_runs", watched)
+    monkeypatch.setattr(reject_warnings, "TASK_ROWS", task_rows)
+    inbox.deliver(received(*((second, f"S{second % 40}", "0" if second < 40 else "1") for second in range(80))))
+    sinks, warnings = (FolderSink(f"{out}/bars"), FolderSink(f"{out}/dead")), warning_table(cramped, f"{out}/warnings")
+    bar_jobs.final_bars_job(cramped, inbox.feed, *sinks, job_settings, warnings=warnings).run()
+    assert (len(tasks), warnings.read().count()) == (task_count, 40)
+    stores = cramped.read.format("state-metadata").load(job_settings.state_path(cramped, bar_jobs.BARS))
+    assert as_rows(stores.select("numPartitions")) == [(1,)]
+
+
 def test_replayed_files_may_be_read_in_several_splits(spark, medium_dir):
     small_splits = {"parquet.block.size": "50000", "spark.sql.files.maxPartitionBytes": "50000"}
     with session_settings(spark, small_splits):
