@@ -4,10 +4,11 @@ Watermarks move only between batches, and a stateful function per symbol would g
 the whole feed, in one task. So the work has two steps:
 
 1. A batch is range-partitioned by symbol and arrival, which gives every task consecutive *stretches* of about equal
-   size. In a feed of sorted files, every split of a file is a stretch already and no tick is shuffled. Each task drops
-   the ticks that are late within their stretch and reduces the others to one partial bar per window.
+   size. In a feed of sorted files, every split of a file is a stretch already and no tick is shuffled. A task takes its
+   stretch in *pieces* of bounded size. It drops the ticks that are late within their piece and reduces the others to
+   one partial bar per window.
 2. A stateful function takes each symbol's partial bars in order. The ticks of a partial bar are either all late
-   against the earlier stretches or all on time, so it can treat each like a single tick. A call costs milliseconds,
+   against the earlier pieces or all on time, so it can treat each like a single tick. A call costs milliseconds,
    so it is made for a bucket of symbols at a time.
 """
 
@@ -17,7 +18,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import pandas as pd
@@ -30,10 +31,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from barsmith.functions.columns import ARRIVAL_ORDER, FILE_NO, PRICES
 from barsmith.functions.times import MINUTE, NO_GRACE, micros
 
+PIECE_ROWS = 100_000
+
 _PRICE_FIELDS = ", ".join(f"{name} double" for name in PRICES)
 _BAR_FIELDS = f"size bigint, start bigint, {_PRICE_FIELDS}, tick_count bigint"
-_PARTIAL_SCHEMA = f"symbol string, stretch bigint, start bigint, last_time bigint, {_PRICE_FIELDS}, tick_count bigint"
-_PARTIAL_COLUMNS = ("symbol", "stretch", "start", "last_time", *PRICES, "tick_count")
+_PARTIAL_SCHEMA = (
+    f"symbol string, stretch bigint, piece bigint, start bigint, last_time bigint, {_PRICE_FIELDS}, tick_count bigint"
+)
+_PARTIAL_COLUMNS = ("symbol", "stretch", "piece", "start", "last_time", *PRICES, "tick_count")
 _BAR_COLUMNS = pd.Index(["symbol", "size", "start", *PRICES, "tick_count"])
 # A symbol always has an open bar, the one that holds its stream time.
 _STATE_SCHEMA = f"open_bars array<struct<symbol string, stream_time bigint, {_BAR_FIELDS}>>"
@@ -93,13 +98,13 @@ def exact_bars(
     partials = (
         _in_stretches(ticks, tasks)
         .observe("handled", F.count("*").alias("records"))
-        .mapInArrow(partial(_reduce_stretches, windowing), _PARTIAL_SCHEMA)
+        .mapInArrow(partial(_reduce_stretches, windowing, PIECE_ROWS), _PARTIAL_SCHEMA)
         .observe("spread", F.size(F.collect_set("stretch")).alias("stretch_count"))
     )
     if restored is not None:
-        start = F.unix_micros("window_start")
+        start, before, zero = F.unix_micros("window_start"), F.lit(_BEFORE_ANY_STRETCH), F.lit(0)
         as_partials = restored.withColumns(
-            {"stretch": F.lit(_BEFORE_ANY_STRETCH), "start": start, "last_time": start, "tick_count": F.lit(0)}
+            {"stretch": before, "piece": zero, "start": start, "last_time": start, "tick_count": zero}
         )
         partials = partials.unionByName(as_partials.select(*partials.columns))
     buckets = partials.withColumn("bucket", F.pmod(F.xxhash64("symbol"), F.lit(_STATE_BUCKETS))).groupBy("bucket")
@@ -140,18 +145,40 @@ def _in_stretches(ticks: DataFrame, tasks: int) -> DataFrame:
     return in_ranges.withColumn("stretch", F.spark_partition_id().cast("long"))
 
 
-def _reduce_stretches(windowing: Windowing, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = (batch.filter(pc.equal(batch["stretch"], one)) for batch in batches for one in batch["stretch"].unique())
-    for stretch, of_stretch in groupby(pieces, key=lambda piece: piece["stretch"][0]):
-        yield _partial_bars(windowing, stretch, pa.Table.from_batches(of_stretch))
+def _reduce_stretches(
+    windowing: Windowing, piece_rows: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    unmixed = (batch.filter(pc.equal(batch["stretch"], one)) for batch in batches for one in batch["stretch"].unique())
+    for stretch, of_stretch in groupby(unmixed, key=lambda batch: batch["stretch"][0]):
+        for piece, ticks in enumerate(_in_pieces(_by_arrival(of_stretch), piece_rows)):
+            yield _partial_bars(windowing, stretch, piece, ticks)
+
+
+def _by_arrival(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+    """A stretch in arrival order. One that comes sorted is passed on as it is read."""
+    first = next(batches)
+    batches = chain([first], batches)
+    if ARRIVAL_ORDER[0] not in first.column_names:
+        return batches
+    ticks = pa.Table.from_batches(batches).combine_chunks()
+    return ticks.sort_by([(name, "ascending") for name in ARRIVAL_ORDER]).to_batches()
+
+
+def _in_pieces(batches: Iterable[pa.RecordBatch], piece_rows: int) -> Iterator[pa.Table]:
+    held, room = [], piece_rows
+    for batch in batches:
+        while len(batch) > room:
+            yield pa.Table.from_batches([*held, batch[:room]])
+            held, batch, room = [], batch[room:], piece_rows
+        held.append(batch)
+        room -= len(batch)
+    yield pa.Table.from_batches(held)
 
 
-def _partial_bars(windowing: Windowing, stretch: pa.Scalar, table: pa.Table) -> pa.RecordBatch:
+def _partial_bars(windowing: Windowing, stretch: pa.Scalar, piece: int, table: pa.Table) -> pa.RecordBatch:
     size, grace = micros(windowing.size), micros(windowing.grace)
     symbols = table["symbol"].dictionary_encode().combine_chunks()
     table = table.drop_columns(["symbol", "stretch"]).append_column("series", symbols.indices)
-    if ARRIVAL_ORDER[0] in table.column_names:
-        table = table.combine_chunks().sort_by([(name, "ascending") for name in ARRIVAL_ORDER])
     ticks = table.select(["series", "time", "price"]).to_pandas()
 
     ticks["start"] = ticks["time"] - ticks["time"] % size
@@ -168,7 +195,7 @@ def _partial_bars(windowing: Windowing, stretch: pa.Scalar, table: pa.Table) ->
         "tick_count": counts,
     }
     names = symbols.dictionary.take(counts.index.get_level_values("series").to_numpy())
-    keys = {"symbol": names, "stretch": pa.repeat(stretch, len(names))}
+    keys = {"symbol": names, "stretch": pa.repeat(stretch, len(names)), "piece": pa.repeat(piece, len(names))}
     return pa.record_batch(keys | {name: values.to_numpy() for name, values in columns.items()})
 
 
@@ -199,13 +226,13 @@ def _continue_bars(windowing: Windowing, emit_updates: bool, stored: list, parti
     bars = {(size, start): _Bar(*bar) for _, size, start, *bar in stored}
 
     changed = set()
-    for _, start, last_time, *values in sorted(partials):
+    for _, _, start, last_time, *values in sorted(partials):
         if start + sizes[0] + grace <= stream_time:
             continue
-        stream_time, piece = max(stream_time, last_time), _Bar(*values)
+        stream_time, bar = max(stream_time, last_time), _Bar(*values)
         for size in sizes:
             window = (size, start - start % size)
-            bars[window] = bars[window].followed_by(piece) if window in bars else piece.as_opening()
+            bars[window] = bars[window].followed_by(bar) if window in bars else bar.as_opening()
             changed.add(window)
 
     still_open = {(size, start) for size, start in bars if start + size + grace > stream_time}
