@@ -28,6 +28,7 @@ class Replay:
         spark, count = records.sparkSession, records.count()
         cores = spark.sparkContext.defaultParallelism
         self.batches = max(min_batches, math.ceil(count / (cores * MAX_FILE_ROWS)))
+        self.batch_rows = math.ceil(count / self.batches)
         files = self.batches * min(cores, count // (self.batches * MIN_FILE_ROWS) + 1)
         self._folder = scratch(spark, "replay")
         self._folder.create("feed")

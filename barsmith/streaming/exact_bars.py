@@ -32,6 +32,8 @@ from barsmith.functions.columns import ARRIVAL_ORDER, FILE_NO, PRICES
 from barsmith.functions.times import MINUTE, NO_GRACE, micros
 
 PIECE_ROWS = 100_000
+# Spark cannot sort a stream, so a task holds a stretch of an unsorted feed whole until it has sorted it.
+UNSORTED_ROWS = 250_000
 
 _PRICE_FIELDS = ", ".join(f"{name} double" for name in PRICES)
 _BAR_FIELDS = f"size bigint, start bigint, {_PRICE_FIELDS}, tick_count bigint"
@@ -92,8 +94,8 @@ def exact_bars(
 ) -> DataFrame:
     """Bars per symbol from a stream of priced ticks: each once when it closes, or whenever it changes.
 
-    ``tasks`` share the ticks of a batch and may differ between runs. ``restored`` is a stream of bars, delivered
-    with the first batch, that are open before the first tick.
+    ``tasks`` share the ticks of a batch and may differ between runs; an unsorted feed needs ``tasks_to_sort`` its
+    batches. ``restored`` is a stream of bars, delivered with the first batch, that are open before the first tick.
     """
     partials = (
         _in_stretches(ticks, tasks)
@@ -118,6 +120,11 @@ def exact_bars(
     return bars.select("symbol", *_typed_bar_columns())
 
 
+def tasks_to_sort(batch_rows: int) -> int:
+    """How many tasks must share an unsorted batch of this size for each to hold about ``UNSORTED_ROWS`` at most."""
+    return math.ceil(batch_rows / UNSORTED_ROWS)
+
+
 def saved_open_bars(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Each symbol's stream time and open bars, from the checkpoint of an ``exact_bars`` query. Changes nothing."""
     state = spark.read.format("statestore").load(checkpoint)

@@ -9,6 +9,7 @@ from barsmith.folders import OwnFolder, scratch
 from barsmith.sinks.streams import FolderSink
 from barsmith.sources.replay import Replay
 from barsmith.streaming.bar_jobs import BARS, DEAD_LETTERS, final_bars_job
+from barsmith.streaming.exact_bars import tasks_to_sort
 from barsmith.streaming.job import JobSettings
 from barsmith.streaming.monitor import JobMonitor
 
@@ -20,15 +21,16 @@ def recovery_drill(records: DataFrame, log_folder: str | None = None) -> DataFra
 
     The first run gets a third of the feed and crashes between writing its last batch and saving its progress. The
     second redoes that batch and takes the next third. The third takes the rest with another number of tasks.
-    The feed's files are not numbered, so each batch is dealt out over the tasks as that of a live feed is.
+    The feed's files are not numbered, so each batch is dealt out over the tasks as that of a live feed is. Larger
+    batches get more tasks, enough for the third run too, which has half of them.
     """
     spark = records.sparkSession
     drill = scratch(spark, _JOB_ID)
     bars, dead = FolderSink(drill.path("bars")), FolderSink(drill.path("dead-letters"))
-    tasks = spark.sparkContext.defaultParallelism
-    settings = JobSettings(drill.name, drill.path("state"), commit_interval=None, parallelism=tasks)
 
-    with Replay(records, numbered=False) as replay, JobMonitor(spark, settings.job_id, log_folder):
+    with Replay(records, numbered=False) as replay, JobMonitor(spark, drill.name, log_folder):
+        tasks = max(spark.sparkContext.defaultParallelism, 2 * tasks_to_sort(replay.batch_rows))
+        settings = JobSettings(drill.name, drill.path("state"), commit_interval=None, parallelism=tasks)
         third = replay.batches // 3
         final_bars_job(spark, replay.release(third), bars, dead, settings).run()
         for query in (BARS, DEAD_LETTERS):

@@ -5,9 +5,13 @@ import pytest
 
 from barsmith.plans.live import queries as live
 from barsmith.plans.plain_sql import plain_sql
+from barsmith.sources.datasets import read_table
 from barsmith.streaming import exact_bars
 from barsmith.streaming.exact_bars import PIECE_ROWS, Windowing
+from barsmith.streaming.monitor import read_job_log
+from barsmith.streaming.recovery import recovery_drill
 from tests.compare import assert_matches_sql
+from tests.rows import arriving, write_tables
 
 BATCH_ROWS = 10_000
 
@@ -39,3 +43,12 @@ def test_a_long_stretch_of_many_symbols_is_reduced_as_it_is_read():
 def test_symbol_bars_are_the_same_from_small_pieces(spark, awkward_dir, monkeypatch, query):
     monkeypatch.setattr(exact_bars, "PIECE_ROWS", 17)
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, plain_sql(query))
+
+
+def test_the_recovery_drill_deals_large_batches_over_more_tasks_and_still_rescales(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_bars, "UNSORTED_ROWS", 100)
+    data_dir = write_tables(tmp_path, ticks=arriving((no - no % 7 * 5, str(1 + no % 13)) for no in range(1500)))
+    outputs = recovery_drill(read_table(spark, data_dir, "ticks"), log_folder=f"{tmp_path}/log")
+    assert_matches_sql(outputs, data_dir, plain_sql(live.final_bars_restart))
+    batches = read_job_log(spark, f"{tmp_path}/log").where("query_name = 'bars' AND stretch_count > 0")
+    assert [row.stretch_count for row in batches.orderBy("event_no").collect()] == [10, 10, 5]
