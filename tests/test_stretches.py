@@ -52,3 +52,18 @@ def test_the_recovery_drill_deals_large_batches_over_more_tasks_and_still_rescal
     assert_matches_sql(outputs, data_dir, plain_sql(live.final_bars_restart))
     batches = read_job_log(spark, f"{tmp_path}/log").where("query_name = 'bars' AND stretch_count > 0")
     assert [row.stretch_count for row in batches.orderBy("event_no").collect()] == [10, 10, 5]
+
+
+def test_a_long_stretch_of_one_series_is_reduced_as_it_is_read():
+    assert most_ticks_held(["all"], 25) == most_ticks_held(["all"], 100) <= PIECE_ROWS + BATCH_ROWS
+
+
+@pytest.mark.parametrize("query", [live.final_bars_stream, live.updating_bars_stream])
+def test_nan_zeros_and_late_ticks_count_the_same_across_pieces(spark, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(exact_bars, "PIECE_ROWS", 2)
+    minutes = [["NaN", "1", "2", "3"], ["2", "NaN", "NaN", "NaN", "5", "1"], ["-0", "0", "0"], ["0", "-0", "-0", "4"]]
+    ticks = []
+    for minute, prices in enumerate(minutes * 3, start=1):
+        ticks += [*((60 * minute, price) for price in prices), (60 * minute - 1, "99")]
+    data_dir = write_tables(tmp_path, ticks=arriving(ticks))
+    assert_matches_sql(query(spark, data_dir), data_dir, plain_sql(query))
