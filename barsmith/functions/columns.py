@@ -1,5 +1,7 @@
 """Column names and orderings that the whole library shares."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def place_in(order: Sequence[str]) -> Column:
+    """One value that compares as the columns of ``order`` do."""
+    return F.struct(*order) if len(order) > 1 else F.col(order[0])
+
+
 def evaluated_once(value: Column) -> Column:
     """``value`` as a one-row generator.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barsmith.functions.columns import PRICES, ColumnOrName, as_column
+from barsmith.functions.columns import PRICES, ColumnOrName, as_column, place_in
 from barsmith.functions.prices import PriceRule
 
 
@@ -26,7 +26,7 @@ def ohlc(
     ``rule`` says which numbers can occur, so that the special cases cost nothing where they cannot: later NaNs do
     not move the extremes, and between 0 and -0 the earlier one stays. ``only`` restricts the bar to some rows.
     """
-    price, position = F.col("price"), F.struct(*order) if len(order) > 1 else F.col(order[0])
+    price, position = F.col("price"), place_in(order)
     if only is not None:
         price, position = F.when(only, price), F.when(only, position)
     first, last = F.min_by(price, position), F.max_by(price, position)

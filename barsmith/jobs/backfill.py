@@ -20,7 +20,7 @@ from barsmith.staging import materialize
 def backfill_bars(records: DataFrame, output: str, size: timedelta = MINUTE, grace: timedelta = NO_GRACE) -> DataFrame:
     """Store the all-symbol ``bars`` that the live job builds from ``records``, and its ``dead-letters``."""
     _check_and_route(records, output)
-    return store(live_bars(priced_ticks(records, size=size), size=size, grace=grace), f"{output}/bars")
+    return store(live_bars(priced_ticks(records, size=size), size=size, grace=grace, source=records), f"{output}/bars")
 
 
 @scratch_scope()
@@ -34,7 +34,7 @@ def backfill_symbol_bars(
     """The same per symbol. By default the ticks of a source partition share a clock, as in a keyed deployment."""
     _check_and_route(records, output)
     ticks = symbol_ticks(records, PriceRule.POSITIVE, size)
-    return store(live_bars(ticks, ["symbol"], clock=clock, size=size, grace=grace), f"{output}/bars")
+    return store(live_bars(ticks, ["symbol"], clock=clock, size=size, grace=grace, source=records), f"{output}/bars")
 
 
 def store_clean_ticks(records: DataFrame, output: str, rule: PriceRule = PriceRule.POSITIVE) -> DataFrame:

@@ -13,6 +13,7 @@ from barsmith.functions.ohlc import extreme_after, ohlc, unless_nan
 from barsmith.functions.prices import PriceRule
 from barsmith.functions.times import MINUTE, NO_GRACE, shifted, utc_as_zoneless, window_start, zoneless_as_utc
 from barsmith.operators.lateness import on_time
+from barsmith.operators.positions import POSITION, with_position
 from barsmith.operators.series import Series, running_count, running_max, running_min
 from barsmith.operators.ticks import priced_ticks, windowed
 
@@ -26,12 +27,15 @@ def live_bars(
     size: timedelta = MINUTE,
     grace: timedelta = NO_GRACE,
     order: Sequence[str] = ARRIVAL_ORDER,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """One bar per series (``by``) and window, as a job that reads the priced ``ticks`` in ``order`` would build it.
 
     Late ticks are left out; ``clock`` says which ticks share a stream time, by default those of a series.
     ``is_closed`` is false for the bars that such a job would still hold back.
+    ``source`` is the table that the ticks were taken from, if that is cheaper to read.
     """
+    ticks, order = with_position(ticks, order, source)
     return (
         on_time(ticks, by if clock is None else clock, size=size, grace=grace, order=order)
         .groupBy("window_start", *by)
@@ -43,7 +47,8 @@ def live_bars(
 
 def bar_after_each_tick(records: DataFrame, size: timedelta = MINUTE) -> DataFrame:
     """Every version of the all-symbol bars: one row per accepted tick. Any number is a price."""
-    ticks = on_time(priced_ticks(records, PriceRule.ANY, size), (), size=size)
+    priced, order = with_position(priced_ticks(records, PriceRule.ANY, size), ARRIVAL_ORDER, records)
+    ticks = on_time(priced, (), size=size, order=order).drop(POSITION)
     so_far = Series.balanced(ticks, ["window_start"], ARRIVAL_ORDER, like=windowed(records, size)).running(
         opener=running_min(F.struct(*ARRIVAL_ORDER, "price")),
         highest=running_max(unless_nan("price")),
@@ -68,7 +73,7 @@ def job_differences(records: DataFrame) -> DataFrame:
     ticks = priced_ticks(records, PriceRule.ANY).withColumn("is_simple", F.explode(taken_by))
     is_simple = F.col("is_simple")
     return (
-        live_bars(ticks, ["is_simple"], rule=PriceRule.ANY)
+        live_bars(ticks, ["is_simple"], rule=PriceRule.ANY, source=records)
         .groupBy("window_start")
         .agg(
             F.max(F.when(is_simple, bar_text())).alias("simple_text"),

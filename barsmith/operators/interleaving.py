@@ -1,11 +1,14 @@
 """What a reader's freedom to interleave a topic's partitions can do to the bars."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.columns import ARRIVAL_ORDER, BAR_KEY
+from barsmith.functions.columns import ARRIVAL_ORDER, BAR_KEY, place_in
 from barsmith.functions.prices import PriceRule
 from barsmith.operators.lateness import on_time
+from barsmith.operators.positions import with_position
 from barsmith.operators.skew import salted_join
 from barsmith.operators.ticks import symbol_ticks
 from barsmith.staging import materialize
@@ -19,20 +22,21 @@ def order_sensitive_bars(records: DataFrame) -> DataFrame:
     to a later minute at any moment: then every tick can be the close, and if that partition has no tick of its own for
     the bar, the bar ``may_be_missing``. NaN counts as the greatest price.
     """
-    ticks = symbol_ticks(records, PriceRule.POSITIVE)
-    shares = materialize(_shares(ticks, ["symbol", "partition_id"]), "partition-shares")
+    ticks, order = with_position(symbol_ticks(records, PriceRule.POSITIVE), ARRIVAL_ORDER, records)
+    shares = materialize(_shares(ticks, ["symbol", "partition_id"], order), "partition-shares")
     reached = shares.groupBy("symbol", "partition_id").agg(F.max("window_start").alias("reached"))
     per_symbol = reached.groupBy("symbol").agg(F.collect_list("reached").alias("reached"))
     by_symbol = salted_join(shares, per_symbol, ["symbol"])
     closers = F.size(F.filter("reached", lambda minute: minute > F.col("window_start")))
-    return _ranges(by_symbol, "symbol", closers).union(_ranges(_shares(ticks, ["partition_id"]), "partition", F.lit(0)))
+    by_partition = _shares(ticks, ["partition_id"], order)
+    return _ranges(by_symbol, "symbol", closers).union(_ranges(by_partition, "partition", F.lit(0)))
 
 
-def _shares(ticks: DataFrame, clock: list[str]) -> DataFrame:
+def _shares(ticks: DataFrame, clock: list[str], order: Sequence[str]) -> DataFrame:
     """What each partition can bring to each bar: the ticks that are on time within the partition."""
-    arrival = F.struct(*ARRIVAL_ORDER)
+    arrival = place_in(order)
     return (
-        on_time(ticks, clock)
+        on_time(ticks, clock, order=order)
         .groupBy(*BAR_KEY, "partition_id")
         .agg(
             F.min_by("price", arrival).alias("first"),

@@ -11,10 +11,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.columns import ARRIVAL_ORDER, BAR_KEY, EVENT_ORDER, PRICES, RECORD_ID
+from barsmith.functions.columns import ARRIVAL_ORDER, BAR_KEY, EVENT_ORDER, PRICES, RECORD_ID, place_in
 from barsmith.functions.ohlc import ohlc
 from barsmith.functions.prices import PriceRule
 from barsmith.functions.times import MINUTE, NO_GRACE, millis_between, shifted, window_start
+from barsmith.operators.positions import with_position
 from barsmith.operators.series import Series, running_max, running_min
 from barsmith.operators.ticks import priced_ticks, symbol_ticks
 from barsmith.staging import broadcast_if_small
@@ -31,13 +32,18 @@ def window_closings(
     size: timedelta = MINUTE,
     grace: timedelta = NO_GRACE,
     order: Sequence[str] = ARRIVAL_ORDER,
+    details: Sequence[str] = (),
 ) -> DataFrame:
     """Per clock and window, the arrival position of its first tick (``opened_by``) and of the one that closes it.
 
     ``closed_by`` is the earliest arrival in any later window, and null while the window is open. It takes one
-    aggregation, for which each task sorts its own ticks by window; no tick is shuffled.
+    aggregation, for which each task sorts its own ticks by window unless ``order`` is one number; no tick is shuffled.
+    With ``details``, each position is a struct that also has these columns of its tick.
     """
-    first_arrival = F.min(F.struct(*order))
+    first_arrival = F.min(place_in(order))
+    if details:
+        of_first = (F.min_by(name, place_in(order)).alias(name) for name in details)
+        first_arrival = F.struct(first_arrival.alias("place"), *of_first)
     windows = ticks.groupBy("window_start", *clock).agg(first_arrival.alias("opened_by"))
     closer = "opened_by"
     if grace:
@@ -70,7 +76,7 @@ def on_time(
         ticks.withColumn("_window", window)
         .join(closings, [*clock, "_window"], "left")
         .withColumn("is_closed", F.col("closed_by").isNotNull())
-        .where(~F.col("is_closed") | (F.struct(*order) < F.col("closed_by")))
+        .where(~F.col("is_closed") | (place_in(order) < F.col("closed_by")))
         .drop("_window", "closed_by")
     )
 
@@ -176,7 +182,8 @@ def _on_both_clocks(rows: DataFrame) -> DataFrame:
 
 def emit_delays(records: DataFrame) -> DataFrame:
     """How long after its minute each final per-symbol bar was released by a tick of a later minute."""
-    closings = window_closings(symbol_ticks(records, PriceRule.POSITIVE), ["symbol"])
+    ticks, order = with_position(symbol_ticks(records, PriceRule.POSITIVE), ARRIVAL_ORDER, records)
+    closings = window_closings(ticks, ["symbol"], order=order, details=["received_at"])
     return (
         closings.where(F.col("closed_by").isNull() | (F.col("opened_by") < F.col("closed_by")))
         .select(*BAR_KEY, F.col("closed_by.received_at").alias("released_at"))

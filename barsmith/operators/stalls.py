@@ -7,9 +7,10 @@ two live ones are an *outage* if no partition is live, and otherwise a *stall*.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.columns import ARRIVAL_ORDER
+from barsmith.functions.columns import ARRIVAL_ORDER, place_in
 from barsmith.functions.times import DAY, MINUTE, shifted, window_start
 from barsmith.operators.lateness import on_time, window_closings
+from barsmith.operators.positions import POSITION, with_position
 from barsmith.operators.series import Series, running_max, running_min, running_sum
 from barsmith.operators.skew import salted_join
 from barsmith.staging import Stage, broadcast_if_small
@@ -57,11 +58,12 @@ def held_ticks(ticks: DataFrame, runs: DataFrame, stage: Stage) -> DataFrame:
 
     Each has the columns of its run, and ``is_late`` if another partition had closed its minute by then.
     """
-    delayed = on_time(ticks, ["partition_id"]).where(window_start("received_at") > F.col("window_start"))
-    closings = broadcast_if_small(window_closings(ticks, ()).drop("opened_by"), "feed-closings")
-    is_late = F.coalesce(F.col("closed_by") < F.struct(*ARRIVAL_ORDER), F.lit(False))
+    ticks, order = with_position(ticks, ARRIVAL_ORDER)
+    delayed = on_time(ticks, ["partition_id"], order=order).where(window_start("received_at") > F.col("window_start"))
+    closings = broadcast_if_small(window_closings(ticks, (), order=order).drop("opened_by"), "feed-closings")
+    is_late = F.coalesce(F.col("closed_by") < place_in(order), F.lit(False))
     judged = delayed.join(closings, "window_start").withColumn("is_late", is_late)
-    held, place = stage(judged.drop("is_closed", "closed_by")), ["partition_id", "window_start"]
+    held, place = stage(judged.drop("is_closed", "closed_by", POSITION)), ["partition_id", "window_start"]
 
     starts = runs.select("partition_id", F.col("start_time").alias("window_start"), F.struct(*RUN[1:]).alias("begun"))
     minutes = held.select(*place, F.lit(True).alias("is_held")).distinct()
