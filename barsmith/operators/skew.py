@@ -1,8 +1,9 @@
 """Joins whose larger side may hold most of its rows under one key."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.session import shuffle_width
@@ -16,18 +17,23 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """``rows.join(table, keys, how)`` with the rows of each hot key spread over many tasks.
 
     Only the entries of ``table`` for hot keys are repeated, once per salt. ``how`` is ``inner`` or a left join, and the
-    keys have the same types on both sides. ``rows`` is read twice, first only its keys. What is broadcast is two
-    numbers for at most ``HOT_KEYS`` keys.
+    keys have the same types on both sides. ``rows`` is read twice, its keys at once. Two numbers for each of at most
+    ``HOT_KEYS`` keys are collected and become part of the plan, so that each side passes through only one join.
     """
-    key_hash, count = F.xxhash64(*keys), F.col("count")
-    frequent = rows.groupBy(key_hash.alias("_key")).count().where(count > ROWS_PER_SALT)
-    salt_count = F.least(F.ceil(count / ROWS_PER_SALT), F.lit(shuffle_width(rows.sparkSession)))
-    hot = frequent.orderBy(count.desc(), "_key").limit(HOT_KEYS).select("_key", salt_count.alias("_salts"))
+    key_hash = F.xxhash64(*keys)
+    salts = _salt_count(rows.select(key_hash.alias("_key")))
+    own_salt, every_salt = F.pmod(F.xxhash64(*rows.columns), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    spread = rows.withColumn("_key", key_hash).select(*rows.columns, own_salt.alias("_salt"))
+    copies = table.withColumn("_key", key_hash).select(*table.columns, every_salt.alias("_salt"))
+    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
-    def with_salt_count(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", key_hash).join(F.broadcast(hot), "_key", "left")
 
-    salts = F.coalesce("_salts", F.lit(1))
-    spread = with_salt_count(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt"))
-    copies = with_salt_count(table).select(*table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
-    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+def _salt_count(hashes: DataFrame) -> Column:
+    """How many salts a ``_key`` gets. Counts are rounded up to powers of two, which leaves few sets to search."""
+    count, width = F.col("count"), shuffle_width(hashes.sparkSession)
+    frequent = hashes.groupBy("_key").count().where(count > ROWS_PER_SALT)
+    keys_by_salts = defaultdict(list)
+    for key, rows in frequent.orderBy(count.desc(), "_key").limit(HOT_KEYS).collect():
+        keys_by_salts[min(1 << ((rows - 1) // ROWS_PER_SALT).bit_length(), width)].append(f"{key}L")
+    cases = (F.when(F.expr(f"_key IN ({', '.join(hot)})"), salts) for salts, hot in keys_by_salts.items())
+    return F.coalesce(*cases, F.lit(1)).cast("long")

@@ -154,3 +154,14 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(cramped):
     joined = salted_join(rows, table, ["key"], "left")
     assert_same_rows(joined, rows.join(table, "key", "left"))
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("key", ["id", "floor(log2(id))"], ids=["no hot key", "hot keys of many sizes"])
+def test_a_salted_join_is_a_single_join_with_or_without_hot_keys(cramped, capsys, key, how):
+    rows = cramped.range(4096).selectExpr("id", f"{key} AS key")
+    table = cramped.range(22).selectExpr("nullif(id div 2, 0) AS key", "-id AS value")
+    joined = salted_join(rows, table, ["key"], how)
+    joined.explain()
+    assert capsys.readouterr().out.count("Join ") == 1
+    assert_same_rows(joined, rows.join(table, "key", how))
