@@ -1,8 +1,9 @@
 import pytest
 
 import corpus_pipeline
+from barsmith import staging
 from barsmith.llm.queries import read_corpus_table
-from tests.llm.corpora import ODD_TEXTS, by_id, edited, table_of
+from tests.llm.corpora import ODD_TEXTS, by_id, edited, prose, table_of
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -19,6 +20,15 @@ def test_filters_keep_odd_rows_with_all_their_columns(spark, small_dir, odd_docs
     assert nothing.dtypes == no_docs.dtypes and nothing.isEmpty()
 
 
+def test_a_large_group_of_near_copies_leaves_one_and_adds_no_joins(spark, small_dir, monkeypatch, capsys):
+    write = staging.write_parquet
+    monkeypatch.setattr(staging, "write_parquet", lambda rows, *where: rows.explain() or write(rows, *where))
+    docs = table_of(spark, [*((seed, edited(prose(0, 120), [119], seed)) for seed in range(200)), (200, prose(1, 120))])
+    assert set(by_id(STAGES["near_dedup"](spark, docs, small_dir), "text")) == {0, 200}
+    plans = capsys.readouterr().out
+    assert "Join [shingle" in plans and "Join [_key" not in plans
+
+
 def test_packing_takes_odd_rows_and_no_rows(spark, small_dir, odd_docs, no_docs):
     assert set(by_id(STAGES["packing"](spark, odd_docs, small_dir).where("piece = 0"), "length")) == ODD_TEXTS.keys()
     assert STAGES["packing"](spark, no_docs, small_dir).isEmpty()
