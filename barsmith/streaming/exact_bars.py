@@ -9,7 +9,8 @@ the whole feed, in one task. So the work has two steps:
    one partial bar per window.
 2. A stateful function takes each symbol's partial bars in order. The ticks of a partial bar are either all late
    against the earlier pieces or all on time, so it can treat each like a single tick. A call costs milliseconds,
-   so it is made for a bucket of symbols at a time.
+   so it is made for a bucket of symbols at a time. It holds a batch's partial bars as columns, takes them in *slices*
+   of bounded size, and passes on the bars that a slice closes before it takes the next.
 """
 
 import math
@@ -21,6 +22,7 @@ from functools import partial
 from itertools import chain, groupby
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,6 +34,7 @@ from barsmith.functions.columns import ARRIVAL_ORDER, FILE_NO, PRICES
 from barsmith.functions.times import MINUTE, NO_GRACE, micros
 
 PIECE_ROWS = 100_000
+SLICE_ROWS = 5_000
 # Spark cannot sort a stream, so a task holds a stretch of an unsorted feed whole until it has sorted it.
 UNSORTED_ROWS = 250_000
 
@@ -111,7 +114,7 @@ def exact_bars(
         partials = partials.unionByName(as_partials.select(*partials.columns))
     buckets = partials.withColumn("bucket", F.pmod(F.xxhash64("symbol"), F.lit(_STATE_BUCKETS))).groupBy("bucket")
     bars = buckets.applyInPandasWithState(
-        lambda _, frames, state: _continue_bucket(windowing, emit_updates, frames, state),
+        lambda _, frames, state: _continue_bucket(windowing, emit_updates, frames, state, SLICE_ROWS),
         outputStructType=f"symbol string, {_BAR_FIELDS}",
         stateStructType=_STATE_SCHEMA,
         outputMode="append",
@@ -207,16 +210,36 @@ def _partial_bars(windowing: Windowing, stretch: pa.Scalar, piece: int, table: p
 
 
 def _continue_bucket(
-    windowing: Windowing, emit_updates: bool, frames: Iterable[pd.DataFrame], state: GroupState
+    windowing: Windowing,
+    emit_updates: bool,
+    frames: Iterable[pd.DataFrame],
+    state: GroupState,
+    slice_rows: int = SLICE_ROWS,
 ) -> Iterator[pd.DataFrame]:
-    rows = (row for frame in frames for row in zip(*(frame[name].tolist() for name in _PARTIAL_COLUMNS), strict=True))
-    open_bars, emitted = _by_symbol(state.get[0] if state.exists else ()), []
-    for symbol, partials in _by_symbol(rows).items():
-        open_bars[symbol], bars = _continue_bars(windowing, emit_updates, open_bars[symbol], partials)
-        emitted += [(symbol, *bar) for bar in bars]
-    state.update(([(symbol, *bar) for symbol, bars in open_bars.items() for bar in bars],))
-    if emitted:
-        yield pd.DataFrame(emitted, columns=_BAR_COLUMNS)
+    open_bars, changed = _by_symbol(state.get[0] if state.exists else ()), defaultdict(set)
+    for rows in _in_slices(frames, slice_rows):
+        emitted = []
+        for symbol, partials in _by_symbol(rows).items():
+            open_bars[symbol], changed[symbol], bars = _continue_bars(
+                windowing, emit_updates, open_bars[symbol], changed[symbol], partials
+            )
+            emitted += [(symbol, *bar) for bar in bars]
+        if emitted:
+            yield pd.DataFrame(emitted, columns=_BAR_COLUMNS)
+    kept = [(symbol, *bar) for symbol, bars in open_bars.items() for bar in bars]
+    state.update((kept,))
+    # Any slice may change an open bar again, so its one update of the batch comes last.
+    if emit_updates and (updates := [(symbol, *bar) for symbol, _, *bar in kept if tuple(bar[:2]) in changed[symbol]]):
+        yield pd.DataFrame(updates, columns=_BAR_COLUMNS)
+
+
+def _in_slices(frames: Iterable[pd.DataFrame], slice_rows: int) -> Iterator[Iterable[tuple]]:
+    """Each symbol's partial bars in order. As rows they take ten times the memory, so only a slice becomes rows."""
+    partials = pd.concat(frames, ignore_index=True)
+    symbols, *numbers = columns = [partials[name].to_numpy() for name in _PARTIAL_COLUMNS]
+    order = np.lexsort([*reversed(numbers), pd.factorize(symbols)[0]])
+    for first in range(0, len(order), slice_rows):
+        yield zip(*(column[order[first : first + slice_rows]].tolist() for column in columns), strict=True)
 
 
 def _by_symbol(rows: Iterable[tuple]) -> dict[str, list]:
@@ -226,14 +249,20 @@ def _by_symbol(rows: Iterable[tuple]) -> dict[str, list]:
     return grouped
 
 
-def _continue_bars(windowing: Windowing, emit_updates: bool, stored: list, partials: list) -> tuple[list, list]:
-    """One symbol's open bars after its partial bars, each with the stream time, and the bars to emit."""
+def _continue_bars(
+    windowing: Windowing, emit_updates: bool, stored: list, changed_before: set, partials: list
+) -> tuple[list, set, list]:
+    """Continue one symbol with partial bars that are in order.
+
+    Returns its open bars, each with the stream time, the open windows that the batch has changed so far, and the
+    closed bars to emit.
+    """
     sizes, grace = [micros(size) for size in (windowing.size, *windowing.longer)], micros(windowing.grace)
     stream_time = stored[0][0] if stored else _BEFORE_ANY_TIME
     bars = {(size, start): _Bar(*bar) for _, size, start, *bar in stored}
 
-    changed = set()
-    for _, _, start, last_time, *values in sorted(partials):
+    changed = set(changed_before)
+    for _, _, start, last_time, *values in partials:
         if start + sizes[0] + grace <= stream_time:
             continue
         stream_time, bar = max(stream_time, last_time), _Bar(*values)
@@ -243,6 +272,6 @@ def _continue_bars(windowing: Windowing, emit_updates: bool, stored: list, parti
             changed.add(window)
 
     still_open = {(size, start) for size, start in bars if start + size + grace > stream_time}
-    emitted = changed if emit_updates else bars.keys() - still_open
+    emitted = (changed if emit_updates else bars.keys()) - still_open
     kept = [(stream_time, *window, *bars[window]) for window in sorted(still_open)]
-    return kept, [(*window, *bars[window]) for window in sorted(emitted)]
+    return kept, changed & still_open, [(*window, *bars[window]) for window in sorted(emitted)]

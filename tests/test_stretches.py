@@ -1,8 +1,16 @@
 """Exact streaming bars hold a bounded number of ticks in a task, and do not depend on where a batch is cut."""
 
+import tracemalloc
+from datetime import timedelta
+from types import SimpleNamespace
+
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
+from barsmith.functions.columns import PRICES
+from barsmith.functions.times import HOUR, MINUTE, micros
 from barsmith.plans.live import queries as live
 from barsmith.plans.plain_sql import plain_sql
 from barsmith.sources.datasets import read_table
@@ -67,3 +75,63 @@ def test_nan_zeros_and_late_ticks_count_the_same_across_pieces(spark, tmp_path,
         ticks += [*((60 * minute, price) for price in prices), (60 * minute - 1, "99")]
     data_dir = write_tables(tmp_path, ticks=arriving(ticks))
     assert_matches_sql(query(spark, data_dir), data_dir, plain_sql(query))
+
+
+class BucketState(SimpleNamespace):
+    """What the stateful step uses of a ``GroupState``."""
+
+    exists = False
+
+    def update(self, value: tuple) -> None:
+        self.exists, self.get = True, value
+
+
+def one_tick_partials(pieces: np.ndarray, minutes: np.ndarray, symbols: np.ndarray | str = "all") -> pd.DataFrame:
+    starts = minutes * micros(MINUTE)
+    keys = {"symbol": symbols, "stretch": 0, "piece": pieces, "start": starts, "last_time": starts}
+    return pd.DataFrame(keys | dict.fromkeys(PRICES, 1.0 + pieces % 13) | {"tick_count": 1})
+
+
+def peak_bytes_for_minutes(count: int, emit_updates: bool) -> int:
+    """The memory that the stateful step takes for one batch of a series, whose partial bars come latest first."""
+    frames = (one_tick_partials(part, part) for part in np.split(np.arange(count)[::-1], count // BATCH_ROWS))
+    tracemalloc.start()
+    try:
+        emitted = sum(map(len, exact_bars._continue_bucket(Windowing(), emit_updates, frames, BucketState())))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert emitted == (count if emit_updates else count - 1)
+    return peak
+
+
+@pytest.mark.parametrize("emit_updates", [False, True])
+def test_a_batch_of_many_minutes_takes_little_more_memory_than_its_columns(emit_updates):
+    growth = peak_bytes_for_minutes(60_000, emit_updates) - peak_bytes_for_minutes(20_000, emit_updates)
+    assert growth / 40_000 < 200
+
+
+@pytest.mark.parametrize("emit_updates", [False, True])
+@pytest.mark.parametrize(
+    "windowing", [Windowing(), Windowing(grace=timedelta(seconds=150)), Windowing(longer=(5 * MINUTE, HOUR))]
+)
+def test_each_batch_emits_and_saves_the_same_bars_from_small_slices(windowing, emit_updates):
+    random, pieces = np.random.default_rng(0), np.arange(600)
+    partials = one_tick_partials(pieces, pieces // 8 + random.integers(4, size=600), random.choice(["A", "B"], 600))
+
+    def outcomes(slice_rows: int):
+        state = BucketState()
+        for _, batch in partials.groupby(pieces // 150):
+            frames = [batch.sample(frac=1, random_state=0)]
+            bars = exact_bars._continue_bucket(windowing, emit_updates, frames, state, slice_rows)
+            yield sorted(bar for frame in bars for bar in frame.itertuples(index=False)), sorted(state.get[0])
+
+    whole = list(outcomes(len(partials)))
+    assert all(emitted and saved for emitted, saved in whole)
+    assert list(outcomes(1)) == list(outcomes(7)) == whole
+
+
+@pytest.mark.parametrize("query", [live.final_bars_stream, live.updating_bars_stream, live.resume_from_state_stream])
+def test_bars_are_the_same_from_small_slices(cramped, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(exact_bars, "SLICE_ROWS", 3)
+    assert_matches_sql(query(cramped, awkward_dir), awkward_dir, plain_sql(query))
