@@ -7,8 +7,7 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+from itertools import accumulate, groupby, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ DEFAULT_BLOCK_ROWS = 1_000_000
 # Bounds the sample, and with it the cuts and everything that has a row per cut.
 MAX_BLOCKS = 65_536
 _SAMPLES_PER_BLOCK = 20
+_LEAST_SAMPLES_PER_BLOCK = 5
 _BLOCKS_PER_TASK = 4
 
 
@@ -48,34 +48,77 @@ class Cuts:
         return rows.drop("_sort_key")
 
 
-def find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str], least_block: int = 1) -> Cuts | None:
+@dataclass(frozen=True)
+class Sample:
+    """Keys like those of ``Cuts``, each with the number of rows that it stands for."""
+
+    picks: list[tuple[list[int], int]]
+
+    @property
+    def row_count(self) -> int:
+        return sum(weight for _, weight in self.picks)
+
+    def is_dense_enough(self, block_rows: int) -> bool:
+        return all(weight <= max(1, block_rows / _LEAST_SAMPLES_PER_BLOCK) for _, weight in self.picks)
+
+
+def count_and_sample(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Sample:
+    """Both in one pass, for rows that cannot be counted without reading them whole, such as a batch of a stream.
+
+    Each task deals its rows over a few slots, and reports the size of each slot and one of its rows at random.
+    """
+    cores_per_task = rows.sparkSession.sparkContext.defaultParallelism / max(1, rows.rdd.getNumPartitions())
+    slots = math.ceil(_SAMPLES_PER_BLOCK * _BLOCKS_PER_TASK * max(1, cores_per_task))
+    dealt = {"_task": F.spark_partition_id(), "_slot": F.monotonically_increasing_id() % slots, "_lot": F.rand(0)}
+    # Spark would sort the rows to pick a whole array, but not to pick numbers.
+    key = F.array(*(F.min_by(part, "_lot") for part in _key_parts(rows, by, order)))
+    return Sample(rows.withColumns(dealt).groupBy("_task", "_slot").agg(key, F.count("*")).drop(*dealt).collect())
+
+
+def find_cuts(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], least_block: int = 1, sample: Sample | None = None
+) -> Cuts | None:
     """Cuts for each series with more than a core's share of the rows, or more than four full blocks; None if none has.
 
     ``order`` must be timestamps and integers. No block is made smaller than ``least_block`` just to keep cores busy.
+    With a ``sample`` of them, ``rows`` are read only if it is too thin for their blocks.
     """
-    spark, count = rows.sparkSession, rows.count()
+    spark, count = rows.sparkSession, sample.row_count if sample else rows.count()
     full_block = int(spark.conf.get(BLOCK_ROWS, str(DEFAULT_BLOCK_ROWS)))
     even_block = max(least_block, count / (_BLOCKS_PER_TASK * spark.sparkContext.defaultParallelism))
     block_rows = math.ceil(max(min(full_block, even_block), count / MAX_BLOCKS, 1))
     if count <= _BLOCKS_PER_TASK * block_rows:
         return None
-    step = min(block_rows, _SAMPLES_PER_BLOCK)
-    sample = rows.sample(step / block_rows, seed=0).select(_sort_key(rows, by, order)).collect()
-
-    keys = []
-    for _, group in groupby(sorted(key for (key,) in sample), key=itemgetter(0)):
-        series = list(group)
-        if len(series) > _BLOCKS_PER_TASK * step:
-            keys += series[step - 1 : -1 : step]
+    if sample and sample.is_dense_enough(block_rows):
+        keys = _block_ends(sample.picks, block_rows)
+    else:
+        step = min(block_rows, _SAMPLES_PER_BLOCK)
+        drawn = rows.sample(step / block_rows, seed=0).select(_sort_key(rows, by, order)).collect()
+        keys = _block_ends([(key, 1) for (key,) in drawn], step)
     return Cuts(by, order, keys) if keys else None
 
 
+def _block_ends(picks: list[tuple[list[int], int]], block_weight: int) -> list[list[int]]:
+    """The keys at which the weights of a long series fill another block, except for the last key of the series."""
+    ends = []
+    for _, series in groupby(sorted(picks), key=lambda pick: pick[0][0]):
+        keys, weights = zip(*series, strict=True)
+        if sum(weights) > _BLOCKS_PER_TASK * block_weight:
+            filled = pairwise(total // block_weight for total in accumulate(weights[:-1], initial=0))
+            ends += [key for key, (before, after) in zip(keys[:-1], filled, strict=True) if after > before]
+    return ends
+
+
 def _series_hash(by: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{name}`' for name in by)})" if by else "0L"
 
 
 def _sort_key(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Column:
     """An array of integers that keeps each series together and in order, nulls first."""
+    return F.array(*_key_parts(rows, by, order))
+
+
+def _key_parts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> list[Column]:
     times = {field.name for field in rows.schema if isinstance(field.dataType, TimestampType)}
     parts = (F.unix_micros(name) if name in times else F.col(name) for name in order)
-    return F.array(F.expr(_series_hash(by)), *(F.coalesce(part, F.lit(-(2**63))) for part in parts))
+    return [F.expr(_series_hash(by)), *(F.coalesce(part, F.lit(-(2**63))) for part in parts)]

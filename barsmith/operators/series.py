@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.columns import ColumnOrName
 from barsmith.functions.times import window_index
-from barsmith.operators.cuts import find_cuts
+from barsmith.operators.cuts import Sample, find_cuts
 
 BLOCK = "_block"
 
@@ -69,12 +69,14 @@ class Series:
         order: Sequence[str],
         like: DataFrame | None = None,
         least_block: int = 1,
+        sample: Sample | None = None,
     ) -> Series:
         """Long series in blocks of about equal size, however their rows crowd at one instant.
 
-        This samples the rows at once. ``like`` is a table with similar keys that is cheaper to sample.
+        This samples the rows at once. ``like`` is a table with similar keys that is cheaper to sample, and ``sample``
+        is what ``count_and_sample`` has already drawn from either.
         """
-        cuts = find_cuts(rows if like is None else like, by, order, least_block)
+        cuts = find_cuts(rows if like is None else like, by, order, least_block, sample)
         if cuts is None:
             return cls(rows.withColumn(BLOCK, F.lit(0)), by, order)
         return cls(cuts.numbered(rows, BLOCK), by, order, cuts.is_cut())

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barsmith.functions.columns import ARRIVAL_ORDER, RECORD_ID
 from barsmith.operators.alerts import with_memory
+from barsmith.operators.cuts import count_and_sample
 from barsmith.operators.series import Series, running_min
 from barsmith.operators.ticks import REJECTIONS, with_route
 from barsmith.session import cached
@@ -37,8 +38,7 @@ def warning_writer(records: DataFrame, warnings: MergedTable, settings: JobSetti
     least_tasks = settings.tasks(records.sparkSession)
 
     def apply(new: DataFrame, batch: Batch) -> None:
-        tasks = max(least_tasks, math.ceil(new.count() / TASK_ROWS))
-        with cached(_runs(new, unfinished.read_if_exists(), tasks)) as runs:
+        with cached(_runs(new, unfinished.read_if_exists(), least_tasks)) as runs:
             has_ended = F.col("recovered_at").isNotNull()
             changed = runs.where(has_ended | F.col("has_grown"))
             warnings.append(changed.withColumnRenamed("received_at", "started_at"), batch)
@@ -47,12 +47,15 @@ def warning_writer(records: DataFrame, warnings: MergedTable, settings: JobSetti
     return batch_writer(records, settings, WARNINGS, apply)
 
 
-def _runs(records: DataFrame, unfinished: DataFrame | None, tasks: int) -> DataFrame:
+def _runs(records: DataFrame, unfinished: DataFrame | None, least_tasks: int) -> DataFrame:
     """Rejects grouped by the valid record that follows them. An unfinished run precedes the batch as one reject."""
     counts = ((F.col("route") == route).cast("long").alias(f"{route}_count") for route in REJECTIONS)
     routed = with_route(records).where(F.col("route") != "dead").select("symbol", *ARRIVAL_ORDER, "price_text", *counts)
     is_valid, order = sum(map(F.col, _COUNTS)) == 0, ("is_new", *ARRIVAL_ORDER)
-    series = Series.balanced(with_memory(routed, unfinished), ["symbol"], order, like=with_memory(records, None))
+    unparsed = with_memory(records, None)
+    sample = count_and_sample(unparsed, ["symbol"], order)
+    tasks = max(least_tasks, math.ceil(sample.row_count / TASK_ROWS))
+    series = Series.balanced(with_memory(routed, unfinished), ["symbol"], order, like=unparsed, sample=sample)
     next_valid = running_min(F.when(is_valid, F.struct(*order)))
     rejects = series.dealt_over(tasks).running(ended_by=next_valid, backwards=True).where(~is_valid)
     runs = rejects.rows.groupBy("symbol", "ended_by").agg(

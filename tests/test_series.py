@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from barsmith.operators.cuts import count_and_sample, find_cuts
 from barsmith.operators.series import BLOCK, Series, running_count, running_max, running_min
 from barsmith.operators.smoothing import Smoothing, smooth
 from tests.compare import as_rows, assert_same_rows
@@ -25,10 +26,12 @@ def rows(any_session):
     return any_session.createDataFrame(data, "key string, time timestamp, id bigint, value double")
 
 
-@pytest.fixture(params=["balanced", "by_calendar"])
+@pytest.fixture(params=["balanced", "balanced in one pass", "by_calendar"])
 def series(request, rows):
     if request.param == "balanced":
         return Series.balanced(rows, ["key"], ORDER)
+    if request.param == "balanced in one pass":
+        return Series.balanced(rows, ["key"], ORDER, sample=count_and_sample(rows, ["key"], ORDER))
     return Series.by_calendar(rows, ["key"], "time", timedelta(seconds=2), ties=["id"])
 
 
@@ -72,6 +75,24 @@ def test_a_hot_series_is_spread_evenly_and_the_others_stay_whole(spark):
     assert sorted(block.key for block in blocks if block.key != -1) == list(range(100))
 
 
+@pytest.mark.parametrize("tasks", [1, 4])
+def test_one_pass_counts_exactly_and_is_all_it_takes_to_spread_a_hot_series(spark, tasks):
+    key = F.when(F.col("id") % 5 >= 2, F.col("id") % 100)
+    rows = spark.range(60_001, numPartitions=tasks).select("id", key.alias("key"), F.lit(at(0)).alias("time"))
+    sample = count_and_sample(rows, ["key"], ORDER)
+    assert (sample.row_count, len(sample.picks)) == (60_001, 320)
+    unreadable = rows.where(F.assert_true(F.col("id") < 0).isNull())
+    series = Series.balanced(rows, ["key"], ORDER, like=unreadable, sample=sample)
+    blocks = series.blocked.groupBy("key", BLOCK).count().collect()
+    assert max(block["count"] for block in blocks) < 60_000 / 8
+    assert len([block for block in blocks if block.key is not None]) == 60
+
+
+def test_a_sample_too_thin_for_the_blocks_is_drawn_again(cramped):
+    rows = cramped.range(2_000, numPartitions=1)
+    assert find_cuts(rows, [], ["id"], sample=count_and_sample(rows, [], ["id"])) == find_cuts(rows, [], ["id"])
+
+
 def test_even_series_are_not_cut(spark):
     rows = spark.range(60_000).withColumn("key", F.col("id") % 100)
     series = Series.balanced(rows, ["key"], ["id"])
