partition_clock_bars_stream: find each minute's first tick once a batch

Symptom: Each batch was aggregated three times before its bars were built, and much of it was read and parsed twice.
Evidence: Both branches of the window closings filled the tick cache at once (2.3 million rows read again for 5 million ticks) and ran the same aggregation; the clocks took another pass.
Fix: Write the first arrival per partition and minute once, and take both the closings and the clocks from that small table. The tick cache no longer holds the event time, which no pass uses.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1067 -> 912 s, shuffle 2.49 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 14.63 -> 8.93 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 5204 -> 4299 s, shuffle 16.66 -> 16.55 GB, spill 0.00 -> 0.00 GB, read 91.99 -> 57.08 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 1 GB of input CPU 1058 -> 927 s, shuffle 2.48 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 14.47 -> 8.84 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -25,6 +25,20 @@ GRACE_CANDIDATES = (0, 1, 5, 10, 30, 60, 300, 3600, 86400)
 _WINDOWS_PER_BLOCK = 1440
 
 
+def window_openings(
+    ticks: DataFrame, clock: Sequence[str], *, order: Sequence[str] = ARRIVAL_ORDER, details: Sequence[str] = ()
+) -> DataFrame:
+    """Per clock and window, the arrival position of its first tick (``opened_by``)."""
+    return ticks.groupBy("window_start", *clock).agg(_first_arrival(order, details).alias("opened_by"))
+
+
+def _first_arrival(order: Sequence[str], details: Sequence[str]) -> Column:
+    place = F.min(place_in(order))
+    if not details:
+        return place
+    return F.struct(place.alias("place"), *(F.min_by(name, place_in(order)).alias(name) for name in details))
+
+
 def window_closings(
     ticks: DataFrame,
     clock: Sequence[str],
@@ -33,23 +47,21 @@ def window_closings(
     grace: timedelta = NO_GRACE,
     order: Sequence[str] = ARRIVAL_ORDER,
     details: Sequence[str] = (),
+    openings: DataFrame | None = None,
 ) -> DataFrame:
     """Per clock and window, the arrival position of its first tick (``opened_by``) and of the one that closes it.
 
     ``closed_by`` is the earliest arrival in any later window, and null while the window is open. It takes one
     aggregation, for which each task sorts its own ticks by window unless ``order`` is one number; no tick is shuffled.
     With ``details``, each position is a struct that also has these columns of its tick.
+    A caller that already has the ``window_openings`` of the ticks passes them as ``openings``.
     """
-    first_arrival = F.min(place_in(order))
-    if details:
-        of_first = (F.min_by(name, place_in(order)).alias(name) for name in details)
-        first_arrival = F.struct(first_arrival.alias("place"), *of_first)
-    windows = ticks.groupBy("window_start", *clock).agg(first_arrival.alias("opened_by"))
+    windows = window_openings(ticks, clock, order=order, details=details) if openings is None else openings
     closer = "opened_by"
     if grace:
         closer = "closes_earlier"
         reached = window_start(shifted("event_time", -grace), size).alias("window_start")
-        closers = ticks.groupBy(reached, *clock).agg(first_arrival.alias(closer))
+        closers = ticks.groupBy(reached, *clock).agg(_first_arrival(order, details).alias(closer))
         windows = windows.join(closers, [*clock, "window_start"], "full")
     series = Series.by_calendar(windows, clock, "window_start", size * _WINDOWS_PER_BLOCK)
     closings = series.running(closed_by=running_min(closer), inclusive=False, backwards=True).rows
@@ -63,14 +75,16 @@ def on_time(
     size: timedelta = MINUTE,
     grace: timedelta = NO_GRACE,
     order: Sequence[str] = ARRIVAL_ORDER,
+    openings: DataFrame | None = None,
 ) -> DataFrame:
     """The ticks that arrived before their window closed, with ``is_closed`` telling whether it has closed since.
 
     With few clocks the closings are broadcast and the ticks are not shuffled at all. Otherwise the join is on a
     derived key that no later grouping relies on, which leaves adaptive execution free to split a hot window.
+    ``openings`` are as in ``window_closings``.
     """
     window = F.unix_micros("window_start")
-    closings = window_closings(ticks, clock, size=size, grace=grace, order=order)
+    closings = window_closings(ticks, clock, size=size, grace=grace, order=order, openings=openings)
     closings = broadcast_if_small(closings.select(*clock, window.alias("_window"), "closed_by"), "window-closings")
     return (
         ticks.withColumn("_window", window)

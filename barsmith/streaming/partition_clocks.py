@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.columns import ARRIVAL_ORDER, BAR_KEY, PRICES
 from barsmith.functions.prices import PriceRule
-from barsmith.operators.lateness import on_time
+from barsmith.operators.lateness import on_time, window_openings
 from barsmith.operators.partial_bars import merge_partials, partial_bars, stacked
 from barsmith.operators.ticks import require_valid_times, symbol_ticks
 from barsmith.session import cached
 from barsmith.sinks.streams import Sink
 from barsmith.sinks.tables import AppendTable, Batch, SnapshotTable
 from barsmith.sources.feeds import Feed
+from barsmith.staging import staged
 from barsmith.streaming.bar_jobs import BARS, DEAD_LETTERS, dead_letter_writer
 from barsmith.streaming.job import JobSettings, StreamJob, batch_writer
 
@@ -34,10 +35,15 @@ def partition_clock_job(
 
     def apply(ticks: DataFrame, batch: Batch) -> None:
         before = clocks.read()
-        reached = before.union(ticks.select("partition_id", "window_start"))
-        with cached(ticks), cached(reached.groupBy("partition_id").agg(F.max("clock").alias("clock"))) as after:
+        with (
+            cached(ticks),
+            # Spark reuses no shuffle of cached rows, so each reader of the openings would aggregate the ticks again.
+            staged(window_openings(ticks, ["partition_id"]), "window-openings") as openings,
+            cached(_advanced(before, openings.rows)) as after,
+        ):
+            kept = on_time(ticks, ["partition_id"], openings=openings.rows)
             # There is one clock for each partition of the source.
-            kept = on_time(ticks, ["partition_id"]).join(F.broadcast(before), "partition_id", "left")
+            kept = kept.join(F.broadcast(before), "partition_id", "left")
             kept = kept.where(F.col("window_start") >= F.coalesce("clock", _slowest(before)))
             pieces = partial_bars(kept, ARRIVAL_ORDER)
             is_closed = F.col("window_start") < _slowest(after)
@@ -48,11 +54,16 @@ def partition_clock_job(
 
     records = require_valid_times(feed.stream(spark))
     writers = {
-        BARS: batch_writer(symbol_ticks(records, PriceRule.POSITIVE), settings, BARS, apply),
+        BARS: batch_writer(symbol_ticks(records, PriceRule.POSITIVE).drop("event_time"), settings, BARS, apply),
         DEAD_LETTERS: dead_letter_writer(records, dead),
     }
     return StreamJob(spark, settings, writers, {DEAD_LETTERS: dead}, feed, tables=[bars])
 
 
+def _advanced(clocks: DataFrame, windows: DataFrame) -> DataFrame:
+    reached = clocks.union(windows.select("partition_id", "window_start"))
+    return reached.groupBy("partition_id").agg(F.max("clock").alias("clock"))
+
+
 def _slowest(clocks: DataFrame) -> Column:
     return F.timestamp_micros(F.lit(clocks.agg(F.unix_micros(F.min("clock"))).first()[0] or 0))

@@ -1,11 +1,15 @@
 """How often live jobs go over a batch, and that odd batches come out right in those passes."""
 
+from contextlib import nullcontext
+
 import pytest
 
 from barsmith.plans.live import queries as live
 from barsmith.plans.plain_sql import plain_sql
+from barsmith.session import cached
 from barsmith.sinks.streams import FolderSink
-from barsmith.streaming import bar_jobs
+from barsmith.sinks.tables import AppendTable
+from barsmith.streaming import bar_jobs, partition_clocks
 from barsmith.streaming.job import StreamJob
 from barsmith.streaming.monitor import JobMonitor, read_job_log
 from barsmith.streaming.reject_warnings import WARNINGS, warning_table
@@ -72,3 +76,29 @@ class TestWarnings:
         warnings = warning_table(any_session, f"{tmp_path}/out").read()
         assert not warnings.isEmpty()
         assert_matches_sql(warnings, odd_dir, plain_sql(live.reject_warnings_stream))
+
+
+class TestPartitionClocks:
+    @pytest.fixture
+    def job(self, spark, tmp_path, inbox, job_settings) -> StreamJob:
+        outputs = AppendTable(spark, f"{tmp_path}/out"), FolderSink(f"{tmp_path}/dead")
+        return partition_clocks.partition_clock_job(spark, inbox.feed, [0, 1], *outputs, job_settings)
+
+    def test_clocks_and_closings_share_a_pass_and_the_bars_take_another(self, inbox, job, records_read, monkeypatch):
+        def cached_unless_ticks(rows):
+            """Without their cache, every pass over the ticks shows as records read."""
+            return nullcontext(rows) if "price" in rows.columns else cached(rows)
+
+        monkeypatch.setattr(partition_clocks, "cached", cached_unless_ticks)
+        inbox.deliver(even_batch())
+        assert records_read(job, bar_jobs.BARS) == 2 * len(even_batch())
+
+    def test_the_passes_read_the_feed_once(self, inbox, job, records_read):
+        inbox.deliver(even_batch())
+        assert records_read(job, bar_jobs.BARS) == len(even_batch())
+
+    def test_odd_batches(self, any_session, tmp_path, odd_dir, job):
+        job.run()
+        bars = AppendTable(any_session, f"{tmp_path}/out").read()
+        assert not bars.isEmpty()
+        assert_matches_sql(bars, odd_dir, plain_sql(live.partition_clock_bars_stream))
