@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.columns import ARRIVAL_ORDER, RECORD_ID
 from barsmith.functions.times import shifted, window_index
+from barsmith.operators.cuts import count_and_sample
 from barsmith.operators.series import Series, running_max
 
 # The time comes first because it tells most records apart, which makes sorting by this key cheap.
@@ -79,8 +80,10 @@ def notable_ticks(ticks: DataFrame, up: float, down: float, like: DataFrame | No
     below ``down`` times the closer's.
     """
     open_window, price, close = F.col("latest.window_start"), F.col("price"), F.col("closer.price")
+    sample = count_and_sample(ticks if like is None else like, ["symbol"], _ORDER)
     series = (
-        Series.balanced(ticks, ["symbol"], _ORDER, like)
+        Series.balanced(ticks, ["symbol"], _ORDER, like, sample=sample)
+        .gathered()
         .running(latest=running_max(_place_in_bars()), inclusive=False)
         .where(open_window.isNull() | (F.col("window_start") >= open_window))
         .running(closer=running_max(F.when(F.col("window_start") > open_window, F.col("latest"))))

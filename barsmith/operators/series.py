@@ -114,6 +114,10 @@ class Series:
         """Let this many tasks share the blocks, in place of the session's shuffle partitions."""
         return replace(self, blocked=self.blocked.repartition(tasks, *self.keys))
 
+    def gathered(self) -> Series:
+        """Shuffle into blocks first, so that block totals over the same columns share one read of the cut series."""
+        return replace(self, blocked=self.blocked.repartition(*self.keys))
+
     def cut_rows(self) -> DataFrame:
         """The rows of the series that may span several blocks."""
         return self.blocked.where(self.is_cut)

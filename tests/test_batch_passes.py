@@ -9,7 +9,7 @@ from barsmith.plans.plain_sql import plain_sql
 from barsmith.session import cached
 from barsmith.sinks.streams import FolderSink
 from barsmith.sinks.tables import AppendTable
-from barsmith.streaming import bar_jobs, partition_clocks
+from barsmith.streaming import bar_jobs, partition_clocks, record_jobs
 from barsmith.streaming.job import StreamJob
 from barsmith.streaming.monitor import JobMonitor, read_job_log
 from barsmith.streaming.reject_warnings import WARNINGS, warning_table
@@ -26,6 +26,11 @@ def even_batch() -> list[tuple]:
     return [(n % 2, n, f"S{n % 20}", ODD_TEXTS[n % 11], at(n), at(n)) for n in range(240)]
 
 
+def hot_batch() -> list[tuple]:
+    """The same, except that one symbol sends every other record."""
+    return [(partition, n, "HOT" if n % 2 else symbol, *rest) for partition, n, symbol, *rest in even_batch()]
+
+
 def odd_batches() -> list[list[tuple]]:
     """Null, empty and hot symbols, late ticks, records that come twice, and batches with nothing to use."""
     seconds = (5 * n - (150 if n % 13 == 0 else 0) for n in range(300))
@@ -102,3 +107,20 @@ class TestPartitionClocks:
         bars = AppendTable(any_session, f"{tmp_path}/out").read()
         assert not bars.isEmpty()
         assert_matches_sql(bars, odd_dir, plain_sql(live.partition_clock_bars_stream))
+
+
+class TestPriceJumps:
+    @pytest.fixture
+    def job(self, spark, tmp_path, inbox, job_settings) -> StreamJob:
+        return record_jobs.price_jump_job(spark, inbox.feed, AppendTable(spark, f"{tmp_path}/out"), job_settings)
+
+    @pytest.mark.parametrize(("batch", "passes"), [(even_batch, 2), (hot_batch, 3)])
+    def test_a_batch_is_read_twice_and_once_more_for_a_hot_symbol(self, inbox, job, records_read, batch, passes):
+        inbox.deliver(batch())
+        assert records_read(job, "jumps") == passes * len(batch())
+
+    def test_odd_batches(self, any_session, tmp_path, odd_dir, job):
+        job.run()
+        jumps = AppendTable(any_session, f"{tmp_path}/out").read()
+        assert not jumps.isEmpty()
+        assert_matches_sql(jumps, odd_dir, plain_sql(live.price_jump_alerts_stream))
